@@ -1,0 +1 @@
+SELECT src_order, candidate, is_valid FROM ${validate_cnpj} WHERE source = 'infractions'
