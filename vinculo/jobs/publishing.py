@@ -112,9 +112,9 @@ def coverage_by_year_state(work: Workspace, tally: DataFrame) -> DataFrame:
     return work.publish_report(COVERAGE_BY_YEAR_STATE, reports.coverage_by_year_state(tally), order)
 
 
-def data_dictionary(work: Workspace, rows: DataFrame) -> DataFrame:
+def data_dictionary(work: Workspace, *parts: DataFrame) -> DataFrame:
     """The dictionary of the release's columns, in their order."""
-    return work.publish_report(DATA_DICTIONARY, profile.data_dictionary(rows))
+    return work.publish_report(DATA_DICTIONARY, profile.data_dictionary(*parts))
 
 
 def _sound_records(work: Workspace, name: str, screened: DataFrame) -> DataFrame:

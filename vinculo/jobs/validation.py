@@ -9,7 +9,6 @@ from vinculo.jobs import publishing
 from vinculo.jobs.workspace import Workspace
 from vinculo.operators.aggregates import stack
 from vinculo.plans import profile, reports
-from vinculo.plans.release import release_for_profiling
 from vinculo.plans.reports import tally_linked, tally_notices, tally_release
 
 _STACKED_NAMES = {
@@ -66,15 +65,15 @@ def coverage_by_year_state(
 def data_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each release column's type, description and an example value."""
     work = Workspace(spark, data_dir, out_dir)
-    release = release_for_profiling(work.notices, work.companies, work.hierarchy)
-    return publishing.data_dictionary(work, release)
+    parts = profile.release_in_parts(work.notices, work.companies, work.hierarchy)
+    return publishing.data_dictionary(work, *parts)
 
 
 def completeness_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of every release column in every year."""
     work = Workspace(spark, data_dir)
-    release = release_for_profiling(work.notices, work.companies, work.hierarchy)
-    return profile.completeness_by_year(release)
+    parts = profile.release_in_parts(work.notices, work.companies, work.hierarchy)
+    return profile.completeness_by_year(*parts)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

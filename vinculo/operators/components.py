@@ -10,6 +10,7 @@ An edge always points from a ``node`` to a smaller ``parent``.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from vinculo.operators.aggregates import stack
 from vinculo.operators.joins import join_on, salted_join
 from vinculo.runtime.scratch import materialize, reusable
 
+# With Arrow's default batch size, a task holds at most a million edges at a time.
+_BATCHES_PER_MERGE = 100
+
 
 def connected_components(members: DataFrame, node: str, tie: Sequence[str]) -> DataFrame:
     """Map each ``node`` to its ``component``: the smallest node that a chain of ties reaches.
@@ -77,17 +81,17 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    """Store the distinct edges, with those of each Arrow batch merged into stars."""
+    """Store the distinct edges, with those that a task holds together merged into stars."""
 
-    # A nested function travels to the executors by value, so the package needn't be installed there.
+    # A nested function travels to the executors by value, so they don't need this package.
     def into_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-            left, right = (pc.index_in(ends, nodes).to_numpy() for ends in batch.columns)
+        while chunk := list(islice(batches, _BATCHES_PER_MERGE)):
+            ends = pa.concat_arrays([batch[name] for name in ("node", "parent") for batch in chunk])
+            nodes = pc.unique(ends).sort()
+            pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
             root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                ends = np.stack([root[left], root[right]])
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while np.diff(roots := root[pairs], axis=0).any():
+                np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
                 while (root != root[root]).any():
                     root = root[root]
             children = np.flatnonzero(root != np.arange(len(nodes)))

@@ -6,40 +6,51 @@ table sends one row per task through the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, *extras: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column | str,
+    totals: Mapping[str, Column] | None = None,
+    *,
+    packed: bool = False,
 ) -> DataFrame:
     """Per key, the row lowest in ``order``, nulls and all. Null is a key like any other.
 
-    ``order`` must never be null. ``extras`` are further aggregates over all rows of the key.
+    ``order`` is never null, and ties only between copies. ``totals`` adds or replaces columns by
+    aggregates over all rows of the key. ``packed`` moves each row as one struct, which is faster
+    for wide rows but keeps Spark from pruning the columns that nothing reads later.
     """
-    return _keep(F.min_by, rows, keys, order, extras)
+    return _keep(lambda value: F.min_by(value, order), rows, keys, totals or {}, packed)
 
 
 def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Column | str, *extras: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Column | str,
+    totals: Mapping[str, Column] | None = None,
+    *,
+    packed: bool = False,
 ) -> DataFrame:
     """As ``keep_first``, but keeps the row highest in ``order``."""
-    return _keep(F.max_by, rows, keys, order, extras)
+    return _keep(lambda value: F.max_by(value, order), rows, keys, totals or {}, packed)
 
 
 def _keep(
-    choose: Callable[..., Column],
+    choose: Callable[[Column | str], Column],
     rows: DataFrame,
     keys: Sequence[str],
-    order: Column | str,
-    extras: Sequence[Column],
+    totals: Mapping[str, Column],
+    packed: bool,
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(values, order).alias("_row"), *extras)
-    extra_names = chosen.columns[len(keys) + 1 :]
-    kept = [name for name in rows.columns if name not in extra_names]
-    return chosen.select(
-        *(name if name in keys else F.col("_row")[name].alias(name) for name in kept), *extra_names
-    )
+    kept = [name for name in rows.columns if name not in totals]
+    values = [name for name in kept if name not in keys]
+    chosen = {"_row": choose(F.struct(*values))} if packed else {v: choose(v) for v in values}
+    aggregates = (value.alias(name) for name, value in {**chosen, **totals}.items())
+    result = rows.groupBy(*keys).agg(*aggregates)
+    return (result.select("*", "_row.*") if packed else result).select(*kept, *totals)

@@ -26,16 +26,21 @@ def block_of(order: Column | str) -> Column:
 
 
 def with_block_offsets(blocks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Given one ``size`` per ``block``, add ``offset``: the sum over the group's earlier blocks.
+    """Given a ``size`` per ``block``, add the group's sum before it (``offset``) and its ``total``.
 
-    Sparse order values can give nearly as many blocks as rows, so the sum is taken in two levels,
+    Sparse order values can give nearly as many blocks as rows, so the sums are taken in two levels,
     within spans of blocks and across them.
     """
     blocks = blocks.withColumn("_span", F.shiftright("block", _SPAN_BITS))
     spans = (
         blocks.groupBy(*by, "_span")
         .agg(F.sum("size").alias("size"))
-        .select(*by, "_span", _size_before(by, "_span").alias("_span_offset"))
+        .select(
+            *by,
+            "_span",
+            _size_before(by, "_span").alias("_span_offset"),
+            F.sum("size").over(Window.partitionBy(*by)).alias("total"),
+        )
     )
     return (
         blocks.join(spans, [*by, "_span"])

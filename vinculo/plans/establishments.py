@@ -24,17 +24,14 @@ from vinculo.plans.registry import KEY
 CLOSED_STATUS = "08"
 
 
-def first_per_id(rows: DataFrame, order: Column | str = "src_order") -> DataFrame:
-    """The first row of each complete id (``link_key``), with the id's number of rows, ``n_rows``."""
-    cnpj = compose_cnpj(*schemas.ESTABLISHMENT_ID_PARTS)
-    keyed = rows.where(cnpj.isNotNull()).withColumn("link_key", link_key(cnpj))
-    keyed = keyed.drop(*schemas.ESTABLISHMENT_ID_PARTS)
-    return keep_first(keyed, KEY, order, F.count("*").alias("n_rows"))
+def first_per_id(rows: DataFrame) -> DataFrame:
+    """The first stored row of each complete id (``link_key``), with the id's ``n_rows``."""
+    return keep_first(_with_id(rows), KEY, "src_order", {"n_rows": F.count("*")})
 
 
 def first_per_id_in_dump(records: DataFrame) -> DataFrame:
-    """``first_per_id`` for parsed dump records, which are ordered by file and place in it."""
-    return first_per_id(records, F.struct("file_name", "record_no"))
+    """The first parsed dump record of each complete id, by file and place in it."""
+    return keep_first(_with_id(records), KEY, F.struct("file_name", "record_no"), packed=True)
 
 
 def to_lookup_table(establishments: DataFrame) -> DataFrame:
@@ -168,5 +165,11 @@ def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _with_id(rows: DataFrame) -> DataFrame:
+    cnpj = compose_cnpj(*schemas.ESTABLISHMENT_ID_PARTS)
+    complete = rows.where(cnpj.isNotNull()).withColumn("link_key", link_key(cnpj))
+    return complete.drop(*schemas.ESTABLISHMENT_ID_PARTS)
+
+
 def _status() -> Column:
     return zero_pad(empty_to_null("situacao_cadastral"), len(CLOSED_STATUS))

@@ -40,8 +40,8 @@ def id_spellings(infractions: DataFrame) -> DataFrame:
 def with_id_fault(rows: DataFrame, raw_id: str) -> DataFrame:
     """Add the digits that are tested (``candidate``) and their ``fault``, null if they are valid."""
     digits = rows.withColumn("candidate", digits_only(raw_id))
-    restored = with_column_once(digits, "candidate", restore_leading_zero("candidate"))
-    return restored.withColumn("fault", cnpj_fault("candidate"))
+    restored = digits.withColumn("candidate", restore_leading_zero("candidate"))
+    return with_column_once(restored, "fault", cnpj_fault("candidate"))
 
 
 def validate_ids(infractions: DataFrame, registry: DataFrame) -> DataFrame:

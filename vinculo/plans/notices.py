@@ -71,4 +71,4 @@ def row_count_funnel(infractions: DataFrame) -> DataFrame:
 
 def first_versions(rows: DataFrame, order: str = "src_order") -> DataFrame:
     """The first whole row of each notice."""
-    return keep_first(rows, schemas.NOTICE_IDENTITY, order)
+    return keep_first(rows, schemas.NOTICE_IDENTITY, order, packed=True)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
-from vinculo.functions.numbers import finite_or_null
-from vinculo.functions.text import empty_to_null
+from vinculo import schemas
+from vinculo.functions.numbers import finite_or_null, total
+from vinculo.functions.text import empty_to_null, format_record_id
+from vinculo.operators.aggregates import side_by_side, stack
+from vinculo.plans.reports import tally_linked, tally_release
 
 CORE_DESCRIPTIONS = {
     "infraction_date": "Day on which the notice was issued",
@@ -34,13 +37,27 @@ NOTES = {
 }
 
 
-def data_dictionary(release: DataFrame) -> DataFrame:
-    """One row per column, with its smallest value as the example. Takes one pass and no shuffle."""
+def release_in_parts(
+    notices: DataFrame, companies: DataFrame, hierarchy: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Two tallies that profile like the release, without joining or numbering its wide rows.
+
+    One holds the notices' own columns, with the first record id standing in for all; the other
+    holds the industry columns, linked once per company and year.
+    """
+    own = notices.withColumnsRenamed(schemas.RELEASE_NAMES)
+    return (
+        tally_release(own.withColumn("record_id", format_record_id(F.lit(1)))),
+        tally_linked(notices, companies, "ano", hierarchy=hierarchy),
+    )
+
+
+def data_dictionary(*parts: DataFrame) -> DataFrame:
+    """One row per column of the release, whole or in parts, with its smallest value as example."""
 
     def text(texts: Mapping[str, str], field: StructField) -> Column:
         return F.lit(texts.get(field.name)).cast("string")
 
-    fields = release.schema.fields
     entries = (
         F.struct(
             F.lit(field.name).alias("variable"),
@@ -50,30 +67,37 @@ def data_dictionary(release: DataFrame) -> DataFrame:
             text(UNITS, field).alias("unit"),
             text(NOTES, field).alias("notes"),
         )
-        for field in fields
+        for field in schemas.RELEASE
+    )
+    examples = (
+        part.agg(*(_example(field).alias(field.name) for field in fields))
+        for part, fields in _fields_of(parts)
     )
-    examples = release.agg(*(_example(field).alias(field.name) for field in fields))
-    return examples.select(F.inline(F.array(*entries)))
+    return side_by_side(*examples).select(F.inline(F.array(*entries)))
 
 
-def completeness_by_year(release: DataFrame) -> DataFrame:
-    """Per year and column, the rows in which the value is null or empty."""
-    missing = (
-        F.struct(
-            F.lit(field.name).alias("variable"),
-            F.count_if(_value(field).isNull()).alias("n_missing"),
-        )
-        for field in release.schema
+def completeness_by_year(*tallies: DataFrame) -> DataFrame:
+    """Per year and column of the release, the rows in which the value is null or empty."""
+    counts = (
+        tally.groupBy(F.col("ano").alias("year"))
+        .agg(total("n").alias("n"), *(total("n", _value(f).isNull()).alias(f.name) for f in fields))
+        .unpivot(["year", "n"], None, "variable", "n_missing")
+        for tally, fields in _fields_of(tallies)
     )
-    return (
-        release.groupBy("ano")
-        .agg(F.count("*").alias("n"), F.array(*missing).alias("columns"))
-        .select("ano", "n", F.inline("columns"))
-        .select("ano", "variable", "n", "n_missing")
-        .withColumn("prop_missing", F.col("n_missing") / F.col("n"))
+    share = F.col("n_missing") / F.col("n")
+    return stack(*counts).select(
+        F.col("year").alias("ano"), "variable", "n", "n_missing", share.alias("prop_missing")
     )
 
 
+def _fields_of(parts: Sequence[DataFrame]) -> Iterator[tuple[DataFrame, list[StructField]]]:
+    """Assign each column of the release to the first part that has it."""
+    remaining = schemas.RELEASE.fields
+    for part in parts:
+        yield part, [field for field in remaining if field.name in part.columns]
+        remaining = [field for field in remaining if field.name not in part.columns]
+
+
 def _value(field: StructField) -> Column:
     is_text = isinstance(field.dataType, StringType)
     return empty_to_null(field.name) if is_text else F.col(field.name)

@@ -35,17 +35,6 @@ def build_release(
     return to_release_layout(with_hierarchy(numbered, hierarchy))
 
 
-def release_for_profiling(
-    notices: DataFrame, companies: DataFrame, hierarchy: DataFrame
-) -> DataFrame:
-    """The release with the first record id on every row, which saves the numbering's shuffle.
-
-    It has the same missing values and the same smallest value in every column as the release.
-    """
-    classified = with_hierarchy(link_notices(notices, companies), hierarchy)
-    return to_release_layout(classified.withColumn("record_id", format_record_id(F.lit(1))))
-
-
 def with_record_id(
     rows: DataFrame, first_number: int = 1, census: DataFrame | None = None
 ) -> DataFrame:

@@ -166,7 +166,8 @@ def _guesses(cases: DataFrame, evidence: DataFrame) -> DataFrame:
         .select("src_order", "truth", "rank", "answer.*")
         .where(F.col("support") > 0)
     )
-    best = keep_first(answers, ["src_order"], F.struct("rank", -F.col("support"), "guess"))
+    preference = F.struct("rank", -F.col("support"), "guess")
+    best = keep_first(answers, ["src_order"], preference, packed=True)
     return best.withColumn("rule", F.lit([rule.name for rule in RULES])[F.col("rank")]).drop("rank")
 
 

@@ -73,4 +73,5 @@ def _as_versions(rows: DataFrame, origin: str, number: str) -> DataFrame:
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    return keep_last(versions, _IDENTITY, recency(F.col("origin") == "update", "origin_id"))
+    order = recency(F.col("origin") == "update", "origin_id")
+    return keep_last(versions, _IDENTITY, order, packed=True)

@@ -58,31 +58,24 @@ def screen_records(
     A field that the header names twice is taken from its first place; one that it lacks is null.
     """
     names = dialect.header_names("header")
+    places = F.transform(F.lit(list(fields)), lambda name: F.array_position(names, name) - 1)
     layouts = headers.select(
-        "file_name",
-        "header_order",
-        F.size(names).alias("n_fields"),
-        F.array(*(F.array_position(names, name).cast("int") - 1 for name in fields)).alias("places"),
+        "file_name", "header_order", F.size(names).alias("n_fields"), places.alias("places")
     )
     placed = salted_join(records, layouts, ["file_name"], "inner", spread_by="src_order")
     body = placed.where(F.col("src_order") > F.col("header_order"))
+
     problem = F.when(~dialect.covers("pieces", "record"), "stray_quote").when(
         F.size("pieces") != F.col("n_fields"), "field_count"
     )
-    values = (
-        dialect.unquote(F.get("pieces", F.col("places")[index])).alias(name)
-        for index, name in enumerate(fields)
-    )
-    position = [name for name in records.columns if name != "record"]
-    return (
-        with_column_once(body, "pieces", dialect.split("record"))
-        .select(*records.columns, *values, problem.alias("problem"))
-        .select(
-            *position,
-            *(token_to_null(name).alias(name) for name in fields),
-            "problem",
-            F.when(F.col("problem").isNotNull(), F.col("record")).alias("raw_text"),
-        )
+    texts = F.transform("places", lambda place: dialect.unquote(F.get("pieces", place.cast("int"))))
+    parsed = with_column_once(body, "pieces", dialect.split("record"))
+    parsed = with_column_once(parsed.withColumn("problem", problem), "texts", texts)
+    return parsed.select(
+        *records.drop("record").columns,
+        *(token_to_null(F.col("texts")[index]).alias(name) for index, name in enumerate(fields)),
+        "problem",
+        F.when(F.col("problem").isNotNull(), F.col("record")).alias("raw_text"),
     )
 
 

@@ -26,7 +26,7 @@ from vinculo.functions.delimited import (
 from vinculo.operators.aggregates import count_by, stack
 from vinculo.operators.joins import join_on, salted_join
 from vinculo.operators.numbering import block_of, with_block_offsets
-from vinculo.runtime.scratch import materialize
+from vinculo.runtime.scratch import materialize, reusable
 from vinculo.sources.delimited_files import first_lines, screen_records
 
 log = logging.getLogger(__name__)
@@ -102,7 +102,9 @@ class WrappedDump:
 
     def warn_of_tails(self) -> None:
         """Log every file that ends inside a record."""
-        cut = self._blocks.where("ends_in_tail").select("file_name").distinct()
+        no_later_end = F.col("offset") + F.col("size") == F.col("total")
+        open_ended = self._blocks.where(no_later_end & ~F.equal_null("last_end", "last_line"))
+        cut = open_ended.select("file_name").distinct()
         for (file_name,) in cut.toLocalIterator():
             log.warning("%s ends inside a record; its last lines are set aside", file_name)
 
@@ -136,17 +138,7 @@ class WrappedDump:
             F.max(F.when(F.col("ends_record"), F.col("src_order"))).alias("last_end"),
             F.max("src_order").alias("last_line"),
         )
-        sizes = materialize(sizes)
-        totals = sizes.groupBy("file_name").agg(F.sum("size").alias("n_records"))
-        blocks = with_block_offsets(sizes, ["file_name"])
-        ends_in_tail = (F.col("offset") + F.col("size") == F.col("n_records")) & ~F.equal_null(
-            "last_end", "last_line"
-        )
-        return materialize(
-            salted_join(blocks, totals, ["file_name"], spread_by="block", census=sizes).withColumn(
-                "ends_in_tail", ends_in_tail
-            )
-        )
+        return materialize(with_block_offsets(reusable(sizes), ["file_name"]))
 
     @cached_property
     def _placed(self) -> DataFrame:
@@ -159,7 +151,7 @@ class WrappedDump:
         return (
             self._body.join(self._blocks, ["file_name", "block"])
             .withColumn("run_start", F.col("offset") + carried_over)
-            .withColumn("in_tail", F.col("run_start") == F.col("n_records"))
+            .withColumn("in_tail", F.col("run_start") == F.col("total"))
         )
 
 

@@ -129,7 +129,8 @@ def _checked_ids(infractions: DataFrame) -> DataFrame:
 
 def _notice_table(output: Output) -> UpsertTable:
     def combine(versions: DataFrame) -> DataFrame:
-        n_versions = total("n_versions").alias("n_versions")
-        return keep_last(versions, schemas.NOTICE_IDENTITY, recency("update_id"), n_versions)
+        totals = {"n_versions": total("n_versions")}
+        order = recency("update_id")
+        return keep_last(versions, schemas.NOTICE_IDENTITY, order, totals, packed=True)
 
     return UpsertTable(output, combine)

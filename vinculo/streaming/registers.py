@@ -66,6 +66,6 @@ def _append_dump(lines: DataFrame, output: Output, batch_id: int) -> None:
 
 def _company_table(output: Output) -> UpsertTable:
     def combine(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, KEY, "src_order", total("n_rows").alias("n_rows"))
+        return keep_first(rows, KEY, "src_order", {"n_rows": total("n_rows")})
 
     return UpsertTable(output, combine)
