@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, query
 from vinculo.jobs.catalog import JOBS
 from vinculo.jobs.sql import has_sql, load_sql
 
@@ -42,6 +42,10 @@ def test_job_gives_the_result_of_its_sql(outcomes, job, tables):
     outcomes[job, tables].result()
 
 
+def test_odd_tables_give_every_job_something_to_return(odd_dir):
+    assert [job for job in STATED if not query(odd_dir, load_sql(job))] == []
+
+
 @pytest.mark.parametrize(
     "other",
     [[], [(None, 1.0)], [("", 1.001)], [("", None)], [("", 1.0), ("", 1.0)]],

@@ -18,7 +18,7 @@ def repair_wrapped_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Recover the dump's semicolon records, and write them as a table and as repaired files."""
-    return publishing.repaired_dump(Workspace(spark, data_dir, out_dir, encoding)).drop("src_order")
+    return publishing.repaired_dump(Workspace(spark, data_dir, out_dir, encoding))
 
 
 def repair_report(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -> DataFrame:

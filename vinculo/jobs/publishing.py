@@ -59,12 +59,12 @@ def establishment_lookup(work: Workspace, records: DataFrame) -> DataFrame:
 
 def establishment_link(work: Workspace, records: DataFrame) -> DataFrame:
     """Corporate rows linked to the parsed dump, with the row counts before and after."""
-    infractions = work.table("infractions")
-    linked = establishments.link_establishments(infractions, establishment_lookup(work, records))
+    infractions, table = work.table("infractions"), establishment_lookup(work, records)
+    linked = establishments.link_establishments(infractions, table)
     stored = work.publish_table(ESTABLISHMENT_LINK, linked)
-    totals = establishments.link_totals(infractions, stored)
+    totals = establishments.link_totals(infractions, table, stored)
     log.info("linked: %s", work.publish_report(ESTABLISHMENT_LINK_TOTALS, totals).first().asDict())
-    return stored.drop("matched")
+    return stored
 
 
 def registry_records(work: Workspace) -> DataFrame:

@@ -115,7 +115,7 @@ def project_with_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unwrap_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every record of the dump without its wrapper, and the line on which it starts."""
+    """Give every record of the dump without its wrapper, unparsed."""
     return Workspace(spark, data_dir).dump.records()
 
 

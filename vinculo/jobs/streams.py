@@ -1,7 +1,8 @@
 """Streaming jobs, run until they have taken every file that has landed.
 
-Run again with the same ``out_dir``, a job takes only the files that landed since. To keep one
-running instead, start its ``vinculo.streaming`` function with an interval.
+Run again with the same ``out_dir``, a job takes only the files that landed since. ``batch_files``
+is the number of files per micro-batch; by default one batch takes all. To keep a stream running
+instead, ``start`` its ``vinculo.streaming`` feed with an interval.
 """
 
 from __future__ import annotations
@@ -17,94 +18,74 @@ from vinculo.streaming.sources import stream_table
 
 
 def stream_link_notices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Link arriving notices to the register and hierarchy, appending them to a table."""
     work = Workspace(spark, data_dir, out_dir)
-    output = work.output("linked_notices")
-    arriving = _arriving(work, "infractions", files_per_batch)
-    companies = reusable(work.companies)
-    notices.follow_links(arriving, companies, work.hierarchy, output).awaitTermination()
-    return output.read()
+    arriving, output = _arriving(work, "infractions", batch_files), work.output("linked_notices")
+    feed = notices.follow_links(arriving, reusable(work.companies), work.hierarchy, output)
+    return feed.drain().read()
 
 
 def stream_coverage_by_year_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep the year-by-state coverage report current, however late notices arrive."""
     work = Workspace(spark, data_dir, out_dir)
-    output = work.output("live_coverage")
-    arriving = _arriving(work, "infractions", files_per_batch)
-    notices.follow_coverage(arriving, reusable(work.companies), output).awaitTermination()
-    return output.read()
+    arriving, output = _arriving(work, "infractions", batch_files), work.output("live_coverage")
+    return notices.follow_coverage(arriving, reusable(work.companies), output).drain().read()
 
 
 def stream_latest_notice(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep each notice's current debt status and amount, despite stale and repeated deliveries."""
     work = Workspace(spark, data_dir, out_dir)
-    output = work.output("live_notices")
-    arriving = _arriving(work, "infraction_updates", files_per_batch)
-    notices.follow_updates(arriving, output).awaitTermination()
-    return notices.current_notices(output)
+    arriving = _arriving(work, "infraction_updates", batch_files)
+    feed = notices.follow_updates(arriving, work.output("live_notices"))
+    return notices.current_notices(feed.drain())
 
 
 def stream_id_quality(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Count null, valid and invalid ids per month of reporting, and keep the faulty rows."""
     work = Workspace(spark, data_dir, out_dir)
-    output = work.output("live_id_quality")
-    arriving = _arriving(work, "infractions", files_per_batch)
-    queries = [
-        notices.follow_id_quality(arriving, output),
-        notices.follow_faulty_ids(arriving, work.output("faulty_ids")),
-    ]
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-    return output.read()
+    arriving = _arriving(work, "infractions", batch_files)
+    notices.follow_faulty_ids(arriving, work.output("faulty_ids")).drain()
+    return notices.follow_id_quality(arriving, work.output("live_id_quality")).drain().read()
 
 
 def stream_registry_dimension(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep the one-row-per-company lookup table while the register arrives in any order."""
     work = Workspace(spark, data_dir, out_dir)
-    output = work.output("live_companies")
-    arriving = _arriving(work, "registry", files_per_batch)
-    registers.follow_registry(arriving, output).awaitTermination()
-    return registers.current_companies(output)
+    arriving = _arriving(work, "registry", batch_files)
+    feed = registers.follow_registry(arriving, work.output("live_companies"))
+    return registers.current_companies(feed.drain())
 
 
 def stream_repair_dump(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    batch_files: int | None = None,
     encoding: str = "UTF-8",
 ) -> DataFrame:
     """Repair, parse and append each malformed establishment file as it lands.
 
-    ``files_per_batch`` applies to raw text files. Lines that land as Parquet are taken all at once,
+    ``batch_files`` applies to raw text files. Lines that land as Parquet are taken all at once,
     since the lines of one dump file may be spread over several Parquet files.
     """
     work = Workspace(spark, data_dir, out_dir)
-    output = work.output("live_establishment_records")
-    path = work.path("establishment_dump")
+    path, output = work.path("establishment_dump"), work.output("live_establishment_records")
     if is_raw_text(path):
-        query = registers.follow_dump_files(
-            path, output, encoding=encoding, files_per_batch=files_per_batch
-        )
+        feed = registers.follow_dump_files(path, output, encoding, batch_files)
     else:
-        query = registers.follow_dump_lines(_arriving(work, "establishment_dump"), output)
-    query.awaitTermination()
-    return read_accepted(output).drop("src_order")
+        feed = registers.follow_dump_lines(_arriving(work, "establishment_dump"), output)
+    return read_accepted(feed.drain()).drop("src_order")
 
 
-def _arriving(work: Workspace, name: str, files_per_batch: int | None = None) -> DataFrame:
-    return stream_table(work.spark, work.path(name), name, files_per_batch)
+def _arriving(work: Workspace, name: str, batch_files: int | None = None) -> DataFrame:
+    return stream_table(work.spark, work.path(name), name, batch_files)

@@ -20,6 +20,7 @@ from vinculo.jobs.workspace import Workspace
 from vinculo.operators.aggregates import stack
 from vinculo.plans import reports
 from vinculo.runtime.filesystem import FileSystem
+from vinculo.sources.wrapped_dump import HEADER_NO
 
 log = logging.getLogger(__name__)
 
@@ -168,5 +169,5 @@ def _first_versions(stage: Stage, work: Workspace) -> list[list[int]]:
 def _count_written(work: Workspace, job: str, output: str) -> DataFrame:
     rows = work.output(output).read()
     if output == publishing.REPAIRED_RECORDS:
-        rows = rows.where(F.col("record_no") > 0)
+        rows = rows.where(F.col("record_no") != HEADER_NO)
     return rows.agg(F.lit(job).alias("output"), F.count("*").alias("n_rows"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from vinculo.operators.aggregates import count_by
 from vinculo.runtime.scratch import materialize
 
+_MAX_STARTS = 60
+
 
 def cluster_points(rows: DataFrame, point: str, k: int, restarts: int = 3) -> DataFrame:
     """Give each distinct ``point`` (an array) a ``cluster`` and its ``distance`` to their mean.
@@ -24,10 +26,7 @@ def cluster_points(rows: DataFrame, point: str, k: int, restarts: int = 3) -> Da
         return points.select(point, cluster.alias("cluster"), F.lit(0.0).alias("distance"))
 
     points = points.withColumn("features", array_to_vector(F.col(point)))
-    kmeans = KMeans(k=k, weightCol="weight", predictionCol="cluster", maxIter=50, tol=1e-3)
-    fits = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    assigned = best.transform(points)
+    assigned = _best_fit(points, k, restarts).transform(points)
 
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("weight").cast("double")))
     means = assigned.groupBy("cluster").agg(mean.alias("mean"))
@@ -37,3 +36,14 @@ def cluster_points(rows: DataFrame, point: str, k: int, restarts: int = 3) -> Da
     return assigned.join(F.broadcast(means), "cluster").select(
         point, "cluster", distance.alias("distance")
     )
+
+
+def _best_fit(points: DataFrame, k: int, restarts: int) -> KMeansModel:
+    """The tightest of several fits that leaves no cluster empty, starting anew if none does."""
+    kmeans = KMeans(k=k, weightCol="weight", predictionCol="cluster", maxIter=50, tol=1e-3)
+    for first_seed in range(0, _MAX_STARTS, restarts):
+        fits = [kmeans.setSeed(first_seed + n).fit(points) for n in range(restarts)]
+        for fit in sorted(fits, key=lambda fit: fit.summary.trainingCost):
+            if all(fit.summary.clusterSizes):
+                return fit
+    raise ArithmeticError(f"none of {_MAX_STARTS} starts gave {k} clusters")

@@ -41,30 +41,25 @@ def to_lookup_table(establishments: DataFrame) -> DataFrame:
     return add_suffix(table, attributes, "_estab")
 
 
-def corporate_by_digits(infractions: DataFrame) -> DataFrame:
-    """Corporate rows of any date with ``cnpj``, the id's digits. Nothing is padded here."""
-    return infractions.where(is_corporate()).withColumn("cnpj", digits_only("cpf_cnpj"))
-
-
 def link_establishments(infractions: DataFrame, lookup_table: DataFrame) -> DataFrame:
-    """Give corporate rows their establishment's attributes, and ``matched``, whether they have one."""
-    corporate = corporate_by_digits(infractions).withColumn("link_key", link_key("cnpj"))
-    table = lookup_table.withColumnRenamed("cnpj", "link_key").withColumn("matched", F.lit(True))
-    linked = salted_join(corporate, table, KEY, spread_by="src_order").drop(*KEY)
-    return linked.withColumn("matched", F.col("matched").isNotNull())
+    """Give corporate rows of any date the attributes of the establishment with their ``cnpj``."""
+    table = lookup_table.withColumnRenamed("cnpj", "link_key")
+    return salted_join(_by_digits(infractions), table, KEY, spread_by="src_order").drop(*KEY)
 
 
-def link_totals(infractions: DataFrame, linked: DataFrame) -> DataFrame:
+def link_totals(infractions: DataFrame, lookup_table: DataFrame, linked: DataFrame) -> DataFrame:
     """The rows that went into ``link_establishments``, that matched, and that came out."""
-    after = linked.agg(F.count_if("matched").alias("matched_rows"), F.count("*").alias("rows_after"))
-    return side_by_side(count_by(infractions.where(is_corporate()), name="rows_before"), after)
+    ids = lookup_table.select("cnpj", F.lit(True).alias("matched"))
+    after = join_on(count_by(linked, "cnpj"), ids, ["cnpj"]).agg(
+        total("n", F.col("matched")).alias("matched_rows"), total("n").alias("rows_after")
+    )
+    return side_by_side(count_by(_by_digits(infractions), name="rows_before"), after)
 
 
 def link_audit(infractions: DataFrame, establishments: DataFrame) -> DataFrame:
     """``link_totals`` from counts alone, with the fan-out that repeated ids would have caused."""
-    corporate = corporate_by_digits(infractions)
-    counts = count_by(corporate, link_key("cnpj").alias("link_key"))
-    after = join_on(counts, establishments.select(*KEY, "n_rows"), KEY).agg(
+    corporate = _by_digits(infractions)
+    after = join_on(count_by(corporate, *KEY), establishments.select(*KEY, "n_rows"), KEY).agg(
         total("n", F.col("n_rows").isNotNull()).alias("matched_rows"),
         total("n").alias("rows_after"),
         total(F.col("n") * F.coalesce("n_rows", F.lit(1))).alias("rows_if_repeats_kept"),
@@ -165,6 +160,12 @@ def changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _by_digits(infractions: DataFrame) -> DataFrame:
+    """Corporate rows keyed by ``cnpj``, their id's digits. This link doesn't restore lost zeros."""
+    corporate = infractions.where(is_corporate()).withColumn("cnpj", digits_only("cpf_cnpj"))
+    return corporate.withColumn("link_key", link_key("cnpj"))
+
+
 def _with_id(rows: DataFrame) -> DataFrame:
     cnpj = compose_cnpj(*schemas.ESTABLISHMENT_ID_PARTS)
     complete = rows.where(cnpj.isNotNull()).withColumn("link_key", link_key(cnpj))

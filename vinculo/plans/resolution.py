@@ -61,8 +61,10 @@ class Resolver:
     def accuracy(self) -> DataFrame:
         """Per rule, the held-out notices that it decided, and how many it got right.
 
-        ``trust`` scales a clue's own support to the precision that the rule was seen to have.
+        ``trust`` scales the leader's share of a clue down to the precision that the rule was seen
+        to have. It starts from one half, which is all that an untested rule gets.
         """
+        trust = F.least((F.col("n_right") + 1) / (F.col("n_expected") + 2), F.lit(1.0))
         return (
             self._guesses.where(F.col("truth").isNotNull())
             .groupBy("rule")
@@ -72,19 +74,19 @@ class Resolver:
                 F.sum("support").alias("n_expected"),
             )
             .withColumn("precision", F.col("n_right") / F.col("n_decided"))
-            .withColumn("trust", (F.col("n_right") + 1) / (F.col("n_expected") + 1))
+            .withColumn("trust", trust)
             .drop("n_expected")
         )
 
     def resolve(self, min_confidence: float = 0.5) -> DataFrame:
         """Every unidentified notice with its best candidate, which is accepted if likely enough."""
-        confidence = F.col("support") * F.coalesce("trust", F.lit(1.0))
+        confidence = F.col("support") * F.coalesce("trust", F.lit(0.5))
         unidentified = self._cases.where(F.col("problem").isNotNull())
         guessed = join_on(unidentified.drop("truth"), self._guesses, ["src_order"])
         # There is one row of accuracy per rule.
         return (
             join_on(guessed, F.broadcast(self.accuracy()), ["rule"])
-            .withColumn("confidence", F.when(confidence > 1, 1.0).otherwise(confidence))
+            .withColumn("confidence", confidence)
             .select(
                 "src_order",
                 "cpf_cnpj",
@@ -118,7 +120,7 @@ def _cases(notices: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def _evidence(cases: DataFrame, establishments: DataFrame) -> DataFrame:
-    """Per clue, the leading company and its support: in ``all`` sightings, and in ``training``."""
+    """Per clue, the leading company and its share of ``all`` sightings, and of ``training``."""
     cited = (
         cases.where(F.col("truth").isNotNull())
         .groupBy("truth", *_DESCRIPTION)
@@ -135,8 +137,7 @@ def _evidence(cases: DataFrame, establishments: DataFrame) -> DataFrame:
     clues = F.concat(*(_clues(form, form, context) for form, context in kinds))
 
     def leader(count: str) -> Column:
-        # Half a sighting is held back for a company that hasn't been seen yet.
-        support = F.max(count) / (F.sum(count) + 0.5)
+        support = F.try_divide(F.max(count), F.sum(count))
         guess = F.max_by("truth", F.struct(count, "truth"))
         return F.struct(guess.alias("guess"), support.alias("support")).alias(count)
 

@@ -39,7 +39,7 @@ def screen_lines(lines: DataFrame, dialect: Dialect, fields: Sequence[str]) -> D
     records = lines.select(
         "file_name", "src_order", strip_carriage_return("line_text").alias("record")
     )
-    return screen_records(records, headers, dialect, fields)
+    return screen_records(records, "src_order", headers, dialect, fields)
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
@@ -51,9 +51,9 @@ def first_lines(lines: DataFrame) -> DataFrame:
 
 
 def screen_records(
-    records: DataFrame, headers: DataFrame, dialect: Dialect, fields: Sequence[str]
+    records: DataFrame, order: str, headers: DataFrame, dialect: Dialect, fields: Sequence[str]
 ) -> DataFrame:
-    """Split each ``record`` after its file's header, and pick ``fields`` by name.
+    """Split each ``record`` that follows its file's header in ``order``, and pick ``fields`` by name.
 
     A field that the header names twice is taken from its first place; one that it lacks is null.
     """
@@ -62,8 +62,8 @@ def screen_records(
     layouts = headers.select(
         "file_name", "header_order", F.size(names).alias("n_fields"), places.alias("places")
     )
-    placed = salted_join(records, layouts, ["file_name"], "inner", spread_by="src_order")
-    body = placed.where(F.col("src_order") > F.col("header_order"))
+    placed = salted_join(records, layouts, ["file_name"], "inner", spread_by=order)
+    body = placed.where(F.col(order) > F.col("header_order"))
 
     problem = F.when(~dialect.covers("pieces", "record"), "stray_quote").when(
         F.size("pieces") != F.col("n_fields"), "field_count"
@@ -85,7 +85,7 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 
 def rejected(screened: DataFrame) -> DataFrame:
-    """The other records: where each one starts, what is wrong with it, and its text."""
+    """The other records: where each one is, what is wrong with it, and its text."""
     position = [name for name in ("file_name", "record_no", "src_order") if name in screened.columns]
     return screened.where(F.col("problem").isNotNull()).select(*position, "problem", "raw_text")
 

@@ -32,6 +32,7 @@ from vinculo.sources.delimited_files import first_lines, screen_records
 log = logging.getLogger(__name__)
 
 REPAIRED_DIALECT = Dialect(";")
+HEADER_NO = 0
 RECORDS_PER_PIECE = 250_000
 
 
@@ -45,7 +46,7 @@ class WrappedDump:
         self._lines = lines
 
     def records(self) -> DataFrame:
-        """Each unwrapped ``record``, its ``record_no`` in the file and its first ``src_order``."""
+        """Each unwrapped ``record``, with its ``file_name`` and its ``record_no`` there, from 1."""
         run = Window.partitionBy("file_name", "run_start").orderBy("src_order")
         ends_before = F.count_if("ends_record").over(run.rowsBetween(Window.unboundedPreceding, -1))
         suffix_length = F.when(F.col("ends_record"), F.length("suffix")).otherwise(0)
@@ -56,20 +57,14 @@ class WrappedDump:
             .select("file_name", "run_start", "src_order", "ends_record", content.alias("content"))
             .withColumn("record_no", F.col("run_start") + ends_before + 1)
             .groupBy("file_name", "run_start", "record_no")
-            .agg(
-                F.min("src_order").alias("src_order"),
-                F.array_join(pieces["content"], "\n").alias("wrapped"),
-            )
-            .select("file_name", "record_no", "src_order", unwrap_record("wrapped").alias("record"))
+            .agg(F.array_join(pieces["content"], "\n").alias("wrapped"))
+            .select("file_name", "record_no", unwrap_record("wrapped").alias("record"))
         )
 
     def repaired(self) -> DataFrame:
         """The content of the repaired files: the records, and each new header as record 0."""
         headers = self._files.select(
-            "file_name",
-            F.lit(0).alias("record_no"),
-            F.col("header_order").alias("src_order"),
-            F.col("header").alias("record"),
+            "file_name", F.lit(HEADER_NO).alias("record_no"), F.col("header").alias("record")
         )
         return stack(headers, self.records())
 
@@ -82,10 +77,14 @@ class WrappedDump:
     def screened(self, repaired: DataFrame | None = None) -> DataFrame:
         """The records parsed into the fields that linkage needs, with tails among the rejects.
 
-        Pass the ``repaired`` rows if they are stored already, to spare repairing again.
+        A record is placed by ``record_no``, a line of a tail by ``src_order``. Pass the ``repaired``
+        rows if they are stored already, to spare repairing again.
         """
         records = self.records() if repaired is None else repaired
-        parsed = screen_records(records, self._files, REPAIRED_DIALECT, schemas.ESTABLISHMENT_FIELDS)
+        headers = self._files.withColumn("header_order", F.lit(HEADER_NO))
+        parsed = screen_records(
+            records, "record_no", headers, REPAIRED_DIALECT, schemas.ESTABLISHMENT_FIELDS
+        )
         return stack(parsed, self.tails().withColumn("problem", F.lit("unterminated")))
 
     def report(self) -> DataFrame:
@@ -163,7 +162,7 @@ def write_repaired_files(
     A file becomes ``file_name=<name>/piece=<0, 1, ...>``, so that no task writes a large file
     alone. Every piece starts with the header and keeps the order of its records.
     """
-    is_header = F.col("record_no") == 0
+    is_header = F.col("record_no") == HEADER_NO
     piece = F.floor(F.greatest(F.col("record_no") - 1, F.lit(0)) / records_per_piece)
     last_pieces = repaired.groupBy("file_name").agg(F.max(piece).alias("last_piece"))
     headers = (

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from vinculo import schemas
 from vinculo.functions.dates import month_of
@@ -17,18 +16,14 @@ from vinculo.plans.notices import is_corporate, prepare_notices
 from vinculo.plans.registry import KEY, link_notices
 from vinculo.plans.updates import recency
 from vinculo.sources.outputs import Output
-from vinculo.streaming.sinks import UpsertTable, append_once, start
+from vinculo.streaming.sinks import Feed, UpsertTable, append_once
 
 _REPORTED = "ultima_atualizacao_relatorio"
 
 
 def follow_links(
-    infractions: DataFrame,
-    companies: DataFrame,
-    hierarchy: DataFrame,
-    output: Output,
-    interval: str | None = None,
-) -> StreamingQuery:
+    infractions: DataFrame, companies: DataFrame, hierarchy: DataFrame, output: Output
+) -> Feed:
     """Append each arriving notice with its industry code and section.
 
     The link runs on each batch as on a table, because a stream-static join cannot salt hot keys.
@@ -45,12 +40,10 @@ def follow_links(
         append_once(output, linked, batch_id)
 
     notices = prepare_notices(infractions).select("src_order", "ano", "cnpj_pad", *KEY)
-    return start(notices, output, write_batch, interval)
+    return Feed(notices, output, write_batch)
 
 
-def follow_coverage(
-    infractions: DataFrame, companies: DataFrame, output: Output, interval: str | None = None
-) -> StreamingQuery:
+def follow_coverage(infractions: DataFrame, companies: DataFrame, output: Output) -> Feed:
     """Add each batch's counts to the year-by-state report, which is always stored complete."""
     report = UpsertTable(output, reports.add_up_coverage, max_pending=0)
 
@@ -59,12 +52,10 @@ def follow_coverage(
         report.upsert(reports.coverage_by_year_state(tally), batch_id)
 
     notices = prepare_notices(infractions).select(*KEY, "ano", "uf")
-    return start(notices, output, write_batch, interval)
+    return Feed(notices, output, write_batch)
 
 
-def follow_updates(
-    updates: DataFrame, output: Output, interval: str | None = None
-) -> StreamingQuery:
+def follow_updates(updates: DataFrame, output: Output) -> Feed:
     """Keep each notice's latest status and amount, for ``current_notices`` to read.
 
     The ids of the updates taken so far are a table too, so a repeated delivery counts once.
@@ -86,7 +77,7 @@ def follow_updates(
     tracked = updates.select(
         "update_id", *schemas.NOTICE_IDENTITY, "situacao_debito", "valor_auto", _REPORTED
     )
-    return start(tracked, output, write_batch, interval)
+    return Feed(tracked, output, write_batch)
 
 
 def current_notices(output: Output) -> DataFrame:
@@ -94,9 +85,7 @@ def current_notices(output: Output) -> DataFrame:
     return _notice_table(output).read().drop(_REPORTED)
 
 
-def follow_id_quality(
-    infractions: DataFrame, output: Output, interval: str | None = None
-) -> StreamingQuery:
+def follow_id_quality(infractions: DataFrame, output: Output) -> Feed:
     """Keep the counts of null, valid and invalid corporate ids per month of reporting.
 
     The calendar bounds this state, so it is left to Spark's own streaming aggregate.
@@ -112,15 +101,13 @@ def follow_id_quality(
             F.count_if(~is_null & ~is_valid).alias("n_invalid"),
         )
     )
-    return start(months, output, lambda report, _: output.write(report), interval, "complete")
+    return Feed(months, output, lambda report, _: output.write(report), "complete")
 
 
-def follow_faulty_ids(
-    infractions: DataFrame, output: Output, interval: str | None = None
-) -> StreamingQuery:
+def follow_faulty_ids(infractions: DataFrame, output: Output) -> Feed:
     """Copy corporate rows whose id is null or invalid, with their ``fault``, for manual checking."""
     faulty = _checked_ids(infractions).where(F.col("fault").isNotNull())
-    return start(faulty, output, lambda rows, number: append_once(output, rows, number), interval)
+    return Feed(faulty, output, lambda rows, number: append_once(output, rows, number))
 
 
 def _checked_ids(infractions: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from vinculo.functions.numbers import total
 from vinculo.operators.dedup import keep_first
@@ -13,19 +12,17 @@ from vinculo.sources.delimited_files import write_screened
 from vinculo.sources.file_order import in_file_order
 from vinculo.sources.outputs import Output
 from vinculo.sources.wrapped_dump import WrappedDump
-from vinculo.streaming.sinks import UpsertTable, batch_note, holds_batch, start
+from vinculo.streaming.sinks import Feed, UpsertTable, batch_note, holds_batch
 from vinculo.streaming.sources import stream_text_files
 
 
-def follow_registry(
-    registry: DataFrame, output: Output, interval: str | None = None
-) -> StreamingQuery:
+def follow_registry(registry: DataFrame, output: Output) -> Feed:
     """Keep one row per company, for ``current_companies`` to read.
 
     The table remembers each kept row's source order, so an earlier row wins even if it comes late.
     """
     rows = standardize_registry(registry).withColumn("n_rows", F.lit(1))
-    return start(rows, output, _company_table(output).upsert, interval)
+    return Feed(rows, output, _company_table(output).upsert)
 
 
 def current_companies(output: Output) -> DataFrame:
@@ -34,27 +31,20 @@ def current_companies(output: Output) -> DataFrame:
 
 
 def follow_dump_files(
-    folder: str,
-    output: Output,
-    interval: str | None = None,
-    *,
-    encoding: str = "UTF-8",
-    files_per_batch: int | None = None,
-) -> StreamingQuery:
+    folder: str, output: Output, encoding: str = "UTF-8", batch_files: int | None = None
+) -> Feed:
     """Repair, parse and append each dump file that lands in a folder; rejects are kept apart."""
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         _append_dump(in_file_order(lines, folder), output, batch_id)
 
-    lines = stream_text_files(output.spark, folder, encoding, files_per_batch)
-    return start(lines, output, write_batch, interval)
+    lines = stream_text_files(output.spark, folder, encoding, batch_files)
+    return Feed(lines, output, write_batch)
 
 
-def follow_dump_lines(
-    lines: DataFrame, output: Output, interval: str | None = None
-) -> StreamingQuery:
+def follow_dump_lines(lines: DataFrame, output: Output) -> Feed:
     """As ``follow_dump_files``, for a stream of line rows in which no file spans two batches."""
-    return start(lines, output, lambda rows, number: _append_dump(rows, output, number), interval)
+    return Feed(lines, output, lambda rows, number: _append_dump(rows, output, number))
 
 
 def _append_dump(lines: DataFrame, output: Output, batch_id: int) -> None:

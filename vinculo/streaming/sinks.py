@@ -7,6 +7,7 @@ with its rows, and a sink that already holds the number leaves the replay out.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,26 +15,43 @@ from pyspark.sql.streaming import StreamingQuery
 from vinculo.operators.aggregates import stack
 from vinculo.sources.outputs import Note, Output
 
+_BEFORE_FIRST_BATCH = -1
 
-def start(
-    stream: DataFrame,
-    output: Output,
-    write_batch: Callable[[DataFrame, int], None],
-    interval: str | None = None,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Run until what has landed is done, or for good with an ``interval`` such as "1 minute".
+
+@dataclass(frozen=True)
+class Feed:
+    """A stream, and how each of its batches is written to an output.
 
     Progress is kept inside the output's folder, so the two are moved or restored together.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{output.folder}/_progress")
-        .trigger(**trigger)
-        .start()
-    )
+
+    stream: DataFrame
+    output: Output
+    write_batch: Callable[[DataFrame, int], object]
+    mode: str = "append"
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Run until what has landed is done, or for good with an interval such as "1 minute"."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            self.stream.writeStream.outputMode(self.mode)
+            .foreachBatch(self.write_batch)
+            .option("checkpointLocation", f"{self.output.folder}/_progress")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def drain(self) -> Output:
+        """Take what has landed and wait for it. If nothing ever has, the output is made empty."""
+        query = self.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        if not self.output.exists():
+            no_rows = self.output.spark.createDataFrame([], self.stream.schema)
+            self.write_batch(no_rows, _BEFORE_FIRST_BATCH)
+        return self.output
 
 
 def batch_note(batch_id: int) -> Note:
@@ -43,7 +61,8 @@ def batch_note(batch_id: int) -> Note:
 
 def holds_batch(output: Output, batch_id: int) -> bool:
     """Whether this batch has been written to the output already."""
-    return output.note().get("batch", -1) >= batch_id
+    last = output.note().get("batch")
+    return last is not None and last >= batch_id
 
 
 def append_once(output: Output, rows: DataFrame, batch_id: int) -> None:

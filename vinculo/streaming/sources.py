@@ -10,9 +10,12 @@ from vinculo.runtime.filesystem import FileSystem
 from vinculo.sources.file_order import scan_lines
 from vinculo.sources.tables import conform
 
+# By default Spark silently skips a file stamped a week before the newest that it has seen.
+_ANY_AGE = "36500d"
+
 
 def stream_table(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, batch_files: int | None = None
 ) -> DataFrame:
     """Parquet deliveries of the table ``name``, under its declared schema.
 
@@ -21,20 +24,20 @@ def stream_table(
     files = FileSystem(spark, path)
     landed = next((f.path for f in files.files_below(path) if f.path.endswith(".parquet")), None)
     schema = spark.read.parquet(landed).schema if landed else schemas.TABLES[name]
-    return conform(_reader(spark, files_per_batch).schema(schema).parquet(_watch(files, path)), name)
+    return conform(_reader(spark, batch_files).schema(schema).parquet(_watch(files, path)), name)
 
 
 def stream_text_files(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", files_per_batch: int | None = None
+    spark: SparkSession, path: str, encoding: str = "UTF-8", batch_files: int | None = None
 ) -> DataFrame:
     """The lines of landing text files. A batch holds whole files, which ``in_file_order`` orders."""
     watched = _watch(FileSystem(spark, path), path)
-    return scan_lines(_reader(spark, files_per_batch), watched, encoding)
+    return scan_lines(_reader(spark, batch_files), watched, encoding)
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def _reader(spark: SparkSession, batch_files: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader
 
 
 def _watch(files: FileSystem, path: str) -> str:
