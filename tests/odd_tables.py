@@ -13,22 +13,26 @@ from datetime import date, datetime
 from tests.builders import Row, multipolygon, quote, square, valid_cnpj, wrap
 from vinculo import schemas
 
-IDS = [valid_cnpj(root, branch) for root in (0, 7, 1234567, 11222335, 99887766) for branch in (1, 2)]
+IDS = [valid_cnpj(root, n) for root in (0, 7, 1234567, 11222335, 99887766) for n in (1, 2)]
 IDS += [valid_cnpj(root) for root in range(20000001, 20000021)]
-BAD_IDS = [None, "", " ", "n/a", "NA", "0" * 14, "0" * 15, "1" * 14, "١٢٣", "1.1222333E13", "9" * 40]
-CODES = [None, "", " ", "111301", "0111301", "0111302", "4711301", "47.11-3/01", "9999999", "810099"]
+BAD_IDS = [None, "", " ", "n/a", "NA", "0" * 14, "0" * 15, "1" * 14, "9" * 40]
+BAD_IDS += ["١٢٣", "1.1222333E13", "123.456.789-09"]
+CODES = [None, "", " ", "111301", "0111301", "0111302", "4711301"]
+CODES += ["47.11-3/01", "9999999", "810099"]
 CODE_LISTS = [None, "", ",", "111301", "0111301, 111301,4711301,", " 810099 ,x y,,9999999"]
 TEXTS = [None, "", " ", "NA", ' a,"b" ', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "ação", "𝒜"]
-NAMES = [*TEXTS, "SERRARIA ALFA BETA LTDA", "serraria  beta alfa", "ALFA BETA", "POSTO GAMA", "GAMA"]
-NAMES += [" ".join(f"W{i}" for i in range(first, first + n)) for first, n in ((0, 8), (0, 12), (2, 12))]
+NAMES = [*TEXTS, "SERRARIA ALFA BETA LTDA", "serraria  beta alfa", "ALFA BETA", "POSTO GAMA"]
+NAMES += ["GAMA", *(" ".join(f"W{i}" for i in range(*ends)) for ends in ((0, 8), (0, 12), (2, 14)))]
 STATES = [None, "", "NA", "pa", "PA ", "PA", "PA", "PA", "CE", "MT"]
 DAYS = [None, date(1900, 1, 1), date(1980, 12, 31), date(1981, 1, 1), date(1985, 12, 31)]
 DAYS += [date(1986, 1, 1), date(1986, 1, 2), date(1991, 5, 5), date(2000, 2, 29)]
 DAYS += [date(2025, 12, 31), date(2026, 1, 1)]
 TIMES = [None, datetime(1999, 12, 31, 23, 59), datetime(2018, 11, 4, 0, 30), datetime(2020, 3, 1)]
 AMOUNTS = [None, 0.0, -12.345, 0.01, 100.0, 250.5, 3e3, 1e9, math.nan, math.inf, -math.inf]
-COMPACT_DAYS = [None, "", "0", "18991231", "19860101", "20000229", "20010229", "2000-1-1", "19990101\n"]
-PLACES = [None, "", " ", "01500001", "1500001.0", "9999999", *["1500001", "1500002", "1500009"] * 3]
+COMPACT_DAYS = ["19860101", "20000229", "20010229", "18991231", "2000-1-1", "19990101\n"]
+COMPACT_DAYS += [None, "", "0"]
+PLACES = [None, "", " ", "01500001", "1500001.0", "150000", "150001", "9999999"]
+PLACES += ["1500001", "1500002", "1500009"] * 3
 
 
 def odd_tables() -> dict[str, list[Row]]:
@@ -141,7 +145,8 @@ def _establishment(rng: random.Random) -> Row:
 
 
 def _subclass(rng: random.Random, code: str | None) -> Row:
-    descriptors = {name: rng.choice([None, "", "01", "1", "Ação"]) for name in schemas.HIERARCHY_FIELDS}
+    values = [None, "", "01", "1", "Ação"]
+    descriptors = {name: rng.choice(values) for name in schemas.HIERARCHY_FIELDS}
     return {**descriptors, "cod_cnae": code, "cod_secao": rng.choice(["A", "a", "G", "B", ""])}
 
 
@@ -151,7 +156,8 @@ def _registry_files(rng: random.Random) -> dict[str, list[str]]:
         for row in (_company(rng) for _ in range(25)):
             fields = ("NA" if row.get(name) is None else quote(f"{row[name]} ") for name in header)
             line = ",".join(fields)
-            body.append(rng.choice([*[line] * 8, "", line[:-1], f"{line},", f" {line}", f"{line}\r"]))
+            damaged = ["", line[:-1], f"{line},", f" {line}", f"{line}\r"]
+            body.append(rng.choice([line] * 8 + damaged))
         return [line + end for line in ["", ",".join(header), *body]]
 
     fields = list(schemas.REGISTRY_FIELDS)

@@ -45,7 +45,8 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
         assert row.n == len(values)
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):
             assert estimate in values
-            assert (values < estimate).mean() - 0.005 <= share <= (values <= estimate).mean() + 0.005
+            assert (values < estimate).mean() <= share + 0.005
+            assert (values <= estimate).mean() >= share - 0.005
     assert not groups
 
 
@@ -99,6 +100,7 @@ def test_every_notice_keeps_its_row_and_sign_in_conversion(as_if_large, odd_dir)
 
 def test_supplied_years_become_comparable(spark, supplied):
     converted = analysis.harmonize_fine_amounts(spark, str(supplied / "sf0.1"))
-    medians = converted.select("ano", "valor_auto", "constant_reais").toPandas().groupby("ano").median()
+    amounts = converted.select("ano", "valor_auto", "constant_reais").toPandas()
+    medians = amounts.groupby("ano").median()
     spread = medians.max() / medians.min()
     assert spread.valor_auto > 100 and spread.constant_reais < 1.5

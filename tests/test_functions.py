@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, multipolygon, quote, square, valid_cnpj
 from vinculo.functions import cnae, cnpj, currency, dates, names, numbers, text
+from vinculo.functions.check_digits import CPF_WEIGHTS, is_valid_id, pack_digits
 from vinculo.functions.delimited import Dialect, strip_carriage_return, unwrap_record
 from vinculo.functions.geometry import wkb_vertices
 
@@ -58,13 +59,19 @@ def test_fault_is_the_first_rule_broken(spark):
         "": "length",
         None: "missing",
     }
-    check(spark, cnpj.cnpj_fault("x"), cases)
+    check(spark, cnpj.cnpj_fault("x", pack_digits("x")), cases)
 
 
 def test_validity_is_false_for_anything_but_digits(spark):
-    # The code of "<" is that of "1" plus 11, so it passes the modulo-11 sums.
-    cases = {"11222333000181": True, "<1222333000181": False, "1122233300018\n": False, None: False}
-    check(spark, cnpj.is_valid_cnpj("x"), cases)
+    # As a hexadecimal digit "c" is 1 plus 11, so it passes the modulo-11 sums.
+    invalid = ["c1222333000181", "<1222333000181", "-1222333000181", "1122233300018\n", "", None]
+    check(spark, cnpj.is_valid_cnpj("x"), {"11222333000181": True, **dict.fromkeys(invalid, False)})
+
+
+def test_ids_of_individuals_have_their_own_weights(spark):
+    # Made up by counting; these belong to nobody.
+    cases = {"12345678909": True, "12345678919": False, "12345678908": False, "1" * 11: False}
+    check(spark, is_valid_id("x", CPF_WEIGHTS), cases)
 
 
 @few_examples

@@ -15,7 +15,7 @@ STATED = [name for name in JOBS if has_sql(name)]
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, as_if_large, supplied, odd_dir, empty_dir):
-    """The selected comparisons, run side by side: on tiny tables a job mostly waits for planning."""
+    """The selected comparisons, run side by side, since tiny tables leave most cores idle."""
     setups = {
         "supplied": (spark, str(supplied / "sf0.01")),
         "odd": (as_if_large, odd_dir),

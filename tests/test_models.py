@@ -48,7 +48,8 @@ def test_propensity_beats_the_overall_share_on_held_out_notices(spark, supplied)
 
 
 def test_propensity_scores_every_odd_notice_by_its_factors_alone(as_if_large, odd_dir):
-    scored = {row.src_order: row for row in models.link_propensity_model(as_if_large, odd_dir).collect()}
+    rows = models.link_propensity_model(as_if_large, odd_dir).collect()
+    scored = {row.src_order: row for row in rows}
     notices = f"SELECT src_order, coded, ano, uf, tipo_infracao FROM ({load_sql('linked_notices')})"
     by_factors = {}
     for src_order, coded, *factors in query(odd_dir, notices):
@@ -61,11 +62,13 @@ def test_propensity_scores_every_odd_notice_by_its_factors_alone(as_if_large, od
 def test_held_out_notices_teach_the_models_nothing(spark, tmp_path):
     taught = [notice("191", uf="PA", valor_auto=50.0)] * 4
     held_out = notice("404", uf="unseen", valor_auto=50_000.0)
-    data_dir = write_tables(tmp_path, infractions=[*taught, held_out], registry=[company("191", "1")])
+    registry = [company("191", "1")]
+    data_dir = write_tables(tmp_path, infractions=[*taught, held_out], registry=registry)
 
-    (propensity,) = {row.propensity for row in models.link_propensity_model(spark, data_dir).collect()}
+    scored = models.link_propensity_model(spark, data_dir).collect()
+    (propensity,) = {row.propensity for row in scored}
     assert 0.5 < propensity < 1
-    amounts = models.fine_amount_outliers(spark, data_dir).select("expected_log_amount", "is_outlier")
+    amounts = models.fine_amount_outliers(spark, data_dir)["expected_log_amount", "is_outlier"]
     assert_same_rows(amounts.collect(), [(math.log(50), False)] * 4 + [(math.log(50), True)])
 
 
@@ -86,7 +89,7 @@ def test_expected_amounts_beat_the_overall_mean_on_held_out_notices(spark, suppl
     assert error(test.expected_log_amount) < 0.75 * error(train.log_amount.mean())
 
 
-def test_only_finite_positive_amounts_are_judged(as_if_large, odd_dir):
+def test_only_finite_positive_amounts_are_scored(as_if_large, odd_dir):
     scored = models.fine_amount_outliers(as_if_large, odd_dir)
     positive = f"""
         SELECT src_order, ln(valor_auto) FROM ({load_sql("prepare_infractions")})
@@ -124,7 +127,7 @@ def test_clusters_are_tight_and_their_distances_exact(spark, supplied):
         JOIN municipalities ON codigo_municipio = code_muni::VARCHAR WHERE cod_secao IS NOT NULL
     """
     counts = pd.crosstab(*map(pd.Series, zip(*query(data_dir, placed), strict=True)))
-    assert dict(zip(clustered.code_muni, clustered.n_records, strict=True)) == dict(counts.sum(axis=1))
+    assert dict(clustered.set_index("code_muni").n_records) == dict(counts.sum(axis=1))
 
     profiles = counts.loc[clustered.code_muni].to_numpy() / clustered.n_records.to_numpy()[:, None]
     assert set(clustered.cluster) == set(range(6))

@@ -39,7 +39,7 @@ def test_coverage_reads_four_columns_and_counts_before_it_joins(as_if_large, odd
     assert shuffle_keys(plan) == ["link_key", "link_key", "link_key, ano, uf", "year, state_abbr"]
 
 
-def test_release_salts_its_lookups_when_they_are_too_large_to_broadcast(spark, as_if_large, odd_dir):
+def test_release_salts_lookups_that_are_too_large_to_broadcast(spark, as_if_large, odd_dir):
     def plan(session) -> str:
         work = Workspace(session, odd_dir)
         places = work.table("municipalities")

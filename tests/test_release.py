@@ -45,13 +45,18 @@ EXPECTED = {
     "validation_summary": [(5, 5, 1.0, 4, 3, 0.6, 5, 3, 0.6, 2, 0.4, 4, 1)],
     "unmatched_examples": [(1, "191", "00000000000191"), (2, "11222333000182", "11222333000182")],
     "top_cnae_sections": [("Farming", 2)],
-    "state_counts_complete": [("AC", None, None), ("CE", 2, None), ("MT", 1, None), ("PA", 2, None)],
+    "state_counts_complete": [
+        ("AC", None, None),
+        ("CE", 2, None),
+        ("MT", 1, None),
+        ("PA", 2, None),
+    ],
 }
 
 
 @pytest.fixture(scope="module")
 def nine_dir(tmp_path_factory) -> str:
-    columns = ("data_auto", "enquadramento_juridico", "cpf_cnpj", "uf", "codigo_municipio", "num_ai")
+    columns = "data_auto enquadramento_juridico cpf_cnpj uf codigo_municipio num_ai".split()
     return write_tables(
         tmp_path_factory.mktemp("nine"),
         infractions=[dict(zip(columns, row, strict=True)) for row in NOTICES],
@@ -179,7 +184,7 @@ def test_missing_ids_link_to_each_other_unless_told_not_to(spark, tmp_path, matc
 
 
 def test_register_extract_holds_exactly_the_needed_rows(as_if_large, odd_dir, tmp_path):
-    wanted = {row[0] for row in query(odd_dir, f"SELECT cnpj_pad FROM ({load_sql('link_registry')})")}
+    wanted = {cnpj_pad for _, cnpj_pad, _ in query(odd_dir, load_sql("flag_membership"))}
     keys = dict(query(odd_dir, f"SELECT src_order, id FROM ({load_sql('keyed_registry')})"))
     stored = query(odd_dir, "SELECT * EXCLUDE (data_referencia) FROM registry")
     needed = [row for row in stored if keys[row[0]] in wanted]

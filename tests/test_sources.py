@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows
 from vinculo.jobs import ingestion
 from vinculo.operators.aggregates import stack
 from vinculo.operators.columns import MissingColumnsError
-from vinculo.runtime.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from vinculo.runtime.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
 from vinculo.sources.outputs import Output
 from vinculo.sources.tables import read_table
 from vinculo.sources.yearly_table import YearlyTable
@@ -122,11 +122,15 @@ def test_one_year_is_reloaded_without_touching_the_others(spark, tmp_path):
     assert ingestion.ingest_infractions(spark, str(data), out_dir).count() == 2
 
 
-def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
+def test_scratch_tables_go_to_the_sessions_folder_and_end_with_their_scope(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
-    assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())
+    lasting = materialize(session.range(3))
+    with scratch_scope():
+        materialize(session.range(3))
+        assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.iterdir())) == 1 and lasting.count() == 3
 
 
 def test_cluster_without_a_shared_folder_is_refused():

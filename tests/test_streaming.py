@@ -64,8 +64,9 @@ def test_stream_neither_loses_nor_repeats_rows(spark, odd_dir, tmp_path, job, st
 
     if job == "stream_id_quality":
         faulty = Output(spark, f"{tmp_path}/out/faulty_ids").read().select("src_order").collect()
-        verdicts = load_sql("notice_id_verdicts")
-        assert_same_rows(faulty, query(odd_dir, f"SELECT src_order FROM ({verdicts}) WHERE NOT is_valid"))
+        validity = load_sql("notice_id_validity")
+        invalid = f"SELECT src_order FROM ({validity}) WHERE NOT is_valid"
+        assert_same_rows(faulty, query(odd_dir, invalid))
 
 
 def test_each_landing_dump_file_is_repaired_once(spark, tmp_path):
@@ -98,7 +99,8 @@ def test_running_stream_lets_an_earlier_row_replace_a_later_one(spark, tmp_path)
     try:
         for n_rows, (order, code) in enumerate([(9, "late"), (1, "early")], 1):
             delivery = tmp_path / f"{code}.parquet"
-            pq.write_table(arrow_table("registry", [company("191", code, src_order=order)]), delivery)
+            rows = [company("191", code, src_order=order)]
+            pq.write_table(arrow_table("registry", rows), delivery)
             (landing / delivery.name).hardlink_to(delivery)
             stream.processAllAvailable()
             table = registers.current_companies(output)

@@ -135,7 +135,12 @@ def test_lines_are_ordered_by_file_name_then_place(spark, tmp_path):
     name = "sub/a b+ç%.csv"
     assert_same_rows(
         read_lines(spark, str(tmp_path)).collect(),
-        [(1, "b.csv.gz", "packed"), (2, name, "with mark"), (3, name, ""), (4, name, "lone\rreturn")],
+        [
+            (1, "b.csv.gz", "packed"),
+            (2, name, "with mark"),
+            (3, name, ""),
+            (4, name, "lone\rreturn"),
+        ],
     )
 
 

@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vinculo.functions.check_digits import CNPJ_WEIGHTS, id_fault, is_valid_id
 from vinculo.functions.text import as_column, digits_only, empty_to_null, zero_pad
 
 PART_LENGTHS = ROOT_LENGTH, BRANCH_LENGTH, CHECK_LENGTH = 8, 4, 2
 CNPJ_LENGTH = sum(PART_LENGTHS)
 
-# Weights of the two official modulo-11 check digits.
-FIRST_CHECK_WEIGHTS = (5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
-SECOND_CHECK_WEIGHTS = (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2)
-
 
 def normalize_cnpj(raw: Column | str) -> Column:
     """The id's digits padded to 14. Null stays null; text without digits gives 14 zeros."""
@@ -60,31 +53,11 @@ def names_a_company(raw: Column | str) -> Column:
     return raw.isNotNull() & raw.rlike("[1-9]")
 
 
-def cnpj_fault(digits: Column | str) -> Column:
-    """The first rule that a string of digits breaks, or null for a valid id.
-
-    The argument is read once per digit, so pass a stored column rather than an expression.
-    """
-    digits = as_column(digits)
-    characters = [F.ascii(F.substring(digits, place + 1, 1)) for place in range(CNPJ_LENGTH)]
-    return (
-        F.when(digits.isNull(), "missing")
-        .when(F.length(digits) != CNPJ_LENGTH, "length")
-        .when(digits == F.repeat(F.substring(digits, 1, 1), CNPJ_LENGTH), "repeated_digit")
-        .when(~_check_digit_holds(characters, FIRST_CHECK_WEIGHTS), "first_check")
-        .when(~_check_digit_holds(characters, SECOND_CHECK_WEIGHTS), "second_check")
-    )
+def cnpj_fault(digits: Column | str, packed: Column | str) -> Column:
+    """The first rule that a string of digits breaks, or null; ``packed`` is its ``pack_digits``."""
+    return id_fault(digits, packed, CNPJ_WEIGHTS)
 
 
 def is_valid_cnpj(text: Column | str) -> Column:
     """Whether text is 14 ASCII digits, not all equal, with both check digits right. Never null."""
-    return cnpj_fault(text).isNull() & ~as_column(text).rlike("[^0-9]")
-
-
-def _check_digit_holds(characters: Sequence[Column], weights: Sequence[int]) -> Column:
-    """Test the digit that follows the weighted ones. Character codes avoid casts that can fail."""
-    zero = ord("0")
-    total = reduce(operator.add, map(operator.mul, characters, weights)) - zero * sum(weights)
-    # Equals 11 minus the remainder, except that remainders 0 and 1 both give 0.
-    expected = total * 10 % 11 % 10
-    return characters[len(weights)] - zero == expected
+    return is_valid_id(text, CNPJ_WEIGHTS)

@@ -1,7 +1,7 @@
 """Strict splitting of delimited records.
 
 Spark's CSV reader guesses its way past a stray quote, and in multi-line mode the guess can swallow
-the records that follow. These expressions judge each record alone, so a bad one can be set aside.
+the records that follow. These expressions test each record alone, so a bad one can be set aside.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ _QUOTE = '"'
 class Dialect:
     """How one kind of file separates and quotes its fields.
 
-    With ``doubled_quotes`` a field holds no quote, or is enclosed in quotes with inner ones doubled.
+    With ``doubled_quotes`` a field holds no quote, or is enclosed in them with inner ones doubled.
     Without, a quoted field ends at the first quote before a separator, and other quotes are text.
     """
 

@@ -1,4 +1,4 @@
-"""Company names as sets of words."""
+"""Names of companies and places as words."""
 
 from __future__ import annotations
 
@@ -26,13 +26,18 @@ def name_words(name: Column | str) -> Column:
     return _word_set(F.split(F.upper(F.coalesce(as_column(name), F.lit(""))), " "))
 
 
-def core_name_words(name: Column | str) -> Column:
-    """As ``name_words``, but blind to accents, punctuation and legal forms."""
+def plain_words(name: Column | str) -> Column:
+    """A name's words in order, in capitals and without accents or punctuation."""
     upper = F.coalesce(token_to_null(F.upper(name)), F.lit(""))
     plain = F.translate(upper, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     # Dots and slashes join their neighbours, so that S.A. and S/A become one word.
-    words = F.split(F.regexp_replace(plain, r"[./\p{M}]", ""), r"[^\p{L}\p{N}]+")
-    return _word_set(F.array_except(words, F.lit(list(LEGAL_FORM_WORDS))))
+    joined = F.regexp_replace(plain, r"[./\p{M}]", "")
+    return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def core_name_words(name: Column | str) -> Column:
+    """As ``name_words``, but blind to accents, punctuation and legal forms."""
+    return _word_set(F.array_except(plain_words(name), F.lit(list(LEGAL_FORM_WORDS))))
 
 
 def _word_set(pieces: Column) -> Column:

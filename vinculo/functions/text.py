@@ -39,6 +39,12 @@ def empty_to_null(text: Column | str) -> Column:
     return F.when(text != "", text)
 
 
+def name_of_first_value(*columns: str) -> Column:
+    """The name of the column from which ``coalesce`` would take its value, or ``none``."""
+    names = (F.when(F.col(name).isNotNull(), name) for name in columns)
+    return F.coalesce(*names, F.lit("none"))
+
+
 def number_to_code(number: Column | str) -> Column:
     """Spell a code that was stored as a number, with no exponent and no ``.0``."""
     return as_column(number).try_cast("decimal(38,0)").cast("string")

@@ -92,5 +92,6 @@ def harmonize_fine_amounts(
     if price_index is None:
         factors = fines.factors_from_fines(notices, base_year)
     else:
-        factors = fines.factors_from_price_index(notices, spark.read.parquet(price_index), base_year)
+        levels = spark.read.parquet(price_index)
+        factors = fines.factors_from_price_index(notices, levels, base_year)
     return fines.harmonize(notices, factors)

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vinculo.jobs.workspace import Workspace
-from vinculo.plans import audits, diagnostics, establishments, geography, notices, reports
+from vinculo.plans import (
+    audits,
+    diagnostics,
+    establishments,
+    geography,
+    identifiers,
+    notices,
+    reports,
+)
 from vinculo.plans.registry import prepare_companies, with_an_id
 
 
@@ -90,6 +98,17 @@ def municipality_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.code_audit(work.notices, work.table("municipalities"))
 
 
+def municipality_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the municipality of each notice whose code is missing or unknown."""
+    work = Workspace(spark, data_dir)
+    return geography.code_suggestions(work.notices, work.table("municipalities"))
+
+
+def entity_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find individuals filed as companies, whom the release would expose, and the reverse."""
+    return identifiers.type_conflicts(Workspace(spark, data_dir).table("infractions"))
+
+
 def unknown_cnae_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the register's primary and secondary codes that the hierarchy lacks."""
     work = Workspace(spark, data_dir)

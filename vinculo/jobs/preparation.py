@@ -8,7 +8,7 @@ from vinculo import schemas
 from vinculo.functions import cnpj
 from vinculo.jobs import publishing
 from vinculo.jobs.workspace import Workspace
-from vinculo.plans import establishments, identifiers, notices, registry
+from vinculo.plans import identifiers, notices, registry
 
 
 def prepare_infractions(

@@ -1,4 +1,4 @@
-"""The outputs that several jobs write: their names, formats and row order, each set in one place."""
+"""The outputs that several jobs write, with their names, formats and row order."""
 
 from __future__ import annotations
 
@@ -118,4 +118,5 @@ def data_dictionary(work: Workspace, *parts: DataFrame) -> DataFrame:
 
 
 def _sound_records(work: Workspace, name: str, screened: DataFrame) -> DataFrame:
-    return delimited_files.read_accepted(delimited_files.write_screened(screened, work.output(name)))
+    output = delimited_files.write_screened(screened, work.output(name))
+    return delimited_files.read_accepted(output)

@@ -23,7 +23,8 @@ def release_from_files(
     """Build, store and export the release from the raw register and hierarchy files."""
     work = Workspace(spark, data_dir, out_dir, encoding)
     companies = prepare_companies(publishing.registry_records(work))
-    rows = publishing.release(work, companies, prepare_hierarchy(publishing.hierarchy_records(work)))
+    hierarchy = prepare_hierarchy(publishing.hierarchy_records(work))
+    rows = publishing.release(work, companies, hierarchy)
     publishing.release_csv(work, rows)
     return rows
 

@@ -6,7 +6,9 @@ WITH published AS ${build_release}, unseen AS (
         AND u.cpf_cnpj IS NOT DISTINCT FROM i.cpf_cnpj
         AND u.data_auto IS NOT DISTINCT FROM i.data_auto
 ), increment AS (
-    WITH infractions AS (WITH infractions AS (SELECT * FROM unseen) SELECT * FROM ${dedup_keep_first})
+    WITH infractions AS (
+        WITH infractions AS (SELECT * FROM unseen) SELECT * FROM ${dedup_keep_first}
+    )
     SELECT * FROM ${drop_columns}
 )
 SELECT * FROM published

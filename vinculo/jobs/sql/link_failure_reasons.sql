@@ -1,7 +1,7 @@
-WITH classified AS ${classified_notices}, verdicts AS (
+WITH classified AS ${classified_notices}, validity AS (
     -- The padded id is what is tested here.
     WITH infractions AS (SELECT * REPLACE (cnpj_pad AS cpf_cnpj) FROM classified)
-    SELECT * FROM ${notice_id_verdicts}
+    SELECT * FROM ${notice_id_validity}
 )
 SELECT ano,
     CASE
@@ -13,5 +13,5 @@ SELECT ano,
         ELSE 'not_in_registry'
     END AS outcome,
     count(*) AS n, count(DISTINCT [cnpj_pad]) AS n_ids
-FROM classified JOIN verdicts USING (src_order)
+FROM classified JOIN validity USING (src_order)
 GROUP BY ALL

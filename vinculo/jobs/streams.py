@@ -1,8 +1,8 @@
 """Streaming jobs, run until they have taken every file that has landed.
 
 Run again with the same ``out_dir``, a job takes only the files that landed since. ``batch_files``
-is the number of files per micro-batch; by default one batch takes all. To keep a stream running
-instead, ``start`` its ``vinculo.streaming`` feed with an interval.
+is the number of files per micro-batch, and so the most work that a stop can cost. To keep a stream
+running instead, ``start`` its ``vinculo.streaming`` feed with an interval.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from vinculo.sources.tables import is_raw_text
 from vinculo.streaming import notices, registers
 from vinculo.streaming.sources import stream_table
 
+BATCH_FILES = 1_000
+
 
 def stream_link_notices(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Link arriving notices to the register and hierarchy, appending them to a table."""
     work = Workspace(spark, data_dir, out_dir)
@@ -28,7 +30,7 @@ def stream_link_notices(
 
 
 def stream_coverage_by_year_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep the year-by-state coverage report current, however late notices arrive."""
     work = Workspace(spark, data_dir, out_dir)
@@ -37,7 +39,7 @@ def stream_coverage_by_year_state(
 
 
 def stream_latest_notice(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep each notice's current debt status and amount, despite stale and repeated deliveries."""
     work = Workspace(spark, data_dir, out_dir)
@@ -47,7 +49,7 @@ def stream_latest_notice(
 
 
 def stream_id_quality(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Count null, valid and invalid ids per month of reporting, and keep the faulty rows."""
     work = Workspace(spark, data_dir, out_dir)
@@ -57,7 +59,7 @@ def stream_id_quality(
 
 
 def stream_registry_dimension(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
     """Keep the one-row-per-company lookup table while the register arrives in any order."""
     work = Workspace(spark, data_dir, out_dir)
@@ -70,7 +72,7 @@ def stream_repair_dump(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    batch_files: int | None = None,
+    batch_files: int = BATCH_FILES,
     encoding: str = "UTF-8",
 ) -> DataFrame:
     """Repair, parse and append each malformed establishment file as it lands.

@@ -21,7 +21,7 @@ _STACKED_NAMES = {
 def publish_validation_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the release with its three quality reports, and return those as read from the files."""
+    """Export the release with its three quality reports, and return those as read back."""
     work = Workspace(spark, data_dir, out_dir)
     release = publishing.release(work, work.companies, work.hierarchy)
     publishing.release_csv(work, release)

@@ -19,10 +19,14 @@ from vinculo.sources.wrapped_dump import WrappedDump
 
 
 class Workspace:
-    """The tables of ``data_dir`` in their stored and prepared forms, and the outputs of ``out_dir``."""
+    """The tables of ``data_dir``, stored and prepared, and the outputs of ``out_dir``."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        encoding: str = "UTF-8",
     ) -> None:
         self.spark = spark
         self._data_dir = str(data_dir)

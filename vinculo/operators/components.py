@@ -36,9 +36,9 @@ def connected_components(members: DataFrame, node: str, tie: Sequence[str]) -> D
     members = members.select(F.col(node).alias("node"), *tie)
     smallest = members.groupBy(*tie).agg(F.min("node").alias("parent"), F.max("node").alias("_top"))
     shared = smallest.where(F.col("parent") < F.col("_top")).drop("_top")
-    edges = _contract(salted_join(members, shared, tie, "inner", spread_by="node"))
+    edges = _merge_in_tasks(salted_join(members, shared, tie, "inner", spread_by="node"))
     while not _only_stars(edges):
-        edges = _contract(_small_star(materialize(_large_star(edges))))
+        edges = _merge_in_tasks(_small_star(materialize(_large_star(edges))))
     return edges.select(F.col("node").alias(node), F.col("parent").alias("component"))
 
 
@@ -80,7 +80,7 @@ def _only_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _merge_in_tasks(edges: DataFrame) -> DataFrame:
     """Store the distinct edges, with those that a task holds together merged into stars."""
 
     # A nested function travels to the executors by value, so they don't need this package.

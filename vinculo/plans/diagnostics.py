@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinculo.functions.cnpj import CNPJ_LENGTH, is_valid_cnpj, names_a_company
+from vinculo.functions.cnpj import CNPJ_LENGTH, names_a_company
 from vinculo.functions.numbers import total
 from vinculo.functions.text import digits_only, empty_to_null
 from vinculo.operators.aggregates import count_by, top_per_group, with_share
 from vinculo.operators.joins import join_on
 from vinculo.plans.hierarchy import with_hierarchy
-from vinculo.plans.identifiers import padding_policies
+from vinculo.plans.identifiers import padding_policies, with_fault
 from vinculo.plans.registry import KEY, is_coded, link_counts, link_notices
 from vinculo.runtime.scratch import materialize, reusable
 
 
 def match_rates(notices: DataFrame, companies: DataFrame) -> DataFrame:
-    """The shares of notices (``rows``) and of distinct ``ids`` that the register does and doesn't know."""
+    """The shares of notices (``rows``) and of distinct ``ids`` in and outside the register."""
     counts = (
         link_counts(notices, companies)
         .groupBy("match_base_full")
@@ -45,11 +45,12 @@ def failure_reasons(notices: DataFrame, companies: DataFrame, hierarchy: DataFra
         .when(F.col("cod_cnae").isNotNull(), "classified")
         .when(is_coded(), "code_unknown")
         .when(F.col("match_base_full"), "code_missing")
-        .when(~is_valid_cnpj("link_key"), "id_invalid")
+        .when(F.col("fault").isNotNull(), "id_invalid")
         .otherwise("not_in_registry")
     )
+    linked = with_fault(link_counts(notices, companies, "ano"), "link_key")
     return (
-        with_hierarchy(link_counts(notices, companies, "ano"), hierarchy, spread_by="link_key")
+        with_hierarchy(linked, hierarchy, spread_by="link_key")
         .groupBy("ano", outcome.alias("outcome"))
         .agg(total("n").alias("n"), F.count("*").alias("n_ids"))
     )

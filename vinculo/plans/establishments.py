@@ -13,7 +13,13 @@ from vinculo.functions.cnae import cnae_division, normalize_cnae
 from vinculo.functions.cnpj import CNPJ_LENGTH, cnpj_root, compose_cnpj, link_key
 from vinculo.functions.dates import parse_compact_date
 from vinculo.functions.numbers import total
-from vinculo.functions.text import digits_only, empty_to_null, is_present, zero_pad
+from vinculo.functions.text import (
+    digits_only,
+    empty_to_null,
+    is_present,
+    name_of_first_value,
+    zero_pad,
+)
 from vinculo.operators.aggregates import count_by, side_by_side
 from vinculo.operators.columns import add_suffix
 from vinculo.operators.dedup import keep_first
@@ -89,10 +95,9 @@ def link_with_fallback(
     linked = salted_join(linked, by_root, ["root"], spread_by="src_order", census=keyed)
 
     sources = ("registry", "establishment", "head_office")
-    first_source = F.coalesce(*(F.when(F.col(s).isNotNull(), s) for s in sources), F.lit("none"))
     return linked.select(
         "src_order",
-        first_source.alias("code_source"),
+        name_of_first_value(*sources).alias("code_source"),
         F.coalesce(*sources).alias("primary_cnae_code"),
     )
 

@@ -15,7 +15,7 @@ from vinculo.operators.regression import fit_mean, training_cells
 from vinculo.plans import holdout
 from vinculo.plans.hierarchy import with_hierarchy
 from vinculo.plans.notices import LAST_YEAR
-from vinculo.plans.registry import KEY, link_notices
+from vinculo.plans.registry import link_notices
 from vinculo.runtime.scratch import materialize, reusable
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -26,10 +26,12 @@ _SMOOTHING_FINES = 30
 _NEAR_YEARS = 2
 
 
-def by_section_and_year(notices: DataFrame, companies: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def by_section_and_year(
+    notices: DataFrame, companies: DataFrame, hierarchy: DataFrame
+) -> DataFrame:
     """Count, sum, exact median and maximum of the finite amounts per year, section and currency."""
     groups = ["ano", "cnae_section_code", "moeda"]
-    linked = link_notices(notices.select("src_order", *KEY, "ano", "moeda", "valor_auto"), companies)
+    linked = link_notices(notices, companies)
     amounts = reusable(
         with_hierarchy(linked, hierarchy)
         .withColumnRenamed("cod_secao", "cnae_section_code")

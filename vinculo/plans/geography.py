@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinculo.functions.geometry import wkb_vertices
+from vinculo.functions.names import plain_words
 from vinculo.functions.numbers import total
-from vinculo.functions.text import is_present
+from vinculo.functions.text import empty_to_null, is_present, name_of_first_value
 from vinculo.operators.aggregates import count_by, with_share
 from vinculo.operators.components import connected_components, with_component_totals
 from vinculo.operators.joins import join_on, salted_join
-from vinculo.runtime.scratch import materialize
+from vinculo.runtime.scratch import materialize, reusable
 
 CODE = ("codigo_municipio",)
 GEOMETRY = "geom"
@@ -58,6 +59,40 @@ def code_audit(notices: DataFrame, municipalities: DataFrame) -> DataFrame:
     return with_share(findings, "state_abbr")
 
 
+def code_suggestions(notices: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """For each notice whose code names no municipality, the one that it most likely means.
+
+    The methods, best first: the code without spaces, leading zeros and ``.0``; the older code of
+    six digits; and the typed name within the state. Each counts only if it fits one municipality.
+    """
+    typed = F.regexp_extract(F.trim("codigo_municipio"), r"\A0*([0-9]+)(\.0+)?\z", 1)
+    spellings = {
+        "reformatted": (typed, F.col("codigo_municipio")),
+        "six_digits": (typed, F.substring("codigo_municipio", 1, 6)),
+        "name_in_state": (_place("nome_municipio", "uf"), _place("name_muni", "abbrev_state")),
+    }
+    known = by_code(municipalities, "name_muni", "abbrev_state")
+    unplaced = salted_join(notices, known, CODE, "left_anti", spread_by="src_order")
+    unplaced = reusable(unplaced.select("src_order", *CODE, "nome_municipio", "uf"))
+
+    suggested = unplaced
+    for method, (on_notice, on_map) in spellings.items():
+        only_fit = F.when(F.count("*") == 1, F.min("code_muni"))
+        suggested = salted_join(
+            suggested.withColumn("spelling", on_notice),
+            known.groupBy(on_map.alias("spelling")).agg(only_fit.alias(method)),
+            ["spelling"],
+            spread_by="src_order",
+            census=unplaced.withColumn("spelling", on_notice),
+        )
+    return suggested.select(
+        "src_order",
+        *CODE,
+        name_of_first_value(*spellings).alias("method"),
+        F.coalesce(*spellings).alias("code_muni"),
+    )
+
+
 def hotspot_regions(notices: DataFrame, municipalities: DataFrame, factor: int = 2) -> DataFrame:
     """Merge municipalities with ``factor`` times the mean of notices where they share a corner."""
     counts = count_by(notices, *CODE, name="n_records")
@@ -77,6 +112,11 @@ def hotspot_regions(notices: DataFrame, municipalities: DataFrame, factor: int =
     )
 
 
+def _place(name: str, state: str) -> Column:
+    words = empty_to_null(F.array_join(plain_words(name), " "))
+    return F.concat(words, F.lit("/"), empty_to_null(F.upper(F.trim(state))))
+
+
 def _code_finding() -> Column:
     return (
         F.when(~is_present(*CODE), "missing")

@@ -24,7 +24,9 @@ def prepare_hierarchy(dictionary: DataFrame) -> DataFrame:
     return keep_first(cleaned, ["cod_cnae"], "src_order").drop("src_order")
 
 
-def with_hierarchy(rows: DataFrame, hierarchy: DataFrame, spread_by: str = "src_order") -> DataFrame:
+def with_hierarchy(
+    rows: DataFrame, hierarchy: DataFrame, spread_by: str = "src_order"
+) -> DataFrame:
     """Pad the primary code and add the hierarchy's columns, all null if it lacks the code."""
     padded = rows.withColumn(_PRIMARY, normalize_cnae(_PRIMARY))
     by_code = hierarchy.withColumn(_PRIMARY, F.col("cod_cnae"))
@@ -32,7 +34,7 @@ def with_hierarchy(rows: DataFrame, hierarchy: DataFrame, spread_by: str = "src_
 
 
 def explode_codes(rows: DataFrame) -> DataFrame:
-    """One row for the primary ``code`` and one per distinct secondary one, told by ``is_primary``."""
+    """A row for the primary ``code`` and for each distinct secondary one, with ``is_primary``."""
     codes = F.concat(F.array(normalize_cnae(_PRIMARY)), secondary_codes("cnae_fiscal_secundaria"))
     return (
         rows.select("*", F.posexplode(codes).alias("_place", "code"))

@@ -1,4 +1,4 @@
-"""The fixed split on which the models of notices are trained and judged."""
+"""The fixed split on which the models of notices are trained and tested."""
 
 from __future__ import annotations
 

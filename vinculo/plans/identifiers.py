@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vinculo.functions.check_digits import CPF_WEIGHTS, id_fault, pack_digits
 from vinculo.functions.cnpj import CNPJ_LENGTH, cnpj_fault, restore_leading_zero
 from vinculo.functions.text import digits_only, zero_pad
 from vinculo.operators.aggregates import stack
 from vinculo.operators.columns import with_column_once
-from vinculo.plans.notices import is_corporate
+from vinculo.plans.notices import in_window, is_corporate
 
 
 def padding_policies(digits: str) -> dict[str, Column]:
@@ -37,15 +38,21 @@ def id_spellings(infractions: DataFrame) -> DataFrame:
     )
 
 
+def with_fault(rows: DataFrame, digits: str) -> DataFrame:
+    """Add the ``fault`` of a column of digits as a CNPJ, which is null if it is valid."""
+    packed = rows.withColumn("_packed", pack_digits(digits))
+    return with_column_once(packed, "fault", cnpj_fault(digits, "_packed")).drop("_packed")
+
+
 def with_id_fault(rows: DataFrame, raw_id: str) -> DataFrame:
-    """Add the digits that are tested (``candidate``) and their ``fault``, null if they are valid."""
+    """Add a typed id's digits with one lost zero restored (``candidate``), and their ``fault``."""
     digits = rows.withColumn("candidate", digits_only(raw_id))
     restored = digits.withColumn("candidate", restore_leading_zero("candidate"))
-    return with_column_once(restored, "fault", cnpj_fault("candidate"))
+    return with_fault(restored, "candidate")
 
 
 def validate_ids(infractions: DataFrame, registry: DataFrame) -> DataFrame:
-    """The verdict on the id of every corporate notice and of every register row."""
+    """The validity of the id of every corporate notice and of every register row."""
 
     def ids(rows: DataFrame, source: str, column: str) -> DataFrame:
         return rows.select(F.lit(source).alias("source"), "src_order", F.col(column).alias("id"))
@@ -57,3 +64,29 @@ def validate_ids(infractions: DataFrame, registry: DataFrame) -> DataFrame:
     return with_id_fault(both, "id").select(
         "source", "src_order", "candidate", F.col("fault").isNull().alias("is_valid"), "fault"
     )
+
+
+def type_conflicts(infractions: DataFrame) -> DataFrame:
+    """Rows whose id is valid only as the other kind of taxpayer than the one declared.
+
+    The release trusts the declared type, so it loses companies filed as anything else, and would
+    publish the id of an individual (a CPF) filed as a company.
+    """
+    ids = infractions.withColumn("digits", digits_only("cpf_cnpj")).withColumns(
+        {"padded": zero_pad("digits", CNPJ_LENGTH), "packed": pack_digits("digits")}
+    )
+    fits_company = cnpj_fault("padded", "packed").isNull()
+    fits_person = id_fault("digits", "packed", CPF_WEIGHTS).isNull()
+    ids = with_column_once(ids, "fits_company", fits_company)
+    ids = with_column_once(ids, "fits_person", fits_person)
+
+    declared_company = is_corporate().eqNullSafe(True)
+    finding = F.when(declared_company, "person_as_company").otherwise("company_not_declared")
+    return ids.where(
+        (F.col("fits_company") != declared_company) & (F.col("fits_person") == declared_company)
+    ).select(
+        "src_order",
+        "enquadramento_juridico",
+        finding.alias("finding"),
+        in_window().eqNullSafe(True).alias("in_release_years"),
+    )

@@ -52,7 +52,7 @@ def hierarchy_rollup(notices: DataFrame, companies: DataFrame, hierarchy: DataFr
 
 
 def activity_counts(notices: DataFrame, companies: DataFrame) -> DataFrame:
-    """Per code, the notices whose company has it as its primary and as only a secondary activity."""
+    """Per code, the notices whose company has it as its primary, or only a secondary, activity."""
     is_primary = F.col("is_primary")
     repeats_primary = F.equal_null("code", normalize_cnae("cnae_fiscal_principal"))
     return (

@@ -16,14 +16,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinculo.functions.cnpj import is_valid_cnpj, names_a_company
+from vinculo.functions.cnpj import names_a_company
 from vinculo.functions.names import core_name_words
 from vinculo.functions.text import empty_to_null
 from vinculo.operators.aggregates import stack
 from vinculo.operators.dedup import keep_first
 from vinculo.operators.joins import join_on, salted_join
 from vinculo.plans import holdout
-from vinculo.plans.registry import KEY, link_notices
+from vinculo.plans.identifiers import with_fault
+from vinculo.plans.registry import link_notices
 from vinculo.runtime.scratch import materialize
 
 # A name is taken whole, or shortened by any one word if at least two remain.
@@ -95,7 +96,7 @@ class Resolver:
                 F.col("guess").alias("candidate"),
                 "rule",
                 "confidence",
-                F.when(F.col("confidence") >= min_confidence, F.col("guess")).alias("resolved_cnpj"),
+                F.when(confidence >= min_confidence, F.col("guess")).alias("resolved_cnpj"),
             )
         )
 
@@ -106,8 +107,9 @@ def _cases(notices: DataFrame, companies: DataFrame) -> DataFrame:
     A valid id that the register lacks is neither: it names its company well enough.
     """
     named, registered = names_a_company("link_key"), F.col("match_base_full")
-    problem = F.when(~named, "no_id").when(~registered & ~is_valid_cnpj("link_key"), "id_invalid")
-    return link_notices(notices, companies.select(*KEY)).select(
+    unusable = ~registered & F.col("fault").isNotNull()
+    problem = F.when(~named, "no_id").when(unusable, "id_invalid")
+    return with_fault(link_notices(notices, companies), "link_key").select(
         "src_order",
         "cpf_cnpj",
         "nome_razao_social",

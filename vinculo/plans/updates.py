@@ -19,7 +19,10 @@ def merge_companies(stored: DataFrame, extract: DataFrame) -> DataFrame:
     """Upsert the extract's companies, whose codes win even where null, and name each ``action``."""
     codes = F.struct(*schemas.INDUSTRY_CODES)
     both = join_on(
-        stored.select(*KEY, codes.alias("old")), extract.select(*KEY, codes.alias("new")), KEY, "full"
+        stored.select(*KEY, codes.alias("old")),
+        extract.select(*KEY, codes.alias("new")),
+        KEY,
+        "full",
     )
     action = (
         F.when(F.col("old").isNull(), "inserted")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -65,9 +65,15 @@ class FileSystem:
         if not self._fs.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed when the application ends."""
+    def create_temporary_folder(self, path: str) -> Callable[[], None]:
+        """Create a new folder, removed when the application ends or by the function returned."""
         folder = self._path(path)
         if self._fs.exists(folder) or not self._fs.mkdirs(folder):
             raise OSError(f"could not create a new folder at {path}")
         self._fs.deleteOnExit(folder)
+
+        def remove() -> None:
+            self._fs.delete(folder, True)
+            self._fs.cancelDeleteOnExit(folder)
+
+        return remove

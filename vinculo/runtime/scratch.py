@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from vinculo.runtime.sizing import is_small
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only local mode may leave it unset."""
@@ -25,12 +30,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared folder, which lasts as long as the application."""
+    """A new folder in the shared folder, which lasts as long as the application or the scope."""
     folder = f"{shared_folder(spark)}/vinculo-{label}-{uuid.uuid4().hex}"
-    FileSystem(spark, folder).create_temporary_folder(folder)
+    remove = FileSystem(spark, folder).create_temporary_folder(folder)
+    if scope := _scope.get():
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, so that a stream piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a scratch table.
 
@@ -46,7 +61,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute a small result now, keeping its row order."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

@@ -53,7 +53,7 @@ def first_lines(lines: DataFrame) -> DataFrame:
 def screen_records(
     records: DataFrame, order: str, headers: DataFrame, dialect: Dialect, fields: Sequence[str]
 ) -> DataFrame:
-    """Split each ``record`` that follows its file's header in ``order``, and pick ``fields`` by name.
+    """Split each ``record`` that follows its file's header in ``order``, and pick ``fields``.
 
     A field that the header names twice is taken from its first place; one that it lacks is null.
     """
@@ -86,7 +86,7 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The other records: where each one is, what is wrong with it, and its text."""
-    position = [name for name in ("file_name", "record_no", "src_order") if name in screened.columns]
+    position = [c for c in ("file_name", "record_no", "src_order") if c in screened.columns]
     return screened.where(F.col("problem").isNotNull()).select(*position, "problem", "raw_text")
 
 
@@ -94,9 +94,9 @@ def write_screened(
     screened: DataFrame, output: Output, note: Note | None = None, *, append: bool = False
 ) -> Output:
     """Store sound and rejected records as two tables, in one pass and one commit."""
-    verdict = F.when(F.col("problem").isNull(), "accepted").otherwise("rejected")
-    judged = screened.withColumn("verdict", verdict)
-    return output.write(judged, note, append=append, split_by="verdict")
+    status = F.when(F.col("problem").isNull(), "accepted").otherwise("rejected")
+    marked = screened.withColumn("status", status)
+    return output.write(marked, note, append=append, split_by="status")
 
 
 def read_accepted(output: Output) -> DataFrame:

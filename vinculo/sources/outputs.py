@@ -37,7 +37,7 @@ class Version(NamedTuple):
 
 
 class Output:
-    """One published result: a Parquet table, CSV files, or anything else through ``new_version``."""
+    """One published result: a Parquet table, CSV files, or any files through ``new_version``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

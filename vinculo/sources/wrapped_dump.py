@@ -77,7 +77,7 @@ class WrappedDump:
     def screened(self, repaired: DataFrame | None = None) -> DataFrame:
         """The records parsed into the fields that linkage needs, with tails among the rejects.
 
-        A record is placed by ``record_no``, a line of a tail by ``src_order``. Pass the ``repaired``
+        A record's place is its ``record_no``, a tail line's its ``src_order``. Pass ``repaired``
         rows if they are stored already, to spare repairing again.
         """
         records = self.records() if repaired is None else repaired

@@ -61,18 +61,18 @@ def follow_updates(updates: DataFrame, output: Output) -> Feed:
     The ids of the updates taken so far are a table too, so a repeated delivery counts once.
     """
     notices = _notice_table(output)
-    taken = Output(output.spark, f"{output.folder}/taken_ids")
+    taken = UpsertTable(Output(output.spark, f"{output.folder}/taken_ids"), lambda ids: ids)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["update_id"])
-        if taken.exists():
+        if taken.output.exists():
             # Ids mostly grow, so the batch's range lets Parquet skip nearly all earlier ones.
             low, high = batch.agg(F.min("update_id"), F.max("update_id")).first()
             nearby = taken.read().where(F.col("update_id").between(low, high))
             fresh = fresh.join(nearby, "update_id", "left_anti")
         # In this order, a replay after a stop between the two writes finds the same fresh rows.
         notices.upsert(fresh.withColumn("n_versions", F.lit(1)), batch_id)
-        append_once(taken, fresh.select("update_id"), batch_id)
+        taken.upsert(fresh.select("update_id"), batch_id)
 
     tracked = updates.select(
         "update_id", *schemas.NOTICE_IDENTITY, "situacao_debito", "valor_auto", _REPORTED
@@ -105,7 +105,7 @@ def follow_id_quality(infractions: DataFrame, output: Output) -> Feed:
 
 
 def follow_faulty_ids(infractions: DataFrame, output: Output) -> Feed:
-    """Copy corporate rows whose id is null or invalid, with their ``fault``, for manual checking."""
+    """Copy corporate rows whose id is null or invalid, with their ``fault``, for manual review."""
     faulty = _checked_ids(infractions).where(F.col("fault").isNotNull())
     return Feed(faulty, output, lambda rows, number: append_once(output, rows, number))
 

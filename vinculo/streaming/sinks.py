@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from vinculo.operators.aggregates import stack
+from vinculo.runtime.scratch import scratch_scope
 from vinculo.sources.outputs import Note, Output
 
 _BEFORE_FIRST_BATCH = -1
@@ -35,7 +36,7 @@ class Feed:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.mode)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write)
             .option("checkpointLocation", f"{self.output.folder}/_progress")
             .trigger(**trigger)
             .start()
@@ -50,9 +51,13 @@ class Feed:
             query.stop()
         if not self.output.exists():
             no_rows = self.output.spark.createDataFrame([], self.stream.schema)
-            self.write_batch(no_rows, _BEFORE_FIRST_BATCH)
+            self._write(no_rows, _BEFORE_FIRST_BATCH)
         return self.output
 
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.write_batch(batch, batch_id)
+
 
 def batch_note(batch_id: int) -> Note:
     """What to commit with a batch's rows, for ``holds_batch`` to find."""

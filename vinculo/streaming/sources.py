@@ -30,7 +30,7 @@ def stream_table(
 def stream_text_files(
     spark: SparkSession, path: str, encoding: str = "UTF-8", batch_files: int | None = None
 ) -> DataFrame:
-    """The lines of landing text files. A batch holds whole files, which ``in_file_order`` orders."""
+    """The lines of landing text files. A batch holds whole files, for ``in_file_order``."""
     watched = _watch(FileSystem(spark, path), path)
     return scan_lines(_reader(spark, batch_files), watched, encoding)
 
