@@ -72,6 +72,22 @@ def test_held_out_notices_teach_the_models_nothing(spark, tmp_path):
     assert_same_rows(amounts.collect(), [(math.log(50), False)] * 4 + [(math.log(50), True)])
 
 
+@pytest.mark.parametrize("states", [["PA"], ["PA", "CE"]])
+def test_factors_that_never_vary_do_no_harm(spark, tmp_path, states):
+    """Three quarters are coded and fined 10 in the first state, a quarter and 1000 in the other."""
+    ids = {"PA": ["191", "191", "191", "404"], "CE": ["191", "404", "404", "404"]}
+    amounts = {"PA": 10.0, "CE": 1_000.0}
+    rows = [notice(i, uf=uf, valor_auto=amounts[uf]) for uf in states for i in ids[uf] * 100]
+    data_dir = write_tables(tmp_path, infractions=rows, registry=[company("191", "1")])
+
+    chances = {row.propensity for row in models.link_propensity_model(spark, data_dir).collect()}
+    assert sorted(chances, reverse=True) == pytest.approx([0.75, 0.25][: len(states)], abs=0.01)
+    typical = {row[3] for row in models.fine_amount_outliers(spark, data_dir).collect()}
+    assert sorted(typical) == pytest.approx([math.log(amounts[uf]) for uf in states], abs=0.01)
+    weights = [row.weight for row in models.linkage_raking_weights(spark, data_dir).collect()]
+    assert sorted(weights) == pytest.approx([4 / 3, 4][: len(states)])
+
+
 def test_without_training_rows_nothing_is_predicted(spark, tmp_path):
     data_dir = write_tables(tmp_path, infractions=[notice("191", valor_auto=1.0, src_order=5)])
     outliers = models.fine_amount_outliers(spark, data_dir)

@@ -93,7 +93,7 @@ def test_median_is_exact(as_if_large):
     groups |= {None: [1.0] * 5_000 + [2.0] * 5_000, "equal": [5.0] * 99}
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     table = frame(as_if_large, [*rows, ("void", None)], "g string, x double").repartition(5)
-    medians = aggregates.exact_median(table, ["g"], "x", "median").collect()
+    medians = aggregates.exact_median(table, ["g"], "x", "median", spread_by="x").collect()
     assert dict(medians) == {group: statistics.median(values) for group, values in groups.items()}
 
 
@@ -152,10 +152,14 @@ def _random_cells(rng: random.Random) -> list[tuple]:
 
 def _staircase_cells(_: random.Random) -> list[tuple]:
     """Margins that almost determine each other, where proportional fitting alone crawls."""
-    return [(i, str(i + step), "x") for i in range(40) for step in range(3)] + [(99, "z", "z")]
+    return [(i, str(i + step), "x") for i in range(40) for step in range(3)] + [(99, "z", "x")]
 
 
-@pytest.mark.parametrize("make_cells", [_random_cells, _staircase_cells])
+def _separate_cells(rng: random.Random) -> list[tuple]:
+    return [*_staircase_cells(rng), (100, "alone", "alone")]
+
+
+@pytest.mark.parametrize("make_cells", [_random_cells, _staircase_cells, _separate_cells])
 def test_raked_weights_meet_all_margins_and_are_products(spark, make_cells):
     rng = random.Random(4)
     cells = [(*cell, rng.randint(20, 900), rng.randint(1, 20)) for cell in make_cells(rng)]

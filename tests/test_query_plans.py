@@ -8,10 +8,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tests.builders import notice, table
+from vinculo import schemas
 from vinculo.jobs.catalog import JOBS
 from vinculo.jobs.workspace import Workspace
 from vinculo.plans import release, reports
+from vinculo.plans.notices import prepare_notices
+from vinculo.plans.registry import link_notices, prepare_companies
 from vinculo.sources.delimited_files import screen_registry
 
 
@@ -51,6 +56,18 @@ def test_release_salts_lookups_that_are_too_large_to_broadcast(spark, as_if_larg
     assert "geom" not in small + large and "Python" not in small + large
 
 
+def test_few_notices_filter_a_large_register_before_it_is_shuffled(spark):
+    notices = prepare_notices(table(spark, "infractions", map(notice, ["7", None, "99999999"])))
+    registry = spark.range(2_000_000).select(
+        F.col("id").alias("src_order"),
+        F.nullifzero("id").cast("string").alias("cnpj_receita"),
+        *(F.col("id").cast("string").alias(name) for name in schemas.INDUSTRY_CODES),
+    )
+    linked = link_notices(notices, prepare_companies(registry))
+    assert re.search("partial_min_by.*BroadcastHashJoin .*LeftSemi", plan_of(linked), re.DOTALL)
+    assert dict(linked["src_order", "cnae_fiscal_principal"].collect()) == {1: "7", 2: "0", 3: None}
+
+
 def test_dump_text_is_shuffled_once_and_register_lines_never(spark, odd_dir):
     work = Workspace(spark, odd_dir)
     assert shuffle_keys(plan_of(work.dump.screened())) == ["file_name, run_start"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, notice, write_table, write_tables
 from tests.comparison import assert_same_rows
+from vinculo import schemas
 from vinculo.jobs import ingestion
 from vinculo.operators.aggregates import stack
 from vinculo.operators.columns import MissingColumnsError
@@ -65,6 +66,16 @@ def test_csv_table_gets_its_source_order_from_the_file(spark, tmp_path):
     )
 
 
+def test_semicolon_file_of_establishments_is_read_by_its_header(spark, tmp_path):
+    names = ["complemento", *reversed(schemas.ESTABLISHMENT_FIELDS)]
+    fields = ['"a;""b""\nc"', '"São"', '""', "NA", *['"007"'] * 9]
+    text = "\n".join(map(";".join, [names, fields, fields]))
+    (tmp_path / "establishments.csv").write_bytes(text.encode("latin-1"))
+    rows = read_table(spark, str(tmp_path), "establishments", encoding="latin-1")
+    assert rows.columns == ["src_order", *schemas.ESTABLISHMENT_FIELDS]
+    assert_same_rows(rows.collect(), [(n, *["007"] * 9, None, None, "São") for n in (1, 2)])
+
+
 def test_output_is_its_last_full_version_and_later_appends(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     assert not output.exists()

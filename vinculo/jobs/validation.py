@@ -9,7 +9,7 @@ from vinculo.jobs import publishing
 from vinculo.jobs.workspace import Workspace
 from vinculo.operators.aggregates import stack
 from vinculo.plans import profile, reports
-from vinculo.plans.reports import tally_linked, tally_notices, tally_release
+from vinculo.plans.reports import tally_ids, tally_linked, tally_notices, tally_release
 
 _STACKED_NAMES = {
     "total_rows": "n",
@@ -80,7 +80,7 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check id integrity, link rates, municipality codes and notice numbers, in one row."""
     work = Workspace(spark, data_dir)
     return reports.validation_summary(
-        tally_linked(work.notices, work.companies, "taxpayer_id"),
+        tally_ids(work.notices, work.companies),
         tally_notices(work.notices, "municipality_code"),
         tally_notices(work.notices, "infraction_notice_number"),
     )
@@ -117,4 +117,4 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _id_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
-    return reports.id_checks(tally_linked(work.notices, work.companies, "taxpayer_id"))
+    return reports.id_checks(tally_ids(work.notices, work.companies))

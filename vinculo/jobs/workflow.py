@@ -68,8 +68,8 @@ def _report_quality(work: Workspace) -> None:
 
 def _summarize(work: Workspace) -> None:
     release = work.output(publishing.RELEASE).read()
-    tally = reports.tally_release(release)
-    work.publish_report(SUMMARY, reports.validation_summary(tally, tally, tally))
+    ids, rows = reports.tally_released_ids(release), reports.tally_release(release)
+    work.publish_report(SUMMARY, reports.validation_summary(ids, rows, rows))
     publishing.data_dictionary(work, release)
 
 

@@ -48,14 +48,17 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, by: Sequence[str], value: str, name: str, *, spread_by: str
+) -> DataFrame:
     """The exact median of each group's finite values; groups without a value have no row.
 
     Spark's ``median`` holds all distinct values of a group in one buffer. Here a quantile sketch
     first brackets the middle with room for its own error. Values outside the bracket collapse into
     one count on either side, so only about a thousandth of a group is ever sorted.
+    ``spread_by`` is as for ``salted_join``.
     """
-    values = rows.select(*by, value).where(F.col(value).isNotNull())
+    values = rows.where(F.col(value).isNotNull())
     margin = 5 / _SKETCH_ACCURACY
     bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
     brackets = reusable(values.groupBy(*by).agg(bracket.alias("_bracket")))
@@ -64,7 +67,7 @@ def exact_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> D
         .when(F.col(value) > F.col("_bracket")[1], math.inf)
         .otherwise(F.col(value))
     )
-    bracketed = salted_join(values, brackets, by, spread_by=value, match_nulls=True)
+    bracketed = salted_join(values, brackets, by, spread_by=spread_by, match_nulls=True)
     histogram = count_by(bracketed, *by, collapsed.alias("_value"), name="_n")
 
     group = Window.partitionBy(*by)

@@ -33,7 +33,7 @@ def connected_components(members: DataFrame, node: str, tie: Sequence[str]) -> D
     Nodes that agree in all ``tie`` columns are tied. Each is linked to the tie's smallest node
     only, so a tie costs edges in proportion to its size. A component's smallest node has no row.
     """
-    members = members.select(F.col(node).alias("node"), *tie)
+    members = materialize(members.select(F.col(node).alias("node"), *tie).distinct())
     smallest = members.groupBy(*tie).agg(F.min("node").alias("parent"), F.max("node").alias("_top"))
     shared = smallest.where(F.col("parent") < F.col("_top")).drop("_top")
     edges = _merge_in_tasks(salted_join(members, shared, tie, "inner", spread_by="node"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinculo.runtime.sizing import is_small
@@ -55,40 +58,62 @@ def salted_join(
 ) -> DataFrame:
     """``join_on`` for ``rows`` in which single keys may hold a large share.
 
-    If either side passes the size check, Spark broadcasts the table or has little to shuffle.
-    Otherwise the rows of each hot key are spread over many tasks by a hash of ``spread_by``, and
-    only those keys' rows of ``table`` are repeated to meet them. The salt depends on the row alone,
-    so a retried task routes its rows as the lost one did.
+    Sizes decide the plan. A small table is left to Spark, which broadcasts it. Few rows are joined
+    to just the part of the table that they need. Between two large sides, the rows of each hot key
+    are spread over many tasks by a hash of ``spread_by``, and only those keys' rows of the table
+    are repeated to meet them. The salt depends on the row alone, so a retried task routes its rows
+    as the lost one did.
 
     ``census`` is a cheaper frame with the same keys as ``rows``, in which to look for hot ones.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep the table's unmatched rows: {how}")
+    join = partial(join_on, how=how, match_nulls=match_nulls)
     census = rows if census is None else census
-    hot = [] if is_small(table) or is_small(census) else hot_key_hashes(census, keys)
-    if not hot:
-        return join_on(rows, table, keys, how, match_nulls=match_nulls)
+    if is_small(table):
+        return join(rows, table, keys)
+    if is_small(census):
+        return join(rows, needed_part(table, census, keys), keys)
+    loads = hot_key_loads(census, keys)
+    if not loads:
+        return join(rows, table, keys)
 
-    n_salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salts = F.when(F.xxhash64(*keys).isin(hot), n_salts).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(spread, repeated, [*keys, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+    n_salts = _number_of_salts(keys, loads)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return join(spread, repeated, [*keys, "_salt"]).drop("_salt")
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with more rows than the session's ``spark.vinculo.hotKeyRows``.
+def needed_part(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table cut down to the keys of ``rows``, if those are few enough to broadcast.
 
-    Counts are estimated. A wrong guess changes where rows are joined, never what they join to.
+    A left join cannot broadcast its left side, so a small delivery would otherwise shuffle a whole
+    national register. Spark moves this filter below the table's own grouping, too.
+    """
+    if is_small(table) or not is_small(rows):
+        return table
+    return join_on(table, rows.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
+
+
+def hot_key_loads(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """By key hash, the rows of each hot key as a multiple of ``spark.vinculo.hotKeyRows``.
+
+    Loads are estimated. A wrong guess changes where rows are joined, never what they join to.
     """
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
-    hottest = (
+    loads = (
         rows.sample(fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
+        .groupBy(F.xxhash64(*keys))
+        .agg((F.count("*") / (hot_rows * fraction)).alias("load"))
     )
-    return [row.key_hash for row in hottest]
+    return dict(loads.where(F.col("load") >= 1).orderBy(F.desc("load")).take(_MAX_HOT_KEYS))
+
+
+def _number_of_salts(keys: Sequence[str], loads: Mapping[int, float]) -> Column:
+    """At least a key's load, and 1 for all others. Powers of 8 keep this to a few set lookups."""
+    tiers = defaultdict(list)
+    for key_hash, load in loads.items():
+        tiers[max(_MIN_SALTS, 8 ** math.ceil(math.log(load, 8)))].append(key_hash)
+    in_tier = (F.when(F.xxhash64(*keys).isin(hashes), n) for n, hashes in tiers.items())
+    return F.coalesce(*in_tier, F.lit(1))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from vinculo.functions.text import as_column
 
-# Of the 64 bits, 14 place a row in its block, 25 a block in its span, and the rest name the span.
+# A window sees at most 2**14 rows, or 2**17 sizes of blocks or of spans of blocks.
 BLOCK_BITS = 14
-_SPAN_BITS = 25
+_SPAN_BITS = 17
 
 
 def block_of(order: Column | str) -> Column:
@@ -25,27 +25,25 @@ def block_of(order: Column | str) -> Column:
     return F.shiftright(as_column(order).cast("bigint"), BLOCK_BITS)
 
 
-def with_block_offsets(blocks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def with_block_offsets(
+    blocks: DataFrame, by: Sequence[str] = (), bits: int = 64 - BLOCK_BITS
+) -> DataFrame:
     """Given a ``size`` per ``block``, add the group's sum before it (``offset``) and its ``total``.
 
-    Sparse order values can give nearly as many blocks as rows, so the sums are taken in two levels,
-    within spans of blocks and across them.
+    Sparse order values can give nearly as many blocks as rows. Blocks, whose numbers have ``bits``
+    bits, are therefore summed within spans, and the spans are treated as blocks in their turn.
     """
+    if bits <= _SPAN_BITS:
+        whole = F.sum("size").over(Window.partitionBy(*by))
+        return blocks.withColumns({"offset": _size_before(by), "total": whole})
+
     blocks = blocks.withColumn("_span", F.shiftright("block", _SPAN_BITS))
-    spans = (
-        blocks.groupBy(*by, "_span")
-        .agg(F.sum("size").alias("size"))
-        .select(
-            *by,
-            "_span",
-            _size_before(by, "_span").alias("_span_offset"),
-            F.sum("size").over(Window.partitionBy(*by)).alias("total"),
-        )
-    )
+    sizes = blocks.groupBy(*by, F.col("_span").alias("block")).agg(F.sum("size").alias("size"))
+    spans = with_block_offsets(sizes, by, bits - _SPAN_BITS)
     return (
-        blocks.join(spans, [*by, "_span"])
-        .withColumn("offset", F.col("_span_offset") + _size_before([*by, "_span"], "block"))
-        .drop("_span", "_span_offset")
+        blocks.join(spans.drop("size").withColumnRenamed("block", "_span"), [*by, "_span"])
+        .withColumn("offset", F.col("offset") + _size_before([*by, "_span"]))
+        .drop("_span")
     )
 
 
@@ -72,6 +70,6 @@ def number_rows(
     )
 
 
-def _size_before(group: Sequence[str], order: str) -> Column:
-    so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def _size_before(group: Sequence[str]) -> Column:
+    so_far = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")

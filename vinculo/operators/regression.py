@@ -7,6 +7,7 @@ aggregation into cells grows with the data. Cells without training rows are scor
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline
@@ -37,9 +38,9 @@ def training_cells(
 
 def fit_probability(cells: DataFrame, factors: Sequence[str], name: str) -> DataFrame:
     """Add each cell's probability under a ridge logistic regression, strictly between 0 and 1."""
-    n, hits = cells.agg(total("n_train"), total(F.col("n_train") * F.col("mean"))).first()
+    n, hits, uniform = _summary(cells)
     share = (hits + 1) / (n + 2)
-    if hits in (0, n):
+    if uniform:
         return cells.withColumn(name, F.lit(share))
     # This strength amounts to a standard normal prior on each level's effect.
     ridge = 1 / (n * share * (1 - share))
@@ -52,9 +53,9 @@ def fit_probability(cells: DataFrame, factors: Sequence[str], name: str) -> Data
 
 def fit_mean(cells: DataFrame, factors: Sequence[str], name: str) -> DataFrame:
     """Add each cell's expected outcome under least squares; null if nothing was in training."""
-    low, high = cells.where(_TRAINED).agg(F.min("mean"), F.max("mean")).first()
-    if low == high:
-        return cells.withColumn(name, F.lit(low).cast("double"))
+    n, outcomes, uniform = _summary(cells)
+    if uniform:
+        return cells.withColumn(name, F.lit(outcomes / n if n else None).cast("double"))
     # The levels of a factor are collinear; a slight ridge makes the solution unique.
     model = LinearRegression(solver="normal", regParam=1e-3, **_ON_MEANS)
     return _score(cells, factors, model).select(*cells.columns, F.col("prediction").alias(name))
@@ -72,10 +73,21 @@ def fit_count(
     return scored.select(*cells.columns, F.col("prediction").alias(name))
 
 
+def _summary(cells: DataFrame) -> tuple[int, float, bool]:
+    """The training rows, the sum of their outcomes, and whether no cell differs from another."""
+    uniform = F.equal_null(F.min("mean"), F.max("mean"))
+    outcomes = total(F.col("n_train") * F.col("mean"))
+    return tuple(cells.where(_TRAINED).agg(total("n_train"), outcomes, uniform).first())
+
+
 def _score(
     cells: DataFrame, factors: Sequence[str], model: Estimator, fit_on: str = _TRAINED
 ) -> DataFrame:
     levels = [F.to_json(F.struct(factor), {"ignoreNullFields": "false"}) for factor in factors]
     cells = cells.withColumn("levels", F.array(*levels))
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_MAX_LEVELS)
+    # A level that every cell has repeats the intercept, and MLlib's ridge doesn't reach it.
+    not_in_all = math.nextafter(1, 0)
+    encoder = CountVectorizer(
+        inputCol="levels", outputCol="features", vocabSize=_MAX_LEVELS, maxDF=not_in_all
+    )
     return Pipeline(stages=[encoder, model]).fit(cells.where(fit_on)).transform(cells)

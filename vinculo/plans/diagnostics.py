@@ -30,7 +30,8 @@ def match_rates(notices: DataFrame, companies: DataFrame) -> DataFrame:
 def unmatched_examples(notices: DataFrame, companies: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` spellings of ids that got no primary code."""
     spellings = notices.groupBy(*KEY, "cnpj_original").agg(F.min("src_order").alias("src_order"))
-    first = join_on(spellings, companies, KEY).where(~is_coded()).orderBy("src_order").limit(k)
+    uncoded = link_notices(reusable(spellings), companies).where(~is_coded())
+    first = uncoded.orderBy("src_order").limit(k)
     return first.select(
         F.row_number().over(Window.orderBy("src_order")).alias("position"),
         "cnpj_original",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo.functions.currency import REAL, currency_code, currency_label, to_nominal_reais
-from vinculo.functions.numbers import finite_or_null, is_finite
+from vinculo.functions.numbers import finite_or_null, is_finite, total
 from vinculo.operators.aggregates import exact_median
 from vinculo.operators.joins import join_on, salted_join
 from vinculo.operators.regression import fit_mean, training_cells
@@ -35,7 +35,7 @@ def by_section_and_year(
     amounts = reusable(
         with_hierarchy(linked, hierarchy)
         .withColumnRenamed("cod_secao", "cnae_section_code")
-        .select(*groups, finite_or_null("valor_auto").alias("amount"))
+        .select("src_order", *groups, finite_or_null("valor_auto").alias("amount"))
     )
     totals = amounts.groupBy(*groups).agg(
         F.count("*").alias("n_notices"),
@@ -43,7 +43,7 @@ def by_section_and_year(
         F.sum("amount").alias("total_amount"),
         F.max("amount").alias("max_amount"),
     )
-    medians = exact_median(amounts, groups, "amount", "median_amount")
+    medians = exact_median(amounts, groups, "amount", "median_amount", spread_by="src_order")
     return join_on(totals, medians, groups, match_nulls=True).select(
         *groups, "n_notices", "n_amounts", "total_amount", "median_amount", "max_amount"
     )
@@ -67,15 +67,10 @@ def outliers(notices: DataFrame, ratio: float = 100.0) -> DataFrame:
     cells = training_cells(cases, AMOUNT_FACTORS, F.col("log_amount"), holdout.in_training())
     expected = fit_mean(cells, AMOUNT_FACTORS, "expected_log_amount")
     scored = salted_join(cases, expected, AMOUNT_FACTORS, spread_by="src_order", match_nulls=True)
+    far_off = F.abs(F.col("log_amount") - F.col("expected_log_amount")) > math.log(ratio)
     return scored.select(
-        "src_order",
-        holdout.split(),
-        "log_amount",
-        "expected_log_amount",
-        (F.abs(F.col("log_amount") - F.col("expected_log_amount")) > math.log(ratio)).alias(
-            "is_outlier"
-        ),
-    )
+        "src_order", holdout.split(), "log_amount", "expected_log_amount"
+    ).withColumn("is_outlier", far_off)
 
 
 def harmonize(notices: DataFrame, factors: DataFrame) -> DataFrame:
@@ -143,17 +138,26 @@ def _typical_log_fines(notices: DataFrame) -> DataFrame:
         .withColumns({"period": F.struct("currency", "ano"), "offence": F.struct("tipo_infracao")})
         .groupingSets([("period", "offence"), ("period",)], "period", "offence")
         .agg(
-            F.count(log_amount).alias("n_fines"),
             F.when(is_period, 0).otherwise(F.count(log_amount)).alias("n_train"),
             F.percentile_approx(log_amount, 0.5, 1_000).alias("mean"),
         )
     )
-    fitted = fit_mean(cells, ["period", "offence"], "own_level").where(F.col("offence").isNull())
+    # The mean residual makes good what the model's ridge or its limit on levels left unexplained.
+    unexplained = total(F.col("n_train") * (F.col("mean") - F.col("fit")))
+    residual = F.try_divide(unexplained, total("n_train"))
+    periods = (
+        fit_mean(cells, ["period", "offence"], "fit")
+        .groupBy("period.currency", "period.ano")
+        .agg(
+            total("n_train").alias("n_fines"),
+            (F.max(F.when(F.col("offence").isNull(), F.col("fit"))) + residual).alias("own_level"),
+        )
+    )
     nearby = Window.partitionBy("currency").orderBy("ano").rangeBetween(-_NEAR_YEARS, _NEAR_YEARS)
     own = F.col("n_fines") * F.col("own_level")
     around = F.try_divide(F.sum(own).over(nearby), F.sum("n_fines").over(nearby))
     level = (own + _SMOOTHING_FINES * around) / (F.col("n_fines") + _SMOOTHING_FINES)
-    return fitted.select("period.*", "n_fines", "own_level").withColumn("level", level)
+    return periods.withColumn("level", level)
 
 
 def _with_currency(notices: DataFrame) -> DataFrame:

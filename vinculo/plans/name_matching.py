@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vinculo.functions.names import name_words
 from vinculo.operators.joins import salted_join
 from vinculo.operators.similarity import similar_word_sets
-from vinculo.plans.registry import link_counts
+from vinculo.plans.registry import link_notices
 from vinculo.runtime.scratch import materialize
 
 
@@ -20,7 +20,7 @@ def similar_establishments(
     Similarity is the share of words in either name that both have. No match is missed.
     """
     offenders = materialize(
-        link_counts(notices.dropna(subset="uf"), companies, "nome_razao_social", "uf")
+        link_notices(notices.dropna(subset="uf"), companies)
         .where(~F.col("match_base_full"))
         .select("nome_razao_social", "uf")
         .distinct()

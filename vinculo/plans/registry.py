@@ -14,7 +14,7 @@ from vinculo.functions.cnpj import link_key, normalize_cnpj
 from vinculo.functions.text import empty_to_null, is_present
 from vinculo.operators.aggregates import count_by
 from vinculo.operators.dedup import keep_first
-from vinculo.operators.joins import join_on, salted_join
+from vinculo.operators.joins import join_on, needed_part, salted_join
 from vinculo.operators.temporal import as_of, constant_periods
 from vinculo.runtime.scratch import reusable
 
@@ -61,9 +61,11 @@ def link_notices(notices: DataFrame, companies: DataFrame) -> DataFrame:
 def link_counts(notices: DataFrame, companies: DataFrame, *by: Column | str) -> DataFrame:
     """Count notices (``n``) per id and ``by``, and only then link them.
 
-    Reports use this form: the busiest company shrinks to a row per group before any shuffle.
+    Reports use this form: the busiest company shrinks to a row per group before any shuffle. That
+    takes categories for ``by``; one id can have as many names or spellings as it has notices.
     """
-    return _flag(join_on(count_by(notices, *KEY, *by), _mark(companies), KEY))
+    cited = needed_part(companies, notices, KEY)
+    return _flag(join_on(count_by(notices, *KEY, *by), _mark(cited), KEY))
 
 
 def is_coded() -> Column:

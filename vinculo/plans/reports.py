@@ -16,11 +16,11 @@ from vinculo.functions.cnpj import CNPJ_LENGTH, link_key, normalize_cnpj
 from vinculo.functions.numbers import total
 from vinculo.functions.text import digits_only, is_present
 from vinculo.operators.aggregates import count_by, side_by_side, with_share
-from vinculo.operators.joins import join_on
+from vinculo.operators.joins import join_on, needed_part
 from vinculo.plans.geography import GEOMETRY
 from vinculo.plans.hierarchy import with_hierarchy
 from vinculo.plans.identifiers import with_id_fault
-from vinculo.plans.registry import link_counts
+from vinculo.plans.registry import KEY, link_counts
 
 _SOURCE_NAMES = {published: source for source, published in schemas.RELEASE_NAMES.items()}
 
@@ -47,6 +47,20 @@ def tally_linked(
     return linked.withColumnsRenamed(schemas.RELEASE_NAMES)
 
 
+def tally_ids(notices: DataFrame, companies: DataFrame) -> DataFrame:
+    """A linked tally with one row per id, and the number of its ``spellings``."""
+    ids = notices.groupBy(*KEY).agg(*_rows_and_spellings("cpf_cnpj"))
+    linked = join_on(ids, needed_part(companies, notices, KEY), KEY)
+    return linked.withColumnsRenamed(schemas.RELEASE_NAMES)
+
+
+def tally_released_ids(release: DataFrame) -> DataFrame:
+    """``tally_ids`` of a stored release."""
+    ids = tally_release(release).groupBy(*KEY)
+    code = F.max("primary_cnae_code").alias("primary_cnae_code")
+    return ids.agg(*_rows_and_spellings("taxpayer_id"), code)
+
+
 def id_validity(tally: DataFrame) -> DataFrame:
     """Notices by their id's digit count, its length with one zero restored, and its validity."""
     checked = with_id_fault(tally, "taxpayer_id")
@@ -133,18 +147,9 @@ def state_counts(tally: DataFrame, states: DataFrame) -> DataFrame:
     return join_on(states, counts, ["abbrev_state"]).select("abbrev_state", "n_records", GEOMETRY)
 
 
-def id_checks(tally: DataFrame) -> DataFrame:
-    """One row on a tally by ``taxpayer_id``: id lengths, and link rates by row and by spelling.
-
-    Each grouping refines the next, so on a linked tally none of them needs another shuffle.
-    """
-    ids = (
-        tally.groupBy("link_key", "taxpayer_id")
-        .agg(total("n").alias("n"), F.bool_or(_coded()).alias("coded"))
-        .groupBy("link_key", "coded")
-        .agg(total("n").alias("n"), F.count("*").alias("spellings"))
-    )
-    full_length, coded = F.length("link_key") == CNPJ_LENGTH, F.col("coded")
+def id_checks(ids: DataFrame) -> DataFrame:
+    """One row on a tally of ids: their lengths, and link rates by row and by spelling."""
+    full_length, coded = F.length("link_key") == CNPJ_LENGTH, _coded()
     return ids.agg(
         total("n").alias("total_rows"),
         total("n", full_length).alias("rows_with_14_digits"),
@@ -191,6 +196,11 @@ def _published(columns: tuple[str, ...]) -> list[Column]:
     return [F.col(_SOURCE_NAMES[name]).alias(name) for name in columns]
 
 
+def _rows_and_spellings(raw_id: str) -> list[Column]:
+    """Within a struct, null counts as a spelling too."""
+    return [F.count("*").alias("n"), F.count_distinct(F.struct(raw_id)).alias("spellings")]
+
+
 def _coded() -> Column:
     return is_present("primary_cnae_code")
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vinculo.functions.delimited import NULL_TOKEN
+from vinculo.functions.encodings import charset_for, recode
+from vinculo.functions.text import empty_to_null
 
 # A compressed or multi-line file is read by a single task, so files are kept moderate.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -57,16 +59,21 @@ def read_csv(
 
 
 def read_csv_as_text(
-    spark: SparkSession, path: str, *, separator: str = ",", encoding: str = "UTF-8"
+    spark: SparkSession, path: str, separator: str = ",", encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Read well-formed files that share a header, with every field as text."""
-    return spark.read.csv(
+    """Read well-formed files that share a header, all as text, with empty and ``NA`` as null.
+
+    Fields may span lines, so each file is read by one task.
+    """
+    rows = spark.read.csv(
         path,
         sep=separator,
-        encoding=encoding,
+        encoding=charset_for(encoding),
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",
         recursiveFileLookup=True,
         **_FORMAT,
     )
+    texts = {name: recode(rows[f"`{name}`"], encoding) for name in rows.columns}
+    return rows.withColumns({name: empty_to_null(text) for name, text in texts.items()})

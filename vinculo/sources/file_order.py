@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import codecs
-
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from vinculo.functions.encodings import decode_line
 from vinculo.runtime.filesystem import FileSystem
 from vinculo.runtime.scratch import materialize
 
@@ -22,8 +21,8 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, encoding: str) -> DataFrame:
     """The unordered half of ``read_lines``, which also works on a stream."""
-    raw = reader.text(path, lineSep="\n", recursiveFileLookup=True)
-    return with_origin(raw).withColumn("line_text", _decode("value", encoding)).drop("value")
+    raw = with_origin(reader.text(path, lineSep="\n", recursiveFileLookup=True))
+    return raw.withColumn("line_text", decode_line(F.col("value"), encoding)).drop("value")
 
 
 def with_origin(scan: DataFrame) -> DataFrame:
@@ -64,15 +63,3 @@ def _relative_name(spark: SparkSession, uri: str, root: str) -> Column:
     path = F.parse_url(uri, F.lit("PATH"))
     below_root = F.regexp_replace(path, f"^(/[^/]+){{{folders}}}/", "")
     return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
-
-
-def _decode(raw: str, encoding: str) -> Column:
-    """The text reader passes bytes through, so any ASCII-based one-byte encoding can be mapped."""
-    if codecs.lookup(encoding).name == "utf-8":
-        return F.make_valid_utf8(raw)
-    every_byte = bytes(range(256))
-    as_latin, meant = every_byte.decode("latin-1"), every_byte.decode(encoding, errors="replace")
-    if len(meant) != len(as_latin) or meant[:128] != as_latin[:128]:
-        raise ValueError(f"{encoding} is neither UTF-8 nor a one-byte extension of ASCII")
-    text = F.decode(F.col(raw).cast("binary"), "ISO-8859-1")
-    return text if meant == as_latin else F.translate(text, as_latin[128:], meant[128:])

@@ -4,7 +4,7 @@ A table called ``name`` is looked for in these forms, in this order:
 
 ``name.parquet``  a Parquet file or folder
 ``name``          raw text files, for the tables that hold lines
-``name.csv``      for the other tables, well-formed comma CSV, whose row order is ``src_order``
+``name.csv``      for the other tables, well-formed CSV, whose row order becomes ``src_order``
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from vinculo.runtime.filesystem import FileSystem
 from vinculo.sources.csv_files import read_csv_as_text
 from vinculo.sources.file_order import in_file_order, read_lines, with_origin
 
+# The establishment register is published, and repaired, with semicolons.
+_SEPARATORS = {"establishments": ";"}
+
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path at which a table is stored."""
@@ -48,7 +51,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, encoding: str = "U
     elif is_raw_text(path):
         stored = read_lines(spark, path, encoding)
     else:
-        stored = read_csv_as_text(spark, path, encoding=encoding)
+        stored = read_csv_as_text(spark, path, _SEPARATORS.get(name, ","), encoding)
         if "src_order" in schemas.TABLES[name].names and "src_order" not in stored.columns:
             stored = in_file_order(with_origin(stored), path)
     return conform(stored, name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -19,20 +20,22 @@ def stream_table(
 ) -> DataFrame:
     """Parquet deliveries of the table ``name``, under its declared schema.
 
-    If files have landed already, one of them is checked for missing columns before the start.
+    If files have landed already, their columns are checked before the stream starts.
     """
-    files = FileSystem(spark, path)
-    landed = next((f.path for f in files.files_below(path) if f.path.endswith(".parquet")), None)
-    schema = spark.read.parquet(landed).schema if landed else schemas.TABLES[name]
-    return conform(_reader(spark, batch_files).schema(schema).parquet(_watch(files, path)), name)
+    try:
+        stored = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        stored = schemas.TABLES[name]
+    return conform(_reader(spark, batch_files).schema(stored).parquet(_watch(spark, path)), name)
 
 
 def stream_text_files(
     spark: SparkSession, path: str, encoding: str = "UTF-8", batch_files: int | None = None
 ) -> DataFrame:
     """The lines of landing text files. A batch holds whole files, for ``in_file_order``."""
-    watched = _watch(FileSystem(spark, path), path)
-    return scan_lines(_reader(spark, batch_files), watched, encoding)
+    return scan_lines(_reader(spark, batch_files), _watch(spark, path), encoding)
 
 
 def _reader(spark: SparkSession, batch_files: int | None) -> DataStreamReader:
@@ -40,7 +43,7 @@ def _reader(spark: SparkSession, batch_files: int | None) -> DataStreamReader:
     return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader
 
 
-def _watch(files: FileSystem, path: str) -> str:
+def _watch(spark: SparkSession, path: str) -> str:
     """Spark watches folders and patterns only, so a single file becomes a pattern for itself."""
     folder, slash, name = path.rpartition("/")
-    return f"{folder}{slash}{{{name}}}" if files.is_file(path) else path
+    return f"{folder}{slash}{{{name}}}" if FileSystem(spark, path).is_file(path) else path
