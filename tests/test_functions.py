@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -146,6 +147,37 @@ def test_quoted_fields_split_back_into_their_values(spark, records):
     assert apply(spark, F.transform(dialect.split("x"), dialect.unquote), lines) == records
 
 
+def split_strictly(record: str) -> list[str] | None:
+    """Cut at separators outside quotes, then demand that quoting each value gives its field."""
+    fields = [""]
+    for character in record:
+        if character == ";" and fields[-1].count('"') % 2 == 0:
+            fields.append("")
+        else:
+            fields[-1] += character
+    values = [field[1:-1].replace('""', '"') if '"' in field else field for field in fields]
+    sound = all(field in (value, quote(value)) for field, value in zip(fields, values, strict=True))
+    return values if sound else None
+
+
+def split_leniently(record: str) -> list[str]:
+    values, rest = [], f"{record};"
+    while rest:
+        quoted = rest.startswith('"') and '";' in rest[1:]
+        value, rest = rest[1:].split('";', 1) if quoted else rest.split(";", 1)
+        values.append(value)
+    return values
+
+
+@pytest.mark.parametrize(("doubled", "split"), [(True, split_strictly), (False, split_leniently)])
+def test_every_short_record_splits_as_in_plain_python(spark, doubled, split):
+    records = ["".join(letters) for n in range(8) for letters in product('a;"\n', repeat=n)]
+    dialect = Dialect(";", doubled_quotes=doubled)
+    fields = dialect.split("x")
+    values = F.when(dialect.covers(fields, "x"), F.transform(fields, dialect.unquote))
+    assert apply(spark, values, records) == list(map(split, records))
+
+
 def test_stray_quotes_are_detected_in_fields_of_any_length(spark):
     dialect = Dialect(";")
     long = quote('say "no"; ' * 30_000)

@@ -71,9 +71,30 @@ def test_command_line_runs_a_job_with_options_and_stores_its_result(spark, odd_d
     assert {row.ano for row in stored.collect()} == {2000, 2025}
 
 
-def test_command_line_lists_all_jobs_and_refuses_unknown_options(capsys):
+def test_command_line_reads_lists_and_truth_values(spark, odd_dir, tmp_path):
+    cli.main(["run", "count_by", odd_dir, str(tmp_path), "--option", "columns=moeda,ano"])
+    assert Output(spark, f"{tmp_path}/count_by").read().columns == ["moeda", "ano", "n"]
+    cli.main(["run", "link_registry", odd_dir, str(tmp_path), "--option", "match_nulls=False"])
+    linked = Output(spark, f"{tmp_path}/link_registry").read()
+    assert linked.where("cnpj_pad IS NULL AND match_base_full").isEmpty()
+
+
+def test_command_line_lists_and_describes_jobs(capsys):
     cli.main(["list"])
     assert JOBS.keys() <= set(capsys.readouterr().out.split())
+    cli.main(["describe", "audit_sample"])
+    assert "--option size=" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["prepare_registry", "nowhere", "--option", "colour=red"], "no option colour"),
+        (["biuld_release", "nowhere"], "try build_release"),
+        (["prepare_registry", "nowhere"], "no table registry in nowhere"),
+    ],
+)
+def test_command_line_explains_mistakes(spark, capsys, arguments, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["run", "prepare_registry", "anywhere", "--option", "colour=red"])
-    assert "no option colour" in capsys.readouterr().err
+        cli.main(["run", *arguments])
+    assert complaint in capsys.readouterr().err

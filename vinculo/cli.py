@@ -1,15 +1,16 @@
-"""The command line: list the jobs, run one, or run the whole workflow."""
+"""The command line: list or describe the jobs, run one, or run the whole workflow."""
 
 from __future__ import annotations
 
 import argparse
+import difflib
 import inspect
 import json
 import logging
 from collections.abc import Sequence
-from typing import Any
 
 from vinculo.jobs.catalog import JOBS, MODULES, jobs_in
+from vinculo.operators.columns import MissingColumnsError
 from vinculo.runtime.session import get_session
 from vinculo.sources.outputs import Output
 
@@ -19,20 +20,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = parser.parse_args(arguments)
     if command.command == "list":
         _list_jobs()
-        return
+    elif command.command == "describe":
+        _describe(command.job)
+    else:
+        _run(parser, command)
 
-    job, options = JOBS[command.job], dict(command.option)
-    parameters = list(inspect.signature(job).parameters)[2:]
-    if unknown := options.keys() - parameters:
+
+def _run(parser: argparse.ArgumentParser, command: argparse.Namespace) -> None:
+    defaults = _defaults(command.job)
+    if unknown := dict(command.option).keys() - defaults:
         parser.error(f"{command.job} has no option {', '.join(sorted(unknown))}")
-    publishes = "out_dir" in parameters
+    options = {name: _value(text, defaults[name]) for name, text in command.option}
+    publishes = "out_dir" in defaults
     if publishes:
-        options["out_dir"] = command.out_dir
+        options.setdefault("out_dir", command.out_dir)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("vinculo").setLevel(logging.INFO)
     spark = get_session(command.master)
-    result = job(spark, command.data_dir, **options)
+    try:
+        result = JOBS[command.job](spark, command.data_dir, **options)
+    except (FileNotFoundError, MissingColumnsError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if command.out_dir and not publishes:
         result = Output(spark, f"{command.out_dir}/{command.job}").write(result).read()
     result.show(command.show, truncate=40)
@@ -54,9 +63,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vinculo", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
+    commands.add_parser("describe", help="explain one job").add_argument("job", type=_job_name)
 
     run = commands.add_parser("run", parents=[shared], help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("job", type=_job_name)
     run.add_argument("data_dir", help="folder of input tables")
     run.add_argument("out_dir", nargs="?", help="folder for outputs; without it, nothing is kept")
 
@@ -67,15 +77,40 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _option(text: str) -> tuple[str, Any]:
-    """Values are JSON where they can be read as such, and text otherwise."""
+def _job_name(name: str) -> str:
+    if name not in JOBS:
+        similar = " or ".join(difflib.get_close_matches(name, JOBS)) or "the list command"
+        raise argparse.ArgumentTypeError(f"there is no job {name}; try {similar}")
+    return name
+
+
+def _option(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text}")
+    return name, value
+
+
+def _defaults(job: str) -> dict[str, object]:
+    parameters = inspect.signature(JOBS[job]).parameters.values()
+    return {p.name: p.default for p in parameters if p.default is not p.empty}
+
+
+def _value(text: str, default: object) -> object:
+    """A comma-separated list where the job takes one; else a number, a truth value or text."""
+    if isinstance(default, tuple):
+        return text.split(",")
     try:
-        return name, json.loads(value)
+        return text if isinstance(default, str) else json.loads(text.lower())
     except json.JSONDecodeError:
-        return name, value
+        return text
+
+
+def _describe(job: str) -> None:
+    print(inspect.getdoc(JOBS[job]))
+    for name, default in _defaults(job).items():
+        if name != "out_dir":
+            print(f"  --option {name}=...  (default: {default})")
 
 
 def _list_jobs() -> None:

@@ -10,45 +10,72 @@ from vinculo.plans.notices import LAST_YEAR
 
 
 def cnae_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count notices and companies at every level of the industry hierarchy, and in total."""
+    """Count notices and companies at every level of the industry hierarchy, and in total.
+
+    Unclassified notices fall under a null code, so every level sums to the total.
+    """
     work = Workspace(spark, data_dir)
     return industries.hierarchy_rollup(work.notices, work.companies, work.hierarchy)
 
 
 def secondary_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count notices per industry code, as the company's primary and as a secondary activity."""
+    """Count notices per industry code, as the company's primary and as a secondary activity.
+
+    A notice counts once per code. This shows industries that the primary code alone hides.
+    """
     work = Workspace(spark, data_dir)
     return industries.activity_counts(work.notices, work.companies)
 
 
 def notice_rate_by_state_division(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of all establishments that were ever cited, by state and division."""
+    """Give the share of all establishments that were ever cited, by state and division.
+
+    Unlike a count of notices, it doesn't grow with the size of an industry.
+    """
     work = Workspace(spark, data_dir)
     return establishments.citation_rates(work.notices, work.establishments)
 
 
 def top_offenders_by_state(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Rank the companies with the most notices in each state."""
+    """Rank the companies with the most notices in each state.
+
+    Missing and placeholder ids are skipped, also in the total behind ``share``.
+    """
     return offenders.top_by_state(Workspace(spark, data_dir).notices, k)
 
 
 def corporate_group_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each parent company over all its branches."""
+    """Profile each parent company over all its branches.
+
+    One row per id root: its notices, branches and states, its first and last date, its fines in
+    reais and its commonest offence.
+    """
     return offenders.group_profiles(Workspace(spark, data_dir).notices)
 
 
 def company_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the company-by-year panel, with quiet years filled in and a running total."""
+    """Build the company-by-year panel, with quiet years filled in and a running total.
+
+    A company's rows run from the year of its first notice to that of its last.
+    """
     return offenders.year_panel(Workspace(spark, data_dir).notices)
 
 
 def repeat_offence_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each notice its company's earlier record."""
+    """Give each notice its company's earlier record.
+
+    That is the previous date, and the notices ever and in five years before. Notices of the same
+    day don't count for each other.
+    """
     return offenders.prior_record(Workspace(spark, data_dir).notices)
 
 
 def company_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group parent companies by shared mail addresses and phones, and total their notices."""
+    """Group parent companies by shared mail addresses and phones, and total their notices.
+
+    Shared contacts hint at common owners. One row per id root, with its network's smallest root,
+    size and notices; ties are followed through chains of any length.
+    """
     work = Workspace(spark, data_dir)
     return offenders.contact_networks(work.table("establishments"), work.notices)
 
@@ -56,27 +83,40 @@ def company_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_companies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store id sketches per year and state, and estimate distinct companies from them."""
+    """Store id sketches per year and state, and estimate distinct companies from them.
+
+    One row per group at four levels: year and state, year, state, and total. Notices are counted
+    exactly, and ids to within about 1%.
+    """
     work = Workspace(spark, data_dir, out_dir)
     stored = work.publish_table("company_sketches", sketches.company_sketches(work.notices))
     return sketches.distinct_companies(stored)
 
 
 def fines_by_section_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize fines by year, industry section and currency."""
+    """Summarize fines by year, industry section and currency.
+
+    Currencies are never mixed. The median is exact, and amounts that aren't finite are skipped.
+    """
     work = Workspace(spark, data_dir)
     return fines.by_section_and_year(work.notices, work.companies, work.hierarchy)
 
 
 def approx_fine_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper quantiles of fines per currency and offence type."""
+    """Estimate the median and upper quantiles of fines per currency and offence type.
+
+    Each estimate is an amount that occurs, within 0.1% of the wanted rank.
+    """
     return fines.quantiles(Workspace(spark, data_dir).notices)
 
 
 def fine_conversion_factors(
     spark: SparkSession, data_dir: str, base_year: int = LAST_YEAR
 ) -> DataFrame:
-    """Estimate from the fines themselves what each currency and year is worth in constant reais."""
+    """Estimate from the fines themselves what each currency and year is worth in constant reais.
+
+    One row per currency and year, with the number of fines behind its factor.
+    """
     return fines.factors_from_fines(Workspace(spark, data_dir).notices, base_year)
 
 

@@ -18,105 +18,163 @@ from vinculo.plans.registry import prepare_companies, with_an_id
 
 
 def row_count_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count all rows, and those that pass the company filter, the year filter and both."""
+    """Count all rows, and those that pass the company filter, the year filter and both.
+
+    One row, whose last figure is the size of the release.
+    """
     return notices.row_count_funnel(Workspace(spark, data_dir).table("infractions"))
 
 
 def match_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of notices, and of distinct ids, the register knows."""
+    """Show what share of notices, and of distinct ids, the register knows.
+
+    A gap between the two levels means that the missing companies are unusually busy or quiet. A
+    register row counts even if it has no code.
+    """
     work = Workspace(spark, data_dir)
     return diagnostics.match_rates(work.notices, work.companies)
 
 
 def coverage_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure industry code coverage per standardized id instead of per notice."""
+    """Measure industry code coverage per standardized id instead of per notice.
+
+    One row. Every company weighs the same here, however many notices or spellings it has.
+    """
     work = Workspace(spark, data_dir)
     return reports.coverage_of_ids(reports.tally_linked(work.notices, work.companies))
 
 
 def unmatched_examples(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """List the first ids that got no primary code."""
+    """List the first ids that got no primary code.
+
+    Each spelling appears once, beside its standardized form, in the order of the snapshot.
+    """
     work = Workspace(spark, data_dir)
     return diagnostics.unmatched_examples(work.notices, work.companies, k)
 
 
 def link_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, year by year, at which stage notices fail to be classified."""
+    """Show, year by year, at which stage notices fail to be classified.
+
+    The ``outcome`` is ``no_id``, ``id_invalid``, ``not_in_registry``, ``code_missing``,
+    ``code_unknown`` or ``classified``, and so points to the source that needs fixing.
+    """
     work = Workspace(spark, data_dir)
     return diagnostics.failure_reasons(work.notices, work.companies, work.hierarchy)
 
 
 def id_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how many notices each of the three padding policies would link."""
+    """Compare how many notices each of the three padding policies would link.
+
+    One row per policy. Missing ids match nothing here.
+    """
     work = Workspace(spark, data_dir)
     return diagnostics.policy_comparison(work.notices, work.companies)
 
 
 def id_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the register ids that are one digit away from an unregistered notice id."""
+    """List the register ids that are one digit away from an unregistered notice id.
+
+    One row per pair, with the digit's ``position`` and the notices that a correction would link.
+    """
     work = Workspace(spark, data_dir)
     return diagnostics.typo_candidates(work.notices, work.companies)
 
 
 def frequent_link_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids and placeholders that hold a large share of all notices."""
+    """Find the ids and placeholders that hold a large share of all notices.
+
+    Any error in such an id moves every total, and it is the first suspect in a slow join.
+    """
     return diagnostics.frequent_keys(Workspace(spark, data_dir).notices)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 25) -> DataFrame:
-    """Draw a repeatable, weighted sample of coded and uncoded notices in every state."""
+    """Draw a repeatable, weighted sample of coded and uncoded notices in every state.
+
+    It is meant for checking links by hand. The weights sum to the number of notices.
+    """
     work = Workspace(spark, data_dir)
     return diagnostics.audit_sample(work.notices, work.companies, size)
 
 
 def establishment_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that find an establishment, and check that the link keeps the row count."""
+    """Count the rows that find an establishment, and check that the link keeps the row count.
+
+    One row. ``rows_if_repeats_kept`` shows the fan-out that keeping one row per id prevents.
+    """
     work = Workspace(spark, data_dir)
     return establishments.link_audit(work.table("infractions"), work.establishments)
 
 
 def notice_timeline_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag notices dated before their establishment opened or after it closed."""
+    """Flag notices dated before their establishment opened or after it closed.
+
+    Such a link may be to the wrong company. Unreadable dates flag nothing.
+    """
     work = Workspace(spark, data_dir)
     return establishments.timeline_conflicts(work.notices, work.establishments)
 
 
 def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids whose register rows disagree on the primary code, and the notices at stake."""
+    """Find ids whose register rows disagree on the primary code, and the notices at stake.
+
+    The link keeps an id's first row. For these ids, another rule would give another industry.
+    """
     work = Workspace(spark, data_dir)
     return audits.registry_conflicts(work.table("registry"), work.notices)
 
 
 def duplicate_notice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List repeated notice numbers, telling copies from revisions and from shared numbers."""
+    """List repeated notice numbers, telling copies from revisions and from shared numbers.
+
+    ``n_versions`` of 1 means plain copies, and ``n_ids`` above 1 a number given to several
+    companies.
+    """
     return audits.duplicate_numbers(Workspace(spark, data_dir).notices)
 
 
 def municipality_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by state how many municipality codes are missing, unknown or of another state."""
+    """Show by state how many municipality codes are missing, unknown or of another state.
+
+    The first two kinds are left off any map of municipalities. A state's shares sum to 1.
+    """
     work = Workspace(spark, data_dir)
     return geography.code_audit(work.notices, work.table("municipalities"))
 
 
 def municipality_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the municipality of each notice whose code is missing or unknown."""
+    """Suggest the municipality of each notice whose code is missing or unknown.
+
+    One row per such notice, with the ``method`` that found a single fit, or ``none``.
+    """
     work = Workspace(spark, data_dir)
     return geography.code_suggestions(work.notices, work.table("municipalities"))
 
 
 def entity_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find individuals filed as companies, whom the release would expose, and the reverse."""
+    """Find individuals filed as companies, whom the release would expose, and the reverse.
+
+    One row per doubtful row of the snapshot, found by which kind of check digits its id satisfies.
+    """
     return identifiers.type_conflicts(Workspace(spark, data_dir).table("infractions"))
 
 
 def unknown_cnae_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the register's primary and secondary codes that the hierarchy lacks."""
+    """List the register's primary and secondary codes that the hierarchy lacks.
+
+    One row per padded code, with the number of register rows that use it in either role.
+    """
     work = Workspace(spark, data_dir)
     return audits.unknown_codes(work.table("registry"), work.hierarchy)
 
 
 def source_code_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the ids and primary codes of the register and the establishment table."""
+    """Reconcile the ids and primary codes of the register and the establishment table.
+
+    It counts the ids that only one source has, and those whose codes are missing, equal, in the
+    same division or different.
+    """
     work = Workspace(spark, data_dir)
     companies = prepare_companies(with_an_id(work.table("registry")))
     return audits.code_agreement(companies, work.establishments)

@@ -27,26 +27,41 @@ def annual_match_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_cnae_sections(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """List the industry sections with the most notices, largest first."""
+    """List the industry sections with the most notices, largest first.
+
+    Sections are grouped by name as stored, and ties are broken by that name.
+    """
     work = Workspace(spark, data_dir)
     tally = tally_linked(work.notices, work.companies, hierarchy=work.hierarchy)
     return reports.top_sections(tally, k)
 
 
 def state_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every state its shape and its number of notices."""
+    """Give every state its shape and its number of notices.
+
+    A state without notices gets null, so that a map leaves it blank. Notices of an unknown state
+    are not shown.
+    """
     work = Workspace(spark, data_dir)
     return reports.state_counts(tally_notices(work.notices, "state_abbr"), work.table("states"))
 
 
 def municipality_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a map layer of every municipality with its shape, notices, ids and years."""
+    """Store a map layer of every municipality with its shape, notices, ids and years.
+
+    The release carries only municipality codes; this joins the shapes back. A municipality without
+    notices has null figures.
+    """
     work = Workspace(spark, data_dir, out_dir)
     layer = geography.municipality_layer(work.notices, work.table("municipalities"))
     return work.publish_table("municipality_layer", layer)
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge neighbouring municipalities with twice the mean of notices into regions."""
+    """Merge neighbouring municipalities with twice the mean of notices into regions.
+
+    One row per such municipality, with its region's smallest code, size and notices. Shapes are
+    neighbours if they share a corner, also across state borders.
+    """
     work = Workspace(spark, data_dir)
     return geography.hotspot_regions(work.notices, work.table("municipalities"))

@@ -17,12 +17,20 @@ from vinculo.sources.yearly_table import YearlyTable
 def repair_wrapped_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Recover the dump's semicolon records, and write them as a table and as repaired files."""
+    """Recover the dump's semicolon records, and write them as a table and as repaired files.
+
+    No CSV reader can parse the dump as delivered. The result has each file's new header as record
+    0, then its records in order. Lines after a file's last complete record are left out with a
+    warning.
+    """
     return publishing.repaired_dump(Workspace(spark, data_dir, out_dir, encoding))
 
 
 def repair_report(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -> DataFrame:
-    """Count each dump file's columns and complete records, and warn if it ends inside a record."""
+    """Count each dump file's columns and complete records, and warn if it ends inside a record.
+
+    One row per file. ``tail_lines`` above 0 usually means that the transfer was cut short.
+    """
     dump = Workspace(spark, data_dir, encoding=encoding).dump
     dump.warn_of_tails()
     return dump.report()
@@ -31,7 +39,11 @@ def repair_report(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -
 def scan_establishments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Repair and parse the dump into the twelve fields that linkage needs, all as text."""
+    """Repair and parse the dump into the twelve fields that linkage needs, all as text.
+
+    One row per sound record, with fields found by its own file's header and empty or ``NA`` ones
+    null. Records with a stray quote or the wrong number of fields are stored apart.
+    """
     work = Workspace(spark, data_dir, out_dir, encoding)
     return publishing.establishment_records(work).drop("src_order")
 
@@ -48,7 +60,11 @@ def sink_repaired_csv(
 def scan_registry(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Parse the raw register extract, keeping leading zeros and whole lists of secondary codes."""
+    """Parse the raw register extract, keeping leading zeros and whole lists of secondary codes.
+
+    One row per sound line, with values trimmed and empty or ``NA`` ones null. Each file may order
+    its columns differently. Malformed lines are stored apart.
+    """
     work = Workspace(spark, data_dir, out_dir, encoding)
     return publishing.registry_records(work).drop("file_name")
 
@@ -56,13 +72,21 @@ def scan_registry(
 def scan_cnae_dictionary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Parse the raw ``#``-delimited industry hierarchy."""
+    """Parse the raw ``#``-delimited industry hierarchy.
+
+    One row per line with the header's number of fields; other lines are stored apart. Names keep
+    their inner quotes, and codes stay unpadded text.
+    """
     work = Workspace(spark, data_dir, out_dir, encoding)
     return publishing.hierarchy_records(work).drop("file_name")
 
 
 def rejected_records(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -> DataFrame:
-    """List what the three raw deliveries lose in parsing, with place and reason."""
+    """List what the three raw deliveries lose in parsing, with place and reason.
+
+    One row per rejected record or line, with its text, so that it can be sent back for correction.
+    The ``problem`` is ``stray_quote``, ``field_count`` or ``unterminated``.
+    """
     work = Workspace(spark, data_dir, encoding=encoding)
     rejects = {
         "establishment_dump": rejected(work.dump.screened()),
@@ -80,7 +104,11 @@ def scan_infractions(spark: SparkSession, data_dir: str, encoding: str = "UTF-8"
 def ingest_infractions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None
 ) -> DataFrame:
-    """Land the snapshot divided by year, excluded rows apart; with ``year``, reload only that."""
+    """Land the snapshot divided by year, excluded rows apart; with ``year``, reload only that.
+
+    The result accounts for every landed row: ``kept``, ``not_company``, ``no_date`` or
+    ``outside_window``.
+    """
     work = Workspace(spark, data_dir, out_dir)
     rows = with_disposition(work.table("infractions"))
     landed = YearlyTable(work.output("landed_infractions"))

@@ -26,7 +26,12 @@ def link_registry(spark: SparkSession, data_dir: str, match_nulls: bool = True)
 
 
 def link_registry_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each notice the industry code that its company had on the notice's date."""
+    """Give each notice the industry code that its company had on the notice's date.
+
+    Companies change industry, so this suits studies over time better than the release's code. The
+    ``basis`` is ``as_of``, ``earliest`` for a notice older than all the company's editions, or
+    ``none``.
+    """
     work = Workspace(spark, data_dir)
     return registry.link_as_of(work.notices, work.table("registry"))
 
@@ -34,19 +39,30 @@ def link_registry_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_establishments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Give corporate rows the status, dates, codes and place of their establishment in the dump."""
+    """Give corporate rows the status, dates, codes and place of their establishment in the dump.
+
+    Rows of any date are kept, matched or not. Ids are compared as bare digits, so one that lost its
+    leading zeros finds nothing. The row counts before and after are logged and stored.
+    """
     work = Workspace(spark, data_dir, out_dir, encoding)
     return publishing.establishment_link(work, publishing.establishment_records(work))
 
 
 def link_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Code each notice from the register, else from its establishment, else its head office."""
+    """Code each notice from the register, else from its establishment, else its head office.
+
+    This raises coverage at some cost in precision, so ``code_source`` says where each code came
+    from.
+    """
     work = Workspace(spark, data_dir)
     return establishments.link_with_fallback(work.notices, work.companies, work.establishments)
 
 
 def attach_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Georeference each notice with its municipality's official code and shape."""
+    """Georeference each notice with its municipality's official code and shape.
+
+    One row per notice. A code must match exactly; otherwise both added columns are null.
+    """
     work = Workspace(spark, data_dir)
     return geography.with_municipality(work.notices, work.table("municipalities")).select(
         "src_order", "codigo_municipio", "code_muni", geography.GEOMETRY
@@ -54,7 +70,10 @@ def attach_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_cnae_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every register row's primary code at all five levels of the hierarchy."""
+    """Describe every register row's primary code at all five levels of the hierarchy.
+
+    One row per register row. A code that the hierarchy lacks stays, with null descriptors.
+    """
     work = Workspace(spark, data_dir)
     return hierarchy.with_hierarchy(work.table("registry"), work.hierarchy).select(
         "src_order", "cnae_fiscal_principal", *schemas.HIERARCHY_DESCRIPTORS
@@ -62,7 +81,11 @@ def enrich_cnae_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_prefilter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cut the register down to a CSV extract of exactly the rows that notices can link to."""
+    """Cut the register down to a CSV extract of exactly the rows that notices can link to.
+
+    Linking to the extract gives the same result as linking to the whole register, so it is what to
+    archive or share with a release.
+    """
     work = Workspace(spark, data_dir, out_dir)
     extract = reusable(registry.rows_needed_by(work.table("registry"), work.notices))
     work.output("registry_extract").write_csv(extract)
@@ -70,7 +93,11 @@ def registry_prefilter(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def name_match_candidates(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
-    """Suggest establishments with a similar name for offenders whose id isn't registered."""
+    """Suggest establishments with a similar name for offenders whose id isn't registered.
+
+    One row per offender name, state and establishment row there whose trade name shares at least
+    ``threshold`` of the two names' words. The pairs are for a person to check.
+    """
     work = Workspace(spark, data_dir)
     return name_matching.similar_establishments(
         work.notices, work.companies, work.table("establishments"), threshold
@@ -80,12 +107,20 @@ def name_match_candidates(spark: SparkSession, data_dir: str, threshold: float =
 def resolve_unidentified_companies(
     spark: SparkSession, data_dir: str, min_confidence: float = 0.5
 ) -> DataFrame:
-    """Assign notices with a missing or unusable id to known companies by name, place and year."""
+    """Assign notices with a missing or unusable id to known companies by name, place and year.
+
+    One row per such notice, with its best ``candidate``, the ``rule`` that found it and a
+    calibrated ``confidence``. ``resolved_cnpj`` is the candidate if that reaches
+    ``min_confidence``.
+    """
     work = Workspace(spark, data_dir)
     return Resolver(work.notices, work.companies, work.establishments).resolve(min_confidence)
 
 
 def resolution_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each rule of that assignment on linked notices whose ids are hidden from it."""
+    """Measure each rule of that assignment on linked notices whose ids are hidden from it.
+
+    One row per rule that decided a held-out notice, with its precision.
+    """
     work = Workspace(spark, data_dir)
     return Resolver(work.notices, work.companies, work.establishments).accuracy()

@@ -19,7 +19,11 @@ from vinculo.sources.delimited_files import accepted, screen_hierarchy, screen_r
 def merge_registry_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Upsert the raw register extract into the stored lookup table, deleting nothing."""
+    """Upsert the raw register extract into the stored lookup table, deleting nothing.
+
+    One row per id, whose ``action`` is ``inserted``, ``updated``, ``unchanged``, or ``kept`` if the
+    extract doesn't mention it.
+    """
     work = Workspace(spark, data_dir, out_dir, encoding)
     table = work.output("company_lookup")
     if not table.exists():
@@ -32,7 +36,11 @@ def merge_registry_extract(
 def merge_notice_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge later deliveries into the stored notices, leaving each once, in its latest version."""
+    """Merge later deliveries into the stored notices, leaving each once, in its latest version.
+
+    The report time decides, so a stale delivery never overwrites a newer row. ``origin`` and
+    ``origin_id`` say where each winner came from.
+    """
     work = Workspace(spark, data_dir, out_dir)
     table = work.output("current_notices")
     if not table.exists():
@@ -43,7 +51,11 @@ def merge_notice_updates(
 def append_release_increment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append newly delivered notices to the stored release, whose rows and ids stay as they are."""
+    """Append newly delivered notices to the stored release, whose rows and ids stay as they are.
+
+    New notices continue the numbering in the order of their ``update_id``, and revisions of stored
+    ones are ignored. The result is the whole release.
+    """
     work = Workspace(spark, data_dir, out_dir)
     table = work.output(publishing.RELEASE)
     if not table.exists():
@@ -61,7 +73,11 @@ def append_release_increment(
 
 
 def relink_release(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -> DataFrame:
-    """List the records that the raw register extract and hierarchy would classify differently."""
+    """List the records that the raw register extract and hierarchy would classify differently.
+
+    It shows the effect of new lookups before they are adopted. The ``change`` is ``gained``,
+    ``lost``, ``recoded`` or ``section_changed``.
+    """
     work = Workspace(spark, data_dir, encoding=encoding)
     companies = registry.prepare_companies(accepted(screen_registry(work.table("registry_lines"))))
     hierarchy = prepare_hierarchy(accepted(screen_hierarchy(work.table("cnae_lines"))))
@@ -71,12 +87,19 @@ def relink_release(spark: SparkSession, data_dir: str, encoding: str = "UTF-8")
 
 
 def establishment_changes(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -> DataFrame:
-    """List the ids that the dump adds, removes or changes against the stored delivery."""
+    """List the ids that the dump adds, removes or changes against the stored delivery.
+
+    Status, primary code and state are compared, with old and new values side by side. Lost leading
+    zeros are no change.
+    """
     work = Workspace(spark, data_dir, encoding=encoding)
     records = accepted(work.dump.screened())
     return establishments.changes(work.establishments, establishments.first_per_id_in_dump(records))
 
 
 def registry_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the register's editions into periods in which each company kept one primary code."""
+    """Turn the register's editions into periods in which each company kept one primary code.
+
+    A period ends where the next begins, and the last one is open. Undated rows are skipped.
+    """
     return registry.code_history(Workspace(spark, data_dir).table("registry"))

@@ -9,30 +9,50 @@ from vinculo.plans import bias, fines, industries
 
 
 def linkage_raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight coded notices to reproduce all notices' totals by year, state and offence type."""
+    """Weight coded notices to reproduce all notices' totals by year, state and offence type.
+
+    One row per combination of the three with a coded notice. Weighting a study by industry with
+    them offsets uneven linkage.
+    """
     work = Workspace(spark, data_dir)
     return bias.raking_weights(work.notices, work.companies)
 
 
 def link_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model each notice's chance of getting an industry code from its year, state and type."""
+    """Model each notice's chance of getting an industry code from its year, state and type.
+
+    One row per notice; a fifth is held out of the fit, as ``split`` shows. The inverse of the
+    chance is a weight against linkage bias.
+    """
     work = Workspace(spark, data_dir)
     return bias.link_propensity(work.notices, work.companies)
 
 
 def impute_cnae_section(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest every company's industry section from its name, beside the known one if any."""
+    """Suggest every company's industry section from its name, beside the known one if any.
+
+    One row per company. ``split`` tells those that the model learned from, those held out to
+    measure it, and the unlabelled ones that it is for.
+    """
     work = Workspace(spark, data_dir)
     return industries.suggest_sections(work.notices, work.companies, work.hierarchy)
 
 
 def fine_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag amounts a hundred times larger or smaller than is typical of like notices."""
+    """Flag amounts a hundred times larger or smaller than is typical of like notices.
+
+    One row per notice with a positive amount, compared on a log scale with a model of offence,
+    notice type, currency, state and year.
+    """
     return fines.outliers(Workspace(spark, data_dir).notices)
 
 
 def municipality_sector_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
-    """Group municipalities by the industry mix of their notices."""
+    """Group municipalities by the industry mix of their notices.
+
+    One row per municipality with classified notices. ``distance`` says how far its shares are from
+    those of its cluster.
+    """
     work = Workspace(spark, data_dir)
     return industries.sector_clusters(
         work.notices, work.companies, work.hierarchy, work.table("municipalities"), k

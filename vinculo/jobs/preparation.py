@@ -17,46 +17,75 @@ def prepare_infractions(
     first_year: int = notices.FIRST_YEAR,
     last_year: int = notices.LAST_YEAR,
 ) -> DataFrame:
-    """Keep the corporate notices of a range of years, and standardize their company ids."""
+    """Keep the corporate notices of a range of years, and standardize their company ids.
+
+    These rows are the population of the release and of most other jobs. Repeats stay, and each row
+    gains its year ``ano``, ``cnpj_original`` and ``cnpj_pad``.
+    """
     infractions = Workspace(spark, data_dir).table("infractions")
     return notices.prepare_notices(infractions, first_year, last_year).drop("link_key")
 
 
 def prepare_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the register to the industry codes of each standardized id's first row."""
+    """Reduce the register to the industry codes of each standardized id's first row.
+
+    With one row per id, a link to it cannot multiply notices. Rows without an id count as one id,
+    and codes stay as stored, with empty ones null.
+    """
     return registry.to_lookup_table(Workspace(spark, data_dir).companies)
 
 
 def prepare_cnae_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the industry hierarchy to one row per seven-digit subclass."""
+    """Reduce the industry hierarchy to one row per seven-digit subclass.
+
+    Codes that differ only in lost zeros are one subclass, described by its first row.
+    """
     return Workspace(spark, data_dir).hierarchy
 
 
 def prepare_establishments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Turn the malformed dump into a stored lookup table with one row per establishment."""
+    """Turn the malformed dump into a stored lookup table with one row per establishment.
+
+    An id's first record, by file name and place, is taken whole. Records that lack a part of the id
+    are left out.
+    """
     work = Workspace(spark, data_dir, out_dir, encoding)
     return publishing.establishment_lookup(work, publishing.establishment_records(work))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeated notices from the snapshot, keeping the first row of each."""
+    """Remove repeated notices from the snapshot, keeping the first row of each.
+
+    Rows are the same notice if number, taxpayer id and date are equal as typed, nulls included.
+    """
     return notices.first_versions(Workspace(spark, data_dir).table("infractions"))
 
 
 def normalize_cnpj(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spell every taxpayer id as bare digits, fully padded, and with one lost zero restored."""
+    """Spell every taxpayer id as bare digits, fully padded, and with one lost zero restored.
+
+    One row per row of the snapshot. The three spellings are those of the establishment link, the
+    register link and the validity report.
+    """
     return identifiers.id_spellings(Workspace(spark, data_dir).table("infractions"))
 
 
 def validate_cnpj(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every company id in the notices and the register, and name its fault."""
+    """Test every company id in the notices and the register, and name its fault.
+
+    One row per corporate row and per register row. The ``fault`` is ``missing``, ``length``,
+    ``repeated_digit``, ``first_check`` or ``second_check``, and null for a valid id.
+    """
     work = Workspace(spark, data_dir)
     return identifiers.validate_ids(work.table("infractions"), work.table("registry"))
 
 
 def compose_cnpj(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each establishment row's id from its root, branch and check digits."""
+    """Rebuild each establishment row's id from its root, branch and check digits.
+
+    Each part gets its own lost zeros back. The id is null if a part is missing.
+    """
     composed = cnpj.compose_cnpj(*schemas.ESTABLISHMENT_ID_PARTS).alias("cnpj")
     return Workspace(spark, data_dir).table("establishments").select("src_order", composed)

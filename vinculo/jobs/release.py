@@ -12,7 +12,11 @@ from vinculo.plans.registry import prepare_companies
 
 
 def build_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Link corporate notices to register, map and hierarchy, and store the 26-column release."""
+    """Link corporate notices to register, map and hierarchy, and store the 26-column release.
+
+    One row per notice, under English names, with a ``record_id`` in source order. A failed lookup
+    gives nulls and never drops a row.
+    """
     work = Workspace(spark, data_dir, out_dir)
     return publishing.release(work, work.companies, work.hierarchy, work.table("municipalities"))
 
@@ -20,7 +24,11 @@ def build_release(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def release_from_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Build, store and export the release from the raw register and hierarchy files."""
+    """Build, store and export the release from the raw register and hierarchy files.
+
+    Rows and ids are those of ``build_release``; only the industry columns can differ. Malformed
+    lines are set aside, so a later sound line for the same key takes their place.
+    """
     work = Workspace(spark, data_dir, out_dir, encoding)
     companies = prepare_companies(publishing.registry_records(work))
     hierarchy = prepare_hierarchy(publishing.hierarchy_records(work))
@@ -30,13 +38,19 @@ def release_from_files(
 
 
 def export_release_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the release as gzip CSV, and return what a reader of those files gets."""
+    """Write the release as gzip CSV, and return what a reader of those files gets.
+
+    Every value survives, except that the text ``NA`` comes back as null.
+    """
     work = Workspace(spark, data_dir, out_dir)
     rows = release.build_release(work.notices, work.companies, work.hierarchy)
     return publishing.release_csv(work, rows)
 
 
 def assign_record_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every row of the snapshot a gap-free, reproducible record id in source order."""
+    """Give every row of the snapshot a gap-free, reproducible record id in source order.
+
+    The ids depend on ``src_order`` alone, not on how the table is stored or partitioned.
+    """
     infractions = Workspace(spark, data_dir).table("infractions")
     return release.with_record_id(infractions.select("src_order"))

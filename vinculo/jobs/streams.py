@@ -22,7 +22,10 @@ BATCH_FILES = 1_000
 def stream_link_notices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
-    """Link arriving notices to the register and hierarchy, appending them to a table."""
+    """Link arriving notices to the register and hierarchy, appending them to a table.
+
+    The result is that table: one row per notice, with its primary code and section.
+    """
     work = Workspace(spark, data_dir, out_dir)
     arriving, output = _arriving(work, "infractions", batch_files), work.output("linked_notices")
     feed = notices.follow_links(arriving, reusable(work.companies), work.hierarchy, output)
@@ -32,7 +35,10 @@ def stream_link_notices(
 def stream_coverage_by_year_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
-    """Keep the year-by-state coverage report current, however late notices arrive."""
+    """Keep the year-by-state coverage report current, however late notices arrive.
+
+    After every batch, the stored report equals the batch job's on the notices so far.
+    """
     work = Workspace(spark, data_dir, out_dir)
     arriving, output = _arriving(work, "infractions", batch_files), work.output("live_coverage")
     return notices.follow_coverage(arriving, reusable(work.companies), output).drain().read()
@@ -41,7 +47,10 @@ def stream_coverage_by_year_state(
 def stream_latest_notice(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
-    """Keep each notice's current debt status and amount, despite stale and repeated deliveries."""
+    """Keep each notice's current debt status and amount, despite stale and repeated deliveries.
+
+    One row per notice of the update feed, from its latest report, with the number of its versions.
+    """
     work = Workspace(spark, data_dir, out_dir)
     arriving = _arriving(work, "infraction_updates", batch_files)
     feed = notices.follow_updates(arriving, work.output("live_notices"))
@@ -51,7 +60,10 @@ def stream_latest_notice(
 def stream_id_quality(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
-    """Count null, valid and invalid ids per month of reporting, and keep the faulty rows."""
+    """Count null, valid and invalid ids per month of reporting, and keep the faulty rows.
+
+    A jump in one month points to a change at the source. The rows go to the output ``faulty_ids``.
+    """
     work = Workspace(spark, data_dir, out_dir)
     arriving = _arriving(work, "infractions", batch_files)
     notices.follow_faulty_ids(arriving, work.output("faulty_ids")).drain()
@@ -61,7 +73,10 @@ def stream_id_quality(
 def stream_registry_dimension(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int = BATCH_FILES
 ) -> DataFrame:
-    """Keep the one-row-per-company lookup table while the register arrives in any order."""
+    """Keep the one-row-per-company lookup table while the register arrives in any order.
+
+    The result equals that of ``prepare_registry``, with each id's number of rows added.
+    """
     work = Workspace(spark, data_dir, out_dir)
     arriving = _arriving(work, "registry", batch_files)
     feed = registers.follow_registry(arriving, work.output("live_companies"))

@@ -21,7 +21,11 @@ _STACKED_NAMES = {
 def publish_validation_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the release with its three quality reports, and return those as read back."""
+    """Export the release with its three quality reports, and return those as read back.
+
+    All files describe one and the same stored release. In the stacked result, ``report`` names each
+    row's file, and columns that a report lacks are null.
+    """
     work = Workspace(spark, data_dir, out_dir)
     release = publishing.release(work, work.companies, work.hierarchy)
     publishing.release_csv(work, release)
@@ -42,13 +46,21 @@ def publish_validation_reports(
 def cnpj_validity_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the number of notices by id length and check digit validity."""
+    """Publish the number of notices by id length and check digit validity.
+
+    ``n_raw`` counts an id's digits, and ``n_pad`` counts them once a single lost zero is restored.
+    Missing ids form one group of nulls.
+    """
     work = Workspace(spark, data_dir, out_dir)
     return publishing.id_validity(work, tally_notices(work.notices, "taxpayer_id"))
 
 
 def coverage_overall(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish how many notices have a primary industry code."""
+    """Publish how many notices have a primary industry code.
+
+    One row, and the headline figure of the link's quality. Any non-empty code counts, known to the
+    hierarchy or not.
+    """
     work = Workspace(spark, data_dir, out_dir)
     return publishing.coverage(work, tally_linked(work.notices, work.companies))
 
@@ -56,28 +68,41 @@ def coverage_overall(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def coverage_by_year_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the share of notices with a primary industry code, by year and state."""
+    """Publish the share of notices with a primary industry code, by year and state.
+
+    It shows where and when an analysis by industry would miss notices. States are taken as typed,
+    so a missing or misspelled one is a group of its own.
+    """
     work = Workspace(spark, data_dir, out_dir)
     tally = tally_linked(work.notices, work.companies, "ano", "state_abbr")
     return publishing.coverage_by_year_state(work, tally)
 
 
 def data_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each release column's type, description and an example value."""
+    """Publish each release column's type, description and an example value.
+
+    The example is the column's smallest value, which is the same on every run.
+    """
     work = Workspace(spark, data_dir, out_dir)
     parts = profile.release_in_parts(work.notices, work.companies, work.hierarchy)
     return publishing.data_dictionary(work, *parts)
 
 
 def completeness_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing values of every release column in every year."""
+    """Count the missing values of every release column in every year.
+
+    One row per year and column. Null and empty text are missing; spaces, ``NA`` and zero are not.
+    """
     work = Workspace(spark, data_dir)
     parts = profile.release_in_parts(work.notices, work.companies, work.hierarchy)
     return profile.completeness_by_year(*parts)
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check id integrity, link rates, municipality codes and notice numbers, in one row."""
+    """Check id integrity, link rates, municipality codes and notice numbers, in one row.
+
+    The next five jobs give its parts separately. Distinct counts include null once.
+    """
     work = Workspace(spark, data_dir)
     return reports.validation_summary(
         tally_ids(work.notices, work.companies),

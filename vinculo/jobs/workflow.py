@@ -129,7 +129,11 @@ RESULTS = {
 def run_workflow(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """Run every unfinished stage of the publication, and count the rows of each written result."""
+    """Run every unfinished stage of the publication, and count the rows of each written result.
+
+    Inputs are checked before anything is written. The result has one row per entry of ``RESULTS``,
+    and is the same whether the run was whole, resumed or repeated.
+    """
     work = Workspace(spark, data_dir, out_dir, encoding)
     for table in dict.fromkeys(table for stage in STAGES for table in stage.tables):
         work.check(table)
