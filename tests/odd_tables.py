@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import date, datetime
+from itertools import accumulate
 
 from tests.builders import Row, multipolygon, quote, square, valid_cnpj, wrap
 from vinculo import schemas
@@ -16,7 +17,7 @@ from vinculo import schemas
 IDS = [valid_cnpj(root, n) for root in (0, 7, 1234567, 11222335, 99887766) for n in (1, 2)]
 IDS += [valid_cnpj(root) for root in range(20000001, 20000021)]
 BAD_IDS = [None, "", " ", "n/a", "NA", "0" * 14, "0" * 15, "1" * 14, "9" * 40]
-BAD_IDS += ["١٢٣", "1.1222333E13", "123.456.789-09"]
+BAD_IDS += ["١٢٣", "1.1222333E13", "12345678909", "000.111.222-33"]
 CODES = [None, "", " ", "111301", "0111301", "0111302", "4711301"]
 CODES += ["47.11-3/01", "9999999", "810099"]
 CODE_LISTS = [None, "", ",", "111301", "0111301, 111301,4711301,", " 810099 ,x y,,9999999"]
@@ -70,10 +71,10 @@ def odd_tables() -> dict[str, list[Row]]:
 
 
 def _in_sparse_order(rng: random.Random, rows: list[Row], column: str) -> list[Row]:
-    order, numbered = -(2**63), []
-    for row in rows:
-        numbered.append({**row, column: order})
-        order += rng.choice([1, 1, 1, 2, 9_000, 2**30, 2**63 // len(rows) * 9])
+    """Number rows with gaps of every size, from the lowest 64-bit value to the highest."""
+    gaps = rng.choices([1, 1, 1, 2, 9_000, 2**30, 2**63 // len(rows)], k=len(rows) - 3)
+    orders = [-(2**63), *accumulate(gaps, initial=-sum(gaps) // 2), 2**63 - 1]
+    numbered = [{**row, column: order} for row, order in zip(rows, orders, strict=True)]
     rng.shuffle(numbered)
     return numbered
 

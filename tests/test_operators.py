@@ -69,7 +69,9 @@ def test_kept_row_is_whole_even_where_it_is_null(spark, packed):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_numbers_have_no_gaps_whatever_the_order_values(spark, partitions):
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_numbers_have_no_gaps_whatever_the_order_values(request, session, partitions):
+    spark = request.getfixturevalue(session)
     rng = random.Random(partitions)
     orders = {-(2**63), 2**63 - 1, *range(-50, 50), *range(2**14 - 20, 2**14 + 20)}
     orders |= {rng.randrange(-(2**bits), 2**bits) for bits in range(63) for _ in range(10)}

@@ -70,7 +70,11 @@ def test_few_notices_filter_a_large_register_before_it_is_shuffled(spark):
 
 def test_dump_text_is_shuffled_once_and_register_lines_never(spark, odd_dir):
     work = Workspace(spark, odd_dir)
-    assert shuffle_keys(plan_of(work.dump.screened())) == ["file_name, run_start"]
+    plan = plan_of(work.dump.screened())
+    # The shuffles by file name alone carry the stored block summary, for records and for tails.
+    assert shuffle_keys(plan) == ["file_name", "file_name", "file_name, run_start"]
+    for below in re.split(r"hashpartitioning\(file_name#\d+, \d+\)", plan)[1:]:
+        assert "line_text" not in re.search("FileScan.*", below)[0]
     plan = plan_of(screen_registry(work.table("registry_lines")).where("problem IS NULL"))
     assert shuffle_keys(plan) == ["file_name"] and "partial_min_by" in plan
     assert plan.count("regexp_extract_all") == 1

@@ -155,7 +155,7 @@ def municipality_code_suggestions(spark: SparkSession, data_dir: str) -> DataFra
 def entity_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find individuals filed as companies, whom the release would expose, and the reverse.
 
-    One row per doubtful row of the snapshot, found by which kind of check digits its id satisfies.
+    One row per row of the snapshot whose id contradicts its declared type.
     """
     return identifiers.type_conflicts(Workspace(spark, data_dir).table("infractions"))
 

@@ -22,8 +22,7 @@ def prepare_infractions(
     These rows are the population of the release and of most other jobs. Repeats stay, and each row
     gains its year ``ano``, ``cnpj_original`` and ``cnpj_pad``.
     """
-    infractions = Workspace(spark, data_dir).table("infractions")
-    return notices.prepare_notices(infractions, first_year, last_year).drop("link_key")
+    return Workspace(spark, data_dir, years=(first_year, last_year)).notices.drop("link_key")
 
 
 def prepare_registry(spark: SparkSession, data_dir: str) -> DataFrame:

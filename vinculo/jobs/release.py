@@ -8,16 +8,23 @@ from vinculo.jobs import publishing
 from vinculo.jobs.workspace import Workspace
 from vinculo.plans import release
 from vinculo.plans.hierarchy import prepare_hierarchy
+from vinculo.plans.notices import FIRST_YEAR, LAST_YEAR
 from vinculo.plans.registry import prepare_companies
 
 
-def build_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_release(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
+) -> DataFrame:
     """Link corporate notices to register, map and hierarchy, and store the 26-column release.
 
     One row per notice, under English names, with a ``record_id`` in source order. A failed lookup
     gives nulls and never drops a row.
     """
-    work = Workspace(spark, data_dir, out_dir)
+    work = Workspace(spark, data_dir, out_dir, years=(first_year, last_year))
     return publishing.release(work, work.companies, work.hierarchy, work.table("municipalities"))
 
 

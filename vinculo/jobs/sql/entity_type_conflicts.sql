@@ -8,7 +8,8 @@ WITH ids AS (SELECT * FROM infractions JOIN ${normalize_cnpj} USING (src_order))
         list_sum([d[i] * (11 - i) FOR i IN generate_series(1, 9)]) % 11 AS r1,
         list_sum([d[i] * (12 - i) FOR i IN generate_series(1, 10)]) % 11 AS r2,
         len(d) = 11 AND list_min(d) < list_max(d)
-            AND d[10] = if(r1 < 2, 0, 11 - r1) AND d[11] = if(r2 < 2, 0, 11 - r2) AS fits_person,
+            AND d[10] = if(r1 < 2, 0, 11 - r1) AND d[11] = if(r2 < 2, 0, 11 - r2)
+            OR cpf_cnpj LIKE '___.___.___-__' AS fits_person,
         enquadramento_juridico IS NOT DISTINCT FROM 'CNPJ' AS declared_company
     FROM ids JOIN as_company USING (src_order)
 )

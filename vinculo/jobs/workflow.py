@@ -19,6 +19,7 @@ from vinculo.jobs import publishing
 from vinculo.jobs.workspace import Workspace
 from vinculo.operators.aggregates import stack
 from vinculo.plans import reports
+from vinculo.plans.notices import FIRST_YEAR, LAST_YEAR
 from vinculo.runtime.filesystem import FileSystem
 from vinculo.sources.wrapped_dump import HEADER_NO
 
@@ -127,14 +128,19 @@ RESULTS = {
 
 
 def run_workflow(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    encoding: str = "UTF-8",
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """Run every unfinished stage of the publication, and count the rows of each written result.
 
     Inputs are checked before anything is written. The result has one row per entry of ``RESULTS``,
     and is the same whether the run was whole, resumed or repeated.
     """
-    work = Workspace(spark, data_dir, out_dir, encoding)
+    work = Workspace(spark, data_dir, out_dir, encoding, (first_year, last_year))
     for table in dict.fromkeys(table for stage in STAGES for table in stage.tables):
         work.check(table)
     for stage in STAGES:
@@ -156,8 +162,8 @@ def _complete(stage: Stage, work: Workspace) -> None:
 
 
 def _fingerprint(stage: Stage, work: Workspace) -> str:
-    """A digest of the name, size and time of each input file, and of the versions needed."""
-    digest = hashlib.sha256(work.encoding.encode())
+    """A digest of the settings, each input file's name, size and time, and the versions needed."""
+    digest = hashlib.sha256(repr((work.encoding, work.years)).encode())
     for path in map(work.path, stage.tables):
         digest.update(repr(sorted(FileSystem(work.spark, path).files_below(path))).encode())
     for name in stage.needs:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from vinculo.plans.establishments import first_per_id
 from vinculo.plans.hierarchy import prepare_hierarchy
-from vinculo.plans.notices import prepare_notices
+from vinculo.plans.notices import FIRST_YEAR, LAST_YEAR, prepare_notices
 from vinculo.plans.registry import prepare_companies
 from vinculo.runtime.scratch import checkpoint, scratch_folder
 from vinculo.sources.csv_files import as_one_file
@@ -27,17 +27,21 @@ class Workspace:
         data_dir: str,
         out_dir: str | None = None,
         encoding: str = "UTF-8",
+        years: tuple[int, int] = (FIRST_YEAR, LAST_YEAR),
     ) -> None:
         self.spark = spark
+        self.encoding = encoding
+        self.years = years
         self._data_dir = str(data_dir)
         self._out_dir = out_dir
-        self.encoding = encoding
         self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
+        """Where an input table is stored."""
         return locate_table(self.spark, self._data_dir, name)
 
     def table(self, name: str) -> DataFrame:
+        """An input table under its declared schema, opened once."""
         if name not in self._tables:
             self._tables[name] = read_table(self.spark, self._data_dir, name, self.encoding)
         return self._tables[name]
@@ -49,25 +53,31 @@ class Workspace:
 
     @cached_property
     def notices(self) -> DataFrame:
-        return prepare_notices(self.table("infractions"))
+        """The corporate rows of the chosen years, with their keys."""
+        return prepare_notices(self.table("infractions"), *self.years)
 
     @cached_property
     def companies(self) -> DataFrame:
+        """The stored register, one row per id."""
         return prepare_companies(self.table("registry"))
 
     @cached_property
     def hierarchy(self) -> DataFrame:
+        """The stored industry hierarchy, one row per subclass."""
         return prepare_hierarchy(self.table("cnae_dictionary"))
 
     @cached_property
     def establishments(self) -> DataFrame:
+        """The stored establishments, one row per id."""
         return first_per_id(self.table("establishments"))
 
     @cached_property
     def dump(self) -> WrappedDump:
+        """The malformed delivery of establishments."""
         return WrappedDump(self.table("establishment_dump"))
 
     def output(self, name: str) -> Output:
+        """The output of this name, in a scratch folder if there is no ``out_dir``."""
         if self._out_dir is None:
             self._out_dir = scratch_folder(self.spark, "outputs")
         return Output(self.spark, f"{self._out_dir}/{name}")

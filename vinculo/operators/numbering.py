@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo.functions.text import as_column
+from vinculo.runtime.sizing import is_small
 
-# A window sees at most 2**14 rows, or 2**17 sizes of blocks or of spans of blocks.
+# A block has at most 2**14 rows, and a span at most 2**17 blocks.
 BLOCK_BITS = 14
 _SPAN_BITS = 17
 
@@ -30,10 +31,11 @@ def with_block_offsets(
 ) -> DataFrame:
     """Given a ``size`` per ``block``, add the group's sum before it (``offset``) and its ``total``.
 
-    Sparse order values can give nearly as many blocks as rows. Blocks, whose numbers have ``bits``
-    bits, are therefore summed within spans, and the spans are treated as blocks in their turn.
+    Sparse order values can give nearly as many blocks as rows. Unless they are known to be few,
+    blocks, whose numbers have ``bits`` bits, are therefore summed within spans, and the spans are
+    treated as blocks in their turn.
     """
-    if bits <= _SPAN_BITS:
+    if bits <= _SPAN_BITS or is_small(blocks, share=0.1):
         whole = F.sum("size").over(Window.partitionBy(*by))
         return blocks.withColumns({"offset": _size_before(by), "total": whole})
 

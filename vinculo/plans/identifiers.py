@@ -67,7 +67,7 @@ def validate_ids(infractions: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def type_conflicts(infractions: DataFrame) -> DataFrame:
-    """Rows whose id is valid only as the other kind of taxpayer than the one declared.
+    """Rows whose id, by its check digits or its mask, fits only the other kind of taxpayer.
 
     The release trusts the declared type, so it loses companies filed as anything else, and would
     publish the id of an individual (a CPF) filed as a company.
@@ -76,7 +76,8 @@ def type_conflicts(infractions: DataFrame) -> DataFrame:
         {"padded": zero_pad("digits", CNPJ_LENGTH), "packed": pack_digits("digits")}
     )
     fits_company = cnpj_fault("padded", "packed").isNull()
-    fits_person = id_fault("digits", "packed", CPF_WEIGHTS).isNull()
+    masked_as_person = F.col("cpf_cnpj").like("___.___.___-__")
+    fits_person = id_fault("digits", "packed", CPF_WEIGHTS).isNull() | masked_as_person
     ids = with_column_once(ids, "fits_company", fits_company)
     ids = with_column_once(ids, "fits_person", fits_person)
 

@@ -32,6 +32,8 @@ WHOLE, SHORTENED = "whole", "shortened"
 
 
 class Rule(NamedTuple):
+    """Match this form of the notice's name to that form of a known one, in the same context."""
+
     name: str
     own_form: str
     known_form: str

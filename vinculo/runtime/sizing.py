@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark estimates ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether Spark puts ``rows`` within a ``share`` of ``spark.sql.autoBroadcastJoinThreshold``.
 
     No job is run. The estimate starts from file sizes and takes no credit for filters or
     grouping, and a table of unknown size counts as large.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * share

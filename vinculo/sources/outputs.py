@@ -31,6 +31,8 @@ Note = Mapping[str, Any]
 
 
 class Version(NamedTuple):
+    """One numbered folder of an output, committed or not."""
+
     number: int
     appends: bool
     path: str

@@ -137,7 +137,7 @@ class WrappedDump:
             F.max(F.when(F.col("ends_record"), F.col("src_order"))).alias("last_end"),
             F.max("src_order").alias("last_line"),
         )
-        return materialize(with_block_offsets(reusable(sizes), ["file_name"]))
+        return reusable(with_block_offsets(materialize(sizes), ["file_name"]))
 
     @cached_property
     def _placed(self) -> DataFrame:
