@@ -109,6 +109,14 @@ def test_running_stream_lets_an_earlier_row_replace_a_later_one(spark, tmp_path)
         stream.stop()
 
 
+def test_monthly_state_stays_small_on_a_session_with_many_partitions(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    streams.stream_id_quality(session, odd_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("live_id_quality/_progress/state/0/[0-9]*"))) == 4
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_landed_file_without_a_needed_column_is_refused(spark, tmp_path):
     pq.write_table(arrow_table("registry", []).drop_columns("src_order"), tmp_path / "0.parquet")
     with pytest.raises(MissingColumnsError):

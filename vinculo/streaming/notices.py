@@ -101,7 +101,9 @@ def follow_id_quality(infractions: DataFrame, output: Output) -> Feed:
             F.count_if(~is_null & ~is_valid).alias("n_invalid"),
         )
     )
-    return Feed(months, output, lambda report, _: output.write(report), "complete")
+    return Feed(
+        months, output, lambda report, _: output.write(report), mode="complete", state_partitions=4
+    )
 
 
 def follow_faulty_ids(infractions: DataFrame, output: Output) -> Feed:

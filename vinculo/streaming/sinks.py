@@ -17,6 +17,7 @@ from vinculo.runtime.scratch import scratch_scope
 from vinculo.sources.outputs import Note, Output
 
 _BEFORE_FIRST_BATCH = -1
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -24,23 +25,36 @@ class Feed:
     """A stream, and how each of its batches is written to an output.
 
     Progress is kept inside the output's folder, so the two are moved or restored together.
+
+    A streaming aggregate commits one state store per shuffle partition in every batch, and adaptive
+    execution cannot merge them. ``state_partitions`` spares small state the session's large number.
     """
 
     stream: DataFrame
     output: Output
     write_batch: Callable[[DataFrame, int], object]
     mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run until what has landed is done, or for good with an interval such as "1 minute"."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.mode)
             .foreachBatch(self._write)
             .option("checkpointLocation", f"{self.output.folder}/_progress")
             .trigger(**trigger)
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        settings = self.stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def drain(self) -> Output:
         """Take what has landed and wait for it. If nothing ever has, the output is made empty."""
