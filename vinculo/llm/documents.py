@@ -13,9 +13,9 @@ from vinculo.operators.joins import join_on
 KEY = ("doc_id", "digest")
 
 
-def readable_text() -> Column:
+def readable_text(text: Column | str = "text") -> Column:
     """The text as Python tasks need it: null is empty, and malformed UTF-8 becomes U+FFFD."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def digest(*columns: Column | str) -> Column:

@@ -3,18 +3,35 @@
 ``documents``      doc_id, text, source, and any other columns
 ``labels``         doc_id, toxic (0 or 1), for some of the documents
 ``benchmark``      item_id, text: evaluation items that must not be trained on
+``conversations``  conv_id, turn, role, and either text or typed parts
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vinculo.llm import decontamination, mixing, near_duplicates, sharding, toxicity
+from vinculo.llm import (
+    chat,
+    decontamination,
+    fingerprints,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    near_duplicates,
+    pii,
+    sharding,
+    toxicity,
+)
 from vinculo.runtime.scratch import scratch_folder
 
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
+SECRET_SETTING = "spark.vinculo.surrogateSecret"
+
+_TRIAL_SECRET = "for trial runs only"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +101,38 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "times")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with its loss spans and attachments."""
+    messages = read_table(spark, data_dir, "conversations")
+    if "parts" not in messages.columns:
+        messages = messages.withColumn("parts", chat.text_parts(F.col("text")))
+    return chat.format_conversations(messages, turns_per_row=4_096)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under a trigram model of all other documents."""
+    return lm_scoring.score_documents(read_table(spark, data_dir, "documents"))
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with stand-ins for personal data, keyed by ``spark.vinculo.surrogateSecret``."""
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        warnings.warn(f"{SECRET_SETTING} is not set; stand-ins can be traced back", stacklevel=2)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    rewritten = pii.pseudonymize(docs, secret or _TRIAL_SECRET)
+    return rewritten.withColumn("n_replaced", F.size("replacements"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's winnowed hashes and their positions."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprints.fingerprint_documents(docs).select("doc_id", "fingerprint.*")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the runs of lines, 50 characters or longer, that came before."""
+    docs = read_table(spark, data_dir, "documents")
+    return line_dedup.remove_repeated_lines(docs.select("doc_id", "text"))

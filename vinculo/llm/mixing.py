@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo.llm.documents import KEY, beside, digest
+from vinculo.llm.expressions import sum_before
 from vinculo.operators.joins import join_on, salted_join
 from vinculo.runtime.scratch import materialize
 
@@ -123,7 +124,7 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_epochs: flo
     weight = F.when(F.col("weight") > 0, F.col("weight"))
     limit = F.when(weight.isNotNull(), F.col("source_size") * float(max_epochs)).otherwise(0.0)
     filling, everyone = Window.orderBy(limit / weight, "source"), Window.partitionBy()
-    budget_left = share * F.sum("source_size").over(everyone) - _sum_before(limit, filling)
+    budget_left = share * F.sum("source_size").over(everyone) - sum_before(limit, filling)
     weight_left = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
     level = F.max("proposal").over(everyone)
     return (
@@ -151,13 +152,8 @@ def _with_tokens_before(units: DataFrame, seed: int) -> DataFrame:
     offsets = (
         drawn.groupBy("source_number", "bin")
         .agg(F.sum("tokens").alias("tokens"))
-        .select("source_number", "bin", _sum_before("tokens", in_source).alias("offset"))
+        .select("source_number", "bin", sum_before("tokens", in_source).alias("offset"))
     )
     return drawn.join(offsets, ["source_number", "bin"]).withColumn(
-        "before", F.col("offset") + _sum_before("tokens", in_bin)
+        "before", F.col("offset") + sum_before("tokens", in_bin)
     )
-
-
-def _sum_before(value: Column | str, order: WindowSpec) -> Column:
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
