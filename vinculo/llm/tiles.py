@@ -61,7 +61,7 @@ def link_within_groups(members: DataFrame, measure: Measure, threshold: float) -
     each_visit = F.explode(F.sequence(F.lit(0), F.col("loose_blocks") - 1))
     hosts = unsettled.select("*", each_visit.alias("visiting"), home.alias("hosting"))
     tile = F.col("visiting") * F.col("blocks") + F.col("hosting")
-    second = _compare(visitors.union(hosts).withColumn("tile", tile), measure, threshold)
+    second = _compare(visitors.unionByName(hosts).withColumn("tile", tile), measure, threshold)
     return first.union(second).select("doc_id", "other")
 
 
