@@ -2,9 +2,8 @@
 
 Each line becomes a 64-bit id. A line that occurs once can't be part of a repeat, so documents fall
 apart into *stretches* of repeating lines, and equal stretches are settled at once. The distinct ones
-go into a suffix array. There, all places at which a long enough run starts form an interval of
-common prefixes, and all but the earliest are copies. A maximal repeated run is the union of such
-shortest runs, so it goes whole.
+go into a suffix array, where all places at which a run starts form an interval of common prefixes.
+The deepest interval in which a place is not the earliest gives the maximal run that it repeats.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 
 from vinculo.llm.documents import KEY, beside, digest, unpacked
 from vinculo.llm.expressions import let, sum_before
+from vinculo.llm.lcp_intervals import longest_earlier_matches
 from vinculo.llm.suffix_array import suffix_array
 from vinculo.operators.joins import join_on, salted_join
-from vinculo.operators.numbering import block_of, with_block_offsets
 from vinculo.runtime.scratch import materialize
 
 
@@ -41,10 +40,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
         .select("earliest.*")
     )
     copies = join_on(stretches, originals, [*KEY, "line"], "left_anti", match_nulls=True)
-    runs = copies.select(*KEY, "line", F.size("symbols").alias("need")).union(_later_runs(originals))
-    covered = F.explode(F.sequence("line", F.col("line") + F.col("need") - 1))
-    cuts = runs.select(*KEY, covered.alias("line")).groupBy(*KEY)
-    return _without(beside(docs, cuts.agg(F.collect_set("line").alias("cut")), "text"))
+    whole = copies.select(*KEY, "line", F.size("symbols").alias("matched"))
+    return _without(beside(docs, _covered_lines(whole.union(_later_runs(originals))), "text"))
 
 
 def _corpus_order() -> Column:
@@ -89,32 +86,30 @@ def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _later_runs(stretches: DataFrame) -> DataFrame:
-    """The shortest long enough runs that also start earlier, each as first ``line`` and ``need``."""
+    """Each ``line`` at which a long enough run repeats, and how many lines are ``matched``."""
     starts = stretches.select(
         *KEY, "sequence", "line", F.posexplode("needs").alias("position", "need")
-    ).where(F.col("need").isNotNull())
-    suffixes = materialize(
+    )
+    suffixes = (
         suffix_array(stretches)
         .join(starts, ["sequence", "position"])
-        .select(
-            *KEY,
-            (F.col("line") + F.col("position")).alias("line"),
-            "need",
-            "place",
-            (F.col("lcp") < F.col("need")).cast("int").alias("opens"),
-        )
+        .withColumn("line", F.col("line") + F.col("position"))
+        .select("place", "lcp", *KEY, "line", "need")
     )
-    members = materialize(_with_intervals(suffixes))
-    earliest = members.groupBy("interval").agg(F.min_by("place", _corpus_order()).alias("place"))
-    return members.join(earliest, "place", "left_anti").select(*KEY, "line", "need")
+    repeats = longest_earlier_matches(suffixes, order=[*KEY, "line"])
+    return repeats.where(F.col("matched") >= F.col("need")).select(*KEY, "line", "matched")
 
 
-def _with_intervals(suffixes: DataFrame) -> DataFrame:
-    """Number the intervals by a running count, block by block, of the suffixes that open one."""
-    suffixes = suffixes.withColumn("block", block_of("place"))
-    offsets = with_block_offsets(suffixes.groupBy("block").agg(F.sum("opens").alias("size")))
-    in_block = F.sum("opens").over(Window.partitionBy("block").orderBy("place"))
-    return suffixes.join(offsets, "block").withColumn("interval", F.col("offset") + in_block)
+def _covered_lines(runs: DataFrame) -> DataFrame:
+    """Per document, the numbers of the lines to ``cut``. Overlapping runs name each line once."""
+    end = F.col("line") + F.col("matched")
+    earlier = Window.partitionBy(*KEY).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        runs.withColumn("first_new", F.greatest("line", F.max(end).over(earlier)))
+        .where(F.col("first_new") < end)
+        .groupBy(*KEY)
+        .agg(F.flatten(F.collect_list(F.sequence("first_new", end - 1))).alias("cut"))
+    )
 
 
 def _without(marked: DataFrame) -> DataFrame:
