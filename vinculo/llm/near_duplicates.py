@@ -33,6 +33,7 @@ from vinculo.runtime.scratch import materialize
 
 # The chance that banding, and again that comparing signatures, loses a pair at the threshold.
 _MISS_RATE = 1e-5
+_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -168,7 +169,7 @@ def _confirmed_links(
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
     with_texts = materialize(
         salted_join(members, sizes, ["group"], spread_by="doc_id")
-        .join(texts.withColumnRenamed("text", "payload"), "doc_id")
+        .join(_possibly_among(texts, members).withColumnRenamed("text", "payload"), "doc_id")
         .distinct()
     )
     return link_within_groups(
@@ -176,3 +177,16 @@ def _confirmed_links(
         lambda payloads: shingle_sets(payloads, method.shingle_words).jaccard(),
         method.threshold,
     )
+
+
+def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All ``rows`` with a wanted id and few others, so that most texts stay out of a shuffle.
+
+    The ids set bits in a table of at most ``_FILTER_WORDS`` rows, which bounds the broadcast. Past
+    some hundred million ids it fills up and lets more rows through, but it never loses one.
+    """
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_WORDS))
+    bit = F.expr("shiftleft(1L, hash(doc_id) & 63)")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (F.col("word") == word) & (F.col("bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
