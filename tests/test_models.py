@@ -88,6 +88,13 @@ def test_factors_that_never_vary_do_no_harm(spark, tmp_path, states):
     assert sorted(weights) == pytest.approx([4 / 3, 4][: len(states)])
 
 
+def test_rarest_of_thousands_of_offences_has_its_own_typical_fine(spark, tmp_path):
+    usual = [notice("1", tipo_infracao=str(n % 4_999), valor_auto=100.0) for n in range(65_000)]
+    rare = [notice("1", tipo_infracao="rare", valor_auto=1e6)] * 10
+    scored = models.fine_amount_outliers(spark, write_tables(tmp_path, infractions=usual + rare))
+    assert scored.where("is_outlier OR abs(log_amount - expected_log_amount) > 0.5").isEmpty()
+
+
 def test_without_training_rows_nothing_is_predicted(spark, tmp_path):
     data_dir = write_tables(tmp_path, infractions=[notice("191", valor_auto=1.0, src_order=5)])
     outliers = models.fine_amount_outliers(spark, data_dir)

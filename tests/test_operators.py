@@ -17,7 +17,8 @@ from tests.comparison import assert_same_rows
 from vinculo.operators import aggregates, components
 from vinculo.operators.columns import MissingColumnsError, rename_columns
 from vinculo.operators.dedup import keep_first, keep_last
-from vinculo.operators.joins import join_on, salted_join
+from vinculo.operators.joins import HOT_KEY_ROWS_SETTING, grid_join, join_on, salted_join
+from vinculo.operators.naive_bayes import classify_words
 from vinculo.operators.numbering import number_rows
 from vinculo.operators.raking import rake
 from vinculo.operators.similarity import similar_word_sets
@@ -58,6 +59,31 @@ def test_salting_spreads_a_hot_key_over_the_tasks(scattered):
     assert busiest_task(salted_join(rows, table, ["key"], "inner", spread_by="id")) < 1_500
 
 
+def test_grid_spreads_a_key_that_is_hot_only_by_its_product(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set(HOT_KEY_ROWS_SETTING, "1000")
+    left, right = (
+        frame(session, enumerate([*["hot"] * n, "cold", side, None]), f"{side} int, key string")
+        for side, n in (("one", 300), ("other", 500))
+    )
+    pairs = grid_join(left, right, ["key"])
+    assert pairs.columns == ["one", "key", "other"]
+    assert pairs.count() == pairs.distinct().count() == 300 * 500 + 1
+    assert pairs.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 35_000
+
+
+def test_classifier_takes_any_number_of_labels(spark):
+    examples = [(label, [f"w{label}"]) for label in [*range(3_000), 7]]
+    training = frame(spark, examples, "label int, words array<string>")
+    rows = frame(spark, [(1, ["w2999"]), (2, ["unseen"]), (3, None)], "id int, words array<string>")
+    assert_same_rows(
+        classify_words(rows, training, ["id"], prior_strength=1.0).collect(),
+        [(1, 2_999, (1 + 1 / 3_001) / 2), (2, 7, 2 / 3_001), (3, 7, 2 / 3_001)],
+    )
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_kept_row_is_whole_even_where_it_is_null(spark, packed):
     rows = [(2, "a", "late"), (1, "a", None), (4, None, None), (3, None, "x"), (5, "", "y")]

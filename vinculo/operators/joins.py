@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vinculo.runtime.scratch import materialize
 from vinculo.runtime.sizing import is_small
 
 HOT_KEY_ROWS_SETTING = "spark.vinculo.hotKeyRows"
@@ -84,6 +85,45 @@ def salted_join(
     return join(spread, repeated, [*keys, "_salt"]).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may repeat on both sides.
+
+    A key's work is the product of its two counts, which can be huge while neither count is. Every
+    key whose product exceeds ``spark.vinculo.hotKeyRows`` gets a grid of cells of about that many
+    pairs. A left row visits one line of its grid and a right row one column, so each pair meets
+    once.
+    """
+    limit = _hot_key_rows(left)
+    n_left, n_right = F.col("_left"), F.col("_right")
+
+    def strips(own: Column, other: Column) -> Column:
+        return F.ceil(own / F.greatest(F.lit(math.sqrt(limit)), limit / other))
+
+    grids = materialize(
+        left.groupBy(*keys)
+        .agg(F.count("*").alias("_left"))
+        .join(right.groupBy(*keys).agg(F.count("*").alias("_right")), list(keys))
+        .where(n_left > limit / n_right)
+        .withColumns({"_left": strips(n_left, n_right), "_right": strips(n_right, n_left)})
+    )
+    if grids.isEmpty():
+        return join_on(left, right, keys, "inner")
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        hashed = rows.withColumn("_row", F.xxhash64(*rows.columns))
+        n_own, n_other = (F.coalesce(side, F.lit(1)) for side in (own, other))
+        return (
+            salted_join(hashed, grids, keys, spread_by="_row")
+            .withColumn(own, F.pmod("_row", n_own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .drop("_row")
+        )
+
+    sides = ("_left", "_right")
+    met = join_on(placed(left, *sides), placed(right, *sides[::-1]), [*keys, *sides], "inner")
+    return met.drop(*sides)
+
+
 def needed_part(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A large table cut down to the keys of ``rows``, if those are few enough to broadcast.
 
@@ -100,7 +140,7 @@ def hot_key_loads(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
 
     Loads are estimated. A wrong guess changes where rows are joined, never what they join to.
     """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = _hot_key_rows(rows)
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
     loads = (
         rows.sample(fraction, seed=0)
@@ -110,6 +150,10 @@ def hot_key_loads(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return dict(loads.where(F.col("load") >= 1).orderBy(F.desc("load")).take(_MAX_HOT_KEYS))
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _number_of_salts(keys: Sequence[str], loads: Mapping[int, float]) -> Column:
     """At least a key's load, and 1 for all others. Powers of 8 keep this to a few set lookups."""
     tiers = defaultdict(list)

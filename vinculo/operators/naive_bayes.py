@@ -1,22 +1,19 @@
 """A naive Bayes classifier of word sets, as aggregates and joins.
 
-The model is a table with a row per word, so the vocabulary may grow with the data: it is neither
-cut short, hashed into collisions nor held in one place.
+The model is a table with a row per word and label that occur together, so both may grow with the
+data: they are neither cut short, hashed into collisions nor held in one place.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinculo.operators.aggregates import count_by
+from vinculo.operators.aggregates import count_by, stack
 from vinculo.operators.joins import salted_join
-from vinculo.runtime.scratch import reusable
-
-MAX_LABELS = 2_000
+from vinculo.runtime.scratch import materialize
 
 
 def classify_words(
@@ -28,35 +25,32 @@ def classify_words(
     starts out as if seen ``prior_strength`` times in the overall mix of labels, so that the many
     words which occur only once or twice say little. Without training rows, both values are null.
     """
-    sizes = count_by(training, "label").orderBy(F.desc("n"), "label").take(MAX_LABELS + 1)
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"a classifier is no fit for more than {MAX_LABELS} labels")
-    if not sizes:
-        label = F.lit(None).cast(training.schema["label"].dataType).alias("label")
-        return rows.select(*keys, label, F.lit(None).cast("double").alias("confidence"))
-    n_training = sum(n for _, n in sizes)
-    priors = {label: n / n_training for label, n in sizes}
-
-    # How much a word raises each label's log odds, up to a term that all labels share.
-    lifts = [
-        F.log1p(F.count_if(F.col("label") == label) / (prior_strength * prior))
-        for label, prior in priors.items()
-    ]
-    sightings = training.select("label", F.explode("words").alias("word"))
-    model = reusable(sightings.groupBy("word").agg(F.array(*lifts).alias("lifts")))
-
-    scores = [
-        F.zeroifnull(F.sum(F.col("lifts")[index])) + math.log(prior)
-        for index, prior in enumerate(priors.values())
-    ]
-    words = rows.select(*keys, F.explode_outer("words").alias("word"))
-    scored = (
-        salted_join(words, model, ["word"], spread_by=keys[0])
-        .groupBy(*keys)
-        .agg(F.array(*scores).alias("scores"))
-        .withColumn("best", F.array_max("scores"))
+    sizes = materialize(count_by(training, "label"))
+    summary = sizes.agg(F.sum("n"), F.max("n"), F.max_by("label", F.struct("n", "label")))
+    n_training, most, commonest = summary.first()
+    default = F.lit(commonest).cast(training.schema["label"].dataType).alias("label")
+    if not n_training:
+        return rows.select(*keys, default, F.lit(None).cast("double").alias("confidence"))
+
+    # How much a word raises a label's log odds, up to a term that all labels share.
+    lift = F.log1p(F.col("n") / (prior_strength * F.col("prior")))
+    priors = sizes.select("label", (F.col("n") / n_training).alias("prior"))
+    sightings = count_by(training.withColumn("word", F.explode("words")), "word", "label")
+    weighed = salted_join(sightings, priors, ["label"], "inner", spread_by="word")
+    model = materialize(weighed.withColumn("lift", lift))
+
+    # Of the labels that share no word with a row, only the commonest can win.
+    words = rows.select(*keys, F.explode("words").alias("word"))
+    evidence = stack(
+        salted_join(words, model, ["word"], "inner", spread_by=keys[0]),
+        rows.select(*keys, default, F.lit(most / n_training).alias("prior")),
+    )
+    scores = (
+        evidence.groupBy(*keys, "label", "prior")
+        .agg((F.zeroifnull(F.sum("lift")) + F.log("prior")).alias("score"))
+        .withColumn("best", F.max("score").over(Window.partitionBy(*keys)))
     )
-    odds = F.aggregate("scores", F.lit(0.0), lambda sum_, s: sum_ + F.exp(s - F.col("best")))
-    winner = F.array_position("scores", F.col("best")).cast("int")
-    label = F.element_at(F.lit(list(priors)), winner)
-    return scored.select(*keys, label.alias("label"), (1 / odds).alias("confidence"))
+    unscored = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.col("best"))
+    odds = F.sum(F.exp(F.col("score") - F.col("best"))) + unscored
+    winner = F.max_by("label", F.struct("score", "label")).alias("label")
+    return scores.groupBy(*keys, "best").agg(winner, (1 / odds).alias("confidence")).drop("best")

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinculo.operators.regression import fit_count
+from vinculo.operators.regression import level_of, with_effects
 from vinculo.runtime.scratch import materialize
 
 _MAX_PASSES = 100
+# The margins are collinear; this slight ridge makes a step unique.
+_RIDGE = 1e-10
 
 
 def rake(
@@ -21,19 +24,16 @@ def rake(
     ``cells`` has one row per combination of margins, with positive counts. Within every level of
     every margin, weight times ``observed`` sums to the same as ``target``.
 
-    Proportional fitting (Deming and Stephan, 1940) handles any number of levels, but crawls where
-    margins nearly determine each other. A Poisson regression solves the same equations for the
-    common levels in a few steps whatever their relation, so the two take turns.
+    Proportional fitting (Deming and Stephan, 1940) always makes progress, but crawls where margins
+    nearly determine each other. Newton steps on the same equations don't, so the two take turns.
     """
-    weighted = F.col("weight") * F.col(observed)
     cells = cells.withColumn("weight", F.lit(1.0))
     for _ in range(_MAX_PASSES):
         cells = _sweep(cells, margins, target, observed).withColumn("_before", F.col("weight"))
         cells = materialize(_sweep(cells, margins, target, observed))
         if cells.where(F.abs(F.col("weight") / F.col("_before") - 1) > tolerance).isEmpty():
             return cells.drop("_before")
-        fitted = fit_count(cells, margins, F.col(target), weighted, "_fitted")
-        cells = fitted.withColumn("weight", F.col("_fitted") / F.col(observed)).drop("_fitted")
+        cells = _newton_step(cells, margins, target, observed)
     raise ArithmeticError(f"the weights did not settle in {_MAX_PASSES} passes")
 
 
@@ -44,3 +44,39 @@ def _sweep(cells: DataFrame, margins: Sequence[str], target: str, observed: str)
         reached = F.sum(F.col("weight") * F.col(observed)).over(level)
         cells = cells.withColumn("weight", F.col("weight") * F.sum(target).over(level) / reached)
     return cells
+
+
+def _newton_step(cells: DataFrame, margins: Sequence[str], target: str, observed: str) -> DataFrame:
+    """Move all levels at once. Spark sums the sparse system: an entry per two levels that meet."""
+    reached, levels = F.col("weight") * F.col(observed), F.array(*map(level_of, margins))
+    system = (
+        cells.withColumn("_one", F.explode(levels))
+        .withColumn("_other", F.explode(levels))
+        .groupBy("_one", "_other")
+        .agg(F.sum(reached), F.sum(F.col(target) - reached))
+    )
+    one, other, entries, shortfalls = (column.to_numpy() for column in system.toArrow().columns)
+    names, rows = np.unique(one, return_inverse=True)
+    wanted = np.bincount(rows, shortfalls * (one == other))
+    steps = _conjugate_gradients(rows, np.searchsorted(names, other), entries, wanted)
+
+    stepped = materialize(with_effects(cells, margins, names.tolist(), steps, "_step"))
+    longest = stepped.agg(F.max(F.abs("_step"))).first()[0]
+    moved = F.col("weight") * F.exp(F.col("_step") / max(longest, 1.0))
+    return stepped.withColumn("weight", moved).drop("_step")
+
+
+def _conjugate_gradients(
+    rows: np.ndarray, columns: np.ndarray, entries: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Solve a sparse, symmetric and positive system to six digits, scaling by its diagonal."""
+    diagonal = np.bincount(rows, entries * (rows == columns))
+    solution, residual, direction = np.zeros_like(wanted), wanted, wanted / diagonal
+    error = first_error = residual @ direction
+    while error > 1e-12 * first_error:
+        image = np.bincount(rows, entries * direction[columns]) + _RIDGE * diagonal * direction
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        error, previous = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / previous * direction
+    return solution

@@ -3,28 +3,30 @@
 Rows with equal factors are interchangeable to such a model, so it is fitted on *cells*: one row per
 combination of factors, with the ``mean`` outcome of its ``n_train`` training rows. Only the
 aggregation into cells grows with the data. Cells without training rows are scored too.
+
+Every level seen in training has its own effect. Cells are sparse vectors and the solver is L-BFGS,
+so memory grows in proportion to the number of levels.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinculo.functions.numbers import total
+from vinculo.operators.joins import join_on
 from vinculo.runtime.scratch import materialize
 
-# The solvers keep a square matrix over the levels. Rarer levels are scored like unseen ones, by
-# the other factors.
-_MAX_LEVELS = 1_024
 _CLOSEST_TO_CERTAIN = 1e-6
 _TRAINED = "n_train > 0"
-_ON_MEANS = {"labelCol": "mean", "weightCol": "n_train"}
 
 
 def training_cells(
@@ -39,16 +41,20 @@ def training_cells(
 def fit_probability(cells: DataFrame, factors: Sequence[str], name: str) -> DataFrame:
     """Add each cell's probability under a ridge logistic regression, strictly between 0 and 1."""
     n, hits, uniform = _summary(cells)
-    share = (hits + 1) / (n + 2)
     if uniform:
-        return cells.withColumn(name, F.lit(share))
-    # This strength amounts to a standard normal prior on each level's effect.
-    ridge = 1 / (n * share * (1 - share))
-    model = GeneralizedLinearRegression(family="binomial", regParam=ridge, tol=1e-3, **_ON_MEANS)
-    bounded = F.least(
-        F.greatest("prediction", F.lit(_CLOSEST_TO_CERTAIN)), F.lit(1 - _CLOSEST_TO_CERTAIN)
+        return cells.withColumn(name, F.lit((hits + 1) / (n + 2)))
+    share = F.when(F.col("label") == 1, F.col("mean")).otherwise(1 - F.col("mean"))
+    outcomes = (
+        cells.where(_TRAINED)
+        .withColumn("label", F.explode(F.lit([0.0, 1.0])))
+        .withColumn("n_train", F.col("n_train") * share)
     )
-    return _score(cells, factors, model).select(*cells.columns, bounded.alias(name))
+    # This strength amounts to a standard normal prior on each level's effect.
+    model = LogisticRegression(regParam=1 / n, standardization=False, weightCol="n_train", tol=1e-5)
+    chance = 1 / (1 + F.exp(-F.col("prediction")))
+    margin = F.lit(_CLOSEST_TO_CERTAIN)
+    bounded = F.least(F.greatest(chance, margin), 1 - margin)
+    return _score(cells, factors, model, outcomes).select(*cells.columns, bounded.alias(name))
 
 
 def fit_mean(cells: DataFrame, factors: Sequence[str], name: str) -> DataFrame:
@@ -57,20 +63,26 @@ def fit_mean(cells: DataFrame, factors: Sequence[str], name: str) -> DataFrame:
     if uniform:
         return cells.withColumn(name, F.lit(outcomes / n if n else None).cast("double"))
     # The levels of a factor are collinear; a slight ridge makes the solution unique.
-    model = LinearRegression(solver="normal", regParam=1e-3, **_ON_MEANS)
-    return _score(cells, factors, model).select(*cells.columns, F.col("prediction").alias(name))
+    model = LinearRegression(solver="l-bfgs", regParam=1e-3, labelCol="mean", weightCol="n_train")
+    scored = _score(cells, factors, model, cells.where(_TRAINED))
+    return scored.select(*cells.columns, F.col("prediction").alias(name))
+
 
+def level_of(factor: str) -> Column:
+    """A cell's level of one factor, as text that differs between factors and for null."""
+    return F.to_json(F.struct(factor), {"ignoreNullFields": "false"})
 
-def fit_count(
-    cells: DataFrame, factors: Sequence[str], count: Column, exposure: Column, name: str
+
+def with_effects(
+    cells: DataFrame, factors: Sequence[str], levels: Sequence[str], effects: np.ndarray, name: str
 ) -> DataFrame:
-    """Add each cell's expected ``count`` under a Poisson regression fitted on all cells."""
-    model = GeneralizedLinearRegression(
-        family="poisson", labelCol="_count", offsetCol="_offset", regParam=1e-10, tol=1e-4
-    )
-    labelled = cells.withColumns({"_count": count, "_offset": F.log(exposure)})
-    scored = _score(labelled, factors, model, fit_on="true")
-    return scored.select(*cells.columns, F.col("prediction").alias(name))
+    """Add the column ``name``: the sum of the effects of a cell's levels, 0 for an unknown one."""
+    table = cells.sparkSession.createDataFrame(pa.table({"_level": levels, "_effect": effects}))
+    summed = cells.withColumn(name, F.lit(0.0))
+    for factor in factors:
+        found = join_on(summed.withColumn("_level", level_of(factor)), table, ["_level"])
+        summed = found.select(*cells.columns, (F.col(name) + F.zeroifnull("_effect")).alias(name))
+    return summed
 
 
 def _summary(cells: DataFrame) -> tuple[int, float, bool]:
@@ -81,13 +93,12 @@ def _summary(cells: DataFrame) -> tuple[int, float, bool]:
 
 
 def _score(
-    cells: DataFrame, factors: Sequence[str], model: Estimator, fit_on: str = _TRAINED
+    cells: DataFrame, factors: Sequence[str], model: Estimator, training: DataFrame
 ) -> DataFrame:
-    levels = [F.to_json(F.struct(factor), {"ignoreNullFields": "false"}) for factor in factors]
-    cells = cells.withColumn("levels", F.array(*levels))
-    # A level that every cell has repeats the intercept, and MLlib's ridge doesn't reach it.
-    not_in_all = math.nextafter(1, 0)
-    encoder = CountVectorizer(
-        inputCol="levels", outputCol="features", vocabSize=_MAX_LEVELS, maxDF=not_in_all
-    )
-    return Pipeline(stages=[encoder, model]).fit(cells.where(fit_on)).transform(cells)
+    training = training.withColumn("levels", F.array(*map(level_of, factors)))
+    n_levels = training.select(F.explode("levels")).distinct().count()
+    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=n_levels)
+    encoded, fitted = Pipeline(stages=[encoder, model]).fit(training).stages
+    effects = fitted.coefficients.toArray()
+    scored = with_effects(cells, factors, encoded.vocabulary, effects, "prediction")
+    return materialize(scored.withColumn("prediction", F.col("prediction") + fitted.intercept))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinculo.operators.aggregates import stack
-from vinculo.operators.joins import salted_join
+from vinculo.operators.joins import grid_join, salted_join
 from vinculo.runtime.scratch import materialize
 
 # Sets up to this size have at most a few hundred signatures.
@@ -99,12 +99,16 @@ def _long_pairs(sets: DataFrame, by: Sequence[str], threshold: float) -> DataFra
         .select(*by, "side", "set", F.explode("prefix").alias("word"))
     )
 
+    # Pairs meet under the length of their left set; a short right set awaits only long ones.
+    is_long = size > MAX_SHORT_SET
+    awaited = F.when(is_long, F.lit([True, False])).otherwise(F.lit([True]))
+    left_is_long = F.explode(F.when(_on(_LEFT), F.array(is_long)).otherwise(awaited))
+    waiting = prefixes.withColumn("left_is_long", left_is_long)
     sizes = ("left_set.size", "right_set.size")
     pairs = (
-        _meet(prefixes, [*by, "word"], "set")
-        .where(F.greatest(*sizes) > MAX_SHORT_SET)
+        _meet(waiting, [*by, "word", "left_is_long"], "set")
         .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
-        .drop("word")
+        .drop("word", "left_is_long")
         .distinct()
     )
     for side, other in ((_LEFT, _RIGHT), (_RIGHT, _LEFT)):
@@ -122,7 +126,7 @@ def _required_overlap(n: int, m: int, threshold: float) -> int | None:
 
 def _meet(signed: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     left, right = (_side(signed, side, keys, value) for side in (_LEFT, _RIGHT))
-    return salted_join(right, left, keys, "inner", spread_by=f"right_{value}")
+    return grid_join(left, right, keys)
 
 
 def _side(rows: DataFrame, side: str, keys: Sequence[str], *values: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vinculo.functions.names import name_words
-from vinculo.operators.joins import salted_join
+from vinculo.operators.joins import grid_join
 from vinculo.operators.similarity import similar_word_sets
 from vinculo.plans.registry import link_notices
 from vinculo.runtime.scratch import materialize
@@ -33,11 +33,10 @@ def similar_establishments(
     )
     pairs = materialize(similar_word_sets(offenders, traders, ["uf"], threshold))
 
-    def holders(rows: DataFrame, side: str, matches: DataFrame, spread_by: str) -> DataFrame:
-        renamed = rows.withColumnRenamed("words", side)
-        return salted_join(renamed, matches, ["uf", side], "inner", spread_by=spread_by)
+    def holders(rows: DataFrame, side: str, matches: DataFrame) -> DataFrame:
+        return grid_join(rows.withColumnRenamed("words", side), matches, ["uf", side])
 
-    named = holders(offenders, "left_words", pairs, "nome_razao_social")
-    return holders(traders, "right_words", named, "establishment_order").select(
+    named = materialize(holders(offenders, "left_words", pairs))
+    return holders(traders, "right_words", named).select(
         "nome_razao_social", "uf", "establishment_order", "similarity"
     )
