@@ -28,6 +28,7 @@ def cited(cnpj: str | None, name: str | None, place: str | None, uf: str | None,
 def test_place_year_and_name_variants_decide(spark, tmp_path):
     known = [cited(OLD, MILL, "10", "PA", 1990), cited(NEW, MILL, "10", "PA", 2020)]
     known += [cited(BRANCH, MILL, "20", "CE", 2000)]
+    separate = [{**row, "num_ai": str(number)} for number, row in enumerate(known * 10)]
     cases = [
         (cited(None, "serraria acai verde", "10", "PA", 1990), "name_municipality_year", OLD),
         (cited("n/a", MILL, "10", "PA", 2020), "name_municipality_year", NEW),
@@ -43,7 +44,7 @@ def test_place_year_and_name_variants_decide(spark, tmp_path):
     shop = {"cnpj_basico": "3", "cnpj_ordem": "1", "cnpj_dv": SHOP[12:]}
     data_dir = write_tables(
         tmp_path,
-        infractions=[*(row for row, _, _ in cases), *known * 10, valid_but_unregistered],
+        infractions=[*(row for row, _, _ in cases), *separate, valid_but_unregistered],
         registry=[company(cnpj, "1") for cnpj in (OLD, NEW, BRANCH, None, "0")],
         establishments=[{**shop, "nome_fantasia": "Rio Claro", "uf": "MT"}],
     )
@@ -54,6 +55,13 @@ def test_place_year_and_name_variants_decide(spark, tmp_path):
     )
 
 
+def test_copies_of_a_held_out_notice_give_nothing_away(spark, tmp_path):
+    ids = [valid_cnpj(root) for root in range(1, 50)]
+    rows = [cited(cnpj, f"NAME{cnpj}", "10", "PA", 2000) for cnpj in ids for _ in range(5)]
+    data_dir = write_tables(tmp_path, infractions=rows, registry=[company(i, "1") for i in ids])
+    assert linkage.resolution_accuracy(spark, data_dir).where("n_right > 0").isEmpty()
+
+
 def test_name_that_many_companies_share_resolves_nothing(spark, tmp_path):
     ids = [valid_cnpj(root) for root in range(1, 200)]
     rows = [cited(cnpj, "AUTO POSTO", "10", "PA", 2000) for cnpj in [*ids, *[None] * 100]]

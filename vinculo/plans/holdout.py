@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vinculo import schemas
+
 HELD_OUT_EVERY = 5
 
 
@@ -16,3 +18,11 @@ def in_training() -> Column:
 def split() -> Column:
     """``train`` or ``test``."""
     return F.when(in_training(), "train").otherwise("test").alias("split")
+
+
+def identity_in_training() -> Column:
+    """As ``in_training``, but alike for all copies and versions of a notice.
+
+    A method that looks up single notices would otherwise be tested on rows that it has seen.
+    """
+    return F.xxhash64(*schemas.NOTICE_IDENTITY) % HELD_OUT_EVERY != 0

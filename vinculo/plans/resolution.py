@@ -120,6 +120,7 @@ def _cases(notices: DataFrame, companies: DataFrame) -> DataFrame:
         "ano",
         F.when(named & registered, F.col("link_key")).alias("truth"),
         problem.alias("problem"),
+        holdout.identity_in_training().alias("in_training"),
     )
 
 
@@ -128,7 +129,7 @@ def _evidence(cases: DataFrame, establishments: DataFrame) -> DataFrame:
     cited = (
         cases.where(F.col("truth").isNotNull())
         .groupBy("truth", *_DESCRIPTION)
-        .agg(F.count("*").alias("all"), F.count_if(holdout.in_training()).alias("training"))
+        .agg(F.count("*").alias("all"), F.count_if("in_training").alias("training"))
     )
     listed = establishments.select(
         F.col("link_key").alias("truth"),
@@ -157,7 +158,7 @@ def _evidence(cases: DataFrame, establishments: DataFrame) -> DataFrame:
 
 def _guesses(cases: DataFrame, evidence: DataFrame) -> DataFrame:
     """The best known clue of each unidentified notice and of each held-out linked one."""
-    held_out = F.col("truth").isNotNull() & ~holdout.in_training()
+    held_out = F.col("truth").isNotNull() & ~F.col("in_training")
     by_rule = F.array(*(_clues(rule.own_form, rule.known_form, rule.context) for rule in RULES))
     probes = (
         _with_name_forms(cases.where(held_out | F.col("problem").isNotNull()))
