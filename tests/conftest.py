@@ -39,6 +39,8 @@ def as_if_large(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def supplied() -> Path:
     """The folder that holds the supplied data folders, one per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

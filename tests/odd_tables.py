@@ -30,6 +30,10 @@ DAYS += [date(1986, 1, 1), date(1986, 1, 2), date(1991, 5, 5), date(2000, 2, 29)
 DAYS += [date(2025, 12, 31), date(2026, 1, 1)]
 TIMES = [None, datetime(1999, 12, 31, 23, 59), datetime(2018, 11, 4, 0, 30), datetime(2020, 3, 1)]
 AMOUNTS = [None, 0.0, -12.345, 0.01, 100.0, 250.5, 3e3, 1e9, math.nan, math.inf, -math.inf]
+RATES = [("Cruzeiro", 1991, 7.0), ("Real", 2000, 1.0), ("Cruzado", 1986, 3.0)]
+RATES += [("Cruzeiro", 1981, 9.0)]
+PRICES = [(198012, None, 1.5), (198512, 4.0, None), (198601, 0.0, 0.0), (200002, 50.0, 3.0)]
+PRICES += [(202512, None, None)]
 COMPACT_DAYS = ["19860101", "20000229", "20010229", "18991231", "2000-1-1", "19990101\n"]
 COMPACT_DAYS += [None, "", "0"]
 PLACES = [None, "", " ", "01500001", "1500001.0", "150000", "150001", "9999999"]
@@ -67,6 +71,11 @@ def odd_tables() -> dict[str, list[Row]]:
             for i in range(1, 11)
         ],
         "states": [{"abbrev_state": s, "geom": square(0, 0)} for s in ("AC", "CE", "MT", "PA")],
+        "currency_rates": [
+            {"moeda": name, "valid_from": date(year, 1, 1), "units_per_real": rate}
+            for name, year, rate in RATES
+        ],
+        "price_index": [dict(zip(schemas.TABLES["price_index"].names, row)) for row in PRICES],
     }
 
 

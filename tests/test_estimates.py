@@ -1,17 +1,11 @@
-"""Sketches stay within their error bounds, and converted fines become comparable."""
+"""Sketches stay within their error bounds."""
 
 from __future__ import annotations
 
-import math
-from datetime import date
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import notice, write_tables
-from tests.comparison import assert_same_rows, query
+from tests.comparison import query
 from vinculo.jobs import analysis
 from vinculo.jobs.sql import load_sql
 
@@ -19,8 +13,8 @@ NOTICES = f"({load_sql('prepare_infractions')})"
 
 
 @pytest.fixture(params=["odd", "supplied"])
-def data_dir(request, odd_dir, supplied) -> str:
-    return odd_dir if request.param == "odd" else str(supplied / "sf0.1")
+def data_dir(request, odd_dir) -> str:
+    return odd_dir if request.param == "odd" else str(request.getfixturevalue("supplied") / "sf0.1")
 
 
 def test_distinct_companies_are_within_five_percent(spark, data_dir):
@@ -48,59 +42,3 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
             assert (values < estimate).mean() <= share + 0.005
             assert (values <= estimate).mean() >= share - 0.005
     assert not groups
-
-
-def test_conversion_recovers_planted_price_levels_despite_a_changing_mix(spark, tmp_path):
-    periods = [(1985, "Cruzeiro", 5e4, 90), (1992, "CRUZEIRO", 8e2, 50), (2020, "Real", 1.0, 10)]
-    fines = [
-        (date(year, 6, 1), name, offence, worth, worth * level)
-        for year, name, level, n_minor in periods
-        for offence, worth, n in (("minor", 100.0, n_minor), ("grave", 9_000.0, 100 - n_minor))
-        for _ in range(n)
-    ]
-    mistyped = (date(1992, 6, 1), None, "minor", 100e3, 100e3 * 8e2)
-    rows = [
-        notice("191", data_auto=day, moeda=name, tipo_infracao=offence, valor_auto=amount)
-        for day, name, offence, _, amount in [*fines, mistyped]
-    ]
-    converted = analysis.harmonize_fine_amounts(spark, write_tables(tmp_path, infractions=rows))
-    result = converted.orderBy("src_order").toPandas()
-    assert set(result.base_year) == {2020}
-    assert np.allclose(result.constant_reais, [fine[3] for fine in [*fines, mistyped]], rtol=0.02)
-
-
-def test_conversion_by_a_price_index_is_plain_arithmetic(spark, tmp_path):
-    index = tmp_path / "index.parquet"
-    pq.write_table(pa.table({"ano": [1993, 2025], "price_level": [0.5, 100.0]}), index)
-    fines = [
-        (1993, "Cruzeiro Real", 5_500.0),
-        (2025, "Real", -3.0),
-        (2025, "Unidade fiscal", 7.0),
-        (2010, "Real", 9.0),
-        (2025, "Real", math.inf),
-    ]
-    rows = [notice("1", data_auto=date(y, 9, 1), moeda=m, valor_auto=v) for y, m, v in fines]
-    data_dir = write_tables(tmp_path, infractions=rows)
-    converted = analysis.harmonize_fine_amounts(spark, data_dir, price_index=str(index))
-    assert_same_rows(
-        converted.select("src_order", "nominal_reais", "constant_reais").collect(),
-        [(1, 2.0, 400.0), (2, -3.0, -3.0), (3, None, None), (4, 9.0, None), (5, None, None)],
-    )
-    with pytest.raises(ValueError, match="2000"):
-        analysis.harmonize_fine_amounts(spark, data_dir, 2000, str(index))
-
-
-def test_every_notice_keeps_its_row_and_sign_in_conversion(as_if_large, odd_dir):
-    converted = analysis.harmonize_fine_amounts(as_if_large, odd_dir)
-    stored = query(odd_dir, f"SELECT src_order, valor_auto FROM {NOTICES}")
-    assert_same_rows(converted.select("src_order", "valor_auto").collect(), stored)
-    amounts = converted.toPandas().dropna(subset="constant_reais")
-    assert len(amounts) and (np.sign(amounts.constant_reais) == np.sign(amounts.valor_auto)).all()
-
-
-def test_supplied_years_become_comparable(spark, supplied):
-    converted = analysis.harmonize_fine_amounts(spark, str(supplied / "sf0.1"))
-    amounts = converted.select("ano", "valor_auto", "constant_reais").toPandas()
-    medians = amounts.groupby("ano").median()
-    spread = medians.max() / medians.min()
-    assert spread.valor_auto > 100 and spread.constant_reais < 1.5

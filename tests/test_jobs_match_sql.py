@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -14,13 +15,11 @@ STATED = [name for name in JOBS if has_sql(name)]
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, as_if_large, supplied, odd_dir, empty_dir):
+def outcomes(request, spark, as_if_large, odd_dir, empty_dir):
     """The selected comparisons, run side by side, since tiny tables leave most cores idle."""
-    setups = {
-        "supplied": (spark, str(supplied / "sf0.01")),
-        "odd": (as_if_large, odd_dir),
-        "empty": (spark, empty_dir),
-    }
+    setups = {"odd": (as_if_large, odd_dir), "empty": (spark, empty_dir)}
+    with suppress(pytest.skip.Exception):
+        setups["supplied"] = (spark, str(request.getfixturevalue("supplied") / "sf0.01"))
 
     def compare(job: str, tables: str) -> None:
         session, data_dir = setups[tables]
@@ -32,13 +31,15 @@ def outcomes(request, spark, as_if_large, supplied, odd_dir, empty_dir):
         if item.function is test_job_gives_the_result_of_its_sql
     ]
     with ThreadPoolExecutor(6) as pool:
-        yield {case: pool.submit(compare, *case) for case in selected}
+        yield {case: pool.submit(compare, *case) for case in selected if case[1] in setups}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["supplied", "odd", "empty"])
 @pytest.mark.parametrize("job", STATED)
-def test_job_gives_the_result_of_its_sql(outcomes, job, tables):
+def test_job_gives_the_result_of_its_sql(request, outcomes, job, tables):
+    if tables == "supplied":
+        request.getfixturevalue("supplied")
     outcomes[job, tables].result()
 
 

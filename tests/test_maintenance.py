@@ -43,6 +43,15 @@ def test_notice_merge_is_the_same_however_deliveries_are_divided(spark, odd_dir,
     assert_matches_sql(merged, odd_dir, load_sql("merge_notice_updates"))
 
 
+@pytest.mark.parametrize(
+    ("job", "output"),
+    [("merge_registry_extract", "company_lookup"), ("merge_notice_updates", "current_notices")],
+)
+def test_small_delivery_leaves_the_stored_rows_in_place(spark, odd_dir, tmp_path, job, output):
+    getattr(maintenance, job)(spark, odd_dir, str(tmp_path))
+    assert Output(spark, f"{tmp_path}/{output}").live_numbers() == [1, 2]
+
+
 def test_increment_is_appended_once_and_never_moves_an_id(spark, tmp_path):
     data, out_dir = tmp_path / "data", f"{tmp_path}/out"
     write_tables(data, **odd_tables())

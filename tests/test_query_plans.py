@@ -68,13 +68,31 @@ def test_few_notices_filter_a_large_register_before_it_is_shuffled(spark):
     assert dict(linked["src_order", "cnae_fiscal_principal"].collect()) == {1: "7", 2: "0", 3: None}
 
 
-def test_dump_text_is_shuffled_once_and_register_lines_never(spark, odd_dir):
+def scans_of(name: str, rows: DataFrame) -> int:
+    return len(re.findall(rf"FileScan .*/{name}\.parquet", plan_of(rows)))
+
+
+def test_large_dump_is_scanned_and_shuffled_once_after_its_summary(as_if_large, odd_dir):
+    dump = Workspace(as_if_large, odd_dir).dump
+    assert scans_of("establishment_dump", dump.report()) == 0
+    assert scans_of("establishment_dump", dump.screened()) == 1
+    above_the_scan = plan_of(dump.records()).partition("establishment_dump.parquet")[0]
+    assert "Broadcast" not in above_the_scan
+    assert shuffle_keys(above_the_scan) == ["file_name, block"]
+
+
+def test_summary_scans_the_notices_once(as_if_large, odd_dir):
+    assert scans_of("infractions", JOBS["validation_summary"](as_if_large, odd_dir)) == 1
+
+
+def test_large_release_scans_the_notices_once_after_their_census(as_if_large, odd_dir):
+    work = Workspace(as_if_large, odd_dir)
+    rows = release.build_release(work.notices, work.companies, work.hierarchy)
+    assert scans_of("infractions", rows) == 1
+
+
+def test_register_lines_are_parsed_once_and_never_shuffled(spark, odd_dir):
     work = Workspace(spark, odd_dir)
-    plan = plan_of(work.dump.screened())
-    # The shuffles by file name alone carry the stored block summary, for records and for tails.
-    assert shuffle_keys(plan) == ["file_name", "file_name", "file_name, run_start"]
-    for below in re.split(r"hashpartitioning\(file_name#\d+, \d+\)", plan)[1:]:
-        assert "line_text" not in re.search("FileScan.*", below)[0]
     plan = plan_of(screen_registry(work.table("registry_lines")).where("problem IS NULL"))
     assert shuffle_keys(plan) == ["file_name"] and "partial_min_by" in plan
     assert plan.count("regexp_extract_all") == 1

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import gzip
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,9 +16,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, notice, write_table, write_tables
-from tests.comparison import assert_same_rows
-from vinculo import schemas
-from vinculo.jobs import ingestion
+from tests.comparison import assert_matches_sql, assert_same_rows
+from vinculo import cli, schemas
+from vinculo.jobs import ingestion, release
+from vinculo.jobs.sql import load_sql
 from vinculo.operators.aggregates import stack
 from vinculo.operators.columns import MissingColumnsError
 from vinculo.runtime.scratch import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_folder
@@ -76,6 +80,56 @@ def test_semicolon_file_of_establishments_is_read_by_its_header(spark, tmp_path)
     assert_same_rows(rows.collect(), [(n, *["007"] * 9, None, None, "São") for n in (1, 2)])
 
 
+def test_csv_is_read_in_many_splits_with_bad_lines_set_aside(as_if_large, tmp_path, caplog):
+    records = [f'{number},1,"a\nb,""c"""' for number in range(6_000)]
+    records[3_000] = '3000,stray"quote,x'
+    header = '"cnpjReceita",cnae_fiscal_principal,cnae_fiscal_secundaria'
+    (tmp_path / "registry.csv").write_text("\n".join([header, *records]))
+    assert as_if_large.read.text(f"{tmp_path}/registry.csv").rdd.getNumPartitions() > 5
+
+    rows = read_table(as_if_large, str(tmp_path), "registry").orderBy("src_order").collect()
+    sound = [(str(number), "1", 'a\nb,"c"') for number in range(6_000) if number != 3_000]
+    assert [row[1:] for row in rows] == sound
+    assert "1 malformed lines" in caplog.text
+    assert_same_rows(
+        ingestion.rejected_records(as_if_large, str(tmp_path)).collect(),
+        [("registry", "registry.csv", 6_002, "stray_quote", records[3_000])],
+    )
+
+
+def test_plain_reader_finds_exactly_the_latest_export_in_order(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    earlier = write_tables(tmp_path / "data", infractions=[notice("1")])
+    for data_dir in (earlier, odd_dir):
+        result = release.export_release_in_order(session, data_dir, f"{tmp_path}/out")
+    assert_matches_sql(result.drop("position", "part_no"), odd_dir, load_sql("export_release_csv"))
+
+    folder, read = tmp_path / "out" / "release_csv", []
+    for part_no, name in enumerate((folder / "MANIFEST.txt").read_text().splitlines(), 1):
+        with gzip.open(folder / name, "rt", encoding="utf-8", newline="") as file:
+            read += [(part_no, record["record_id"]) for record in csv.DictReader(file)]
+    assert part_no > 1
+    assert [record_id for _, record_id in read] == [f"BRINF_{n + 1:06d}" for n in range(len(read))]
+    numbered = [(position, *record) for position, record in enumerate(read, 1)]
+    assert_same_rows(result["position", "part_no", "record_id"].collect(), numbered)
+
+
+def test_appends_are_compacted_and_need_no_listing_of_earlier_ones(spark, tmp_path, capsys):
+    output = Output(spark, str(tmp_path))
+    with mock.patch.object(output.files, "names_in", wraps=output.files.names_in) as listing:
+        for number in range(6):
+            row = spark.range(number, number + 1).withColumn("side", F.lit("ab"[number % 2]))
+            output.write(row, {"batch": number}, append=True, split_by="side").compact(fan_in=2)
+    assert listing.call_args_list.count(mock.call(output.folder)) == 2
+    assert sorted(row.id for row in output.read("b").collect()) == [1, 3, 5]
+    assert output.note()["batch"] == 5
+
+    cli.main(["versions", str(tmp_path)])
+    live = [Path(path).name for path in capsys.readouterr().out.split()]
+    assert live == ["v000007-append", "v000010-append"]
+
+
 def test_output_is_its_last_full_version_and_later_appends(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     assert not output.exists()

@@ -19,8 +19,9 @@ from vinculo.jobs.sql import load_sql
 from vinculo.operators.columns import MissingColumnsError
 from vinculo.sources.delimited_files import read_rejected
 from vinculo.sources.outputs import Output
-from vinculo.streaming import registers
-from vinculo.streaming.sinks import UpsertTable
+from vinculo.sources.upsert_table import UpsertTable
+from vinculo.streaming import notices, registers
+from vinculo.streaming.sinks import merge_once
 from vinculo.streaming.sources import stream_table
 
 
@@ -109,12 +110,13 @@ def test_running_stream_lets_an_earlier_row_replace_a_later_one(spark, tmp_path)
         stream.stop()
 
 
-def test_monthly_state_stays_small_on_a_session_with_many_partitions(spark, odd_dir, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "500")
-    streams.stream_id_quality(session, odd_dir, str(tmp_path))
-    assert len(list(tmp_path.glob("live_id_quality/_progress/state/0/[0-9]*"))) == 4
-    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+def test_id_quality_reads_each_notice_once_and_keeps_no_state_stores(spark, odd_dir, tmp_path):
+    arriving = stream_table(spark, f"{odd_dir}/infractions.parquet", "infractions")
+    outputs = (Output(spark, f"{tmp_path}/{name}") for name in ("quality", "faulty"))
+    stream = notices.follow_id_quality(arriving, *outputs).start()
+    stream.awaitTermination()
+    (batch,) = stream.recentProgress
+    assert batch.numInputRows == len(odd_tables()["infractions"]) and not batch.stateOperators
 
 
 def test_landed_file_without_a_needed_column_is_refused(spark, tmp_path):
@@ -133,8 +135,8 @@ def test_small_batches_are_appended_until_they_are_due(spark, tmp_path):
     table = UpsertTable(Output(spark, str(tmp_path)), add_up, max_pending=2)
     n_versions = []
     for number, size in enumerate([5_000, 1, 1, 1]):
-        table.upsert(batch(size), number)
-        table.upsert(batch(size), number)
+        merge_once(table, batch(size), number)
+        merge_once(table, batch(size), number)
         n_versions.append(len(table.output.live_paths()))
         assert tuple(table.read().agg(F.count("*"), F.max("n")).first()) == (5_000, number + 1)
     assert n_versions == [1, 2, 3, 1]

@@ -15,7 +15,8 @@ from vinculo.jobs.sql import load_sql
 from vinculo.sources.delimited_files import read_rejected
 from vinculo.sources.file_order import read_lines
 from vinculo.sources.outputs import Output
-from vinculo.sources.wrapped_dump import WrappedDump, write_repaired_files
+from vinculo.sources.repaired_files import write_repaired_files
+from vinculo.sources.wrapped_dump import WrappedDump
 
 DAMAGED = '''cnpj_basico,cep,uf
 """1"";""x"";""y""",NA,NA

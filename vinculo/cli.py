@@ -1,4 +1,4 @@
-"""The command line: list or describe the jobs, run one, or run the whole workflow."""
+"""The command line: list or describe the jobs, run one or the whole workflow, find an output."""
 
 from __future__ import annotations
 
@@ -22,6 +22,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _list_jobs()
     elif command.command == "describe":
         _describe(command.job)
+    elif command.command == "versions":
+        output = Output(get_session(), command.output)
+        print(*(output.stale_paths() if command.stale else output.live_paths()), sep="\n")
     else:
         _run(parser, command)
 
@@ -65,6 +68,10 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     commands.add_parser("describe", help="explain one job").add_argument("job", type=_job_name)
 
+    versions = commands.add_parser("versions", help="name the folders that make up an output")
+    versions.add_argument("output", help="folder of one output, such as OUT_DIR/release")
+    versions.add_argument("--stale", action="store_true", help="name the superseded ones instead")
+
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", type=_job_name)
     run.add_argument("data_dir", help="folder of input tables")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -27,7 +28,9 @@ CURRENCIES = (
     Currency("BRR", "Cruzeiro Real", date(1993, 8, 1), 2_750.0),
     Currency("BRL", "Real", date(1994, 7, 1), 1.0),
 )
-REAL = CURRENCIES[-1].code
+
+# The label of fines set in an indexed unit of account, whose value changes monthly.
+FISCAL_UNIT = "UNIDADE FISCAL"
 
 
 def currency_label(name: Column | str) -> Column:
@@ -35,16 +38,18 @@ def currency_label(name: Column | str) -> Column:
     return empty_to_null(F.upper(F.trim(name)))
 
 
-def currency_code(label: Column | str, day: Column | str) -> Column:
-    """The ISO code that a ``currency_label`` means on a day.
+def currency_code(
+    label: Column | str, day: Column | str, currencies: Sequence[Currency] = CURRENCIES
+) -> Column:
+    """The code that a ``currency_label`` means on a day; ``currencies`` are in order of time.
 
     A missing label means the legal tender of the day, and a name used twice means the later
     currency once that exists; both give null without a day. Other units keep their label.
     """
     label, day = as_column(label), as_column(day)
     code = label
-    for currency in CURRENCIES:
-        namesakes = [other for other in CURRENCIES if other.name == currency.name]
+    for currency in currencies:
+        namesakes = [other for other in currencies if other.name == currency.name]
         in_use = day >= currency.introduced
         named = label == currency.name.upper()
         if len(namesakes) > 1:
@@ -53,7 +58,9 @@ def currency_code(label: Column | str, day: Column | str) -> Column:
     return code
 
 
-def to_nominal_reais(amount: Column | str, code: Column | str) -> Column:
+def to_nominal_reais(
+    amount: Column | str, code: Column | str, currencies: Sequence[Currency] = CURRENCIES
+) -> Column:
     """Convert at the statutory rates, which ignore inflation; null for any other unit."""
-    rates = F.create_map(*(F.lit(x) for c in CURRENCIES for x in (c.code, c.units_per_real)))
+    rates = F.create_map(*(F.lit(x) for c in currencies for x in (c.code, c.units_per_real)))
     return as_column(amount) / F.try_element_at(rates, as_column(code))

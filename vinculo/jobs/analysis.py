@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vinculo.jobs.workspace import Workspace
-from vinculo.plans import establishments, fines, industries, offenders, sketches
-from vinculo.plans.notices import LAST_YEAR
+from vinculo.plans import (
+    constant_money,
+    enforcement,
+    establishments,
+    fines,
+    industries,
+    offenders,
+    sketches,
+    updates,
+)
+from vinculo.runtime.scratch import reusable
 
 
 def cnae_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +79,28 @@ def repeat_offence_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return offenders.prior_record(Workspace(spark, data_dir).notices)
 
 
+def recidivism_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate, per industry section, how long cited companies go without a further notice.
+
+    One row per section and duration in days, with the companies still at risk, those cited again,
+    those that closed or ran out of observation, and the share that ``survival`` leaves uncited.
+    """
+    work = Workspace(spark, data_dir)
+    return enforcement.recidivism_curves(
+        work.notices, work.companies, work.hierarchy, work.establishments
+    )
+
+
+def matched_control_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair every cited establishment with a never-cited one of like state, industry and age.
+
+    One row per cited establishment. Its control existed on the day of its first notice, and opened
+    ``gap_days`` before or after it; both are null if there is no such peer.
+    """
+    work = Workspace(spark, data_dir)
+    return enforcement.matched_controls(work.notices, work.establishments)
+
+
 def company_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group parent companies by shared mail addresses and phones, and total their notices.
 
@@ -111,27 +142,49 @@ def approx_fine_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fine_conversion_factors(
-    spark: SparkSession, data_dir: str, base_year: int = LAST_YEAR
+    spark: SparkSession, data_dir: str, base_month: int | None = None
 ) -> DataFrame:
-    """Estimate from the fines themselves what each currency and year is worth in constant reais.
+    """List what one unit of each currency was worth, month by month, in constant reais.
 
-    One row per currency and year, with the number of fines behind its factor.
+    These are the factors of ``harmonize_fine_amounts``, with the number of fines behind each.
     """
-    return fines.factors_from_fines(Workspace(spark, data_dir).notices, base_year)
+    work = Workspace(spark, data_dir)
+    converted = _converted(work, work.table("infractions"), base_month)
+    return constant_money.conversion_factors(converted)
 
 
 def harmonize_fine_amounts(
-    spark: SparkSession, data_dir: str, base_year: int = LAST_YEAR, price_index: str | None = None
+    spark: SparkSession, data_dir: str, base_month: int | None = None
 ) -> DataFrame:
-    """Express every fine in constant reais of the base year.
-
-    ``price_index`` is the path of a Parquet table of ``ano`` and ``price_level``. Without it, the
-    factors of ``fine_conversion_factors`` are used.
-    """
-    notices = Workspace(spark, data_dir).notices
-    if price_index is None:
-        factors = fines.factors_from_fines(notices, base_year)
-    else:
-        levels = spark.read.parquet(price_index)
-        factors = fines.factors_from_price_index(notices, levels, base_year)
-    return fines.harmonize(notices, factors)
+    """Express every fine of the snapshot, whoever and whenever it concerns, in constant reais.
+
+    The folder's ``currency_rates`` and ``price_index`` are used if it has them; ``base_month``
+    (yyyymm) defaults to the index's last. Every row's ``method`` says how it was converted, or why
+    it wasn't.
+    """
+    work = Workspace(spark, data_dir)
+    stated = ("src_order", "data_auto", "moeda", "valor_auto")
+    return _converted(work, work.table("infractions"), base_month).select(
+        *stated, "currency", "nominal_reais", "base_month", "factor", "constant_reais", "method"
+    )
+
+
+def fine_collection_by_section(
+    spark: SparkSession, data_dir: str, base_month: int | None = None
+) -> DataFrame:
+    """Show how much of the fines imposed on each industry in each year has been paid.
+
+    Each notice counts once, in its latest delivered version, and in the constant reais of
+    ``harmonize_fine_amounts``. ``n_unconverted`` counts the fines that the sums must leave out.
+    """
+    work = Workspace(spark, data_dir)
+    versions = map(work.table, ("infractions", "infraction_updates"))
+    latest = updates.latest_notices(*versions, "moeda", "valor_auto", "situacao_debito")
+    converted = _converted(work, reusable(latest), base_month)
+    return constant_money.collection_by_section(converted, work.companies, work.hierarchy)
+
+
+def _converted(work: Workspace, rows: DataFrame, base_month: int | None) -> DataFrame:
+    names = ("currency_rates", "price_index")
+    rates, price_index = (work.table(name) if work.has(name) else None for name in names)
+    return constant_money.in_constant_reais(rows, rates, price_index, base_month)

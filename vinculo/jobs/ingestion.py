@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vinculo import schemas
 from vinculo.jobs import publishing
 from vinculo.jobs.workspace import Workspace
 from vinculo.operators.aggregates import stack
+from vinculo.plans.geography import boundaries
 from vinculo.plans.notices import with_disposition
 from vinculo.sources.delimited_files import rejected, screen_hierarchy, screen_registry
+from vinculo.sources.tables import screen_csv_table
 from vinculo.sources.wrapped_dump import REPAIRED_DIALECT
 from vinculo.sources.yearly_table import YearlyTable
 
@@ -48,6 +51,17 @@ def scan_establishments(
     return publishing.establishment_records(work).drop("src_order")
 
 
+def scan_repaired_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, repaired_dir: str | None = None
+) -> DataFrame:
+    """Parse semicolon files that were repaired earlier, finding records that span lines.
+
+    One row per sound record, with the ``line_no`` at which it starts; other lines are stored apart.
+    With ``repaired_dir`` no dump is needed. Without, the dump is first repaired into such files.
+    """
+    return publishing.repaired_file_records(Workspace(spark, data_dir, out_dir), repaired_dir)
+
+
 def sink_repaired_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = "UTF-8"
 ) -> DataFrame:
@@ -82,18 +96,26 @@ def scan_cnae_dictionary(
 
 
 def rejected_records(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -> DataFrame:
-    """List what the three raw deliveries lose in parsing, with place and reason.
+    """List what the raw deliveries and any CSV tables lose in parsing, with place and reason.
 
     One row per rejected record or line, with its text, so that it can be sent back for correction.
     The ``problem`` is ``stray_quote``, ``field_count`` or ``unterminated``.
     """
     work = Workspace(spark, data_dir, encoding=encoding)
-    rejects = {
-        "establishment_dump": rejected(work.dump.screened()),
-        "registry_lines": rejected(screen_registry(work.table("registry_lines"))),
-        "cnae_lines": rejected(screen_hierarchy(work.table("cnae_lines"))),
+    raw = {
+        "establishment_dump": lambda _: work.dump.screened(),
+        "registry_lines": screen_registry,
+        "cnae_lines": screen_hierarchy,
     }
-    return stack(*(rows.select(F.lit(name).alias("source"), "*") for name, rows in rejects.items()))
+    screened = {name: screen(work.table(name)) for name, screen in raw.items() if work.has(name)}
+    for name in filter(work.has, schemas.TABLES):
+        if work.path(name).endswith(".csv"):
+            screened[name] = screen_csv_table(spark, work.path(name), name, encoding)
+    if not screened:
+        raise FileNotFoundError(f"there are no raw files or CSV tables in {data_dir}")
+    return stack(
+        *(rejected(screened[name]).select(F.lit(name).alias("source"), "*") for name in screened)
+    )
 
 
 def scan_infractions(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -> DataFrame:
@@ -101,6 +123,15 @@ def scan_infractions(spark: SparkSession, data_dir: str, encoding: str = "UTF-8"
     return Workspace(spark, data_dir, encoding=encoding).table("infractions")
 
 
+def scan_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the municipality and state boundaries as one table, coded as notices spell them.
+
+    ``level`` tells the two apart. Names and shapes are passed on exactly as they are stored.
+    """
+    work = Workspace(spark, data_dir)
+    return boundaries(work.table("municipalities"), work.table("states"))
+
+
 def ingest_infractions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int | None = None
 ) -> DataFrame:

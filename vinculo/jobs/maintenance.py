@@ -1,12 +1,13 @@
 """New deliveries: merging them into stored tables, and finding what they change.
 
 The merges start their table from the snapshot on the first run in an ``out_dir``, and carry on from
-the stored table on later runs.
+the stored table on later runs. A small delivery is appended to it and doesn't rewrite it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vinculo.jobs import publishing
 from vinculo.jobs.workspace import Workspace
@@ -14,6 +15,7 @@ from vinculo.plans import establishments, registry, release, updates
 from vinculo.plans.hierarchy import prepare_hierarchy
 from vinculo.runtime.scratch import materialize
 from vinculo.sources.delimited_files import accepted, screen_hierarchy, screen_registry
+from vinculo.sources.upsert_table import UpsertTable
 
 
 def merge_registry_extract(
@@ -25,12 +27,15 @@ def merge_registry_extract(
     extract doesn't mention it.
     """
     work = Workspace(spark, data_dir, out_dir, encoding)
-    table = work.output("company_lookup")
-    if not table.exists():
-        table.write(registry.to_lookup_table(work.companies))
+    table = UpsertTable(work.output("company_lookup"), updates.latest_companies)
+    if not table.output.exists():
+        table.output.write(registry.to_lookup_table(work.companies))
+    delivery = table.output.live_numbers()[-1]
     extract = registry.prepare_companies(publishing.registry_records(work))
-    merged = updates.merge_companies(registry.from_lookup_table(table.read()), extract)
-    return table.write(registry.to_lookup_table(merged)).read()
+    changes = updates.company_changes(registry.from_lookup_table(table.read()), extract, delivery)
+    merged = table.merge(registry.to_lookup_table(changes)).read()
+    action = F.when(F.col("delivery") == delivery, F.col("action")).otherwise("kept")
+    return merged.withColumn("action", action).drop("delivery")
 
 
 def merge_notice_updates(
@@ -42,10 +47,10 @@ def merge_notice_updates(
     ``origin_id`` say where each winner came from.
     """
     work = Workspace(spark, data_dir, out_dir)
-    table = work.output("current_notices")
-    if not table.exists():
-        table.write(updates.current_versions(work.table("infractions")))
-    return table.write(updates.merge_updates(table.read(), work.table("infraction_updates"))).read()
+    table = UpsertTable(work.output("current_notices"), updates.latest_versions)
+    if not table.output.exists():
+        table.merge(updates.snapshot_versions(work.table("infractions")))
+    return table.merge(updates.delivered_versions(work.table("infraction_updates"))).read()
 
 
 def append_release_increment(

@@ -11,12 +11,13 @@ from vinculo.jobs.workspace import Workspace
 from vinculo.plans import establishments, profile, reports
 from vinculo.plans.release import build_release
 from vinculo.sources import delimited_files
-from vinculo.sources.wrapped_dump import write_repaired_files
+from vinculo.sources.repaired_files import screen_repaired_files, write_repaired_files
 
 log = logging.getLogger(__name__)
 
 REPAIRED_RECORDS = "repaired_records"
 REPAIRED_FILES = "repaired_files"
+REPAIRED_FILE_RECORDS = "repaired_file_records"
 REPAIR_REPORT = "repair_report"
 ESTABLISHMENT_RECORDS = "establishment_records"
 ESTABLISHMENT_LOOKUP = "establishment_lookup"
@@ -44,6 +45,14 @@ def repaired_dump(work: Workspace) -> DataFrame:
     return repaired
 
 
+def repaired_file_records(work: Workspace, folder: str | None) -> DataFrame:
+    """The parsed semicolon files of a folder, or of the dump, with their rejects beside them."""
+    if folder is None:
+        repaired_dump(work)
+        folder = work.output(REPAIRED_FILES).path()
+    return _sound_records(work, REPAIRED_FILE_RECORDS, screen_repaired_files(work.spark, folder))
+
+
 def establishment_records(work: Workspace, repaired: DataFrame | None = None) -> DataFrame:
     """The parsed dump, with rejects and tails beside it."""
     if repaired is None:
@@ -60,10 +69,11 @@ def establishment_lookup(work: Workspace, records: DataFrame) -> DataFrame:
 def establishment_link(work: Workspace, records: DataFrame) -> DataFrame:
     """Corporate rows linked to the parsed dump, with the row counts before and after."""
     infractions, table = work.table("infractions"), establishment_lookup(work, records)
-    linked = establishments.link_establishments(infractions, table)
-    stored = work.publish_table(ESTABLISHMENT_LINK, linked)
-    totals = establishments.link_totals(infractions, table, stored)
-    log.info("linked: %s", work.publish_report(ESTABLISHMENT_LINK_TOTALS, totals).first().asDict())
+    link = establishments.EstablishmentLink(infractions, table)
+    stored, totals = work.publish_table(ESTABLISHMENT_LINK, link.rows), link.totals()
+    log.info("linked: %s", totals)
+    values = (F.lit(count).cast("bigint").alias(name) for name, count in totals.items())
+    work.output(ESTABLISHMENT_LINK_TOTALS).write_csv(work.spark.range(0, 1, 1, 1).select(*values))
     return stored
 
 
@@ -95,6 +105,11 @@ def release_csv(work: Workspace, rows: DataFrame) -> DataFrame:
     return work.output(RELEASE_CSV).write_csv(rows, compression="gzip").read()
 
 
+def ordered_release_csv(work: Workspace, rows: DataFrame) -> DataFrame:
+    """``release_csv`` in ranges of record numbers, so that the manifest's order is theirs."""
+    return release_csv(work, rows.orderBy(F.length("record_id"), "record_id"))
+
+
 def id_validity(work: Workspace, tally: DataFrame) -> DataFrame:
     """The id validity report, largest group first."""
     order = [F.desc("n"), F.asc_nulls_last("n_raw"), "valid_pad"]

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vinculo import schemas
 from vinculo.jobs import publishing
 from vinculo.jobs.workspace import Workspace
 from vinculo.plans import release
 from vinculo.plans.hierarchy import prepare_hierarchy
 from vinculo.plans.notices import FIRST_YEAR, LAST_YEAR
 from vinculo.plans.registry import prepare_companies
+from vinculo.sources.csv_files import read_by_manifest
+from vinculo.sources.outputs import MANIFEST
 
 
 def build_release(
@@ -40,20 +43,36 @@ def release_from_files(
     companies = prepare_companies(publishing.registry_records(work))
     hierarchy = prepare_hierarchy(publishing.hierarchy_records(work))
     rows = publishing.release(work, companies, hierarchy)
-    publishing.release_csv(work, rows)
+    publishing.ordered_release_csv(work, rows)
     return rows
 
 
 def export_release_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the release as gzip CSV, and return what a reader of those files gets.
 
-    Every value survives, except that the text ``NA`` comes back as null.
+    Every value survives, except that the text ``NA`` comes back as null. The files are in no
+    particular order, which spares a shuffle; ``export_release_in_order`` sorts them.
     """
     work = Workspace(spark, data_dir, out_dir)
     rows = release.build_release(work.notices, work.companies, work.hierarchy)
     return publishing.release_csv(work, rows)
 
 
+def export_release_in_order(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the release as gzip CSV in record order, with a manifest of the current files.
+
+    The result is what an outside reader gets by following ``release_csv/MANIFEST.txt``: each record
+    with its ``position`` in the reading, and the ``part_no`` of its file.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    rows = release.build_release(work.notices, work.companies, work.hierarchy)
+    publishing.ordered_release_csv(work, rows)
+    manifest = f"{work.output(publishing.RELEASE_CSV).folder}/{MANIFEST}"
+    return read_by_manifest(spark, manifest, schemas.RELEASE)
+
+
 def assign_record_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every row of the snapshot a gap-free, reproducible record id in source order.
 

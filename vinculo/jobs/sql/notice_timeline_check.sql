@@ -1,14 +1,5 @@
-WITH lives AS (
-    SELECT cnpj,
-        CASE WHEN regexp_full_match(data_inicio_atividade, '(19|[2-9][0-9])[0-9]{6}')
-            THEN try_strptime(data_inicio_atividade, '%Y%m%d')::DATE END AS opened,
-        CASE WHEN regexp_full_match(data_situacao_cadastral, '(19|[2-9][0-9])[0-9]{6}')
-                AND situacao_cadastral IN ('08', '8')
-            THEN try_strptime(data_situacao_cadastral, '%Y%m%d')::DATE END AS closed
-    FROM ${first_establishments}
-)
 SELECT src_order, if(data_auto < opened, 'before_opening', 'after_closing') AS finding,
     opened, closed,
     if(data_auto < opened, opened - data_auto, data_auto - closed)::INTEGER AS days_off
-FROM ${prepare_infractions} JOIN lives ON cnpj_pad = cnpj
+FROM ${prepare_infractions} JOIN ${establishment_lives} ON cnpj_pad = cnpj
 WHERE data_auto < opened OR data_auto > closed

@@ -66,8 +66,8 @@ def stream_id_quality(
     """
     work = Workspace(spark, data_dir, out_dir)
     arriving = _arriving(work, "infractions", batch_files)
-    notices.follow_faulty_ids(arriving, work.output("faulty_ids")).drain()
-    return notices.follow_id_quality(arriving, work.output("live_id_quality")).drain().read()
+    outputs = map(work.output, ("live_id_quality", "faulty_ids"))
+    return notices.follow_id_quality(arriving, *outputs).drain().read()
 
 
 def stream_registry_dimension(

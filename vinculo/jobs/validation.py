@@ -104,11 +104,7 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The next five jobs give its parts separately. Distinct counts include null once.
     """
     work = Workspace(spark, data_dir)
-    return reports.validation_summary(
-        tally_ids(work.notices, work.companies),
-        tally_notices(work.notices, "municipality_code"),
-        tally_notices(work.notices, "infraction_notice_number"),
-    )
+    return reports.validation_summary(work.notices, work.companies)
 
 
 def cnpj_integrity_stats(spark: SparkSession, data_dir: str) -> DataFrame:

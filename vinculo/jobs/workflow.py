@@ -57,7 +57,7 @@ def _build_release(work: Workspace) -> None:
 
 
 def _export(work: Workspace) -> None:
-    publishing.release_csv(work, work.output(publishing.RELEASE).read())
+    publishing.ordered_release_csv(work, work.output(publishing.RELEASE).read())
 
 
 def _report_quality(work: Workspace) -> None:
@@ -69,8 +69,7 @@ def _report_quality(work: Workspace) -> None:
 
 def _summarize(work: Workspace) -> None:
     release = work.output(publishing.RELEASE).read()
-    ids, rows = reports.tally_released_ids(release), reports.tally_release(release)
-    work.publish_report(SUMMARY, reports.validation_summary(ids, rows, rows))
+    work.publish_report(SUMMARY, reports.validation_summary_of_release(release))
     publishing.data_dictionary(work, release)
 
 

@@ -11,7 +11,7 @@ from vinculo.plans.establishments import first_per_id
 from vinculo.plans.hierarchy import prepare_hierarchy
 from vinculo.plans.notices import FIRST_YEAR, LAST_YEAR, prepare_notices
 from vinculo.plans.registry import prepare_companies
-from vinculo.runtime.scratch import checkpoint, scratch_folder
+from vinculo.runtime.scratch import materialize, scratch_folder
 from vinculo.sources.csv_files import as_one_file
 from vinculo.sources.outputs import Output
 from vinculo.sources.tables import is_raw_text, locate_table, read_table
@@ -46,6 +46,13 @@ class Workspace:
             self._tables[name] = read_table(self.spark, self._data_dir, name, self.encoding)
         return self._tables[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an input table."""
+        try:
+            return bool(self.path(name))
+        except FileNotFoundError:
+            return False
+
     def check(self, name: str) -> None:
         """Fail if a table is absent or lacks a column. Raw text files have no columns to lack."""
         if not is_raw_text(self.path(name)):
@@ -90,6 +97,6 @@ class Workspace:
         self, name: str, report: DataFrame, order: Sequence[Column | str] = ()
     ) -> DataFrame:
         """Write an aggregated report as one CSV file, and return it without computing it again."""
-        computed = checkpoint(as_one_file(report, order))
+        computed = materialize(as_one_file(report, order)).coalesce(1)
         self.output(name).write_csv(computed)
         return computed

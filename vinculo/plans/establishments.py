@@ -5,7 +5,7 @@ Functions that take ``establishments`` expect one row per id, as ``first_per_id`
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vinculo import schemas
@@ -47,23 +47,32 @@ def to_lookup_table(establishments: DataFrame) -> DataFrame:
     return add_suffix(table, attributes, "_estab")
 
 
-def link_establishments(infractions: DataFrame, lookup_table: DataFrame) -> DataFrame:
-    """Give corporate rows of any date the attributes of the establishment with their ``cnpj``."""
-    table = lookup_table.withColumnRenamed("cnpj", "link_key")
-    return salted_join(_by_digits(infractions), table, KEY, spread_by="src_order").drop(*KEY)
+class EstablishmentLink:
+    """Corporate rows of any date, with the attributes of the establishment with their ``cnpj``.
 
+    The first action on ``rows`` also counts them, so ``totals`` needs no pass of its own.
+    """
 
-def link_totals(infractions: DataFrame, lookup_table: DataFrame, linked: DataFrame) -> DataFrame:
-    """The rows that went into ``link_establishments``, that matched, and that came out."""
-    ids = lookup_table.select("cnpj", F.lit(True).alias("matched"))
-    after = join_on(count_by(linked, "cnpj"), ids, ["cnpj"]).agg(
-        total("n", F.col("matched")).alias("matched_rows"), total("n").alias("rows_after")
-    )
-    return side_by_side(count_by(_by_digits(infractions), name="rows_before"), after)
+    def __init__(self, infractions: DataFrame, lookup_table: DataFrame) -> None:
+        self._corporate = _by_digits(infractions)
+        self._before, self._after = Observation(), Observation()
+        counted = self._corporate.observe(self._before, F.count("*").alias("rows_before"))
+        table = lookup_table.withColumnRenamed("cnpj", "link_key").withColumn("hit", F.lit(True))
+        linked = salted_join(counted, table, KEY, spread_by="src_order", census=self._corporate)
+        counts = (F.count("hit").alias("matched_rows"), F.count("*").alias("rows_after"))
+        self.rows = linked.observe(self._after, *counts).drop(*KEY, "hit")
+
+    def totals(self) -> dict[str, int]:
+        """The rows that went in, that matched, and that came out."""
+        totals = self._before.get | self._after.get
+        # A stage that ran again after a lost executor has counted its rows twice.
+        if totals["rows_before"] != totals["rows_after"]:
+            totals["rows_before"] = self._corporate.count()
+        return totals
 
 
 def link_audit(infractions: DataFrame, establishments: DataFrame) -> DataFrame:
-    """``link_totals`` from counts alone, with the fan-out that repeated ids would have caused."""
+    """The link's totals from counts alone, with the fan-out that repeated ids would have caused."""
     corporate = _by_digits(infractions)
     after = join_on(count_by(corporate, *KEY), establishments.select(*KEY, "n_rows"), KEY).agg(
         total("n", F.col("n_rows").isNotNull()).alias("matched_rows"),
@@ -102,11 +111,20 @@ def link_with_fallback(
     )
 
 
+def opening_day() -> Column:
+    """The day on which an establishment opened, if it is a real one."""
+    return parse_compact_date("data_inicio_atividade")
+
+
+def closing_day() -> Column:
+    """The day on which an establishment closed, if it has and the day is a real one."""
+    return F.when(_status() == CLOSED_STATUS, parse_compact_date("data_situacao_cadastral"))
+
+
 def timeline_conflicts(notices: DataFrame, establishments: DataFrame) -> DataFrame:
     """Notices dated before their establishment opened or after it closed, and by how many days."""
-    closed = F.when(_status() == CLOSED_STATUS, parse_compact_date("data_situacao_cadastral"))
     lives = establishments.select(
-        *KEY, parse_compact_date("data_inicio_atividade").alias("opened"), closed.alias("closed")
+        *KEY, opening_day().alias("opened"), closing_day().alias("closed")
     )
     early, late = F.datediff("opened", "data_auto"), F.datediff("data_auto", "closed")
     dated = notices.select("src_order", *KEY, "data_auto")

@@ -1,30 +1,24 @@
-"""Fine amounts. They come in several currencies, which only ``harmonize`` ever mixes."""
+"""Fine amounts, each in its own currency. Only ``constant_money`` ever mixes currencies."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vinculo.functions.currency import REAL, currency_code, currency_label, to_nominal_reais
-from vinculo.functions.numbers import finite_or_null, is_finite, total
+from vinculo.functions.numbers import finite_or_null, is_finite
 from vinculo.operators.aggregates import exact_median
 from vinculo.operators.joins import join_on, salted_join
 from vinculo.operators.regression import fit_mean, training_cells
 from vinculo.plans import holdout
 from vinculo.plans.hierarchy import with_hierarchy
-from vinculo.plans.notices import LAST_YEAR
 from vinculo.plans.registry import link_notices
-from vinculo.runtime.scratch import materialize, reusable
+from vinculo.runtime.scratch import reusable
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 AMOUNT_FACTORS = ("tipo_infracao", "tipo_auto", "moeda", "uf", "ano")
 
-# A year's own fines outweigh those of its neighbours once it has more than this many.
-_SMOOTHING_FINES = 30
-_NEAR_YEARS = 2
-
 
 def by_section_and_year(
     notices: DataFrame, companies: DataFrame, hierarchy: DataFrame
@@ -73,97 +67,5 @@ def outliers(notices: DataFrame, ratio: float = 100.0) -> DataFrame:
     ).withColumn("is_outlier", far_off)
 
 
-def harmonize(notices: DataFrame, factors: DataFrame) -> DataFrame:
-    """Every fine in reais at the statutory rates, and in constant reais of a base year.
-
-    ``factors`` comes from ``factors_from_price_index`` or ``factors_from_fines``. An amount whose
-    currency and year have no factor stays in the result, with no constant amount.
-    """
-    fines = _with_currency(notices).select("src_order", "ano", "moeda", "valor_auto", "currency")
-    amount = finite_or_null("valor_auto")
-    return salted_join(fines, factors, ["currency", "ano"], spread_by="src_order").select(
-        *fines.columns,
-        to_nominal_reais(amount, "currency").alias("nominal_reais"),
-        "base_year",
-        "factor",
-        (amount * F.col("factor")).alias("constant_reais"),
-    )
-
-
-def factors_from_price_index(
-    notices: DataFrame, price_index: DataFrame, base_year: int = LAST_YEAR
-) -> DataFrame:
-    """Conversion factors from statutory rates and an index with one ``price_level`` per ``ano``."""
-    base = price_index.where(F.col("ano") == base_year).select("price_level").first()
-    if base is None:
-        raise ValueError(f"the price index lacks the base year {base_year}")
-    used = _with_currency(notices).select("currency", "ano").distinct()
-    factor = to_nominal_reais(base.price_level / F.col("price_level"), "currency")
-    return materialize(
-        used.join(price_index, "ano").select(
-            "currency", "ano", F.lit(base_year).alias("base_year"), factor.alias("factor")
-        )
-    )
-
-
-def factors_from_fines(notices: DataFrame, base_year: int = LAST_YEAR) -> DataFrame:
-    """Conversion factors that give a like offence the same typical fine in every year and currency.
-
-    This stands in for a price index, and so also removes any real trend in the severity of fines.
-    The base is the latest year up to ``base_year`` with fines in reais.
-    """
-    levels = materialize(_typical_log_fines(notices))
-    in_reais = levels.where((F.col("currency") == REAL) & (F.col("n_fines") > 0))
-    base = in_reais.where(F.col("ano") <= base_year).orderBy(F.desc("ano")).first()
-    year, level = (base.ano, base.level) if base else (None, None)
-    return levels.select(
-        "currency",
-        "ano",
-        "n_fines",
-        F.lit(year).cast("int").alias("base_year"),
-        F.exp(F.lit(level) - F.col("level")).alias("factor"),
-    )
-
-
-def _typical_log_fines(notices: DataFrame) -> DataFrame:
-    """The ``level`` of each currency and year, net of the mix of offences.
-
-    Medians keep mistyped amounts from moving it, and a thin year leans on the years around it.
-    """
-    log_amount = F.when(_is_positive_amount(), F.log("valor_auto"))
-    # The extra cell per period has no offence, so the model scores it by period alone.
-    is_period = F.grouping("offence") == 1
-    cells = materialize(
-        _with_currency(notices)
-        .withColumns({"period": F.struct("currency", "ano"), "offence": F.struct("tipo_infracao")})
-        .groupingSets([("period", "offence"), ("period",)], "period", "offence")
-        .agg(
-            F.when(is_period, 0).otherwise(F.count(log_amount)).alias("n_train"),
-            F.percentile_approx(log_amount, 0.5, 1_000).alias("mean"),
-        )
-    )
-    # The mean residual makes good what the model's ridge or its limit on levels left unexplained.
-    unexplained = total(F.col("n_train") * (F.col("mean") - F.col("fit")))
-    residual = F.try_divide(unexplained, total("n_train"))
-    periods = (
-        fit_mean(cells, ["period", "offence"], "fit")
-        .groupBy("period.currency", "period.ano")
-        .agg(
-            total("n_train").alias("n_fines"),
-            (F.max(F.when(F.col("offence").isNull(), F.col("fit"))) + residual).alias("own_level"),
-        )
-    )
-    nearby = Window.partitionBy("currency").orderBy("ano").rangeBetween(-_NEAR_YEARS, _NEAR_YEARS)
-    own = F.col("n_fines") * F.col("own_level")
-    around = F.try_divide(F.sum(own).over(nearby), F.sum("n_fines").over(nearby))
-    level = (own + _SMOOTHING_FINES * around) / (F.col("n_fines") + _SMOOTHING_FINES)
-    return periods.withColumn("level", level)
-
-
-def _with_currency(notices: DataFrame) -> DataFrame:
-    labelled = notices.withColumn("currency", currency_label("moeda"))
-    return labelled.withColumn("currency", currency_code("currency", "data_auto"))
-
-
 def _is_positive_amount() -> Column:
     return (F.col("valor_auto") > 0) & is_finite("valor_auto")

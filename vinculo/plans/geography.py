@@ -24,6 +24,17 @@ def by_code(municipalities: DataFrame, *keep: str) -> DataFrame:
     return municipalities.select(text, "code_muni", *keep)
 
 
+def boundaries(municipalities: DataFrame, states: DataFrame) -> DataFrame:
+    """Both levels of the map as ``level``, ``code``, ``name``, ``abbrev_state`` and geometry."""
+    shared = ("abbrev_state", GEOMETRY)
+    places = by_code(municipalities, "name_muni", *shared)
+    return (
+        places.select(F.lit("municipality"), *CODE, "name_muni", *shared)
+        .union(states.select(F.lit("state"), "abbrev_state", "name_state", *shared))
+        .toDF("level", "code", "name", *shared)
+    )
+
+
 def with_municipality(notices: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Add ``code_muni``, and the geometry if the table has it; nulls for an unknown code."""
     shapes = [GEOMETRY] if GEOMETRY in municipalities.columns else []

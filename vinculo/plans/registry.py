@@ -53,9 +53,11 @@ def from_lookup_table(table: DataFrame) -> DataFrame:
     return table.select(link_key("cnpj_receita").alias("link_key"), *schemas.INDUSTRY_CODES)
 
 
-def link_notices(notices: DataFrame, companies: DataFrame) -> DataFrame:
+def link_notices(
+    notices: DataFrame, companies: DataFrame, census: DataFrame | None = None
+) -> DataFrame:
     """Add each notice's industry codes and ``match_base_full``, whether its id is registered."""
-    return _flag(salted_join(notices, _mark(companies), KEY, spread_by="src_order"))
+    return _flag(salted_join(notices, _mark(companies), KEY, spread_by="src_order", census=census))
 
 
 def link_counts(notices: DataFrame, companies: DataFrame, *by: Column | str) -> DataFrame:

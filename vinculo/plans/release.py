@@ -13,6 +13,7 @@ from vinculo.operators.numbering import number_rows
 from vinculo.plans.geography import with_municipality, without_geometry
 from vinculo.plans.hierarchy import with_hierarchy
 from vinculo.plans.registry import KEY, link_counts, link_notices
+from vinculo.runtime.scratch import reusable
 
 
 def build_release(
@@ -31,7 +32,9 @@ def build_release(
         linked = with_municipality(notices, without_geometry(municipalities))
     else:
         linked = notices
-    numbered = with_record_id(link_notices(linked, companies), first_number, census=notices)
+    # One narrow pass serves both the search for hot ids and the sizes of the numbering's blocks.
+    census = reusable(notices.select("src_order", *KEY))
+    numbered = with_record_id(link_notices(linked, companies, census), first_number, census)
     return to_release_layout(with_hierarchy(numbered, hierarchy))
 
 

@@ -15,7 +15,7 @@ from vinculo import schemas
 from vinculo.functions.cnpj import CNPJ_LENGTH, link_key, normalize_cnpj
 from vinculo.functions.numbers import total
 from vinculo.functions.text import digits_only, is_present
-from vinculo.operators.aggregates import count_by, side_by_side, with_share
+from vinculo.operators.aggregates import count_by, with_share
 from vinculo.operators.joins import join_on, needed_part
 from vinculo.plans.geography import GEOMETRY
 from vinculo.plans.hierarchy import with_hierarchy
@@ -49,18 +49,13 @@ def tally_linked(
 
 def tally_ids(notices: DataFrame, companies: DataFrame) -> DataFrame:
     """A linked tally with one row per id, and the number of its ``spellings``."""
-    ids = notices.groupBy(*KEY).agg(*_rows_and_spellings("cpf_cnpj"))
+    # Within a struct, null counts as a spelling too.
+    spellings = F.count_distinct(F.struct("cpf_cnpj"))
+    ids = notices.groupBy(*KEY).agg(F.count("*").alias("n"), spellings.alias("spellings"))
     linked = join_on(ids, needed_part(companies, notices, KEY), KEY)
     return linked.withColumnsRenamed(schemas.RELEASE_NAMES)
 
 
-def tally_released_ids(release: DataFrame) -> DataFrame:
-    """``tally_ids`` of a stored release."""
-    ids = tally_release(release).groupBy(*KEY)
-    code = F.max("primary_cnae_code").alias("primary_cnae_code")
-    return ids.agg(*_rows_and_spellings("taxpayer_id"), code)
-
-
 def id_validity(tally: DataFrame) -> DataFrame:
     """Notices by their id's digit count, its length with one zero restored, and its validity."""
     checked = with_id_fault(tally, "taxpayer_id")
@@ -149,18 +144,7 @@ def state_counts(tally: DataFrame, states: DataFrame) -> DataFrame:
 
 def id_checks(ids: DataFrame) -> DataFrame:
     """One row on a tally of ids: their lengths, and link rates by row and by spelling."""
-    full_length, coded = F.length("link_key") == CNPJ_LENGTH, _coded()
-    return ids.agg(
-        total("n").alias("total_rows"),
-        total("n", full_length).alias("rows_with_14_digits"),
-        _share(full_length).alias("prop_with_14_digits"),
-        F.count("*").alias("unique_cnpjs"),
-        total("n", coded).alias("matched_rows"),
-        _share(coded).alias("prop_matched_rows"),
-        total("spellings").alias("total_unique"),
-        total("spellings", coded).alias("matched_unique"),
-        _share(coded, "spellings").alias("prop_unique"),
-    )
+    return ids.agg(*_id_checks())
 
 
 def geographic_completeness(tally: DataFrame) -> DataFrame:
@@ -183,22 +167,62 @@ def number_uniqueness(tally: DataFrame) -> DataFrame:
     )
 
 
-def validation_summary(by_id: DataFrame, by_place: DataFrame, by_number: DataFrame) -> DataFrame:
-    """The three checks above in one row, each from a tally that has its columns."""
-    return side_by_side(
-        id_checks(by_id),
-        geographic_completeness(by_place).drop("total"),
-        number_uniqueness(by_number).drop("total"),
+def validation_summary(notices: DataFrame, companies: DataFrame) -> DataFrame:
+    """The three checks above in one row, from one pass over the notices."""
+    tally = _tally_ids_and_numbers(notices.withColumnsRenamed(schemas.RELEASE_NAMES))
+    codes = needed_part(companies, notices, KEY).withColumnsRenamed(schemas.RELEASE_NAMES)
+    return _summarize(join_on(tally, codes, KEY))
+
+
+def validation_summary_of_release(release: DataFrame) -> DataFrame:
+    """``validation_summary`` of a stored release."""
+    return _summarize(_tally_ids_and_numbers(tally_release(release), "primary_cnae_code"))
+
+
+def _tally_ids_and_numbers(rows: DataFrame, *of_id: str) -> DataFrame:
+    """A row per id as in ``tally_ids``, and one without a key for the distinct ``numbers``."""
+    spelling, number = (*KEY, *of_id, "taxpayer_id"), ("infraction_notice_number",)
+    is_id, unplaced = F.col("link_key").isNotNull(), ~is_present("municipality_code")
+    return (
+        rows.groupingSets([spelling, number], *spelling, *number)
+        .agg(F.count("*").alias("n"), F.count_if(unplaced).alias("unplaced"))
+        .groupBy(*KEY, *of_id)
+        .agg(
+            total("n", is_id).alias("n"),
+            total("unplaced", is_id).alias("unplaced"),
+            F.count_if(is_id).alias("spellings"),
+            F.count_if(~is_id).alias("numbers"),
+        )
     )
 
 
-def _published(columns: tuple[str, ...]) -> list[Column]:
-    return [F.col(_SOURCE_NAMES[name]).alias(name) for name in columns]
+def _summarize(tally: DataFrame) -> DataFrame:
+    return tally.agg(
+        *_id_checks(),
+        total("unplaced").alias("missing_municipality_code"),
+        F.try_divide(total("unplaced"), total("n")).alias("prop_missing_municipality_code"),
+        total("numbers").alias("unique_keys"),
+        (total("n") - total("numbers")).alias("duplicates"),
+    )
 
 
-def _rows_and_spellings(raw_id: str) -> list[Column]:
-    """Within a struct, null counts as a spelling too."""
-    return [F.count("*").alias("n"), F.count_distinct(F.struct(raw_id)).alias("spellings")]
+def _id_checks() -> list[Column]:
+    full_length, coded = F.length("link_key") == CNPJ_LENGTH, _coded()
+    return [
+        total("n").alias("total_rows"),
+        total("n", full_length).alias("rows_with_14_digits"),
+        _share(full_length).alias("prop_with_14_digits"),
+        F.count("link_key").alias("unique_cnpjs"),
+        total("n", coded).alias("matched_rows"),
+        _share(coded).alias("prop_matched_rows"),
+        total("spellings").alias("total_unique"),
+        total("spellings", coded).alias("matched_unique"),
+        _share(coded, "spellings").alias("prop_unique"),
+    ]
+
+
+def _published(columns: tuple[str, ...]) -> list[Column]:
+    return [F.col(_SOURCE_NAMES[name]).alias(name) for name in columns]
 
 
 def _coded() -> Column:

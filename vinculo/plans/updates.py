@@ -8,46 +8,53 @@ from pyspark.sql import functions as F
 from vinculo import schemas
 from vinculo.operators.aggregates import stack
 from vinculo.operators.dedup import keep_last
-from vinculo.operators.joins import join_on
+from vinculo.operators.joins import join_on, needed_part
 from vinculo.plans.notices import first_versions, prepare_notices
 from vinculo.plans.registry import KEY
 
 _IDENTITY = schemas.NOTICE_IDENTITY
 
 
-def merge_companies(stored: DataFrame, extract: DataFrame) -> DataFrame:
-    """Upsert the extract's companies, whose codes win even where null, and name each ``action``."""
+def company_changes(stored: DataFrame, extract: DataFrame, delivery: int) -> DataFrame:
+    """The extract's companies, whose codes win even where null, each with its ``action``."""
     codes = F.struct(*schemas.INDUSTRY_CODES)
-    both = join_on(
-        stored.select(*KEY, codes.alias("old")),
-        extract.select(*KEY, codes.alias("new")),
-        KEY,
-        "full",
-    )
+    known = needed_part(stored, extract, KEY).select(*KEY, codes.alias("old"))
     action = (
         F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "kept")
-        .when(F.col("old") == F.col("new"), "unchanged")
+        .when(F.col("old") == codes, "unchanged")
         .otherwise("updated")
     )
-    merged = both.withColumn("codes", F.coalesce("new", "old"))
-    return merged.select(*KEY, "codes.*", action.alias("action"))
+    changes = {"action": action, "delivery": F.lit(delivery)}
+    return join_on(extract, known, KEY).withColumns(changes).drop("old")
 
 
-def current_versions(infractions: DataFrame) -> DataFrame:
-    """The snapshot with each notice once, in its latest version, marked with its ``origin``."""
-    return _latest(_as_versions(infractions, "snapshot", "src_order"))
+def latest_companies(rows: DataFrame) -> DataFrame:
+    """Of stacked lookup rows, each id's from the last ``delivery``; the first table has none."""
+    return keep_last(rows, ["cnpj_receita"], F.zeroifnull("delivery"))
 
 
-def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Let each notice's latest version win, so that stale and repeated deliveries change nothing.
+def snapshot_versions(infractions: DataFrame) -> DataFrame:
+    """The snapshot's rows, marked with their ``origin``."""
+    return _as_versions(infractions, "snapshot", "src_order")
 
-    Only the notices that the delivery mentions are regrouped; the others are passed through.
-    """
-    mentioned = updates.select(*_IDENTITY).distinct()
-    untouched = join_on(current, mentioned, _IDENTITY, "left_anti", match_nulls=True)
-    contested = join_on(current, mentioned, _IDENTITY, "left_semi", match_nulls=True)
-    return stack(untouched, _latest(stack(contested, _as_versions(updates, "update", "update_id"))))
+
+def delivered_versions(updates: DataFrame) -> DataFrame:
+    """Later deliveries, marked with their ``origin``."""
+    return _as_versions(updates, "update", "update_id")
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Let each notice's latest version win, so stale and repeated deliveries change nothing."""
+    order = recency(F.col("origin") == "update", "origin_id")
+    return keep_last(versions, _IDENTITY, order, packed=True)
+
+
+def latest_notices(infractions: DataFrame, updates: DataFrame, *columns: str) -> DataFrame:
+    """Some ``columns`` of each notice's latest version, if that version belongs in the release."""
+    deciding = ("origin", "origin_id", "ultima_atualizacao_relatorio", "enquadramento_juridico")
+    versions = stack(snapshot_versions(infractions), delivered_versions(updates))
+    latest = latest_versions(versions.select(*_IDENTITY, *deciding, *columns))
+    return prepare_notices(latest.withColumnRenamed("origin_id", "src_order"))
 
 
 def new_notices(updates: DataFrame, infractions: DataFrame, release: DataFrame) -> DataFrame:
@@ -73,8 +80,3 @@ def _as_versions(rows: DataFrame, origin: str, number: str) -> DataFrame:
     return rows.select(
         F.lit(origin).alias("origin"), F.col(number).alias("origin_id"), *schemas.NOTICE_COLUMNS
     )
-
-
-def _latest(versions: DataFrame) -> DataFrame:
-    order = recency(F.col("origin") == "update", "origin_id")
-    return keep_last(versions, _IDENTITY, order, packed=True)

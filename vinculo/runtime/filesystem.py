@@ -54,15 +54,18 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._fs.create(draft, False)
+    def write_text(self, path: str, text: str) -> None:
+        """Set the content of a small file, with a single write."""
+        stream = self._fs.create(self._path(path), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path(path)):
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        self.write_text(f"{path}.draft", text)
+        if not self._fs.rename(self._path(f"{path}.draft"), self._path(path)):
             raise OSError(f"could not create {path}")
 
     def create_temporary_folder(self, path: str) -> Callable[[], None]:

@@ -57,14 +57,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a small result now, keeping its row order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for several readers: store them unless they are cheap to compute again."""
     return rows if is_small(rows) else materialize(rows)

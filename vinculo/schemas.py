@@ -118,6 +118,11 @@ _TYPES: dict[str, DataType] = {
     "data_referencia": DateType(),
     "code_muni": LongType(),
     "geom": BinaryType(),
+    "valid_from": DateType(),
+    "units_per_real": DoubleType(),
+    "year_month": LongType(),
+    "price_level": DoubleType(),
+    "fiscal_unit_reais": DoubleType(),
     "infraction_date": DateType(),
     "fine_amount": DoubleType(),
     "ano": IntegerType(),
@@ -142,6 +147,8 @@ TABLES = {
     "cnae_lines": LINES,
     "municipalities": _schema(["code_muni", "name_muni", "abbrev_state", "geom"]),
     "states": _schema(["abbrev_state", "name_state", "geom"]),
+    "currency_rates": _schema(["src_order", "moeda", "valid_from", "units_per_real"]),
+    "price_index": _schema(["year_month", "price_level", "fiscal_unit_reais"]),
 }
 
 # The release is built without these, so only the jobs that use them insist on them.

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vinculo.functions.delimited import NULL_TOKEN
-from vinculo.functions.encodings import charset_for, recode
-from vinculo.functions.text import empty_to_null
+from vinculo.operators.numbering import with_block_offsets
+from vinculo.runtime.filesystem import FileSystem
+from vinculo.runtime.scratch import materialize
 
 # A compressed or multi-line file is read by a single task, so files are kept moderate.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -43,11 +47,11 @@ def as_one_file(report: DataFrame, order: Sequence[Column | str] = ()) -> DataFr
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, separator: str = ","
+    spark: SparkSession, paths: list[str], schema: StructType, *, separator: str = ","
 ) -> DataFrame:
     """Read back what ``write_csv`` wrote. A wrong header or a malformed row is an error."""
     return spark.read.csv(
-        path,
+        paths,
         schema,
         sep=separator,
         lineSep="\n",
@@ -58,22 +62,25 @@ def read_csv(
     )
 
 
-def read_csv_as_text(
-    spark: SparkSession, path: str, separator: str = ",", encoding: str = "UTF-8"
-) -> DataFrame:
-    """Read well-formed files that share a header, all as text, with empty and ``NA`` as null.
+def read_by_manifest(spark: SparkSession, manifest: str, schema: StructType) -> DataFrame:
+    """Read only the files that a manifest lists, numbering them and their records as they come.
 
-    Fields may span lines, so each file is read by one task.
+    ``part_no`` is a file's line in the manifest, and ``position`` counts across files; both from 1.
     """
-    rows = spark.read.csv(
-        path,
-        sep=separator,
-        encoding=charset_for(encoding),
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        recursiveFileLookup=True,
-        **_FORMAT,
+    folder = manifest.rpartition("/")[0]
+    listed = FileSystem(spark, manifest).read_text(manifest).splitlines()
+    names = pa.array([path.rpartition("/")[2] for path in listed], pa.string())
+    parts = spark.createDataFrame(pa.table({"_file": names, "block": np.arange(len(names)) + 1}))
+    # One task reads a whole file from the top, so its counter rises by one with each record.
+    rows = materialize(
+        read_csv(spark, [f"{folder}/{path}" for path in listed], schema).withColumns(
+            {"_file": F.col("_metadata.file_name"), "_counter": F.monotonically_increasing_id()}
+        )
+    )
+    sizes = rows.groupBy("_file").agg(F.count("*").alias("size"), F.min("_counter").alias("_first"))
+    offsets = materialize(with_block_offsets(sizes.join(parts, "_file")))
+    return rows.join(offsets, "_file").select(
+        (F.col("offset") + F.col("_counter") - F.col("_first") + 1).alias("position"),
+        F.col("block").cast("int").alias("part_no"),
+        *schema.names,
     )
-    texts = {name: recode(rows[f"`{name}`"], encoding) for name in rows.columns}
-    return rows.withColumns({name: empty_to_null(text) for name, text in texts.items()})

@@ -21,6 +21,8 @@ from vinculo.sources.outputs import Note, Output
 REGISTRY_DIALECT = Dialect(",", trim_spaces=True)
 HIERARCHY_DIALECT = Dialect("#", doubled_quotes=False, trim_spaces=True)
 
+_POSITION = ("file_name", "record_no", "line_no", "src_order")
+
 
 def screen_registry(lines: DataFrame) -> DataFrame:
     """Parse the comma CSV lines of a register extract."""
@@ -86,7 +88,7 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The other records: where each one is, what is wrong with it, and its text."""
-    position = [c for c in ("file_name", "record_no", "src_order") if c in screened.columns]
+    position = [name for name in _POSITION if name in screened.columns]
     return screened.where(F.col("problem").isNotNull()).select(*position, "problem", "raw_text")
 
 

@@ -57,9 +57,13 @@ def in_file_order(tagged: DataFrame, root: str) -> DataFrame:
     )
 
 
+def percent_decoded(name: Column) -> Column:
+    """Undo the ``%XX`` escapes of a path, in which a plus sign is just that."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def _relative_name(spark: SparkSession, uri: str, root: str) -> Column:
     files = FileSystem(spark, root)
     folders = files.depth(root) - files.is_file(root)
     path = F.parse_url(uri, F.lit("PATH"))
-    below_root = F.regexp_replace(path, f"^(/[^/]+){{{folders}}}/", "")
-    return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+    return percent_decoded(F.regexp_replace(path, f"^(/[^/]+){{{folders}}}/", ""))

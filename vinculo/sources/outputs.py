@@ -5,37 +5,57 @@ An output is a folder of numbered versions, each holding ordinary Spark files::
     release/v000001/part-*.parquet, _COMMITTED
     release/v000002-append/part-*.parquet, _COMMITTED
 
-A version counts once its marker exists. The output's content is its newest full version and the
-appended ones after it. Nothing is overwritten, so a job can read the table that it is replacing,
-and a job that stops midway leaves the previous content in force. One job writes at a time.
+A version counts once its marker exists, and the newest marker names all versions that make up the
+content. No rows are overwritten, so a job can read the table that it is replacing, and a job that
+stops midway leaves the previous content in force. One job writes at a time.
+
+CSV is for readers outside this library, so such an output also has a ``MANIFEST.txt``: the current
+files, one per line, in reading order and relative to the manifest.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vinculo.operators.aggregates import stack
 from vinculo.runtime.filesystem import FileSystem
 from vinculo.sources.csv_files import read_csv, write_csv
 
+MANIFEST = "MANIFEST.txt"
+
 _MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v(\d+)(-append)?")
+# Spark numbers a file by its task, and then among the files of that task.
+_PART_NAME = re.compile(r"part-(\d+)-.*-c(\d+)\..*")
 
 Note = Mapping[str, Any]
 
 
 class Version(NamedTuple):
-    """One numbered folder of an output, committed or not."""
+    """One numbered folder of an output; ``tier`` counts the compactions behind its rows."""
 
     number: int
     appends: bool
-    path: str
+    tier: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"v{self.number:06d}{'-append' if self.appends else ''}"
+
+
+class Commit(NamedTuple):
+    """What a marker holds: its writer's note, and the versions in force, oldest first."""
+
+    note: Note
+    live: list[Version]
 
 
 class Output:
@@ -45,42 +65,47 @@ class Output:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.files = FileSystem(spark, folder)
+        self._last_written: Version | None = None
 
     def exists(self) -> bool:
-        return next(self._committed(), None) is not None
+        return bool(self._commit().live)
 
     def path(self) -> str:
         """The folder of the newest version."""
-        newest = next(self._committed(), None)
-        if newest is None:
-            raise FileNotFoundError(f"nothing has been published in {self.folder}")
-        return newest.path
+        return self._path_of(self._published().live[-1])
 
     def note(self) -> Note:
         """What the newest version's writer recorded with it; empty if there is no version."""
-        newest = next(self._committed(), None)
-        return self._note_at(newest.path) if newest else {}
+        return self._commit().note
 
     def live_paths(self) -> list[str]:
         """The folders that make up the content, oldest first."""
-        return [version.path for version in self._live()]
+        return list(map(self._path_of, self._commit().live))
 
     def live_numbers(self) -> list[int]:
         """Their version numbers, which identify the content however the folder is spelled."""
-        return [version.number for version in self._live()]
+        return [version.number for version in self._commit().live]
 
     def stale_paths(self) -> list[str]:
         """Superseded and unfinished versions, for a retention policy to clear between runs."""
         live = set(self.live_paths())
-        return [version.path for version in self._versions() if version.path not in live]
+        return [path for path in map(self._path_of, self._listed()) if path not in live]
 
     @contextmanager
-    def new_version(self, note: Note | None = None, *, append: bool = False) -> Iterator[str]:
-        """Give an unused path to write to, and publish it if the block ends without an error."""
-        number = 1 + max((version.number for version in self._versions()), default=0)
-        path = f"{self.folder}/v{number:06d}{'-append' if append else ''}"
-        yield path
-        self.files.create_text(f"{path}/{_MARKER}", json.dumps(dict(note or {})))
+    def new_version(
+        self, note: Note | None = None, *, append: bool = False, merges: int = 0
+    ) -> Iterator[str]:
+        """Give an unused path to write to, and publish it if the block ends without an error.
+
+        An appended version that ``merges`` the last few takes their place.
+        """
+        kept = self._commit().live if append else []
+        number = 1 + max((version.number for version in self._recent()), default=0)
+        version = Version(number, append, kept[-1].tier + 1 if merges else 0)
+        yield self._path_of(version)
+        commit = Commit(dict(note or {}), [*kept[: len(kept) - merges], version])
+        self.files.create_text(f"{self._path_of(version)}/{_MARKER}", json.dumps(commit._asdict()))
+        self._last_written = version
 
     def write(
         self,
@@ -101,46 +126,78 @@ class Output:
         return self
 
     def write_csv(self, rows: DataFrame, separator: str = ",", compression: str = "none") -> Output:
-        """Replace the content by CSV files."""
+        """Replace the content by CSV files, and then point the manifest at them."""
         layout = {"schema": rows.schema.jsonValue(), "separator": separator}
         with self.new_version(layout) as path:
             write_csv(rows, path, separator=separator, compression=compression)
+        parts = filter(None, map(_PART_NAME.fullmatch, self.files.names_in(path)))
+        in_order = sorted(parts, key=lambda part: (int(part[1]), int(part[2])))
+        listing = "".join(f"{self._last_written.name}/{part[0]}\n" for part in in_order)
+        self.files.write_text(f"{self.folder}/{MANIFEST}", listing)
         return self
 
+    def compact(self, fan_in: int = 16) -> None:
+        """Merge the newest appended versions whenever ``fan_in`` of them are of one tier.
+
+        The live folders, and how often a row is rewritten, grow with the logarithm of the appends.
+        """
+        while True:
+            note, live = self._commit()
+            due = [old for old in live[-fan_in:] if old.appends and old.tier == live[-1].tier]
+            if len(due) < fan_in:
+                return
+            with self.new_version(note, append=True, merges=fan_in) as path:
+                merged = self._read_whole(note, due).hint("rebalance")
+                merged.write.parquet(path, partitionBy=note["split_by"])
+
     def read(self, part: str | None = None) -> DataFrame:
         """The rows as they stand now, unaffected by later writes; ``part`` picks from a split."""
-        note = self._note_at(self.path())
+        return self._read(*self._published(), part)
+
+    def _read(self, note: Note, versions: Sequence[Version], part: str | None) -> DataFrame:
         schema, split_by = StructType.fromJson(note["schema"]), note.get("split_by")
         if (part is None) != (split_by is None):
             raise ValueError(f"name a part exactly if the table in {self.folder} is split")
-        paths = self.live_paths()
+        paths = list(map(self._path_of, versions))
         if "separator" in note:
-            return read_csv(self.spark, paths[0], schema, separator=note["separator"])
+            return read_csv(self.spark, paths, schema, separator=note["separator"])
         if split_by:
             paths = list(filter(self.files.exists, (f"{p}/{split_by}={part}" for p in paths)))
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _note_at(self, path: str) -> Note:
-        return json.loads(self.files.read_text(f"{path}/{_MARKER}"))
+    def _read_whole(self, note: Note, versions: Sequence[Version]) -> DataFrame:
+        """All parts of some versions, with the column that splits them."""
+        if not (split_by := note["split_by"]):
+            return self._read(note, versions, None)
+        names = (name for old in versions for name in self.files.names_in(self._path_of(old)))
+        parts = {name.partition("=")[2] for name in names}
+        return stack(*(self._read(note, versions, p).withColumn(split_by, F.lit(p)) for p in parts))
+
+    def _path_of(self, version: Version) -> str:
+        return f"{self.folder}/{version.name}"
 
-    def _versions(self) -> list[Version]:
+    def _published(self) -> Commit:
+        commit = self._commit()
+        if not commit.live:
+            raise FileNotFoundError(f"nothing has been published in {self.folder}")
+        return commit
+
+    def _commit(self) -> Commit:
+        for version in reversed(self._recent()):
+            marker = f"{self._path_of(version)}/{_MARKER}"
+            if self.files.exists(marker):
+                stored = json.loads(self.files.read_text(marker))
+                return Commit(stored["note"], [Version(*entry) for entry in stored["live"]])
+        return Commit({}, [])
+
+    def _recent(self) -> list[Version]:
+        """Versions that include the newest commit. Who wrote the last one need not list any."""
+        if own := self._last_written:
+            successors = (Version(own.number + 1, appends) for appends in (False, True))
+            if not any(self.files.exists(self._path_of(version)) for version in successors):
+                return [own]
+        return self._listed()
+
+    def _listed(self) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, self.files.names_in(self.folder))
-        return sorted(
-            Version(int(match[1]), bool(match[2]), f"{self.folder}/{match[0]}")
-            for match in matches
-            if match
-        )
-
-    def _live(self) -> list[Version]:
-        versions = []
-        for version in self._committed():
-            versions.append(version)
-            if not version.appends:
-                break
-        return versions[::-1]
-
-    def _committed(self) -> Iterator[Version]:
-        """Newest first, and lazily: most callers stop at the first."""
-        for version in reversed(self._versions()):
-            if self.files.exists(f"{version.path}/{_MARKER}"):
-                yield version
+        return sorted(Version(int(match[1]), bool(match[2])) for match in matches if match)

@@ -4,11 +4,12 @@ A table called ``name`` is looked for in these forms, in this order:
 
 ``name.parquet``  a Parquet file or folder
 ``name``          raw text files, for the tables that hold lines
-``name.csv``      for the other tables, well-formed CSV, whose row order becomes ``src_order``
+``name.csv``      for the other tables, a CSV file or folder, whose order becomes ``src_order``
 """
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
 from vinculo import schemas
+from vinculo.functions.delimited import Dialect, strip_carriage_return
 from vinculo.functions.text import number_to_code
 from vinculo.operators.columns import require_columns
+from vinculo.operators.numbering import number_rows
 from vinculo.runtime.filesystem import FileSystem
-from vinculo.sources.csv_files import read_csv_as_text
-from vinculo.sources.file_order import in_file_order, read_lines, with_origin
+from vinculo.runtime.scratch import materialize
+from vinculo.sources.delimited_files import accepted, first_lines, rejected
+from vinculo.sources.file_order import read_lines
+from vinculo.sources.quoted_records import screen_quoted_lines
+
+log = logging.getLogger(__name__)
+
+_WORD_BOUNDARY = "(?<=[a-z])(?=[A-Z])"
 
 # The establishment register is published, and repaired, with semicolons.
 _SEPARATORS = {"establishments": ";"}
@@ -51,12 +60,40 @@ def read_table(spark: SparkSession, data_dir: str, name: str, encoding: str = "U
     elif is_raw_text(path):
         stored = read_lines(spark, path, encoding)
     else:
-        stored = read_csv_as_text(spark, path, _SEPARATORS.get(name, ","), encoding)
+        screened = materialize(screen_csv_table(spark, path, name, encoding))
+        if n_rejected := rejected(screened).count():
+            log.warning("%s has %d malformed lines; rejected_records lists them", path, n_rejected)
+        stored = accepted(screened)
         if "src_order" in schemas.TABLES[name].names and "src_order" not in stored.columns:
-            stored = in_file_order(with_origin(stored), path)
+            stored = materialize(number_rows(stored, "line_no", "src_order"))
     return conform(stored, name)
 
 
+def screen_csv_table(
+    spark: SparkSession, path: str, name: str, encoding: str = "UTF-8"
+) -> DataFrame:
+    """The declared columns that all CSV files of a table have, as text, with bad lines marked.
+
+    Any number of tasks read one file, although quoted fields may span lines. Empty lines are
+    skipped, and ``line_no`` counts on from one file to the next.
+    """
+    dialect = Dialect(_SEPARATORS.get(name, ","))
+    stored = read_lines(spark, path, encoding)
+    plain_names = F.lower(F.regexp_replace(F.translate("header", '"', ""), _WORD_BOUNDARY, "_"))
+    headers = materialize(first_lines(stored).withColumn("header", plain_names))
+    declared = schemas.TABLES[name].names
+    lacking = F.explode(F.array_except(F.lit(declared), dialect.header_names("header")))
+    absent = {column for (column,) in headers.select(lacking).distinct().collect()}
+
+    lines = stored.select("file_name", "src_order", strip_carriage_return("line_text"))
+    return screen_quoted_lines(
+        lines.toDF("file_name", "line_no", "line_text"),
+        headers,
+        dialect,
+        [column for column in declared if column not in absent],
+    ).where(~F.col("raw_text").eqNullSafe(""))
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Give rows from any source the declared columns and types of the table ``name``.
 
@@ -81,4 +118,4 @@ def _cast(declared: StructField, stored: DataType) -> Column | str:
 
 
 def _snake_case(name: str) -> str:
-    return re.sub("(?<=[a-z])(?=[A-Z])", "_", name).lower()
+    return re.sub(_WORD_BOUNDARY, "_", name).lower()

@@ -4,8 +4,9 @@ Each ``;``-separated record became the first field of a comma CSV row, followed
 other column. Records may hold line feeds, so only that suffix tells where one ends.
 
 One file can hold most of the dump, so no step works file by file. Lines are handled in blocks of
-consecutive ``src_order``, and a count of the record ends in each block tells every line which
-record it belongs to. The text itself is shuffled once.
+consecutive ``src_order``. A summary keeps each block's count of record ends, and the few lines
+after the last one. Those either join the block in which their record ends, or are the file's tail.
+The rest of the text is shuffled once, by block, and reports and tails don't read it at all.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import logging
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo import schemas
@@ -23,17 +24,19 @@ from vinculo.functions.delimited import (
     unwrap_record,
     wrapper_suffix,
 )
-from vinculo.operators.aggregates import count_by, stack
+from vinculo.functions.numbers import total
+from vinculo.operators.aggregates import stack
 from vinculo.operators.joins import join_on, salted_join
 from vinculo.operators.numbering import block_of, with_block_offsets
-from vinculo.runtime.scratch import materialize, reusable
+from vinculo.runtime.scratch import materialize
 from vinculo.sources.delimited_files import first_lines, screen_records
 
 log = logging.getLogger(__name__)
 
 REPAIRED_DIALECT = Dialect(";")
 HEADER_NO = 0
-RECORDS_PER_PIECE = 250_000
+
+_BLOCK = ["file_name", "block"]
 
 
 class WrappedDump:
@@ -43,21 +46,28 @@ class WrappedDump:
     """
 
     def __init__(self, lines: DataFrame) -> None:
-        self._lines = lines
+        self._lines = lines.withColumns(
+            {"block": block_of("src_order"), "text": strip_carriage_return("line_text")}
+        )
 
     def records(self) -> DataFrame:
         """Each unwrapped ``record``, with its ``file_name`` and its ``record_no`` there, from 1."""
-        run = Window.partitionBy("file_name", "run_start").orderBy("src_order")
-        ends_before = F.count_if("ends_record").over(run.rowsBetween(Window.unboundedPreceding, -1))
-        suffix_length = F.when(F.col("ends_record"), F.length("suffix")).otherwise(0)
-        content = F.col("text").substr(F.lit(1), F.length("text") - suffix_length)
-        pieces = F.sort_array(F.collect_list(F.struct("src_order", "content")))
+        own = self._lines.select(*_BLOCK, "src_order", "text")
+        carried = self._blocks.where(F.col("closed_in").isNotNull()).select(
+            "file_name", F.col("closed_in").alias("block"), F.inline("open_lines")
+        )
+        in_block = Window.partitionBy(*_BLOCK).orderBy("src_order")
+        ends = F.count_if(_ends_record()).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+        suffix_length = F.when(_ends_record(), F.length("suffix")).otherwise(0)
+        pieces = F.sort_array(F.collect_list(F.struct("src_order", "text")))
         return (
-            self._placed.where(~F.col("in_tail"))
-            .select("file_name", "run_start", "src_order", "ends_record", content.alias("content"))
-            .withColumn("record_no", F.col("run_start") + ends_before + 1)
-            .groupBy("file_name", "run_start", "record_no")
-            .agg(F.array_join(pieces["content"], "\n").alias("wrapped"))
+            stack(own, carried)
+            .join(self._blocks.drop("open_lines"), _BLOCK)
+            .where("src_order > header_order AND src_order <= last_end")
+            .withColumn("record_no", F.col("offset") + ends + 1)
+            .withColumn("text", F.left("text", F.length("text") - suffix_length))
+            .groupBy(*_BLOCK, "record_no")
+            .agg(F.array_join(pieces["text"], "\n").alias("wrapped"))
             .select("file_name", "record_no", unwrap_record("wrapped").alias("record"))
         )
 
@@ -70,9 +80,9 @@ class WrappedDump:
 
     def tails(self) -> DataFrame:
         """The lines after each file's last complete record."""
-        return self._placed.where("in_tail").select(
-            "file_name", "src_order", F.col("text").alias("raw_text")
-        )
+        never_closed = self._blocks.where(F.isnull("closed_in"))
+        lines = never_closed.select("file_name", F.inline("open_lines"))
+        return lines.withColumnRenamed("text", "raw_text")
 
     def screened(self, repaired: DataFrame | None = None) -> DataFrame:
         """The records parsed into the fields that linkage needs, with tails among the rejects.
@@ -89,20 +99,20 @@ class WrappedDump:
 
     def report(self) -> DataFrame:
         """Per file: its columns, its complete records and the lines left over."""
-        records = self._blocks.groupBy("file_name").agg(F.sum("size").alias("n_registros"))
-        tails = count_by(self.tails(), "file_name", name="tail_lines")
-        return join_on(join_on(self._files, records, ["file_name"]), tails, ["file_name"]).select(
+        counts = self._blocks.groupBy("file_name").agg(
+            F.sum("size").alias("n_registros"), total("n_open", F.isnull("closed_in")).alias("tail")
+        )
+        return join_on(self._files, counts, ["file_name"]).select(
             "file_name",
             "n_colunas",
             F.zeroifnull("n_registros").alias("n_registros"),
-            F.zeroifnull("tail_lines").alias("tail_lines"),
-            F.col("tail_lines").isNotNull().alias("incomplete_tail"),
+            F.zeroifnull("tail").alias("tail_lines"),
+            (F.zeroifnull("tail") > 0).alias("incomplete_tail"),
         )
 
     def warn_of_tails(self) -> None:
         """Log every file that ends inside a record."""
-        no_later_end = F.col("offset") + F.col("size") == F.col("total")
-        open_ended = self._blocks.where(no_later_end & ~F.equal_null("last_end", "last_line"))
+        open_ended = self._blocks.where(F.isnull("closed_in") & (F.col("n_open") > 0))
         cut = open_ended.select("file_name").distinct()
         for (file_name,) in cut.toLocalIterator():
             log.warning("%s ends inside a record; its last lines are set aside", file_name)
@@ -117,65 +127,43 @@ class WrappedDump:
             .withColumn("header", F.translate("header", ",", REPAIRED_DIALECT.separator))
         )
 
-    @cached_property
     def _body(self) -> DataFrame:
-        """The lines below the headers, each knowing its block and whether it ends a record."""
+        """The lines below the headers, each with its file's suffix."""
         files = self._files.select("file_name", "header_order", "suffix")
-        return (
-            salted_join(self._lines, files, ["file_name"], "inner", spread_by="src_order")
-            .where(F.col("src_order") > F.col("header_order"))
-            .withColumn("block", block_of("src_order"))
-            .withColumn("text", strip_carriage_return("line_text"))
-            .withColumn("ends_record", F.col("text").endswith(F.col("suffix")))
-        )
+        lines = salted_join(self._lines, files, ["file_name"], "inner", spread_by="src_order")
+        return lines.where(F.col("src_order") > F.col("header_order"))
 
     @cached_property
     def _blocks(self) -> DataFrame:
-        """Per file and block, the records that end in it (``size``) and before it (``offset``)."""
-        sizes = self._body.groupBy("file_name", "block").agg(
-            F.count_if("ends_record").alias("size"),
-            F.max(F.when(F.col("ends_record"), F.col("src_order"))).alias("last_end"),
-            F.max("src_order").alias("last_line"),
-        )
-        return reusable(with_block_offsets(materialize(sizes), ["file_name"]))
+        """Per file and block, the records that end in it (``size``) and before it (``offset``).
 
-    @cached_property
-    def _placed(self) -> DataFrame:
-        """The body cut into runs of whole records, each named by the count of records before it.
-
-        Lines after their block's last record end thereby join the run in which their record ends.
-        The run that would start after a file's last record is its tail, and is never gathered.
+        ``open_lines`` follow its ``last_end``, and ``closed_in`` is the next block with an end.
         """
-        carried_over = F.when(F.col("src_order") > F.col("last_end"), F.col("size")).otherwise(0)
-        return (
-            self._body.join(self._blocks, ["file_name", "block"])
-            .withColumn("run_start", F.col("offset") + carried_over)
-            .withColumn("in_tail", F.col("run_start") == F.col("total"))
+        ends, last_end = _ends_record(), F.col("last_end")
+        after_last_end = F.filter("inner", lambda it: last_end.isNull() | (it.src_order > last_end))
+        summary = materialize(
+            self._body()
+            .groupBy(*_BLOCK, "header_order", "suffix")
+            .agg(
+                F.count_if(ends).alias("size"),
+                F.max(F.when(ends, F.col("src_order"))).alias("last_end"),
+                F.collect_list(F.when(~ends, F.struct("src_order", "text"))).alias("inner"),
+            )
+            .withColumn("open_lines", after_last_end)
+            .drop("inner")
+        )
+        # The open lines of a block lead up to the record end numbered one more than its last.
+        counts = with_block_offsets(summary.select(*_BLOCK, "size"), ["file_name"])
+        closers = counts.where(F.col("size") > 0).select(
+            "file_name", F.col("offset").alias("ended"), F.col("block").alias("closed_in")
+        )
+        linked = counts.withColumn("ended", F.col("offset") + F.col("size")).join(
+            closers, ["file_name", "ended"], "left"
+        )
+        return materialize(
+            summary.drop("size").join(linked, _BLOCK).withColumn("n_open", F.size("open_lines"))
         )
 
 
-def write_repaired_files(
-    repaired: DataFrame, path: str, records_per_piece: int = RECORDS_PER_PIECE
-) -> None:
-    """Write stored ``WrappedDump.repaired`` rows as UTF-8 semicolon files.
-
-    A file becomes ``file_name=<name>/piece=<0, 1, ...>``, so that no task writes a large file
-    alone. Every piece starts with the header and keeps the order of its records.
-    """
-    is_header = F.col("record_no") == HEADER_NO
-    piece = F.floor(F.greatest(F.col("record_no") - 1, F.lit(0)) / records_per_piece)
-    last_pieces = repaired.groupBy("file_name").agg(F.max(piece).alias("last_piece"))
-    headers = (
-        repaired.where(is_header)
-        .join(last_pieces, "file_name")
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), "last_piece")))
-        .drop("last_piece")
-    )
-    (
-        stack(headers, repaired.where(~is_header).withColumn("piece", piece))
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "record_no")
-        .select("file_name", "piece", "record")
-        .write.partitionBy("file_name", "piece")
-        .text(path)
-    )
+def _ends_record() -> Column:
+    return F.col("text").endswith(F.col("suffix"))

@@ -16,7 +16,8 @@ from vinculo.plans.notices import is_corporate, prepare_notices
 from vinculo.plans.registry import KEY, link_notices
 from vinculo.plans.updates import recency
 from vinculo.sources.outputs import Output
-from vinculo.streaming.sinks import Feed, UpsertTable, append_once
+from vinculo.sources.upsert_table import UpsertTable
+from vinculo.streaming.sinks import Feed, append_once, merge_once
 
 _REPORTED = "ultima_atualizacao_relatorio"
 
@@ -49,7 +50,7 @@ def follow_coverage(infractions: DataFrame, companies: DataFrame, output: Output
 
     def write_batch(notices: DataFrame, batch_id: int) -> None:
         tally = reports.tally_linked(notices, companies, "ano", "state_abbr")
-        report.upsert(reports.coverage_by_year_state(tally), batch_id)
+        merge_once(report, reports.coverage_by_year_state(tally), batch_id)
 
     notices = prepare_notices(infractions).select(*KEY, "ano", "uf")
     return Feed(notices, output, write_batch)
@@ -71,8 +72,8 @@ def follow_updates(updates: DataFrame, output: Output) -> Feed:
             nearby = taken.read().where(F.col("update_id").between(low, high))
             fresh = fresh.join(nearby, "update_id", "left_anti")
         # In this order, a replay after a stop between the two writes finds the same fresh rows.
-        notices.upsert(fresh.withColumn("n_versions", F.lit(1)), batch_id)
-        taken.upsert(fresh.select("update_id"), batch_id)
+        merge_once(notices, fresh.withColumn("n_versions", F.lit(1)), batch_id)
+        merge_once(taken, fresh.select("update_id"), batch_id)
 
     tracked = updates.select(
         "update_id", *schemas.NOTICE_IDENTITY, "situacao_debito", "valor_auto", _REPORTED
@@ -85,35 +86,30 @@ def current_notices(output: Output) -> DataFrame:
     return _notice_table(output).read().drop(_REPORTED)
 
 
-def follow_id_quality(infractions: DataFrame, output: Output) -> Feed:
+def follow_id_quality(infractions: DataFrame, output: Output, faulty: Output) -> Feed:
     """Keep the counts of null, valid and invalid corporate ids per month of reporting.
 
-    The calendar bounds this state, so it is left to Spark's own streaming aggregate.
+    Rows whose id is null or invalid are copied to ``faulty``, with their ``fault``, for review.
     """
     is_null, is_valid = F.col("candidate").isNull(), F.col("fault").isNull()
-    months = (
-        _checked_ids(infractions)
-        .groupBy(month_of(_REPORTED).alias("report_month"))
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(is_null).alias("n_null"),
-            F.count_if(is_valid).alias("n_valid"),
-            F.count_if(~is_null & ~is_valid).alias("n_invalid"),
-        )
-    )
-    return Feed(
-        months, output, lambda report, _: output.write(report), mode="complete", state_partitions=4
-    )
+    kinds = {"n": True, "n_null": is_null, "n_valid": is_valid, "n_invalid": ~is_null & ~is_valid}
+    ones = [F.lit(applies).cast("bigint").alias(name) for name, applies in kinds.items()]
 
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("report_month").agg(*(total(name).alias(name) for name in kinds))
 
-def follow_faulty_ids(infractions: DataFrame, output: Output) -> Feed:
-    """Copy corporate rows whose id is null or invalid, with their ``fault``, for manual review."""
-    faulty = _checked_ids(infractions).where(F.col("fault").isNotNull())
-    return Feed(faulty, output, lambda rows, number: append_once(output, rows, number))
+    report = UpsertTable(output, add_up, max_pending=0)
 
+    def write_batch(checked: DataFrame, batch_id: int) -> None:
+        checked.persist()
+        try:
+            append_once(faulty, checked.where(~is_valid), batch_id)
+            counted = checked.select(month_of(_REPORTED).alias("report_month"), *ones)
+            merge_once(report, counted, batch_id)
+        finally:
+            checked.unpersist()
 
-def _checked_ids(infractions: DataFrame) -> DataFrame:
-    return with_id_fault(infractions.where(is_corporate()), "cpf_cnpj")
+    return Feed(with_id_fault(infractions.where(is_corporate()), "cpf_cnpj"), output, write_batch)
 
 
 def _notice_table(output: Output) -> UpsertTable:

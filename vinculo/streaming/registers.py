@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,9 @@ from vinculo.plans.registry import KEY, standardize_registry, to_lookup_table
 from vinculo.sources.delimited_files import write_screened
 from vinculo.sources.file_order import in_file_order
 from vinculo.sources.outputs import Output
+from vinculo.sources.upsert_table import UpsertTable
 from vinculo.sources.wrapped_dump import WrappedDump
-from vinculo.streaming.sinks import Feed, UpsertTable, batch_note, holds_batch
+from vinculo.streaming.sinks import Feed, batch_note, holds_batch, merge_once
 from vinculo.streaming.sources import stream_text_files
 
 
@@ -22,7 +25,7 @@ def follow_registry(registry: DataFrame, output: Output) -> Feed:
     The table remembers each kept row's source order, so an earlier row wins even if it comes late.
     """
     rows = standardize_registry(registry).withColumn("n_rows", F.lit(1))
-    return Feed(rows, output, _company_table(output).upsert)
+    return Feed(rows, output, partial(merge_once, _company_table(output)))
 
 
 def current_companies(output: Output) -> DataFrame:
@@ -50,7 +53,7 @@ def follow_dump_lines(lines: DataFrame, output: Output) -> Feed:
 def _append_dump(lines: DataFrame, output: Output, batch_id: int) -> None:
     if not holds_batch(output, batch_id):
         dump = WrappedDump(lines)
-        write_screened(dump.screened(), output, batch_note(batch_id), append=True)
+        write_screened(dump.screened(), output, batch_note(batch_id), append=True).compact()
         dump.warn_of_tails()
 
 

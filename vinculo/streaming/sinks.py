@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from vinculo.operators.aggregates import stack
 from vinculo.runtime.scratch import scratch_scope
 from vinculo.sources.outputs import Note, Output
+from vinculo.sources.upsert_table import UpsertTable
 
 _BEFORE_FIRST_BATCH = -1
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -25,36 +24,21 @@ class Feed:
     """A stream, and how each of its batches is written to an output.
 
     Progress is kept inside the output's folder, so the two are moved or restored together.
-
-    A streaming aggregate commits one state store per shuffle partition in every batch, and adaptive
-    execution cannot merge them. ``state_partitions`` spares small state the session's large number.
     """
 
     stream: DataFrame
     output: Output
     write_batch: Callable[[DataFrame, int], object]
-    mode: str = "append"
-    state_partitions: int | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run until what has landed is done, or for good with an interval such as "1 minute"."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.stream.writeStream.outputMode(self.mode)
-            .foreachBatch(self._write)
+        return (
+            self.stream.writeStream.foreachBatch(self._write)
             .option("checkpointLocation", f"{self.output.folder}/_progress")
             .trigger(**trigger)
+            .start()
         )
-        if self.state_partitions is None:
-            return writer.start()
-        # A query copies the session's settings as it starts, so they can be put back at once.
-        settings = self.stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return writer.start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def drain(self) -> Output:
         """Take what has landed and wait for it. If nothing ever has, the output is made empty."""
@@ -87,41 +71,10 @@ def holds_batch(output: Output, batch_id: int) -> bool:
 def append_once(output: Output, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows unless it is a replay."""
     if not holds_batch(output, batch_id):
-        output.write(rows, batch_note(batch_id), append=True)
-
+        output.write(rows, batch_note(batch_id), append=True).compact()
 
-class UpsertTable:
-    """A table with one row per key, into which batches are merged by ``combine``.
-
-    ``combine`` reduces stacked rows to one per key, and must give the same result however the rows
-    are divided among calls. The table is the stream's only state, so no row is ever too late.
-
-    Rewriting a large table for every small batch would dominate the cost. Batches are instead
-    appended, and merged on reading, until they outweigh the table or number ``max_pending``.
-    """
 
-    def __init__(
-        self, output: Output, combine: Callable[[DataFrame], DataFrame], max_pending: int = 64
-    ) -> None:
-        self.output = output
-        self._combine = combine
-        self._max_pending = max_pending
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge a batch's rows in, unless it is a replay."""
-        if holds_batch(self.output, batch_id):
-            return
-        versions = self.output.live_paths()
-        append = bool(versions) and not self._is_due(versions[0], versions[1:])
-        if versions and not append:
-            changes = stack(changes, self.output.read())
-        self.output.write(self._combine(changes), batch_note(batch_id), append=append)
-
-    def read(self) -> DataFrame:
-        """The table after every batch so far."""
-        rows = self.output.read()
-        return self._combine(rows) if len(self.output.live_paths()) > 1 else rows
-
-    def _is_due(self, table: str, pending: list[str]) -> bool:
-        size = self.output.files.size
-        return len(pending) >= self._max_pending or sum(map(size, pending)) >= size(table)
+def merge_once(table: UpsertTable, changes: DataFrame, batch_id: int) -> None:
+    """Merge a batch's rows in unless it is a replay. With this as its state, no row is too late."""
+    if not holds_batch(table.output, batch_id):
+        table.merge(changes, batch_note(batch_id))
