@@ -7,12 +7,16 @@ is an aggregate and a salted join, so no task gathers a node's neighbours. Edges
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vinculo.operators.joins import salted_join
 from vinculo.runtime.scratch import materialize
 
+_EDGES_PER_TASK = 250_000
+
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For links between ``doc_id`` and ``other``, each id's ``component_id``.
@@ -42,8 +46,10 @@ def _with_least(edges: DataFrame, centre: str, rim: str) -> DataFrame:
 
 
 def _stored(rows: DataFrame, high: Column, low: Column) -> DataFrame:
+    """The distinct edges, in no more tasks than they fill; they are tiny beside their corpus."""
     edges = rows.select(high.alias("high"), low.alias("low"))
-    return materialize(edges.where(F.col("high") > F.col("low")).distinct())
+    stored = materialize(edges.where(F.col("high") > F.col("low")).distinct())
+    return stored.coalesce(math.ceil(stored.count() / _EDGES_PER_TASK) or 1)
 
 
 def _are_stars(edges: DataFrame) -> bool:
