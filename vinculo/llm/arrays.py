@@ -57,6 +57,20 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of 64-bit hashes.
+
+    Sorting values is several times faster, so indexes first ride in the keys' low bits. That leaves
+    next to nothing for the exact sort.
+    """
+    low_bits = (1 << len(keys).bit_length()) - 1
+    rough = keys & ~low_bits
+    rough |= np.arange(len(keys))
+    rough.sort()
+    rough &= low_bits
+    return rough[np.argsort(keys[rough], kind="stable")]
+
+
 def piece_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each piece along the first axis; zero for an empty piece."""
     sums = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype)

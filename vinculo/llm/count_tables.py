@@ -80,11 +80,15 @@ def _join_with_own_sums(runs: pa.Table) -> pa.Table:
 
 def _count_table(runs: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The distinct keys of some runs, their summed counts, and each run's rows in that table."""
-    pieces = [_unpack(column).cumsum() for column in runs["keys"].to_pylist()]
-    counts = np.concatenate([_unpack(column) for column in runs["counts"].to_pylist()])
-    keys, rows = np.unique(np.concatenate(pieces), return_inverse=True)
-    ends = np.cumsum([len(piece) for piece in pieces])
-    return keys, np.bincount(rows, counts).astype(np.int64), np.split(rows, ends[:-1])
+    keys = [_unpack(column).cumsum() for column in runs["keys"].to_pylist()]
+    starts = np.cumsum([len(run) for run in keys[:-1]], dtype=np.int64)
+    keys = np.concatenate(keys)
+    order = arrays.stable_order(keys)
+    keys = keys[order]
+    bounds, rows = arrays.run_bounds(keys), np.empty(len(keys), np.int32)
+    rows[order] = arrays.owners_of(bounds)
+    counts = np.concatenate([_unpack(column) for column in runs["counts"].to_pylist()])[order]
+    return keys[bounds[:-1]], np.add.reduceat(counts, bounds[:-1]), np.split(rows, starts)
 
 
 def _joined(runs: pa.Table, rows: list[np.ndarray], sums: np.ndarray) -> pa.Table:

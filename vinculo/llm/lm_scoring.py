@@ -31,7 +31,7 @@ class StupidBackoff:
     order: int = 3
     alpha: float = 0.4
     block_bytes: int = 10 << 20
-    keys_per_part: int = 3 << 20
+    keys_per_part: int = 3 << 19
     fan_out_bits: int = 11
 
     def __post_init__(self) -> None:
@@ -69,9 +69,9 @@ def score_documents(
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
-            found = words.alphanumeric(_opened(block["documents"])["text"])
-            for _, keys in _ngrams(found, model.order):
-                keys, counts = np.unique(keys, return_counts=True)
+            ngrams, _ = _ngrams(_opened(block["documents"])["text"], model.order)
+            while ngrams:
+                keys, counts = np.unique(ngrams.pop(), return_counts=True)
                 yield from count_tables.cut_into_runs(
                     block["block"], keys, counts * block["counted"], part_bits[0]
                 ).to_batches()
@@ -101,7 +101,7 @@ def _blocks(docs: DataFrame, model: StupidBackoff, *, counted: bool, scored: boo
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
                     stream.write(batch[part])
-                n_words = len(words.alphanumeric(batch["text"][part]).starts)
+                n_words = sum(len(found.starts) for found in _words_of(batch["text"][part]))
                 yield pa.record_batch({"n_words": [n_words], "documents": [bytes(sink.getvalue())]})
 
     return (
@@ -115,18 +115,22 @@ def _opened(documents: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(documents).read_next_batch()
 
 
-def _ngrams(found: words.Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For n from 1 up: the words at which an n-gram ends, and its key, with n above the hash."""
-    hashes = grams = found.hashes()
-    ends, depths = np.arange(len(hashes)), arrays.ranges(0, np.diff(found.bounds))
-    for n in range(1, order + 1):
-        if n > 1:
-            longer = np.flatnonzero(depths[ends] >= n - 1)
-            ends = ends[longer]
-            grams = words.extend(grams[longer - 1], hashes[ends])
-        yield ends, (grams >> (64 - count_tables.HASH_BITS)).view(np.int64) | (
-            n << count_tables.HASH_BITS
-        )
+def _words_of(texts: pa.Array) -> Iterator[words.Words]:
+    return (words.alphanumeric(texts[part]) for part in arrays.text_slices(texts))
+
+
+def _ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For n from 1 up, the keys of all n-grams, with n above the hash; and each text's words."""
+    keys, n_words = [[] for _ in range(order)], []
+    for found in _words_of(texts):
+        n_words.append(np.diff(found.bounds))
+        hashes = grams = found.hashes()
+        depths = arrays.ranges(0, n_words[-1])
+        for n, pieces in enumerate(keys, 1):
+            grams = words.extend(np.roll(grams, 1), hashes) if n > 1 else grams
+            whole = grams[depths >= n - 1] >> (64 - count_tables.HASH_BITS)
+            pieces.append(whole.view(np.int64) | n << count_tables.HASH_BITS)
+    return [np.concatenate(pieces) for pieces in keys], np.concatenate(n_words)
 
 
 def _scores(
@@ -137,37 +141,34 @@ def _scores(
     model: StupidBackoff,
 ) -> pa.Table:
     """Back off word by word and sum per document; ``totals`` follow the block's distinct keys."""
-    found = words.alphanumeric(documents["text"])
-    bounds, ngrams = found.bounds, _ngrams(found, model.order)
-    owners, n_words = arrays.owners_of(bounds), np.diff(bounds)
-    contexts = (counted_words - n_words * leave_out)[owners]
-    scores = 1 / (contexts + 1)
-    for n, (ends, keys) in enumerate(ngrams, 1):
-        rows, in_document = _occurrences(keys, owners[ends])
-        counts = totals[rows] - in_document * leave_out
-        totals = totals[rows.max(initial=-1) + 1 :]
-        seen = counts / np.maximum(contexts[ends], np.maximum(counts, 1))
-        scores[ends] = np.where(counts > 0, seen, model.alpha * scores[ends])
-        contexts = np.zeros(len(owners) + 1, np.int64)
-        contexts[ends + 1] = counts
-        if n == 1:
-            n_unknown = np.bincount(owners[counts == 0], minlength=len(n_words))
-    return pa.table(
-        {
-            "doc_id": documents["doc_id"],
-            "n_words": n_words,
-            "n_unknown": n_unknown,
-            "log10_score": arrays.piece_sums(np.log10(scores), bounds),
-        }
-    )
-
-
-def _occurrences(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram: its place among the distinct keys, and its count in its own document."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    repeats = np.diff(arrays.run_bounds(keys, owners[order]))
-    rows, in_document = np.empty((2, len(keys)), np.int32)
-    rows[order] = arrays.owners_of(arrays.run_bounds(keys))
-    in_document[order] = np.repeat(repeats, repeats)
-    return rows, in_document
+    counts, n_words = _ngrams(documents["text"], model.order)
+    bounds = [arrays.bounds_of(np.maximum(n_words - context, 0)) for context in range(model.order)]
+    for keys, own in zip(counts, bounds):
+        totals = totals[_replace_by_counts(keys, totals, own if leave_out else None) :]
+
+    n_unknown, sums = np.zeros_like(n_words), np.zeros(len(n_words))
+    for text, length in enumerate(n_words):
+        contexts = np.full(length, counted_words - length * leave_out)
+        scores = 1 / (contexts + 1)
+        for context, (all_counts, own) in enumerate(zip(counts, bounds)):
+            seen = all_counts[own[text] : own[text + 1]]
+            scores[context:] *= model.alpha
+            np.divide(seen, np.maximum(contexts, seen), out=scores[context:], where=seen > 0)
+            contexts = seen[:-1]
+            if not context:
+                n_unknown[text] = length - np.count_nonzero(seen)
+        sums[text] = np.log10(scores).sum()
+    columns = {"n_words": n_words, "n_unknown": n_unknown, "log10_score": sums}
+    return pa.table({"doc_id": documents["doc_id"], **columns})
+
+
+def _replace_by_counts(keys: np.ndarray, totals: np.ndarray, own: np.ndarray | None) -> int:
+    """Overwrite keys by their totals, less their count within ``own`` bounds; count the distinct."""
+    order = arrays.stable_order(keys)
+    ascending = keys[order]
+    repeats = np.diff(arrays.run_bounds(ascending))
+    keys[order] = np.repeat(totals[: len(repeats)], repeats)
+    if own is not None:
+        in_text = np.diff(arrays.run_bounds(ascending, arrays.owners_of(own)[order]))
+        keys[order] -= np.repeat(in_text, in_text)
+    return len(repeats)
