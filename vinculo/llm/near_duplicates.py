@@ -167,7 +167,7 @@ def _confirmed_links(
     )
     load = F.greatest(F.count("*") / method.tile_documents, F.sum("bytes") / method.tile_bytes)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
-    with_texts = materialize(
+    with_texts = (
         salted_join(members, sizes, ["group"], spread_by="doc_id")
         .join(_possibly_among(texts, members).withColumnRenamed("text", "payload"), "doc_id")
         .distinct()

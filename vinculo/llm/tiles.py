@@ -34,6 +34,7 @@ def link_within_groups(members: DataFrame, measure: Measure, threshold: float) -
     ``members`` has an integer ``group``, ``doc_id``, the ``payload`` to compare, and for its group
     the ``size`` in members and the number of ``blocks`` needed to fit them in memory.
     """
+    members = materialize(members)
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     home = _dealt("blocks")
     anchor = (F.col("blocks") > 1) & (_dealt("size") < _ANCHORS)
