@@ -34,7 +34,11 @@ def test_attachments_become_ordered_placeholders_with_their_tokens(spark):
         {"type": "image", "uri": "map.png", "width": 1_024, "height": 513},
         {"type": "audio", "uri": "call.wav", "seconds": 2.5},
     ]
-    answer = [{"type": "document", "uri": "guide.pdf", "pages": 2}, *said("Here."), {"type": "image"}]
+    answer = [
+        {"type": "document", "uri": "guide.pdf", "pages": 2},
+        *said("Here."),
+        {"type": "image"},
+    ]
     messages = typed(spark, [(1, 1, "assistant", answer), (1, 0, "user", question)])
     (row,) = chat.format_conversations(messages).collect()
     assert row.formatted == (
@@ -55,7 +59,7 @@ def test_attachments_become_ordered_placeholders_with_their_tokens(spark):
 
 def test_no_text_or_role_can_forge_a_control_string(as_if_large):
     rng = random.Random(7)
-    bits = ["<", "|", "\\", "\n", "é𝒜", "|im_end|>\n", chat.TURN_START, "<|image|>", "<|line_feed|>"]
+    bits = [*"<|\\\n", "é𝒜", "|im_end|>\n", chat.TURN_START, "<|image|>", "<|line_feed|>"]
 
     def hostile() -> str:
         return "".join(rng.choices(bits, k=rng.randrange(5)))

@@ -77,7 +77,8 @@ def test_leaks_are_located_in_odd_documents(spark, block_chars):
         (4, "yes"),
     ]
     items = benchmark(spark, [(7, ITEM), (7, ITEM), (8, None), (9, "yes"), (None, "?" * 30)])
-    marked = mark_leaks(with_clashing_columns(documents(spark, rows)), items, block_chars=block_chars)
+    docs = with_clashing_columns(documents(spark, rows))
+    marked = mark_leaks(docs, items, block_chars=block_chars)
     found = [((row.doc_id, row.text), list(map(tuple, row.leaks))) for row in marked.collect()]
     assert len(found) == len(rows)
     assert [dict(found)[row] for row in rows] == [

@@ -15,7 +15,8 @@ def by_definition(text: str, k: int, window: int) -> tuple[list[int], list[int]]
     grams = [text[start : start + k] for start in range(max(len(text) - k + 1, bool(text)))]
     hashes = [int(gram_hashes(gram, len(gram))[0]) for gram in grams]
     places = range(len(hashes))
-    windows = (places[start : start + window] for start in places[: max(len(places) - window, 0) + 1])
+    starts = places[: max(len(places) - window, 0) + 1]
+    windows = (places[start : start + window] for start in starts)
     chosen = sorted({min(reversed(members), key=hashes.__getitem__) for members in windows})
     return [hashes[place] for place in chosen], chosen
 
@@ -45,8 +46,8 @@ def test_every_passage_of_the_guaranteed_length_is_found_and_located(spark):
 def test_likeness_follows_the_shared_part(spark):
     rng = random.Random(12)
     first, second, third = (noise(rng, 9_000) for _ in range(3))
-    pairs = [(first, first), (first + second, first + third), (first, second), ("", None), ("", "a")]
-    rows = frame(spark, pairs, "one string, other string")
+    pairs = [(first, first), (first + second, first + third), (first, second)]
+    rows = frame(spark, [*pairs, ("", None), ("", "a")], "one string, other string")
     found = [value for (value,) in rows.select(likeness(winnow("one"), winnow("other"))).collect()]
     assert found == pytest.approx([1, 1 / 3, 0, 1, 0], abs=0.02)
 

@@ -48,7 +48,7 @@ def test_intervals_give_longest_earlier_matches_across_blocks(spark, block_bits)
         for start in range(len(symbols))
     }
     longest = {
-        at: max(len(commonprefix([own, other])) * (earlier < at) for earlier, other in suffixes.items())
+        at: max(len(commonprefix([own, suffixes[other]])) * (other < at) for other in suffixes)
         for at, own in suffixes.items()
     }
     rows = frame(spark, sorted_suffixes(), "sequence int, position int, place bigint, lcp int")

@@ -68,7 +68,8 @@ def test_training_corpus_alone_supplies_the_counts(spark):
 
 
 def test_partitions_grow_with_the_corpus_and_shuffles_only_slowly():
-    assert [StupidBackoff().part_bits(10**power) for power in (0, 9, 13)] == [[1], [10], [8, 16, 23]]
+    by_size = [StupidBackoff().part_bits(10**power) for power in (0, 9, 13)]
+    assert by_size == [[1], [10], [8, 16, 23]]
 
 
 @pytest.mark.parametrize("texts", [[], [None], ["alone"]])

@@ -64,7 +64,8 @@ def test_groups_are_exact_whether_or_not_buckets_are_split(as_if_large, size, pe
 def test_groups_of_the_supplied_documents_are_exact(spark, supplied):
     data_dir = str(supplied / "sf0.001")
     texts = dict(jobs.read_table(spark, data_dir, "documents")["doc_id", "text"].collect())
-    assert_same_rows(jobs.near_duplicate_groups(spark, data_dir).collect(), brute_force(texts, 3, 85))
+    groups = jobs.near_duplicate_groups(spark, data_dir)
+    assert_same_rows(groups.collect(), brute_force(texts, 3, 85))
 
 
 def test_similarity_is_exact_on_sets_and_estimated_by_signatures():

@@ -97,6 +97,8 @@ def test_assigned_secrets_are_replaced_and_clean_texts_left_alone(rewritten):
 
 def test_crowded_format_gives_distinct_stand_ins_that_are_nobodys(spark):
     addresses = [".".join(f"{number:04d}") for number in range(0, 10_000, 3)]
+    # This made-up key has nothing to replace, so its format is full from the start.
+    addresses.append("sk-" + "-" * 20)
     made = {row.text for row in pseudonymize(numbered(spark, addresses), "made up").collect()}
     assert len(made) == len(addresses) and made.isdisjoint(addresses)
     assert sum(len(address) == 7 for address in made) > 0.95 * len(made)

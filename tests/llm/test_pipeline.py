@@ -6,16 +6,20 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from tests.builders import frame
 from tests.llm.corpus import assert_passed_through, prose, reworded, with_clashing_columns
 from vinculo.llm import jobs
+from vinculo.llm.__main__ import main
 from vinculo.runtime.scratch import materialize
 
 COLUMNS = {
     "documents": "doc_id bigint, text string, source string",
     "labels": "doc_id bigint, toxic int",
     "benchmark": "item_id bigint, text string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
@@ -60,3 +64,10 @@ def test_stages_remove_what_was_planted_for_them(spark, tmp_path):
 
 def test_empty_corpus_gives_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(("job", "n_rows"), [("chat", 1), ("fingerprints", 2), ("shards", 2)])
+def test_command_line_publishes_one_job(spark, tmp_path, job, n_rows):
+    tables = {"documents": [(1, "a", "x"), (2, None, "x")], "conversations": [(1, 0, "user", "a")]}
+    main([job, write_corpus(spark, tmp_path, **tables), f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out/{job}/v000001/result").count() == n_rows

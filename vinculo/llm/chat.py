@@ -120,7 +120,7 @@ def format_conversations(
         "turn",
         role.alias("role"),
         F.concat(F.lit(TURN_START), named, F.lit("\n")).alias("header"),
-        F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part)).alias("parts"),
+        F.transform(F.coalesce("parts", F.array()), visitor.visit).alias("parts"),
     )
     body = F.array_join("parts.content", "")
     order = Window.partitionBy("conv_id", "segment").orderBy(

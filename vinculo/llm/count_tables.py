@@ -1,9 +1,10 @@
 """Count tables partitioned by hash, and the join of exploded keys with them.
 
 This is ``sum(count) GROUP BY key``, joined back to the rows that were summed. A corpus has several
-n-grams per word, and a Spark row for each would shuffle many times the text. So the exploded rows of
-one ``owner`` that fall in one hash ``part`` travel as a single *run*: sorted keys and their counts,
-as two compressed columns. A task sums a part's runs into its count table and joins each run with it.
+n-grams per word, and a Spark row for each would shuffle many times the text. So the exploded rows
+of one ``owner`` that fall in one hash ``part`` travel as a single *run*: sorted keys and their
+counts, as two compressed columns. A task sums a part's runs into its count table and joins each run
+with it.
 
 An owner has each key once, so no key is hot. With more parts than an owner can fill, runs would
 shrink to nothing; bundles of runs are then summed first, and cut into finer parts in their turn.
@@ -31,7 +32,7 @@ _TOTALS = "owner bigint, part bigint, totals binary"
 
 
 def cut_into_runs(owner: int, keys: np.ndarray, counts: np.ndarray, part_bits: int) -> pa.Table:
-    """Distinct ascending keys as runs, one for each value of the first ``part_bits`` of the hash."""
+    """Distinct ascending keys as runs, one per value of the first ``part_bits`` of the hash."""
     parts = keys >> (HASH_BITS - part_bits)
     runs = [
         {

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 # Common given names that are not also ordinary words, by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): """Alice Ana Anna Barbara Beatriz Camille Carmen Charlotte Claudia Elena
-        Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda
-        Lisa Lucia Margaret Maria Marie Mary Monika Nancy Olivia Patricia Priya Sarah Sofia Sophie
-        Susan""".split(),
+        Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura
+        Linda Lisa Lucia Margaret Maria Marie Mary Monika Nancy Olivia Patricia Priya Sarah Sofia
+        Sophie Susan""".split(),
     ("Latin", "male"): """Ahmed Andrew Antonio Carlos Charles Daniel David Diego Edward François
         George Hans Henry Jacques James João John Jorge José Joseph Juan Jürgen Klaus Lucas Luis
         Matthew Michael Miguel Mohammed Paul Pedro Peter Pierre Rahul Richard Robert Stefan Thomas

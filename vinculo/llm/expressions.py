@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark repeats it for each call of a lambda."""
-    return F.transform(F.array(value), lambda once: body(once))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def sum_before(value: Column | str, order: WindowSpec) -> Column:

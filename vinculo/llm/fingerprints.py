@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Every ``k`` consecutive code points get a rolling hash, and each ``window`` of consecutive hashes
-contributes its minimum, the rightmost of equals. Two texts that share ``k + window - 1`` code points
-are thus certain to share a hash, and the positions say where. Nothing is shuffled.
+contributes its minimum, the rightmost of equals. Two texts that share ``k + window - 1`` code
+points are thus certain to share a hash, and the positions say where. Nothing is shuffled.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Delete the later copies of every run of lines that repeats, within or across documents.
 
 Each line becomes a 64-bit id. A line that occurs once can't be part of a repeat, so documents fall
-apart into *stretches* of repeating lines, and equal stretches are settled at once. The distinct ones
-go into a suffix array, where all places at which a run starts form an interval of common prefixes.
-The deepest interval in which a place is not the earliest gives the maximal run that it repeats.
+apart into *stretches* of repeating lines, and equal stretches are settled at once. The distinct
+ones go into a suffix array, where all places at which a run starts form an interval of common
+prefixes. The deepest interval in which a place is not the earliest gives the maximal run that it
+repeats.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Score documents with a stupid-backoff n-gram model (Brants et al., 2007).
 
 A word's score is its count after the longest context with which it was seen, over the count of that
-context, times ``alpha`` for each word of context that had to be given up. The model is never held in
-one place: blocks of documents are exploded into n-grams, these are joined with the count tables of
-their hash partitions, and the counts return to the blocks to be summed per document.
+context, times ``alpha`` for each word of context that had to be given up. The model is never held
+in one place: blocks of documents are exploded into n-grams, these are joined with the count tables
+of their hash partitions, and the counts return to the blocks to be summed per document.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class StupidBackoff:
             raise ValueError(f"the order must be from 1 to 127, and alpha in (0, 1]: {self}")
 
     def part_bits(self, n_words: int) -> list[int]:
-        """The hash bits that partition the count tables, after each of as few shuffles as will do."""
+        """The hash bits that partition the count tables after each shuffle that is needed."""
         bits = math.ceil(math.log2(max(n_words / self.keys_per_part, 2)))
         hops = math.ceil(bits / self.fan_out_bits)
         return [math.ceil(bits * hop / hops) for hop in range(1, hops + 1)]
@@ -163,7 +163,7 @@ def _scores(
 
 
 def _replace_by_counts(keys: np.ndarray, totals: np.ndarray, own: np.ndarray | None) -> int:
-    """Overwrite keys by their totals, less their count within ``own`` bounds; count the distinct."""
+    """Overwrite keys by their totals, less those within ``own`` bounds; count the distinct."""
     order = arrays.stable_order(keys)
     ascending = keys[order]
     repeats = np.diff(arrays.run_bounds(ascending))

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vinculo.functions.numbers import is_finite
 from vinculo.llm.documents import KEY, beside, digest
 from vinculo.llm.expressions import sum_before
 from vinculo.operators.joins import join_on, salted_join
@@ -121,7 +122,7 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_epochs: flo
         F.sum("tokens").alias("source_size"), F.count("*").alias("source_units")
     )
     given = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
-    weight = F.when(F.col("weight") > 0, F.col("weight"))
+    weight = F.when((F.col("weight") > 0) & is_finite("weight"), F.col("weight"))
     limit = F.when(weight.isNotNull(), F.col("source_size") * float(max_epochs)).otherwise(0.0)
     filling, everyone = Window.orderBy(limit / weight, "source"), Window.partitionBy()
     budget_left = share * F.sum("source_size").over(everyone) - sum_before(limit, filling)

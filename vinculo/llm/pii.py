@@ -22,7 +22,7 @@ _REPLACEMENTS = "array<struct<kind: string, surrogate: string>>"
 
 
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
-    """Rewrite ``text``, and add or replace ``replacements``: each ``kind`` and ``surrogate`` put in.
+    """Rewrite ``text``, and add or replace ``replacements``: each ``kind`` and ``surrogate``.
 
     The kinds are names, mail and IP addresses, phone, card, bank account and national id numbers,
     and credentials. A stand-in keeps the mention's length, separators, case and script, a name's

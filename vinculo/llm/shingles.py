@@ -81,7 +81,7 @@ class ShingleSets(NamedTuple):
 
 
 def shingle_sets(texts: pa.Array, size: int) -> ShingleSets:
-    """The shingles of ``size`` words in each text; a shorter text is one shingle, if it has words."""
+    """The shingles of ``size`` words in each text; fewer words, if any, make one shingle."""
     found = words.blank_separated(texts)
     word_hashes, word_counts = found.hashes(), np.diff(found.bounds)
     counts = np.maximum(word_counts - size + 1, word_counts > 0)

@@ -4,7 +4,8 @@ Prefix doubling (Manber and Myers, 1993) ranks all suffixes by their first ``h``
 at ``i`` and ``i + h`` then order them by their first ``2h``. A distributed sort costs far more than
 a longer key, so by default each sort takes four ranks and doubles twice (Dementiev et al., 2008).
 Only distinct keys are sorted, so a frequent prefix is one row, and a sequence leaves the rounds
-once they cover it. The keys of the rounds, from the last to the first, then measure common prefixes.
+once they cover it. The keys of the rounds, from the last to the first, then measure common
+prefixes.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ def _doubled(suffixes: DataFrame, step: int, width: int) -> DataFrame:
 
 
 def _with_common_prefixes(placed: DataFrame, rounds: dict[int, DataFrame]) -> DataFrame:
-    """Advance each suffix and the one before it together, in ever smaller steps, while they agree."""
+    """Advance each suffix and the one before it, in ever smaller steps, while they agree."""
     remaining = F.col("length") - F.col("position")
     before = placed.select(
         (F.col("place") + 1).alias("place"),
@@ -85,7 +86,7 @@ def _with_common_prefixes(placed: DataFrame, rounds: dict[int, DataFrame]) -> Da
     pairs = placed.join(before, "place", "left").withColumn("lcp", F.lit(0))
     for step, keys in reversed(rounds.items()):
         for side in ("", "other_"):
-            found = keys.select("sequence", "position", "key").toDF(f"{side}sequence", "at", f"{side}key")
+            found = keys["sequence", "position", "key"].toDF(f"{side}sequence", "at", f"{side}key")
             pairs = pairs.withColumn("at", F.col(f"{side}position") + F.col("lcp")).join(
                 found, [f"{side}sequence", "at"], "left"
             )

@@ -55,9 +55,9 @@ _KEPT_TAILS = {
 
 def given_name_swaps(secret: str) -> dict[str, str]:
     """Each known given name's stand-in: the next of its script and gender, in a keyed cycle."""
-    swaps = {}
+    key, swaps = secret.encode(), {}
     for names in GIVEN_NAMES.values():
-        cycle = sorted(names, key=lambda name: hmac.digest(secret.encode(), name.encode(), "sha256"))
+        cycle = sorted(names, key=lambda name: hmac.digest(key, name.encode(), "sha256"))
         swaps |= {old.lower(): new.lower() for old, new in zip(cycle, [*cycle[1:], cycle[0]])}
     return swaps
 
@@ -76,7 +76,8 @@ def draw(kind: Column, entity: Column, secret: str, attempt: int) -> Column:
     head = _by_kind(kind, entity, {name: rf"\A(?:{form})" for name, form in _KEPT_HEADS.items()})
     tail = _by_kind(kind, entity, {name: rf"(?:{form})\z" for name, form in _KEPT_TAILS.items()})
     body = entity.substr(F.length(head) + 1, F.length(entity) - F.length(head) - F.length(tail))
-    extra = F.repeat(F.regexp_extract(body, r"[\p{L}\p{N}]", 0), attempt + 1 - _DRAWS_IN_FORMAT)
+    symbol = F.regexp_extract(F.concat(body, F.lit("0")), r"[\p{L}\p{N}]", 0)
+    extra = F.repeat(symbol, attempt + 1 - _DRAWS_IN_FORMAT)
     is_hex = kind.isin("secret", "ipv6") & entity.rlike(r"\A[\p{XDigit}:]+\z")
 
     def from_seed(seed: Column) -> Column:
@@ -149,7 +150,7 @@ def _address(address: Column, seed: Column) -> Column:
 
 
 def _with_luhn_sum_of(original: Column, number: Column) -> Column:
-    """``number`` with the last digit that makes it pass the Luhn check exactly if ``original`` does."""
+    """``number`` with a last digit that passes the Luhn check exactly if ``original`` does."""
     stem = F.left(number, F.length(number) - 1)
     missing = F.pmod(_luhn_sum(original) - _luhn_sum(F.concat(stem, F.lit("0"))), F.lit(10))
     return F.concat(stem, missing.cast("string"))
