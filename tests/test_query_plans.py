@@ -44,6 +44,10 @@ def test_coverage_reads_four_columns_and_counts_before_it_joins(as_if_large, odd
     assert shuffle_keys(plan) == ["link_key", "link_key", "link_key, ano, uf", "year, state_abbr"]
 
 
+def test_coverage_never_sorts_the_register_to_pick_first_rows(as_if_large, odd_dir):
+    assert "SortAggregate" not in plan_of(JOBS["coverage_by_year"](as_if_large, odd_dir))
+
+
 def test_release_salts_lookups_that_are_too_large_to_broadcast(spark, as_if_large, odd_dir):
     def plan(session) -> str:
         work = Workspace(session, odd_dir)

@@ -41,7 +41,7 @@ def coverage_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     One row. Every company weighs the same here, however many notices or spellings it has.
     """
     work = Workspace(spark, data_dir)
-    return reports.coverage_of_ids(reports.tally_linked(work.notices, work.companies))
+    return reports.coverage_of_ids(reports.tally_linked(work.notices, work.coded_ids))
 
 
 def unmatched_examples(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -17,13 +17,13 @@ def records_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each year's share of notices with a primary code, also where that is 0."""
     work = Workspace(spark, data_dir)
-    return reports.coverage_by_year(tally_linked(work.notices, work.companies, "ano"))
+    return reports.coverage_by_year(tally_linked(work.notices, work.coded_ids, "ano"))
 
 
 def annual_match_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number and share of notices with a primary code, for the years that have some."""
     work = Workspace(spark, data_dir)
-    return reports.annual_match_share(tally_linked(work.notices, work.companies, "ano"))
+    return reports.annual_match_share(tally_linked(work.notices, work.coded_ids, "ano"))
 
 
 def top_cnae_sections(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -179,7 +179,7 @@ def sort_report(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("u
 def sink_report_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the year-by-state report, and return what a reader of its file gets."""
     work = Workspace(spark, data_dir, out_dir)
-    tally = reports.tally_linked(work.notices, work.companies, "ano", "state_abbr")
+    tally = reports.tally_linked(work.notices, work.coded_ids, "ano", "state_abbr")
     publishing.coverage_by_year_state(work, tally)
     return work.output(publishing.COVERAGE_BY_YEAR_STATE).read()
 

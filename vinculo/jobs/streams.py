@@ -41,7 +41,7 @@ def stream_coverage_by_year_state(
     """
     work = Workspace(spark, data_dir, out_dir)
     arriving, output = _arriving(work, "infractions", batch_files), work.output("live_coverage")
-    return notices.follow_coverage(arriving, reusable(work.companies), output).drain().read()
+    return notices.follow_coverage(arriving, reusable(work.coded_ids), output).drain().read()
 
 
 def stream_latest_notice(

@@ -62,7 +62,7 @@ def coverage_overall(spark: SparkSession, data_dir: str, out_dir: str | None = N
     hierarchy or not.
     """
     work = Workspace(spark, data_dir, out_dir)
-    return publishing.coverage(work, tally_linked(work.notices, work.companies))
+    return publishing.coverage(work, tally_linked(work.notices, work.coded_ids))
 
 
 def coverage_by_year_state(
@@ -74,7 +74,7 @@ def coverage_by_year_state(
     so a missing or misspelled one is a group of its own.
     """
     work = Workspace(spark, data_dir, out_dir)
-    tally = tally_linked(work.notices, work.companies, "ano", "state_abbr")
+    tally = tally_linked(work.notices, work.coded_ids, "ano", "state_abbr")
     return publishing.coverage_by_year_state(work, tally)
 
 
@@ -104,7 +104,7 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The next five jobs give its parts separately. Distinct counts include null once.
     """
     work = Workspace(spark, data_dir)
-    return reports.validation_summary(work.notices, work.companies)
+    return reports.validation_summary(work.notices, work.coded_ids)
 
 
 def cnpj_integrity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,4 +138,4 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _id_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
-    return reports.id_checks(tally_ids(work.notices, work.companies))
+    return reports.id_checks(tally_ids(work.notices, work.coded_ids))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from vinculo.plans.establishments import first_per_id
 from vinculo.plans.hierarchy import prepare_hierarchy
 from vinculo.plans.notices import FIRST_YEAR, LAST_YEAR, prepare_notices
-from vinculo.plans.registry import prepare_companies
+from vinculo.plans.registry import prepare_coded_ids, prepare_companies
 from vinculo.runtime.scratch import materialize, scratch_folder
 from vinculo.sources.csv_files import as_one_file
 from vinculo.sources.outputs import Output
@@ -68,6 +68,11 @@ class Workspace:
         """The stored register, one row per id."""
         return prepare_companies(self.table("registry"))
 
+    @cached_property
+    def coded_ids(self) -> DataFrame:
+        """A cheaper stand-in for ``companies``, where only the presence of a code matters."""
+        return prepare_coded_ids(self.table("registry"))
+
     @cached_property
     def hierarchy(self) -> DataFrame:
         """The stored industry hierarchy, one row per subclass."""

@@ -42,6 +42,17 @@ def prepare_companies(registry: DataFrame) -> DataFrame:
     return keep_first(standardize_registry(registry), KEY, "src_order").drop("src_order")
 
 
+def prepare_coded_ids(registry: DataFrame) -> DataFrame:
+    """The companies that have a primary code, with a mere placeholder for it.
+
+    That is all a coverage report asks. Spark sorts the register twice to pick a text per id, but
+    picks a truth value in a hash table.
+    """
+    firsts = standardize_registry(registry).groupBy(*KEY)
+    coded = firsts.agg(F.min_by(is_coded(), "src_order").alias("coded")).where("coded")
+    return coded.select(*KEY, F.lit("present").alias("cnae_fiscal_principal"))
+
+
 def to_lookup_table(companies: DataFrame) -> DataFrame:
     """The published form of companies, keyed by a nullable ``cnpj_receita``."""
     renamed = companies.withColumnRenamed("link_key", "cnpj_receita")
