@@ -50,7 +50,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Factorization
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score, its verdict, and whether its label was held out."""
+    """Every document's toxicity score, its prediction, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
     return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",

@@ -35,15 +35,15 @@ def longest_earlier_matches(
         return pa.table(columns | {"lcp": lcps, "matched": matched}, block.schema)
 
     still_open = suffixes.withColumns({"block": F.col("place"), "matched": F.lit(None).cast("int")})
-    rounds, is_last = [], False
+    levels, is_last = [], False
     while True:
         blocks = still_open.withColumns(
             {"block": F.shiftright("block", block_bits), "is_last": F.lit(is_last)}
         )
-        rounds.append(materialize(blocks.groupBy("block").applyInArrow(close_block, blocks.schema)))
+        levels.append(materialize(blocks.groupBy("block").applyInArrow(close_block, blocks.schema)))
         if is_last:
-            return stack(*rounds).where(F.col("matched") > 0).drop("block", "is_last", "lcp")
-        still_open = rounds[-1].where(F.isnull("matched"))
+            return stack(*levels).where(F.col("matched") > 0).drop("block", "is_last", "lcp")
+        still_open = levels[-1].where(F.isnull("matched"))
         is_last = still_open.where(F.col("block") >= 1 << block_bits).isEmpty()
 
 

@@ -3,8 +3,8 @@
 Prefix doubling (Manber and Myers, 1993) ranks all suffixes by their first ``h`` symbols. The ranks
 at ``i`` and ``i + h`` then order them by their first ``2h``. A distributed sort costs far more than
 a longer key, so by default each sort takes four ranks and doubles twice (Dementiev et al., 2008).
-Only distinct keys are sorted, so a frequent prefix is one row, and a sequence leaves the rounds
-once they cover it. The keys of the rounds, from the last to the first, then measure common
+Only distinct keys are sorted, so a frequent prefix is one row, and a sequence leaves the levels
+once they cover it. The keys of the levels, from the last to the first, then measure common
 prefixes.
 """
 
@@ -40,18 +40,18 @@ def suffix_array(sequences: DataFrame, doublings_per_sort: int = 2) -> DataFrame
         F.array().cast("array<bigint>").alias("ranks"),
     )
 
-    rounds, finished, step = {1: active}, [], width
+    levels, finished, step = {1: active}, [], width
     while step < longest:
         ranked = materialize(_doubled(active, step, width))
         finished.append(ranked.where(F.col("length") <= step))
-        active = rounds[step] = ranked.where(F.col("length") > step)
+        active = levels[step] = ranked.where(F.col("length") > step)
         step *= width
 
-    # Ranks of different rounds don't compare, but a suffix's list of them does.
+    # Ranks of different levels don't compare, but a suffix's list of them does.
     ordered = _ranked(stack(*finished, active), "ranks", "key", "sequence")
     suffixes = materialize(ordered.select("sequence", "position", "length", "rank"))
     placed = materialize(number_rows(suffixes, "rank", "place", start=0).drop("rank"))
-    return _with_common_prefixes(placed, rounds)
+    return _with_common_prefixes(placed, levels)
 
 
 def _ranked(rows: DataFrame, *order: str) -> DataFrame:
@@ -74,7 +74,7 @@ def _doubled(suffixes: DataFrame, step: int, width: int) -> DataFrame:
     )
 
 
-def _with_common_prefixes(placed: DataFrame, rounds: dict[int, DataFrame]) -> DataFrame:
+def _with_common_prefixes(placed: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
     """Advance each suffix and the one before it, in ever smaller steps, while they agree."""
     remaining = F.col("length") - F.col("position")
     before = placed.select(
@@ -84,7 +84,7 @@ def _with_common_prefixes(placed: DataFrame, rounds: dict[int, DataFrame]) -> Da
         remaining.alias("other_remaining"),
     )
     pairs = placed.join(before, "place", "left").withColumn("lcp", F.lit(0))
-    for step, keys in reversed(rounds.items()):
+    for step, keys in reversed(levels.items()):
         for side in ("", "other_"):
             found = keys["sequence", "position", "key"].toDF(f"{side}sequence", "at", f"{side}key")
             pairs = pairs.withColumn("at", F.col(f"{side}position") + F.col("lcp")).join(

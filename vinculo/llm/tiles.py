@@ -3,7 +3,7 @@
 A task compares the members of one *tile* and returns a link per member, to the smallest id that it
 reaches there. A group that fits in memory is one tile. A larger one is dealt into blocks, and a few
 of its members, the anchors, visit every block. All who reach the most central anchor are connected
-through it. Only the others, the loose ones, must still meet every block, in a second round. A huge
+through it. Only the others, the loose ones, must still meet every block, in a second pass. A huge
 group of near copies thus costs work in proportion to its size.
 """
 

@@ -92,7 +92,7 @@ def fit_toxicity(
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1) and the texts that they name.
 
     At most ``max_examples`` documents, half of them for each label, are drawn by a hash of their
-    id and brought to the driver as hashed terms. Rows with a null id or label are ignored. An id
+    id and collected, as hashed terms, for the fit. Rows with a null id or label are ignored. An id
     or a text that repeats counts once, as toxic if any of its labels says so. Without any
     example, every text scores 0.5.
     """
