@@ -29,6 +29,7 @@ from vinculo.operators.aggregates import stack
 from vinculo.operators.joins import join_on, salted_join
 from vinculo.operators.numbering import block_of, with_block_offsets
 from vinculo.runtime.scratch import materialize
+from vinculo.runtime.sizing import is_small
 from vinculo.sources.delimited_files import first_lines, screen_records
 
 log = logging.getLogger(__name__)
@@ -141,7 +142,7 @@ class WrappedDump:
         """
         ends, last_end = _ends_record(), F.col("last_end")
         after_last_end = F.filter("inner", lambda it: last_end.isNull() | (it.src_order > last_end))
-        summary = materialize(
+        summary = (
             self._body()
             .groupBy(*_BLOCK, "header_order", "suffix")
             .agg(
@@ -150,19 +151,34 @@ class WrappedDump:
                 F.collect_list(F.when(~ends, F.struct("src_order", "text"))).alias("inner"),
             )
             .withColumn("open_lines", after_last_end)
+            .withColumn("n_open", F.size("open_lines"))
             .drop("inner")
         )
-        # The open lines of a block lead up to the record end numbered one more than its last.
-        counts = with_block_offsets(summary.select(*_BLOCK, "size"), ["file_name"])
-        closers = counts.where(F.col("size") > 0).select(
-            "file_name", F.col("offset").alias("ended"), F.col("block").alias("closed_in")
-        )
-        linked = counts.withColumn("ended", F.col("offset") + F.col("size")).join(
-            closers, ["file_name", "ended"], "left"
-        )
-        return materialize(
-            summary.drop("size").join(linked, _BLOCK).withColumn("n_open", F.size("open_lines"))
-        )
+        if is_small(self._lines):
+            return materialize(_linked_file_by_file(summary))
+        return materialize(_linked_by_offsets(materialize(summary)))
+
+
+def _linked_file_by_file(blocks: DataFrame) -> DataFrame:
+    """Add ``offset`` and ``closed_in`` in one step, for a dump that fits in a task."""
+    in_file = Window.partitionBy("file_name")
+    before, after = (
+        in_file.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        for order in (F.asc("block"), F.desc("block"))
+    )
+    closed_in = F.min(F.when(F.col("size") > 0, F.col("block"))).over(after)
+    offset = F.zeroifnull(F.sum("size").over(before))
+    return blocks.withColumns({"offset": offset, "closed_in": closed_in})
+
+
+def _linked_by_offsets(blocks: DataFrame) -> DataFrame:
+    """The same for files of any size: a block is closed by the one whose offset it reaches."""
+    counts = with_block_offsets(blocks.select(*_BLOCK, "size"), ["file_name"])
+    closers = counts.where(F.col("size") > 0).select(
+        "file_name", F.col("offset").alias("ended"), F.col("block").alias("closed_in")
+    )
+    reached = counts.select(*_BLOCK, "offset", (F.col("offset") + F.col("size")).alias("ended"))
+    return blocks.join(reached.join(closers, ["file_name", "ended"], "left"), _BLOCK).drop("ended")
 
 
 def _ends_record() -> Column:
