@@ -19,7 +19,7 @@ from vinculo.operators.columns import MissingColumnsError, rename_columns
 from vinculo.operators.dedup import keep_first, keep_last
 from vinculo.operators.joins import HOT_KEY_ROWS_SETTING, grid_join, join_on, salted_join
 from vinculo.operators.naive_bayes import classify_words
-from vinculo.operators.numbering import number_rows
+from vinculo.operators.numbering import number_rows, with_sums_before
 from vinculo.operators.raking import rake
 from vinculo.operators.similarity import similar_word_sets
 
@@ -203,3 +203,19 @@ def test_raked_weights_meet_all_margins_and_are_products(spark, make_cells):
     design = np.array([[row[margin] == level for margin, level in wanted] for row in raked], float)
     logs = np.array([math.log(row.weight) for row in raked])
     assert design @ np.linalg.lstsq(design, logs)[0] == pytest.approx(logs, abs=1e-8)
+
+
+@pytest.mark.parametrize("session", ["spark", "as_if_large", "scattered"])
+def test_sums_before_follow_any_order(request, session):
+    rng = random.Random(21)
+    names = sorted({f"{rng.choice('aBé')}{rng.randrange(10**4)}" for _ in range(300)}, reverse=True)
+    ordered = [(name, rng.choice([None, -3, 0, 5])) for name in [*names, None]]
+    expected = [
+        (name, size, place, sum(earlier or 0 for _, earlier in ordered[:place]))
+        for place, (name, size) in enumerate(ordered)
+    ]
+    shuffled = rng.sample(ordered, len(ordered))
+    rows = frame(request.getfixturevalue(session), shuffled, "name string, size int")
+    order, values = [F.desc("name")], {"place": F.lit(1), "offset": "size"}
+    assert_same_rows(with_sums_before(rows, order, values).collect(), expected)
+    assert with_sums_before(rows.where("size > 5"), order, values).isEmpty()

@@ -8,12 +8,13 @@ of the plan, and every retried task, gives the same numbers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vinculo.functions.text import as_column
+from vinculo.runtime.scratch import materialize, reusable
 from vinculo.runtime.sizing import is_small
 
 # A block has at most 2**14 rows, and a span at most 2**17 blocks.
@@ -83,6 +84,46 @@ def with_running_sum(
     return placed.select(*rows.columns, (F.col("offset") + in_block).alias(name))
 
 
+def sum_before(value: Column | str, order: WindowSpec) -> Column:
+    """The sum over the earlier rows of an ordered window; 0 for the first."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+
+def with_sums_before(
+    rows: DataFrame, order: Sequence[Column | str], values: Mapping[str, Column | str]
+) -> DataFrame:
+    """Add, under each name of ``values``, its sum over the earlier rows in any ``order``.
+
+    The order may be on text or several columns, and must have no ties. A large table is cut into
+    ranges of it, which are stored so that all readers agree on their sampled boundaries. Only one
+    row per range, and so per shuffle partition, passes through a single task.
+    """
+
+    def sums(of: Mapping[str, Column | str], window: WindowSpec) -> dict[str, Column]:
+        return {name: sum_before(value, window) for name, value in of.items()}
+
+    rows = reusable(rows)
+    if is_small(rows):
+        return rows.withColumns(sums(values, Window.orderBy(*order)))
+
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    offsets = (
+        ranged.groupBy("_range")
+        .agg(*(F.sum(value).alias(name) for name, value in values.items()))
+        .withColumns(sums({name: name for name in values}, Window.orderBy("_range")))
+        .select("_range", F.struct(*values).alias("_offsets"))
+    )
+    in_range = sums(values, Window.partitionBy("_range").orderBy(*order))
+    return (
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumns({name: F.col("_offsets")[name] + own for name, own in in_range.items()})
+        .drop("_range", "_offsets")
+    )
+
+
 def _size_before(group: Sequence[str]) -> Column:
     so_far = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")

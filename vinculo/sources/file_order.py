@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from vinculo.functions.encodings import decode_line
+from vinculo.operators.numbering import with_sums_before
 from vinculo.runtime.filesystem import FileSystem
 from vinculo.runtime.scratch import materialize
 
@@ -42,13 +43,15 @@ def in_file_order(tagged: DataFrame, root: str) -> DataFrame:
     differently on a second reading. Only the summary, one row per split, is sorted.
     """
     stored = materialize(tagged.withColumn("_counter", F.monotonically_increasing_id()))
-    so_far = Window.orderBy("file_name", "_split").rowsBetween(Window.unboundedPreceding, 0)
-    shifts = (
+    splits = (
         stored.groupBy("_file", "_split")
         .agg(F.count("*").alias("size"), F.max("_counter").alias("last"))
         .withColumn("file_name", _relative_name(tagged.sparkSession, "_file", root))
-        .withColumn("_shift", F.sum("size").over(so_far) - F.col("last"))
-        .drop("size", "last")
+    )
+    shifts = (
+        with_sums_before(splits, ["file_name", "_split"], {"earlier": "size"})
+        .withColumn("_shift", F.col("earlier") + F.col("size") - F.col("last"))
+        .drop("earlier", "size", "last")
     )
     return stored.join(materialize(shifts), ["_file", "_split"]).select(
         (F.col("_counter") + F.col("_shift")).alias("src_order"),
