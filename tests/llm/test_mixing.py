@@ -79,3 +79,23 @@ def test_odd_rows_are_repeated_as_planned(spark):
 def test_empty_table_stays_empty(spark):
     docs = sourced(spark, [])
     assert apply_mix(docs, plan_mix(docs, repeating_weights(docs, (1,)))).isEmpty()
+
+
+def test_each_of_very_many_sources_gets_its_target(as_if_large):
+    count = 60_000
+    docs = as_if_large.range(count).select(
+        F.col("id").alias("doc_id"),
+        F.format_string("host%05d", "id").alias("source"),
+        F.repeat(F.lit("w "), (F.col("id") % 40).cast("int")).alias("text"),
+    )
+    sizes = {f"host{number:05d}": number % 40 for number in range(count)}
+    targets = reshared(sizes, dict(zip(sizes, [5, 2, 1] * count)))
+    plan = plan_mix(docs, repeating_weights(docs, (5, 2, 1)))
+    assert dict(plan.select("source", "target").collect()) == pytest.approx(targets)
+
+
+def test_a_tiny_weight_takes_what_a_huge_one_cannot_hold(spark):
+    docs = sourced(spark, [(1, "small", "w"), (2, "large", "w " * 99)])
+    plan = plan_mix(docs, weighted(spark, [("small", 1e30), ("large", 1e-30)]))
+    targets = dict(plan.select("source", "target").collect())
+    assert targets == pytest.approx({"small": 3, "large": 97})

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinculo.llm.expressions import let, sum_before
+from vinculo.llm.expressions import let
+from vinculo.operators.numbering import sum_before
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo.llm.documents import KEY, beside, digest, unpacked
-from vinculo.llm.expressions import let, sum_before
+from vinculo.llm.expressions import let
 from vinculo.llm.lcp_intervals import longest_earlier_matches
 from vinculo.llm.suffix_array import suffix_array
 from vinculo.operators.joins import join_on, salted_join
+from vinculo.operators.numbering import sum_before
 from vinculo.runtime.scratch import materialize
 
 

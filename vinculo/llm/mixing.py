@@ -6,7 +6,7 @@ divided by its quality, and documents are taken in key order until their sizes s
 
 That running sum never sorts a source in one task. Keys fall into ordered bins of about the square
 root of the source's documents, and a document's sum is its bin's offset plus its place in the bin.
-Only the table of sources, one row each, passes through a single task.
+The table of sources is spread over tasks too, so a source may be as narrow as one web host.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinculo.functions.numbers import is_finite
+from vinculo.functions.numbers import is_finite, total
 from vinculo.llm.documents import KEY, beside, digest
-from vinculo.llm.expressions import sum_before
 from vinculo.operators.joins import join_on, salted_join
+from vinculo.operators.numbering import sum_before, with_sums_before
 from vinculo.runtime.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -42,9 +42,10 @@ def prose_quality() -> Column:
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``: ``pattern``, repeated in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(weight) for weight in pattern]), place % len(pattern))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source").distinct()
+    placed = with_sums_before(sources, [F.asc_nulls_last("source")], {"place": F.lit(1)})
+    turn = (F.col("place") % len(pattern)).cast("int")
+    return placed.select("source", F.get(F.lit(list(map(float, pattern))), turn).alias("weight"))
 
 
 def plan_mix(
@@ -123,22 +124,25 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_epochs: flo
     )
     given = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
     weight = F.when((F.col("weight") > 0) & is_finite("weight"), F.col("weight"))
-    limit = F.when(weight.isNotNull(), F.col("source_size") * float(max_epochs)).otherwise(0.0)
-    filling, everyone = Window.orderBy(limit / weight, "source"), Window.partitionBy()
-    budget_left = share * F.sum("source_size").over(everyone) - sum_before(limit, filling)
-    weight_left = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
-    level = F.max("proposal").over(everyone)
-    return (
+    sources = materialize(
         join_on(sizes, given, ["source"], match_nulls=True)
-        .withColumn("proposal", F.when(weight.isNotNull(), budget_left / weight_left))
-        .select(
-            "source",
-            "source_size",
-            "source_units",
-            F.row_number().over(filling).alias("source_number"),
-            F.least(limit, level * weight).alias("target"),
-        )
+        .withColumn("weight", weight.cast("double"))
+        .withColumn("usable", F.when(F.isnotnull("weight"), F.col("source_size")).otherwise(0))
+    )
+    all_tokens, all_usable = sources.agg(total("source_size"), total("usable")).first()
+
+    # Summed from the last source to fill up, so that a tiny weight isn't lost beside a huge one.
+    limit = F.col("usable") * float(max_epochs)
+    ranked = with_sums_before(
+        sources,
+        [F.desc(limit / F.col("weight")), "source"],
+        {"source_number": F.lit(1), "later_usable": "usable", "later_weight": "weight"},
     )
+    used_up = (all_usable - F.col("usable") - F.col("later_usable")) * float(max_epochs)
+    proposal = (share * all_tokens - used_up) / (F.col("weight") + F.col("later_weight"))
+    level = ranked.agg(F.max(proposal)).first()[0] or 0.0
+    target = F.least(limit, level * F.col("weight")).alias("target")
+    return ranked.select("source", "source_size", "source_units", "source_number", target)
 
 
 def _with_tokens_before(units: DataFrame, seed: int) -> DataFrame:
