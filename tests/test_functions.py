@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, multipolygon, quote, square, valid_cnpj
 from vinculo.functions import cnae, cnpj, currency, dates, names, numbers, text
 from vinculo.functions.check_digits import CPF_WEIGHTS, is_valid_id, pack_digits
-from vinculo.functions.delimited import Dialect, strip_carriage_return, unwrap_record
+from vinculo.functions.delimited import Dialect, strip_carriage_return, unwrap_record, without_ends
 from vinculo.functions.geometry import wkb_vertices
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -133,6 +133,11 @@ def test_month_ignores_the_session_time_zone(as_if_large):
     check(as_if_large, dates.month_of("x"), cases, "timestamp_ntz")
 
 
+def test_cutting_ascii_ends_spares_wide_characters(spark):
+    cases = {"(çã😀),": "çã😀", "(),": "", "(": "", "": "", None: None}
+    check(spark, without_ends("x", 1, 2), cases)
+
+
 def test_unwrapping_removes_one_quote_at_each_end(spark):
     cases = {'"""1"";""x"""': '"1";"x"', "3;p": "3;p", '"': "", '"""': '"', 'a"""b"': 'a""b'}
     check(spark, unwrap_record("x"), cases)

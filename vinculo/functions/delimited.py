@@ -50,7 +50,7 @@ class Dialect:
 
     def unquote(self, field: Column) -> Column:
         """The text of one field that ``split`` gave."""
-        inner = field.substr(F.lit(2), F.length(field) - 2)
+        inner = without_ends(field, 1, 1)
         if self.doubled_quotes:
             text = F.when(field.startswith(_QUOTE), _undouble(inner)).otherwise(field)
         else:
@@ -64,10 +64,19 @@ def token_to_null(text: Column | str) -> Column:
     return F.when(~text.isin("", NULL_TOKEN), text)
 
 
+def without_ends(text: Column | str, front: Column | int, back: Column | int) -> Column:
+    """Cut some ASCII characters off either end.
+
+    The cut is made in bytes, because cutting text walks through all its characters, twice.
+    """
+    kept = F.octet_length(text) - (front + back)
+    return F.substring(as_column(text).cast("binary"), front + 1, kept).cast("string")
+
+
 def strip_carriage_return(line: Column | str) -> Column:
     """Remove what a CRLF line end leaves behind when lines are cut at line feeds."""
     line = as_column(line)
-    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+    return F.when(line.endswith("\r"), without_ends(line, 0, 1)).otherwise(line)
 
 
 def wrapper_suffix(n_columns: Column | str) -> Column:
@@ -80,7 +89,7 @@ def unwrap_record(wrapped: Column | str) -> Column:
     wrapped = as_column(wrapped)
     opening = wrapped.startswith(_QUOTE).cast("int")
     closing = wrapped.endswith(_QUOTE).cast("int")
-    return _undouble(wrapped.substr(opening + 1, F.length(wrapped) - opening - closing))
+    return _undouble(without_ends(wrapped, opening, closing))
 
 
 def _undouble(text: Column) -> Column:

@@ -22,6 +22,7 @@ from vinculo.functions.delimited import (
     Dialect,
     strip_carriage_return,
     unwrap_record,
+    without_ends,
     wrapper_suffix,
 )
 from vinculo.functions.numbers import total
@@ -58,15 +59,16 @@ class WrappedDump:
             "file_name", F.col("closed_in").alias("block"), F.inline("open_lines")
         )
         in_block = Window.partitionBy(*_BLOCK).orderBy("src_order")
-        ends = F.count_if(_ends_record()).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-        suffix_length = F.when(_ends_record(), F.length("suffix")).otherwise(0)
+        ends = F.count_if("ends").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+        suffix_length = F.when(_ends_record(), F.octet_length("suffix")).otherwise(0)
+        bare = without_ends("text", 0, suffix_length).alias("text")
         pieces = F.sort_array(F.collect_list(F.struct("src_order", "text")))
         return (
             stack(own, carried)
             .join(self._blocks.drop("open_lines"), _BLOCK)
             .where("src_order > header_order AND src_order <= last_end")
+            .select(*_BLOCK, "src_order", "offset", _ends_record().alias("ends"), bare)
             .withColumn("record_no", F.col("offset") + ends + 1)
-            .withColumn("text", F.left("text", F.length("text") - suffix_length))
             .groupBy(*_BLOCK, "record_no")
             .agg(F.array_join(pieces["text"], "\n").alias("wrapped"))
             .select("file_name", "record_no", unwrap_record("wrapped").alias("record"))
