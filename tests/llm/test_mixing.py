@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_passed_through, with_clashing_columns
-from vinculo.llm.mixing import apply_mix, plan_mix, repeating_weights
+from vinculo.llm.mixing import apply_mix, plan_mix, repeating_weights, row_by_row
 
 
 def sourced(spark, rows):
@@ -99,3 +99,11 @@ def test_a_tiny_weight_takes_what_a_huge_one_cannot_hold(spark):
     plan = plan_mix(docs, weighted(spark, [("small", 1e30), ("large", 1e-30)]))
     targets = dict(plan.select("source", "target").collect())
     assert targets == pytest.approx({"small": 3, "large": 97})
+
+
+def test_no_repeated_row_gives_more_than_its_epochs(spark):
+    repeats = spark.range(70_000).select(F.lit(1), F.lit("a"), F.lit("two words"))
+    docs = sourced(spark, [(2, "a", "one")]).union(repeats)
+    plan = row_by_row(plan_mix(docs, weighted(spark, [("a", 1.0)]), share=5))
+    counted = plan.groupBy("doc_id", "size", "taken").count()
+    assert_same_rows(counted.collect(), [(1, 2, 6, 70_000), (2, 1, 3, 1)])

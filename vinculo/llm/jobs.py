@@ -97,10 +97,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes from each document, in up to 3 epochs."""
+    """The words that a mix as large as the corpus takes from each row, in up to 3 epochs.
+
+    Repeated rows each get a result of their own, and are used equally often.
+    """
     docs = read_table(spark, data_dir, "documents")
     plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "times")
+    columns = ("doc_id", "size", "source_size", "target", "taken", "source", "times")
+    return mixing.row_by_row(plan).select(*columns)
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _MARKUP = r"[!#$%&*<=>@^_{|}~]"
 _FULL_LENGTH_BYTES = 300
 _QUALITY_RANGE = (1e-9, 1e9)
+_REPEATS_PER_BATCH = 1 << 16
 
 
 def word_count() -> Column:
@@ -106,6 +107,18 @@ def plan_mix(
     )
 
 
+def row_by_row(plan: DataFrame) -> DataFrame:
+    """The result of ``plan_mix`` once for each of its ``rows``, with what is ``taken`` from one."""
+    # In two steps, so that no array grows with the repeats of a row.
+    batch = F.lit(_REPEATS_PER_BATCH)
+    return (
+        plan.withColumn("rows", F.explode(F.sequence("rows", F.lit(1), -batch)))
+        .withColumn("rows", F.explode(F.sequence(F.lit(1), F.least("rows", batch))))
+        .withColumn("taken", F.col("times") * F.col("size"))
+        .drop("rows")
+    )
+
+
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``docs``, unchanged, as many times as ``plan_mix`` decided; maybe not at all."""
     decided = beside(docs, plan.select(*KEY, "times"), "source", "text")
