@@ -106,3 +106,12 @@ def test_long_conversation_is_cut_into_rows_that_add_up_to_it(spark):
 
 def test_empty_table_has_no_conversations(spark):
     assert chat.format_conversations(typed(spark, [])).isEmpty()
+
+
+def test_every_part_of_a_very_long_turn_is_located(spark):
+    texts = [f"{number} {'é' * 400}" for number in range(5_000)]
+    messages = typed(spark, [(1, 0, "user", said("ça")), (1, 1, "assistant", said(*texts))])
+    (row,) = chat.format_conversations(messages).collect()
+    text, encoded = row.formatted, row.formatted.encode()
+    assert [text[at : at + size] for at, size, _, _ in row.loss_spans] == texts
+    assert [encoded[at : at + size].decode() for _, _, at, size in row.loss_spans] == texts

@@ -9,7 +9,7 @@ content can forge a turn or a placeholder, and ``read_turns`` restores it exactl
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -185,19 +185,32 @@ def _flat_part(kind: str, content: Column, uri: Column, tokens: Column) -> Colum
 
 
 def _located_parts(trained_roles: Sequence[str]) -> Column:
-    def locate(part: Column, index: Column) -> Column:
-        before = F.concat("header", F.array_join(F.slice("parts.content", 1, index), ""))
+    def advance(known: Column, size: Column) -> Column:
+        return F.concat(known, F.array(F.element_at(known, -1) + size))
+
+    def starts(turn_start: str, measure: Callable[[Column], Column]) -> Column:
+        sizes = F.transform("parts.content", measure)
+        first = F.array(F.col(turn_start) + measure(F.col("header")))
+        return F.aggregate(sizes, first, advance)
+
+    def locate(placed: Column) -> Column:
+        part = placed["part"]
         span = F.struct(
-            (F.col("start") + F.length(before)).alias("start"),
+            placed["start"].alias("start"),
             F.length(part["content"]).alias("length"),
-            (F.col("byte_start") + F.octet_length(before)).alias("byte_start"),
+            placed["byte_start"].alias("byte_start"),
             F.octet_length(part["content"]).alias("byte_length"),
         )
         trained = F.col("role").isin(*trained_roles) & (part["type"] == "text")
         kept = (part[name].alias(name) for name in ("type", "uri", "tokens"))
         return F.struct("turn", *kept, span.alias("span"), trained.alias("trained"))
 
-    return F.transform("parts", locate)
+    placed = F.arrays_zip(
+        F.col("parts").alias("part"),
+        starts("start", F.length).alias("start"),
+        starts("byte_start", F.octet_length).alias("byte_start"),
+    )
+    return F.transform(F.slice(placed, 1, F.size("parts")), locate)
 
 
 def _whole(amount: Column) -> Column:
