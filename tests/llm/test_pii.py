@@ -22,6 +22,8 @@ MENTIONS = {
     "+44 20 7946 0958": "phone",
     "192.0.2.44": "ipv4",
     "2001:db8:0:1:aa:bb:cc:dd": "ipv6",
+    "2001:db8::8a2e:370:7334": "ipv6",
+    "FE80::1": "ipv6",
     "4111 1111 1111 1111": "card",
     "4111111111111112": "card",
     "000-12-3456": "national_id",
@@ -35,12 +37,23 @@ STORIES = [
     'token = "made-up-for-this-test-1"',
     "+1 (202) 555-0143 192.0.2.44 4111111111111112",
 ]
-CLEAN = [None, "", "Version 2.0.1.3.4 of 2024-01-15, 3.141592653589793 and The Quillfeather Inn."]
+# Each text, and what stays of it when every word of a name is written as "#".
+LONG_NAMES = {
+    "Dr. Ottilie Quillfeather wrote. Ask Quillfeather.": "Dr. # # wrote. Ask #.",
+    "Ana da Pedravelha Riofrio and John Q. van der Plumb": "# da # # and # Q. van der #",
+    "Present: Mary O'Quill Mrs. Inkwell-Smudge": "Present: # #'# Mrs. #-#",
+}
+CLEAN = [
+    None,
+    "",
+    "Version 2.0.1.3.4 of 2024-01-15, 3.141592653589793 and The Quillfeather Inn.",
+    "Call add::face on items[20::2] at 23:59:59 in Vila da Pedravelha.",
+]
 
 
 @pytest.fixture(scope="module")
 def rewritten(as_if_large) -> dict:
-    texts = [*MENTIONS, *STORIES, *CLEAN]
+    texts = [*MENTIONS, *STORIES, *LONG_NAMES, *CLEAN]
     rows = pseudonymize(numbered(as_if_large, texts), "made-up secret").collect()
     assert len(rows) == len(texts)
     return {texts[row.doc_id]: row for row in rows}
@@ -65,7 +78,7 @@ def test_stand_in_has_the_kind_and_shape_of_the_mention(rewritten, mention, kind
 def test_numbers_stay_as_valid_as_they_were(rewritten):
     assert passes_luhn(rewritten["4111 1111 1111 1111"].text)
     assert not passes_luhn(rewritten["4111111111111112"].text)
-    for address in ("192.0.2.44", "2001:db8:0:1:aa:bb:cc:dd"):
+    for address in (text for text, kind in MENTIONS.items() if kind in ("ipv4", "ipv6")):
         ipaddress.ip_address(rewritten[address].text)
 
 
@@ -89,6 +102,13 @@ def test_names_keep_gender_script_and_coreference(rewritten):
     assert "Выдумк" not in rewritten[STORIES[1]].text
 
 
+@pytest.mark.parametrize(("text", "frame"), LONG_NAMES.items())
+def test_no_word_of_a_long_name_is_left(rewritten, text, frame):
+    pattern = re.escape(frame).replace(r"\#", r"(\w+)")
+    old, new = (re.fullmatch(pattern, told).groups() for told in (text, rewritten[text].text))
+    assert {word for word in old if len(word) > 1}.isdisjoint(new)
+
+
 def test_assigned_secrets_are_replaced_and_clean_texts_left_alone(rewritten):
     assert [made.kind for made in rewritten[STORIES[2]].replacements] == ["secret"]
     assert rewritten[STORIES[2]].text.startswith('token = "')

@@ -24,6 +24,10 @@ GIVEN_NAMES = {
 # Forms of address that announce a name.
 _TITLES = "Dr Frau Herr Mlle Mme Mr Mrs Ms Prof Sr Sra".split()
 
+# Small words that stand between the words of a name, and identify nobody.
+_PARTICLES = ["da", "de", "de la", "del", "di", "dos", "du", "van", "van der", "von"]
+
+_HEXTET = r"\p{XDigit}{1,4}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Formats that begin with a digit, a plus sign or a parenthesis, by kind.
@@ -38,7 +42,9 @@ _NUMBERS = {
 # The other formats, by kind.
 _CODES = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "ipv6": r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}){7}",
+    # A shortened address must begin like a public or local one, or "add::face" would count.
+    "ipv6": rf"{_HEXTET}(?::{_HEXTET}){{7}}"
+    rf"|(?=[23]\w{{3}}:|(?i:f[cd]\w\w|fe80):)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
     "iban": r"[A-Z]{2}\d{2}(?:(?: [A-Z\d]{4}){3,6}(?: \d{1,3})?|[A-Z\d]{11,27})",
     "secret": r"(?=[\w+/-]{16})(?:AKIA[A-Z\d]{16}|(?:gh[opsu]_|sk-|xox[abp]-)[\w-]{20,}+"
     r"|(?=[\w+/-]{0,31}\d)(?:\p{XDigit}{32,}+"
@@ -54,8 +60,11 @@ _FORMATS = "|".join([*_CODES.values(), rf"(?=[\d+(])(?:{'|'.join(_NUMBERS.values
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = rf"(?:{'|'.join(_TITLES)})\.? "
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{_TITLE}){{1,3}}|(?=(?:{_GIVEN}) {_NAME}))"
-_PERSON_NAMES = rf"{_PERSON}((?:(?:{_GIVEN}) ){{0,2}}{_NAME})"
+_BETWEEN = rf"(?:(?:{'|'.join(_PARTICLES)}|\p{{Lu}}\.) ){{0,2}}"
+_NEXT_NAME = rf" {_BETWEEN}(?!{_TITLE}){_NAME}"
+_TWO_CAPITALS = rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_BETWEEN}\p{{Lu}})"
+_PERSON = rf"{_TWO_CAPITALS}(?:(?:{_TITLE}){{1,3}}|(?=(?:{_GIVEN}){_NEXT_NAME}))"
+_PERSON_NAMES = rf"{_PERSON}({_NAME}(?:{_NEXT_NAME}){{0,4}})"
 
 
 def has_entities(text: Column) -> Column:
@@ -67,11 +76,12 @@ def has_entities(text: Column) -> Column:
 def mention_pattern(text: Column) -> Column:
     """A pattern for all mentions in this text.
 
-    A name is recognized after a form of address or from a known given name. Each of its words is
-    then a mention wherever it stands in the text, so a later bare surname is found as well.
+    A name begins after a form of address or with a known given name, and runs on for up to five
+    capitalized words, past particles and initials. Each of those words is then a mention wherever
+    it stands in the text, so a later bare surname is found as well.
     """
     people = F.regexp_extract_all(text, F.lit(f"{_BEFORE}{_PERSON_NAMES}{_AFTER}"), 1)
-    names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
+    names = F.array_distinct(F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME), 0))
     choices = F.concat_ws("|", F.lit(_FORMATS), F.sort_array(names, asc=False))
     return F.concat(F.lit(f"{_BEFORE}(?:"), choices, F.lit(f"){_AFTER}"))
 
