@@ -164,10 +164,7 @@ def _fingerprint(stage: Stage, work: Workspace) -> str:
     """A digest of the settings, each input file's name, size and time, and the versions needed."""
     digest = hashlib.sha256(repr((work.encoding, work.years)).encode())
     for path in map(work.path, stage.tables):
-        # A sum of hashes is the same in any order, so the listing is never held or sorted.
-        files = FileSystem(work.spark, path).files_below(path)
-        hashes = (hashlib.sha256(repr(file).encode()).hexdigest() for file in files)
-        digest.update(hex(sum(int(value, 16) for value in hashes)).encode())
+        digest.update(FileSystem(work.spark, path).stamp(path).encode())
     for name in stage.needs:
         digest.update(repr(work.output(name).live_numbers()).encode())
     return digest.hexdigest()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -47,6 +48,12 @@ class FileSystem:
             entry = entries.next()
             yield FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
 
+    def stamp(self, path: str) -> str:
+        """A text that changes with the name, size or time of any file below ``path``."""
+        # A sum of hashes is the same in any order, so the listing is never held or sorted.
+        hashes = (hashlib.sha256(repr(file).encode()) for file in self.files_below(path))
+        return hex(sum(int(value.hexdigest(), 16) for value in hashes))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

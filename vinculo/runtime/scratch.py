@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -51,12 +51,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later joins see the table's true size instead of an estimate.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``step`` returns, and remove the scratch tables that it made."""
+    folder = scratch_folder(spark, "table")
+    with scratch_scope():
+        return _stored(step(), folder)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
     """Prepare ``rows`` for several readers: store them unless they are cheap to compute again."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
