@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vinculo.jobs.workspace import Workspace
 from vinculo.plans import establishments, profile, reports
 from vinculo.plans.release import build_release
+from vinculo.runtime.threads import alongside
 from vinculo.sources import delimited_files
 from vinculo.sources.repaired_files import screen_repaired_files, write_repaired_files
 
@@ -37,11 +38,14 @@ DATA_DICTIONARY = "data_dictionary"
 
 def repaired_dump(work: Workspace) -> DataFrame:
     """The repaired records as a table and as semicolon files, with the report on each file."""
-    work.dump.warn_of_tails()
     repaired = work.publish_table(REPAIRED_RECORDS, work.dump.repaired())
-    with work.output(REPAIRED_FILES).new_version() as path:
-        write_repaired_files(repaired, path)
-    work.output(REPAIR_REPORT).write_csv(work.dump.report())
+
+    def write_report() -> None:
+        work.output(REPAIR_REPORT).write_csv(work.dump.report())
+
+    with alongside(work.spark, work.dump.warn_of_tails, write_report):
+        with work.output(REPAIRED_FILES).new_version() as path:
+            write_repaired_files(repaired, path)
     return repaired
 
 
