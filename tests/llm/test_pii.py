@@ -20,6 +20,7 @@ MENTIONS = {
     "+1 (202) 555-0143": "phone",
     "1-202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
+    "架空@例え.テスト": "email",
     "192.0.2.44": "ipv4",
     "2001:db8:0:1:aa:bb:cc:dd": "ipv6",
     "2001:db8::8a2e:370:7334": "ipv6",
@@ -42,6 +43,15 @@ LONG_NAMES = {
     "Dr. Ottilie Quillfeather wrote. Ask Quillfeather.": "Dr. # # wrote. Ask #.",
     "Ana da Pedravelha Riofrio and John Q. van der Plumb": "# da # # and # Q. van der #",
     "Present: Mary O'Quill Mrs. Inkwell-Smudge": "Present: # #'# Mrs. #-#",
+    "Señora Zorbelina, Señor Zorbelino y Madame Plumette": "Señora #a, Señor #o y Madame #ette",
+    "Госпожа Небылия и Господин Небылий": "Госпожа #я и Господин #ий",
+}
+# Sentences without blanks, each with the mention that stands at its braces.
+UNSPACED = {
+    "请拨打{}联系": "1-202-555-0143",
+    "連絡先は{}です": "Zoé.Q7@mail.example.com",
+    "주소는{}입니다": "192.0.2.44",
+    "บัตร{}ของฉัน": "4111111111111112",
 }
 CLEAN = [
     None,
@@ -54,6 +64,7 @@ CLEAN = [
 @pytest.fixture(scope="module")
 def rewritten(as_if_large) -> dict:
     texts = [*MENTIONS, *STORIES, *LONG_NAMES, *CLEAN]
+    texts += [sentence.format(mention) for sentence, mention in UNSPACED.items()]
     rows = pseudonymize(numbered(as_if_large, texts), "made-up secret").collect()
     assert len(rows) == len(texts)
     return {texts[row.doc_id]: row for row in rows}
@@ -109,6 +120,11 @@ def test_no_word_of_a_long_name_is_left(rewritten, text, frame):
     assert {word for word in old if len(word) > 1}.isdisjoint(new)
 
 
+@pytest.mark.parametrize(("sentence", "mention"), UNSPACED.items())
+def test_mention_is_found_in_a_script_without_blanks(rewritten, sentence, mention):
+    assert rewritten[sentence.format(mention)].text == sentence.format(rewritten[mention].text)
+
+
 def test_assigned_secrets_are_replaced_and_clean_texts_left_alone(rewritten):
     assert [made.kind for made in rewritten[STORIES[2]].replacements] == ["secret"]
     assert rewritten[STORIES[2]].text.startswith('token = "')

@@ -21,12 +21,22 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος".split(),
 }
 
-# Forms of address that announce a name.
-_TITLES = "Dr Frau Herr Mlle Mme Mr Mrs Ms Prof Sr Sra".split()
+# Forms of address that announce a name; the short ones may end in a full stop.
+_SHORT_TITLES = "Dr Mlle Mme Mr Mrs Ms Prof Sr Sra Srta".split()
+_LONG_TITLES = """Frau Herr Madame Monsieur Senhor Senhora Señor Señora Κυρία Κύριος Господин
+    Госпожа""".split()
 
 # Small words that stand between the words of a name, and identify nobody.
 _PARTICLES = ["da", "de", "de la", "del", "di", "dos", "du", "van", "van der", "von"]
 
+# Thai, Lao, Chinese, Japanese and Korean, whose letters may touch a number or an address.
+_UNSPACED = r"\u0E00-\u0EFF\u2E80-\uD7AF"
+_UNSPACED_LETTER = rf"[[{_UNSPACED}]&&\p{{L}}]"
+_LETTER = rf"[\p{{L}}&&[^{_UNSPACED}]]"
+_IN_WORD = rf"[{_LETTER}\p{{N}}]"
+
+_MAILBOX = rf"{_IN_WORD}[{_IN_WORD}._%+-]{{0,63}}+|(?<!\p{{L}}){_UNSPACED_LETTER}{{1,64}}+"
+_TOP_DOMAIN = rf"{_LETTER}{{2,24}}|{_UNSPACED_LETTER}{{2,3}}"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
@@ -41,7 +51,7 @@ _NUMBERS = {
 
 # The other formats, by kind.
 _CODES = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": rf"(?:{_MAILBOX})@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}(?:{_TOP_DOMAIN})",
     # A shortened address must begin like a public or local one, or "add::face" would count.
     "ipv6": rf"{_HEXTET}(?::{_HEXTET}){{7}}"
     rf"|(?=[23]\w{{3}}:|(?i:f[cd]\w\w|fe80):)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
@@ -54,12 +64,12 @@ _CODES = {
 # Kinds whose separators are a matter of style, so that only their letters and digits identify them.
 GROUPED_KINDS = ("card", "iban", "national_id", "phone")
 
-_BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_BEFORE, _AFTER = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 _FORMATS = "|".join([*_CODES.values(), rf"(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})"])
 
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_TITLE = rf"(?:{'|'.join(_TITLES)})\.? "
+_TITLE = rf"(?:(?:{'|'.join(_SHORT_TITLES)})\.?|{'|'.join(_LONG_TITLES)}) "
 _BETWEEN = rf"(?:(?:{'|'.join(_PARTICLES)}|\p{{Lu}}\.) ){{0,2}}"
 _NEXT_NAME = rf" {_BETWEEN}(?!{_TITLE}){_NAME}"
 _TWO_CAPITALS = rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_BETWEEN}\p{{Lu}})"

@@ -25,9 +25,10 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Rewrite ``text``, and add or replace ``replacements``: each ``kind`` and ``surrogate``.
 
     The kinds are names, mail and IP addresses, phone, card, bank account and national id numbers,
-    and credentials. A stand-in keeps the mention's length, separators, case and script, a name's
-    gender, and whether a card number passes its check. Without ``secret`` it can't be traced back;
-    query plans reveal the secret, so guard event logs like the secret itself.
+    and credentials. A stand-in keeps the mention's length, separators, case and script, and whether
+    a card number passes its check. A known given name becomes another of its gender, and any other
+    name keeps an ending that marks one. Without ``secret`` a stand-in can't be traced back; query
+    plans reveal the secret, so guard event logs like the secret itself.
 
     A null or empty text stays as it is. No other column is read, so ids may be null or repeated,
     and repeated rows all stay and are rewritten alike.

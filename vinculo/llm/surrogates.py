@@ -46,10 +46,14 @@ _KEPT_HEADS = {
     "secret": "akia|gh[opsu]_|sk-|xox[abp]-",
 }
 
-# Endings that stay too: top-level domains, and those that mark a surname's gender.
+# Endings that mark the gender of a surname, and of a given name.
+_SURNAME_ENDINGS = "dóttir|son|ov[aá]?|sk[aiáý]|[ое]ва?|ина?|ск(?:ая|ий)|ο[υύ]|[οόηήαά]ς"
+_GIVEN_ENDINGS = "a|elle|ette|ie|ine|o|us|[ая]|[еи]й|[αάηή]"
+
+# Endings that stay too: top-level domains, and those that mark a gender.
 _KEPT_TAILS = {
     "email": r"\.\p{L}+",
-    "name": "(?<=..)(?:dóttir|son|ov[aá]?|sk[aiáý]|[ое]ва?|ина?|ск(?:ая|ий)|ο[υύ]|[οόηήαά]ς)",
+    "name": f"(?<=..)(?:{_SURNAME_ENDINGS}|{_GIVEN_ENDINGS})",
 }
 
 
