@@ -34,8 +34,12 @@ SECRET_SETTING = "spark.vinculo.surrogateSecret"
 _TRIAL_SECRET = "for trial runs only"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def is_held_out() -> Column:
