@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vinculo.llm import decontamination, jobs, mixing, near_duplicates, sharding, toxicity
-from vinculo.runtime.scratch import materialize
+from vinculo.llm.staging import publish_stages, run_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +57,7 @@ STAGES = [
     ("mixing", mix_sources),
     ("sharding", shuffle_into_shards),
 ]
+OTHER_TABLES = {"toxicity": ["labels"], "decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,7 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     An empty table stays empty, and columns that no stage knows pass through.
     """
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def publish(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """``run``, keeping each stage's result in ``out_dir`` and skipping stages that are up to date.
+
+    A stopped run goes on where it was, and a new benchmark repeats only the last three stages.
+    """
+    return publish_stages(spark, STAGES, sf_dir, out_dir, OTHER_TABLES)
