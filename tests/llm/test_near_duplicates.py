@@ -20,6 +20,7 @@ from tests.llm.corpus import (
     reworded,
     with_clashing_columns,
 )
+from tests.test_query_plans import plan_of
 from vinculo.llm import jobs
 from vinculo.llm.components import smallest_reachable
 from vinculo.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
@@ -85,6 +86,12 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     assert_passed_through(kept)
 
 
+def test_texts_with_unique_ids_are_filtered_where_they_lie(spark):
+    kept = drop_near_duplicates(numbered(spark, ["a b", "c", "A b", None]))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 3]
+    assert not re.search("Sort|hashpartitioning", plan_of(kept))
+
+
 def test_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(numbered(spark, [])).isEmpty()
 

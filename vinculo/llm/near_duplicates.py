@@ -105,13 +105,23 @@ def near_duplicate_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataF
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     """One unchanged row of each group, that with the smallest id, and all rows without an id.
 
-    Of rows that share the smallest id, the first in the order of their printed values stays.
+    Of rows that share the smallest id, the first in the order of their printed values stays. Rows
+    are printed and sorted only if some id does repeat.
     """
-    copies = near_duplicate_groups(docs, method).where(~F.col("kept")).select("doc_id")
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    firsts = top_per_group(rows, ["doc_id"], [F.col("row").cast("string")], 1)
-    kept = firsts.join(copies, "doc_id", "left_anti").select("row.*")
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    has_id = F.col("doc_id").isNotNull()
+    # Stored, so that Spark knows whether these ids are few enough to be sent to the texts.
+    affected = materialize(
+        near_duplicate_groups(docs, method)
+        .where(has_id)
+        .groupBy("doc_id", "kept")
+        .count()
+        .where(~F.col("kept") | (F.col("count") > 1))
+    )
+    rows = docs.where(has_id).select("doc_id", F.struct("*").alias("row"))
+    if not affected.where(F.col("count") > 1).isEmpty():
+        rows = top_per_group(rows, ["doc_id"], [F.col("row").cast("string")], 1)
+    kept = rows.join(affected.where(~F.col("kept")), "doc_id", "left_anti").select("row.*")
+    return kept.union(docs.where(~has_id))
 
 
 def _signed(texts: DataFrame, method: MinHash) -> DataFrame:
