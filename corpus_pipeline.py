@@ -6,10 +6,16 @@ unchanged; the last adds ``shard`` and ``slot``.
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vinculo.llm import decontamination, jobs, mixing, near_duplicates, sharding, toxicity
 from vinculo.llm.staging import publish_stages, run_stages
+from vinculo.runtime.session import get_session
+from vinculo.sources.outputs import Output
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +80,23 @@ def publish(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
     A stopped run goes on where it was, and a new benchmark repeats only the last three stages.
     """
     return publish_stages(spark, STAGES, sf_dir, out_dir, OTHER_TABLES)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """``publish`` from the command line, printing the folder that holds the last stage's rows."""
+    parser = argparse.ArgumentParser(description="From raw documents to shuffled training shards.")
+    parser.add_argument("data_dir", help="folder of the documents, labels and benchmark")
+    parser.add_argument("out_dir", help="folder for each stage's result; a rerun resumes from it")
+    parser.add_argument("--master", help="Spark master, if spark-submit doesn't set one")
+    command = parser.parse_args(arguments)
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("vinculo.llm").setLevel(logging.INFO)
+    spark = get_session(command.master)
+    publish(spark, command.data_dir, command.out_dir)
+    last_stage, _ = STAGES[-1]
+    print(Output(spark, f"{command.out_dir}/{last_stage}").path())
+
+
+if __name__ == "__main__":
+    main()
