@@ -66,6 +66,24 @@ def test_empty_corpus_gives_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path)).isEmpty()
 
 
+def test_command_line_repeats_only_the_stages_that_a_new_benchmark_affects(spark, tmp_path, capsys):
+    rng = random.Random(17)
+    rows = [(number, " ".join(prose(rng, 30)), "x") for number in range(3)]
+    data_dir, out_dir = write_corpus(spark, tmp_path, documents=rows), tmp_path / "out"
+
+    def published_ids() -> list[int]:
+        corpus_pipeline.main([data_dir, str(out_dir)])
+        shards = spark.read.parquet(capsys.readouterr().out.strip())
+        return sorted(row.doc_id for row in shards.collect())
+
+    assert published_ids() == [0, 1, 2]
+    item = with_clashing_columns(frame(spark, [(0, rows[1][1])], COLUMNS["benchmark"]))
+    item.write.parquet(f"{data_dir}/benchmark.parquet", mode="append")
+    assert published_ids() == [0, 2]
+    versions = [len(list(out_dir.glob(f"{name}/v*"))) for name, _ in corpus_pipeline.STAGES]
+    assert versions == [1, 1, 2, 2, 2]
+
+
 @pytest.mark.parametrize(("job", "n_rows"), [("chat", 1), ("fingerprints", 2), ("shards", 2)])
 def test_command_line_publishes_one_job(spark, tmp_path, job, n_rows):
     tables = {"documents": [(1, "a", "x"), (2, None, "x")], "conversations": [(1, 0, "user", "a")]}
