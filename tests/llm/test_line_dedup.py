@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -59,21 +60,25 @@ def test_intervals_give_longest_earlier_matches_across_blocks(spark, block_bits)
     )
 
 
-def brute_force(texts: list[str], min_chars: int) -> list[str]:
+def brute_force(texts: list[str], min_chars: int, min_count: int) -> list[str]:
+    counts = Counter(line for text in texts for line in text.split("\n"))
+    common = {(line,) for line, count in counts.items() if count >= min_count and line.strip()}
     seen, rewritten = set(), []
     for lines in (tuple(text.split("\n")) for text in texts):
         cut = set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = lines[start:end]
-                if run in seen and len("".join(run)) + len(run) >= min_chars:
+                if run in seen and (len("".join(run)) + len(run) >= min_chars or run in common):
                     cut.update(range(start, end))
                 seen.add(run)
         rewritten.append("\n".join(line for n, line in enumerate(lines) if n not in cut))
     return rewritten
 
 
-def test_exactly_the_later_copies_of_long_enough_runs_go(as_if_large):
+# All, some and none of the repeated short lines are common.
+@pytest.mark.parametrize("min_count", [10, 140, 10_000])
+def test_exactly_the_later_copies_of_long_enough_runs_and_common_lines_go(as_if_large, min_count):
     rng = random.Random(15)
 
     def line() -> str:
@@ -81,8 +86,25 @@ def test_exactly_the_later_copies_of_long_enough_runs_go(as_if_large):
 
     texts = ["\n".join(line() for _ in range(rng.randrange(1, 16))) for _ in range(120)]
     texts += [texts[3], texts[4] + "\n", "x\n" * 12]
-    result = remove_repeated_lines(numbered(as_if_large, texts), min_chars=11)
-    assert_same_rows(result["doc_id", "text"].collect(), enumerate(brute_force(texts, 11)))
+    result = remove_repeated_lines(numbered(as_if_large, texts), min_chars=11, min_count=min_count)
+    expected = brute_force(texts, 11, min_count)
+    assert_same_rows(result["doc_id", "text"].collect(), enumerate(expected))
+
+
+def test_short_line_of_hundreds_of_documents_stays_only_in_the_first(spark):
+    # Made up: a footer of 30 characters between lines that occur once.
+    texts = [f"head {n}\nSubscribe to our mailing list!\ntail {n}" for n in range(300)]
+    expected = texts[:1] + [f"head {n}\ntail {n}" for n in range(1, 300)]
+    result = remove_repeated_lines(numbered(spark, texts))
+    assert_same_rows(result["doc_id", "text"].collect(), enumerate(expected))
+
+
+def test_blank_and_rare_lines_stay_beside_a_common_one_and_equal_rows_count_once(spark):
+    rows = [(n, f"own {n}\n\ntenfold\n \u00a0\r" + "\nninefold" * (n > 0)) for n in range(10)]
+    rows += rows[-1:] * 3
+    expected = rows[:1] + [(n, text.replace("tenfold\n", "")) for n, text in rows[1:]]
+    result = remove_repeated_lines(documents(spark, rows))
+    assert_same_rows(result["doc_id", "text"].collect(), expected)
 
 
 def test_odd_rows_have_a_fixed_result(spark):

@@ -141,6 +141,6 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of lines, 50 characters or longer, that came before."""
+    """Every text without later copies of runs of 50 characters or more, and of common lines."""
     docs = read_table(spark, data_dir, "documents")
     return line_dedup.remove_repeated_lines(docs.select("doc_id", "text"))

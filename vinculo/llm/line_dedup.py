@@ -21,13 +21,16 @@ from vinculo.operators.numbering import sum_before
 from vinculo.runtime.scratch import materialize
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_count: int = 10) -> DataFrame:
     """Rewrite ``text``, and add or replace ``n_removed_lines`` and ``removed_runs``.
 
     A line goes if it lies in a run of whole lines that also starts at an earlier place and has at
-    least ``min_chars`` code points, counting one for each line end. Short lines thus go only in
-    company. Lines end at line feeds and compare exactly. Earlier means a smaller id, then an
-    earlier line. A removed run has its ``first_line``, from 0, and its number of ``lines``.
+    least ``min_chars`` code points, counting one for each line end. However short, the later copies
+    of a *common* line go too: one that is not blank and occurs ``min_count`` times or more. Only
+    blank lines and rare short ones thus need company to go.
+
+    Lines end at line feeds and compare exactly. Earlier means a smaller id, then an earlier line.
+    A removed run has its ``first_line``, from 0, and its number of ``lines``.
 
     A null or empty text stays as it is, and a text that loses all lines becomes empty. Null ids
     come last, and texts that share an id go by their hash. Rows equal in id and text are one
@@ -35,71 +38,96 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     """
     if min_chars < 2:
         raise ValueError(f"a run needs more than a line end: {min_chars}")
-    stretches = materialize(_stretches(docs, min_chars))
+    stretches = materialize(_stretches(docs, min_chars, min_count))
     originals = materialize(
         stretches.groupBy("sequence")
         .agg(F.min_by(F.struct(*stretches.columns), _corpus_order()).alias("earliest"))
         .select("earliest.*")
     )
     copies = join_on(stretches, originals, [*KEY, "line"], "left_anti", match_nulls=True)
-    whole = copies.select(*KEY, "line", F.size("symbols").alias("matched"))
-    return _without(beside(docs, _covered_lines(whole.union(_later_runs(originals))), "text"))
+    runs = _copied_runs(copies).union(_later_runs(originals))
+    return _without(beside(docs, _covered_lines(runs), "text"))
 
 
 def _corpus_order() -> Column:
     return F.struct(F.isnull("doc_id").alias("nameless"), *KEY, "line")
 
 
-def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Long enough stretches: the first ``line``, the line ids as ``symbols``, and their ``needs``.
+def _stretches(docs: DataFrame, min_chars: int, min_count: int) -> DataFrame:
+    """The stretches that are long enough or hold a common line.
 
-    A line's need is how many lines from it on make a long enough run; null if too few are left.
+    Each has its first ``line``, the line ids as ``symbols``, and their ``traits``: whether a line
+    is ``common``, and its ``need``, which is how many lines from it on make a long enough run, or
+    null if too few are left.
     """
     lines = materialize(
         docs.select("doc_id", digest("text"), "text")
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .select(*KEY, "line", F.xxhash64("text").alias("id"), (F.length("text") + 1).alias("chars"))
+        .select(
+            *KEY,
+            "line",
+            F.xxhash64("text").alias("id"),
+            (F.length("text") + 1).alias("chars"),
+            F.col("text").rlike(r"(?U)\S").alias("visible"),
+        )
+        .distinct()
     )
-    repeating = lines.groupBy("id").count().where(F.col("count") > 1).select("id")
+    repeating = lines.groupBy("id").count().where(F.col("count") > 1)
     in_document = Window.partitionBy(*KEY).orderBy("line")
     ahead = Window.partitionBy(*KEY, "stretch").orderBy("offset").rangeBetween(0, min_chars - 1)
     need = F.when(F.sum("chars").over(ahead) >= min_chars, F.count("*").over(ahead).cast("int"))
     return (
-        salted_join(lines, repeating, ["id"], "left_semi", spread_by="digest")
-        .distinct()
+        salted_join(lines, repeating, ["id"], "inner", spread_by="digest")
         .withColumns(
             {
                 "stretch": F.col("line") - F.row_number().over(in_document),
                 "offset": sum_before("chars", in_document),
+                "common": F.col("visible") & (F.col("count") >= min_count),
             }
         )
-        .withColumn("need", need)
+        .withColumn("traits", F.struct(need.alias("need"), "common"))
         .groupBy(*KEY, "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct("line", "id", "need"))).alias("lines"))
-        .where(F.col("lines")[0]["need"].isNotNull())
+        .agg(F.sort_array(F.collect_list(F.struct("line", "id", "traits"))).alias("lines"))
+        .where(F.exists("lines.traits", lambda line: line["need"].isNotNull() | line["common"]))
         .select(
             *KEY,
             F.col("lines")[0]["line"].alias("line"),
             F.xxhash64("lines.id").alias("sequence"),
             F.col("lines.id").alias("symbols"),
-            F.col("lines.need").alias("needs"),
+            F.col("lines.traits").alias("traits"),
         )
     )
 
 
+def _copied_runs(copies: DataFrame) -> DataFrame:
+    """What goes of stretches that came before: all of a long one, or else its common lines."""
+    long_enough = F.col("traits")[0]["need"].isNotNull()
+    whole = copies.where(long_enough).select(*KEY, "line", F.size("symbols").alias("matched"))
+    single = (
+        copies.where(~long_enough)
+        .select(*KEY, "line", F.posexplode("traits.common").alias("position", "common"))
+        .where("common")
+        .select(*KEY, F.col("line") + F.col("position"), F.lit(1))
+    )
+    return whole.union(single)
+
+
 def _later_runs(stretches: DataFrame) -> DataFrame:
-    """Each ``line`` at which a long enough run repeats, and how many lines are ``matched``."""
+    """Each ``line`` at which a long enough run or common line repeats; the lines ``matched``."""
     starts = stretches.select(
-        *KEY, "sequence", "line", F.posexplode("needs").alias("position", "need")
+        *KEY, "sequence", "line", F.posexplode("traits").alias("position", "traits")
     )
     suffixes = (
         suffix_array(stretches)
         .join(starts, ["sequence", "position"])
         .withColumn("line", F.col("line") + F.col("position"))
-        .select("place", "lcp", *KEY, "line", "need")
+        .select("place", "lcp", *KEY, "line", "traits.*")
     )
     repeats = longest_earlier_matches(suffixes, order=[*KEY, "line"])
-    return repeats.where(F.col("matched") >= F.col("need")).select(*KEY, "line", "matched")
+    long_enough = F.col("matched") >= F.col("need")
+    return repeats.where(long_enough | F.col("common")).select(
+        *KEY, "line", F.when(long_enough, F.col("matched")).otherwise(1).alias("matched")
+    )
 
 
 def _covered_lines(runs: DataFrame) -> DataFrame:
