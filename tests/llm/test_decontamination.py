@@ -92,6 +92,35 @@ def test_leaks_are_located_in_odd_documents(spark, block_chars):
     assert_passed_through(marked, "leaks")
 
 
+@pytest.mark.parametrize("block_chars", [40, 10_000])
+def test_short_items_leak_unedited_and_as_whole_words(spark, block_chars):
+    # The questions and the documents are made up for this test.
+    items = [(1, "Who wrote Emma?"), (2, "who wrote emma"), (3, "日本の首都はどこ？"), (4, ITEM)]
+    expected = {
+        "Quiz: WHO wrote\nEmma? Who wrote Emma?": [(1, 0, 6, 20), (2, 0, 6, 20)],
+        "Who wrote Emmanuel? Who wrote Emma": [(1, 0, 20, 34), (2, 0, 20, 34)],
+        "Anywho wrote Emma": [],
+        "Who wrote Emmy?": [],
+        "So who wrote": [],
+        "Emma did": [],
+        "問題：日本の首都はどこですか": [(3, 0, 0, 14)],
+        "日本の首相はどこ？": [],
+        ITEM: [(4, 0, 0, len(ITEM) - 1)],
+    }
+    docs = numbered(spark, expected).coalesce(1)
+    marked = mark_leaks(docs, benchmark(spark, items), block_chars=block_chars)
+    assert {row.text: list(map(tuple, row.leaks)) for row in marked.collect()} == expected
+
+
+def test_short_leaks_are_dropped_and_trivial_items_reported(spark):
+    # The items and the documents are made up for this test.
+    items = benchmark(spark, [(1, "水的沸点是多少？"), (2, "Yes."), (3, "是的。"), (4, None)])
+    docs = numbered(spark, ["请问水的沸点是多少？", "yes", "是的。"])
+    with pytest.warns(UserWarning, match=r"too trivial.*: \[[234], [234], [234]\]"):
+        kept = drop_leaked(docs, items)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_only_leaking_rows_are_dropped(spark):
     docs = with_clashing_columns(numbered(spark, [ITEM, "clean", None, ""]))
     kept = drop_leaked(docs, benchmark(spark, [(None, ITEM)]))

@@ -2,13 +2,16 @@
 
 Both sides are reduced to lower-case words with single blanks, so case, punctuation and layout hide
 nothing. An item has leaked where a stretch of a document is within its budget of character edits;
-``edit_search`` finds every such stretch. The items go to the documents, in blocks of bounded size.
+``edit_search`` finds every such stretch. Short items must occur unchanged, as ``phrase_search``
+finds them. The items go to the documents, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from vinculo.llm import arrays, words
 from vinculo.llm.documents import KEY, beside, digest, readable_text, unpacked
 from vinculo.llm.edit_search import Match, PatternSet
+from vinculo.llm.phrase_search import PhraseSet, trimmed, word_count
 from vinculo.operators.aggregates import stack
 from vinculo.runtime.scratch import materialize
 
@@ -29,6 +33,11 @@ _LEAKS = pa.list_(
 )
 
 
+class _Item(NamedTuple):
+    item_id: int | None
+    text: str
+
+
 class _Normalized:
     """A batch of texts as one string of plain words, with the way back to the original places."""
 
@@ -60,8 +69,9 @@ def mark_leaks(
 
     A leak has the ``item_id``, the edit ``distance`` of its closest occurrence, the first of
     equals, and that one's ``start`` and ``end`` in code points. An item may have ``error_rate``
-    edits per character, rounded down. Null items, and those under ``min_chars``, which would turn
-    up by chance, match nothing; repeated ones count once. Each row of ``docs`` is judged by its
+    edits per character, rounded down; one under ``min_chars`` must occur unedited, as whole words.
+    Null items and short ones of at most one word, which would turn up by chance, match nothing,
+    and a warning names them. Repeated items count once. Each row of ``docs`` is judged by its
     text alone, and a null or empty text has no leaks.
 
     Up to about ``block_chars`` of items this is one pass without a shuffle. A larger benchmark
@@ -95,24 +105,43 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, **options: float) -> Data
     return marked.where(F.size("leaks") == 0).select("original.*")
 
 
-def _leaks(items: pa.Table, error_rate: float, min_chars: int) -> Column:
+def _long_and_short(items: pa.Table, min_chars: int) -> tuple[list[_Item], list[_Item]]:
+    """The items to search for with edits and without. A warning names all others."""
     normalized = _Normalized(items["text"].combine_chunks())
-    usable = [number for number in range(len(items)) if len(normalized[number]) >= min_chars]
-    if not usable:
+    long, short, trivial = [], [], []
+    for number, item_id in enumerate(items["item_id"].to_pylist()):
+        text = normalized[number]
+        if len(text) >= min_chars:
+            long.append(_Item(item_id, text))
+        elif word_count(text) > 1:
+            short.append(_Item(item_id, trimmed(text)))
+        else:
+            trivial.append(item_id)
+    if trivial:
+        warnings.warn(f"benchmark items too trivial to search for: {trivial}", stacklevel=2)
+    return long, short
+
+
+def _leaks(items: pa.Table, error_rate: float, min_chars: int) -> Column:
+    long, short = _long_and_short(items, min_chars)
+    if not long and not short:
         return F.array().cast(from_arrow_type(_LEAKS))
-    item_ids = items["item_id"].take(usable).to_pylist()
-    patterns = [normalized[number] for number in usable]
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        wanted = PatternSet(patterns, error_rate)
+        searches = []
+        if long:
+            searches.append((long, PatternSet([item.text for item in long], error_rate)))
+        if short:
+            searches.append((short, PhraseSet([item.text for item in short])))
         for texts in batches:
             leaks = [[] for _ in range(len(texts))]
             for part in arrays.text_slices(texts):
                 plain = _Normalized(texts[part])
-                for text, item, match in wanted.search(plain.text, plain.bounds):
-                    leak = (item_ids[item], match.distance, *plain.span(text, match))
-                    leaks[part.start + text].append(leak)
+                for sought, wanted in searches:
+                    for text, item, match in wanted.search(plain.text, plain.bounds):
+                        leak = (sought[item].item_id, match.distance, *plain.span(text, match))
+                        leaks[part.start + text].append(leak)
             yield pa.array(leaks, _LEAKS)
 
     return find(readable_text())

@@ -1,0 +1,72 @@
+"""Exact search for short phrases, as whole words, in one batch of texts.
+
+Chinese, Japanese, Thai and some other scripts put no blanks between words, so there a word may
+start or end at any character.
+"""
+
+from __future__ import annotations
+
+import re
+import unicodedata
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+
+import ahocorasick
+import numpy as np
+
+from vinculo.llm.edit_search import Match
+
+_UNSPACED = re.compile(
+    r"[\u0e00-\u109f\u1780-\u17ff"  # Thai, Lao, Tibetan, Burmese and Khmer
+    r"\u3005-\u312f\u31a0-\u31ff\uff66-\uff9f"  # Kana and Bopomofo
+    r"\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"  # Han
+)
+_CHARS_PER_UNSPACED_WORD = 2
+
+
+class PhraseSet:
+    """Non-empty phrases, each to be found unchanged and not as part of a longer word."""
+
+    def __init__(self, phrases: Sequence[str]) -> None:
+        numbers = defaultdict(list)
+        for number, phrase in enumerate(phrases):
+            numbers[phrase].append(number)
+        self._automaton = ahocorasick.Automaton()
+        for phrase, equal in numbers.items():
+            self._automaton.add_word(phrase, (len(phrase), equal))
+        self._automaton.make_automaton()
+
+    def search(self, texts: str, bounds: np.ndarray) -> Iterator[tuple[int, int, Match]]:
+        """The text, the phrase and its first match, for ``texts`` that are joined at ``bounds``."""
+        starts, last_found_in = bounds.tolist(), {}
+        for last, (length, numbers) in self._automaton.iter(texts):
+            text, start, end = bisect_right(starts, last) - 1, last + 1 - length, last + 1
+            if start < starts[text] or last_found_in.get(numbers[0]) == text:
+                continue
+            edges = (edge for edge in (start, end) if starts[text] < edge < starts[text + 1])
+            if not any(_is_spaced(texts[edge - 1]) and _is_spaced(texts[edge]) for edge in edges):
+                last_found_in[numbers[0]] = text
+                yield from ((text, number, Match(0, start, end)) for number in numbers)
+
+
+def trimmed(phrase: str) -> str:
+    """The phrase without punctuation or symbols, of any script, at its ends."""
+    inside = [place for place, character in enumerate(phrase) if _is_in_word(character)]
+    return phrase[inside[0] : inside[-1] + 1] if inside else ""
+
+
+def word_count(phrase: str) -> float:
+    """How many words a phrase has; an estimate for scripts without blanks."""
+    spaced = "".join(character if _is_spaced(character) else " " for character in phrase)
+    unspaced = sum(map(_is_in_word, _UNSPACED.findall(phrase)))
+    return len(spaced.split()) + unspaced / _CHARS_PER_UNSPACED_WORD
+
+
+def _is_in_word(character: str) -> bool:
+    return unicodedata.category(character)[0] in "LMN"
+
+
+def _is_spaced(character: str) -> bool:
+    """Whether a character belongs to a word of a script that sets its words apart."""
+    return _is_in_word(character) and not _UNSPACED.match(character)
