@@ -12,9 +12,9 @@ from vinculo.jobs import ingestion, publishing
 from vinculo.jobs.sql import load_sql
 from vinculo.jobs.workspace import Workspace
 from vinculo.runtime.scratch import materialize
-from vinculo.sources.delimited_files import accepted, read_rejected
+from vinculo.sources.delimited_files import read_accepted, read_rejected
 from vinculo.sources.outputs import Output
-from vinculo.sources.repaired_files import screen_repaired_files, write_repaired_files
+from vinculo.sources.repaired_files import parse_repaired_files, write_repaired_files
 
 FIELD = r'("(?:[^"]|"")*+"|[^";\n]*+);'
 
@@ -78,7 +78,8 @@ def test_pieces_read_as_the_files_that_they_were_cut_from(spark, odd_dir, tmp_pa
         FROM ({load_sql("repair_wrapped_csv")}) GROUP BY ALL
     """
     records, _ = read_from_the_top(dict(query(odd_dir, whole)))
-    assert_same_rows(accepted(screen_repaired_files(spark, f"{tmp_path}/files")).collect(), records)
+    parsed = parse_repaired_files(spark, f"{tmp_path}/files")
+    assert_same_rows(read_accepted(parsed).collect(), records)
 
 
 def test_supplied_files_give_back_every_sound_record_of_the_dump(spark, supplied):

@@ -12,7 +12,7 @@ from vinculo.operators.aggregates import stack
 from vinculo.plans.geography import boundaries
 from vinculo.plans.notices import with_disposition
 from vinculo.sources.delimited_files import rejected, screen_hierarchy, screen_registry
-from vinculo.sources.tables import screen_csv_table
+from vinculo.sources.tables import rejects_of_csv_table
 from vinculo.sources.wrapped_dump import REPAIRED_DIALECT
 from vinculo.sources.yearly_table import YearlyTable
 
@@ -107,15 +107,13 @@ def rejected_records(spark: SparkSession, data_dir: str, encoding: str = "UTF-8"
         "registry_lines": screen_registry,
         "cnae_lines": screen_hierarchy,
     }
-    screened = {name: screen(work.table(name)) for name, screen in raw.items() if work.has(name)}
+    rejects = {name: rejected(raw[name](work.table(name))) for name in filter(work.has, raw)}
     for name in filter(work.has, schemas.TABLES):
         if work.path(name).endswith(".csv"):
-            screened[name] = screen_csv_table(spark, work.path(name), name, encoding)
-    if not screened:
+            rejects[name] = rejects_of_csv_table(spark, work.path(name), name, encoding)
+    if not rejects:
         raise FileNotFoundError(f"there are no raw files or CSV tables in {data_dir}")
-    return stack(
-        *(rejected(screened[name]).select(F.lit(name).alias("source"), "*") for name in screened)
-    )
+    return stack(*(rows.select(F.lit(name).alias("source"), "*") for name, rows in rejects.items()))
 
 
 def scan_infractions(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -> DataFrame:

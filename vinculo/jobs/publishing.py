@@ -12,7 +12,7 @@ from vinculo.plans import establishments, profile, reports
 from vinculo.plans.release import build_release
 from vinculo.runtime.threads import alongside
 from vinculo.sources import delimited_files
-from vinculo.sources.repaired_files import screen_repaired_files, write_repaired_files
+from vinculo.sources.repaired_files import parse_repaired_files, write_repaired_files
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,8 @@ def repaired_file_records(work: Workspace, folder: str | None) -> DataFrame:
     if folder is None:
         repaired_dump(work)
         folder = work.output(REPAIRED_FILES).path()
-    return _sound_records(work, REPAIRED_FILE_RECORDS, screen_repaired_files(work.spark, folder))
+    output = parse_repaired_files(work.spark, folder, work.output(REPAIRED_FILE_RECORDS))
+    return delimited_files.read_accepted(output)
 
 
 def establishment_records(work: Workspace, repaired: DataFrame | None = None) -> DataFrame:

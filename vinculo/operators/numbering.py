@@ -73,17 +73,6 @@ def number_rows(
     )
 
 
-def with_running_sum(
-    rows: DataFrame, order: str, value: Column | str, name: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the column ``name``: the group's sum of ``value`` up to and including each row."""
-    blocked = rows.withColumn("block", block_of(order))
-    offsets = with_block_offsets(blocked.groupBy(*by, "block").agg(F.sum(value).alias("size")), by)
-    in_block = F.sum(value).over(Window.partitionBy(*by, "block").orderBy(order))
-    placed = blocked.join(offsets, [*by, "block"])
-    return placed.select(*rows.columns, (F.col("offset") + in_block).alias(name))
-
-
 def sum_before(value: Column | str, order: WindowSpec) -> Column:
     """The sum over the earlier rows of an ordered window; 0 for the first."""
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)

@@ -35,6 +35,18 @@ def with_origin(scan: DataFrame) -> DataFrame:
     )
 
 
+def with_fixed_tasks(scan: DataFrame) -> DataFrame:
+    """A file scan that every later action cuts into the same tasks, without storing its rows.
+
+    Spark otherwise sizes the splits anew each time, by the executors that it has at that moment.
+    """
+    spark = scan.sparkSession
+    planned = scan._jdf.queryExecution().toRdd()
+    return DataFrame(
+        spark._jsparkSession.internalCreateDataFrame(planned, scan._jdf.schema(), False), spark
+    )
+
+
 def in_file_order(tagged: DataFrame, root: str) -> DataFrame:
     """Add ``file_name``, relative to ``root``, and a ``src_order`` by file name and then place.
 
@@ -46,7 +58,7 @@ def in_file_order(tagged: DataFrame, root: str) -> DataFrame:
     splits = (
         stored.groupBy("_file", "_split")
         .agg(F.count("*").alias("size"), F.max("_counter").alias("last"))
-        .withColumn("file_name", _relative_name(tagged.sparkSession, "_file", root))
+        .withColumn("file_name", relative_name(tagged.sparkSession, "_file", root))
     )
     shifts = (
         with_sums_before(splits, ["file_name", "_split"], {"earlier": "size"})
@@ -65,7 +77,8 @@ def percent_decoded(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _relative_name(spark: SparkSession, uri: str, root: str) -> Column:
+def relative_name(spark: SparkSession, uri: str, root: str) -> Column:
+    """The path of the file in the column ``uri``, below the folder or of the file ``root``."""
     files = FileSystem(spark, root)
     folders = files.depth(root) - files.is_file(root)
     path = F.parse_url(uri, F.lit("PATH"))

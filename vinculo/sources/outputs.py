@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +107,18 @@ class Output:
         self.files.create_text(f"{self._path_of(version)}/{_MARKER}", json.dumps(commit._asdict()))
         self._last_written = version
 
+    def new_table(
+        self,
+        schema: StructType,
+        note: Note | None = None,
+        *,
+        append: bool = False,
+        split_by: str | None = None,
+    ) -> AbstractContextManager[str]:
+        """A ``new_version`` for Parquet files of this schema, which may take several writes."""
+        layout = {"schema": schema.jsonValue(), "split_by": split_by}
+        return self.new_version({**(note or {}), **layout}, append=append)
+
     def write(
         self,
         rows: DataFrame,
@@ -120,8 +132,7 @@ class Output:
         With ``split_by``, one pass fills a separate table for each value of that column.
         """
         schema = (rows.drop(split_by) if split_by else rows).schema
-        layout = {"schema": schema.jsonValue(), "split_by": split_by}
-        with self.new_version({**(note or {}), **layout}, append=append) as path:
+        with self.new_table(schema, note, append=append, split_by=split_by) as path:
             rows.write.parquet(path, partitionBy=split_by)
         return self
 

@@ -1,96 +1,283 @@
-"""Find records whose quoted fields hold line feeds, with many tasks per file.
+"""Read delimited files whose quoted fields hold line feeds, with many tasks per file.
 
 The result is that of reading from the top: a record is the shortest run of lines that is well
 formed and has the header's number of fields, and where none starts, one line is rejected.
 
-Quotes make this local. A record of several lines starts at a line with an odd number of them and
-ends at the next such line, so each *span* between two odd lines can be judged on its own. That is
-done from counts per line: a stray quote never gathers the text up to the next one.
+1. A first scan reduces each *block*, normally a whole split, to an outline of its quotes.
+2. From the outlines of a file follows, for each block, whether it begins or ends inside a record.
+3. In a second scan every block parses its own records, which are stored where they lie.
+4. Only the lines of records that cross from one block to another are shuffled, and added to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from vinculo.functions.delimited import Dialect
-from vinculo.operators.aggregates import stack
-from vinculo.operators.joins import salted_join
-from vinculo.operators.numbering import with_running_sum
-from vinculo.runtime.scratch import materialize
-from vinculo.sources.delimited_files import screen_records
+from vinculo.functions.delimited import Dialect, strip_carriage_return
+from vinculo.operators.numbering import with_sums_before
+from vinculo.runtime.filesystem import FileSystem
+from vinculo.runtime.scratch import materialize, scratch_folder
+from vinculo.sources import quoted_lines
+from vinculo.sources.file_order import relative_name, scan_lines, with_fixed_tasks
+from vinculo.sources.outputs import Output
 
-_LINE = ["file_name", "line_no"]
-_SPAN = ["file_name", "span"]
+# A split of more than 2**20 lines, such as a whole compressed file, is several blocks.
+BLOCK_BITS = 20
+# A block's row has some 200 bytes. At the default split size this is 250 TB of files.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
+_BLOCK = ["split_id", "stretch"]
+_OUTLINE = pa.schema(
+    dict.fromkeys(["path", "header"], pa.string())
+    | dict.fromkeys(["split", *_BLOCK, "block", *quoted_lines.outline([], ",")], pa.int64())
+)
 
-def screen_quoted_lines(
-    lines: DataFrame, headers: DataFrame, dialect: Dialect, fields: Sequence[str]
-) -> DataFrame:
-    """Screen ``lines`` (``file_name``, ``line_no``, ``line_text``) as ``screen_records`` does.
+_RUN = ["file_name", "run"]
+_WORKING = dict.fromkeys(["run", "rank", "closed_in"], pa.int64()) | {"status": pa.string()}
 
-    ``headers`` is as ``first_lines`` gives it. A record has the ``line_no`` of its first line.
+# Which counters of each block are its own lines, and whether a crossing record closes in it. The
+# span that arrives at a block's first odd line is a record if it is sound and an even number of
+# sound spans lead up to it. Windows run over one file's blocks, some 8,000 for a terabyte.
+_STATES = """
+WITH summed AS (
+    SELECT *,
+        first(own_names) OVER onward AS names,
+        size(first(own_names) OVER onward) - 1 AS width,
+        (sum(n_odd) OVER onward) - n_odd AS odd_before,
+        (sum(n_lines) OVER onward) - n_lines AS lines_before,
+        sum(head) OVER onward AS reached,
+        block + int(header IS NOT NULL) AS body_from
+    FROM {outlines}
+    WINDOW onward AS (PARTITION BY file_name ORDER BY own_name, split, block)
+), judged AS (
+    SELECT *,
+        n_odd > 0 AND width <=> reached - last(if(n_odd > 0, reached - tail, NULL), true) OVER (
+            PARTITION BY file_name ORDER BY own_name, split, block
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS sound,
+        if(chain_width = width, n_odd - 1 - chain, n_odd - 1) AS before_chain
+    FROM summed
+), decided AS (
+    SELECT *,
+        sound AND (
+            odd_before - max(
+                if(n_odd > 0 AND (before_chain > 0 OR NOT sound), odd_before + before_chain, NULL)
+            ) OVER (
+                PARTITION BY file_name ORDER BY own_name, split, block
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+            )
+        ) % 2 = 1 AS closes
+    FROM judged
+), linked AS (
+    SELECT *,
+        last(if(n_odd > 0, struct(closes, block), NULL), true) OVER (
+            PARTITION BY file_name ORDER BY own_name DESC, split DESC, block DESC
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ) AS next
+    FROM decided
+)
+SELECT split_id, stretch, block, file_name, names, width, closes, body_from,
+    body_from + if(closes, first_odd + 1, 0) AS own_from,
+    body_from + if(next.closes, coalesce(last_odd, 0), n_lines) AS own_until,
+    next.block AS next_block,
+    lines_before + 2 - body_from AS shift
+FROM linked
+"""
+
+Rewrite = Callable[[Column], Column]
+
+
+class QuotedFiles:
+    """A file or a folder of them, each with a header. Opening them takes the first scan.
+
+    ``fields`` are the names to pick; one that a header has twice is taken from its first place.
+    ``header`` rewrites a header before its names are read. Files to which ``whole_name`` gives the
+    same name read as one, in the order of their own names and under the first one's header.
+    ``lenient`` files may end their lines in CRLF, and their empty lines are skipped.
     """
-    members = materialize(_lines_of_long_records(lines, headers, dialect))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    long = (
-        lines.join(members, _LINE)
-        .groupBy("file_name", "first_line")
-        .agg(F.array_join(in_order["line_text"], "\n"))
-    )
-    short = lines.join(members, _LINE, "left_anti").select(*_LINE, "line_text")
-    records = short.union(long).toDF(*_LINE, "record")
-    return screen_records(records, "line_no", headers, dialect, fields)
-
-
-def _lines_of_long_records(lines: DataFrame, headers: DataFrame, dialect: Dialect) -> DataFrame:
-    """The lines of every record that has several, each with that record's ``first_line``."""
-    roles = _roles_in_spans(lines, headers, dialect)
-    is_record = (
-        (F.sum("odd") == 2)
-        & (F.count("separators") == F.count("*"))
-        & (F.sum("separators") + 1 == F.max("n_fields"))
-    )
-    sound = materialize(
-        roles.groupBy(*_SPAN)
-        .agg(F.min("line_no").alias("first_line"), is_record.alias("is_record"))
-        .where("is_record")
-    )
-    # Neighbouring spans share a line, so of a chain of sound ones, every second is a record.
-    counted = with_running_sum(sound, "span", F.lit(1), "so_far", by=["file_name"])
-    chained = materialize(counted.withColumn("chain", F.col("span") - F.col("so_far")))
-    heads = chained.groupBy("file_name", "chain").agg(F.min("span").alias("head"))
-    taken = salted_join(chained, heads, ["file_name", "chain"], spread_by="span").where(
-        (F.col("span") - F.col("head")) % 2 == 0
-    )
-    members = salted_join(roles, taken, _SPAN, "inner", spread_by="line_no")
-    return members.select(*_LINE, "first_line")
-
-
-def _roles_in_spans(lines: DataFrame, headers: DataFrame, dialect: Dialect) -> DataFrame:
-    """Each line in each of its spans, with the ``separators`` it adds; null if it can't fit."""
-    text, quote = F.col("line_text"), F.lit('"')
-    odd = (F.octet_length(text) - F.octet_length(F.replace(text, quote))) % 2
-
-    def separators(completed: Column) -> Column:
-        pieces = dialect.split(completed)
-        return F.when(dialect.covers(pieces, completed), F.size(pieces) - 1)
-
-    opened = F.when(odd == 1, text).otherwise(F.concat(quote, text))
-    layouts = headers.withColumn("n_fields", F.size(dialect.header_names("header"))).drop("header")
-    shapes = materialize(
-        salted_join(lines, layouts, ["file_name"], "inner", spread_by="line_no")
-        .where(F.col("line_no") > F.col("header_order"))
-        .select(
-            *_LINE,
-            "n_fields",
-            odd.alias("odd"),
-            separators(F.concat(opened, quote)).alias("separators"),
-            F.when(odd == 1, separators(F.concat(quote, text))).alias("if_last"),
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        separator: str,
+        fields: Sequence[str],
+        *,
+        encoding: str = "UTF-8",
+        lenient: bool = False,
+        header: Rewrite = lambda text: text,
+        whole_name: Rewrite = lambda name: name,
+    ) -> None:
+        if len(separator.encode()) != 1 or separator in '"\n':
+            raise ValueError(f"a separator is one byte that means nothing else: {separator!r}")
+        self._spark, self._separator, self._lenient = spark, separator, lenient
+        self._fields = list(fields)
+        scan = scan_lines(spark.read, path, encoding)
+        if lenient:
+            scan = scan.withColumn("line_text", strip_carriage_return("line_text"))
+        self._lines = with_fixed_tasks(
+            scan.selectExpr(
+                "_file AS path",
+                "_split AS split",
+                "xxhash64(_file, _split) AS split_id",
+                "monotonically_increasing_id() AS counter",
+                "line_text AS text",
+            ).withColumn("stretch", F.shiftright("counter", BLOCK_BITS))
+        )
+        name = relative_name(spark, "path", path)
+        names = Dialect(separator).header_names(header(strip_carriage_return("header")))
+        outlines = _outlines(self._lines, separator).withColumns(
+            {"own_name": name, "file_name": whole_name(name), "own_names": names}
         )
-    )
-    placed = materialize(with_running_sum(shapes, "line_no", "odd", "span", by=["file_name"]))
-    as_last = {"span": F.col("span") - 1, "separators": F.col("if_last")}
-    return stack(placed, placed.where(F.col("odd") == 1).withColumns(as_last))
+        places = F.transform(F.lit(self._fields), lambda it: F.array_position("names", it) - 1)
+        states = spark.sql(_STATES, outlines=outlines).withColumn("places", places)
+        self._blocks = materialize(states.drop("names"))
+        # There is at most one layout for each file that Spark has listed, and usually one in all.
+        layouts = self._blocks.groupBy("places").agg(F.count("*"), F.bool_or("closes")).collect()
+        self._are_few = sum(n_blocks for _, n_blocks, _ in layouts) <= MAX_BROADCAST_BLOCKS
+        self._are_crossed = any(crossed for *_, crossed in layouts)
+        self.lacking = {name for it in layouts for name, at in zip(fields, it.places) if at < 0}
+
+    def parse(self, output: Output | None = None) -> Output:
+        """Store records and rejects as ``write_screened`` does, by default in scratch space.
+
+        A row has its ``file_name`` and the ``line_no`` at which it starts, the header being line 1.
+        """
+        output = output or Output(self._spark, scratch_folder(self._spark, "records"))
+        own = self.own_records()
+        if self._lenient:
+            own = own.where("status <> 'rejected' OR raw_text <> ''")
+        published = StructType([field for field in own.schema if field.name not in _WORKING])
+        with output.new_table(published, split_by="status") as path:
+            own.write.parquet(path, partitionBy="status")
+            if self._are_crossed:
+                crossing = self._crossing_records(self._part(path, "crossing"))
+                crossing.write.parquet(path, partitionBy="status", mode="append")
+        return output
+
+    def numbered(self, output: Output) -> DataFrame:
+        """The records that ``parse`` stored, with a ``src_order`` from 1 by file name and line."""
+        records, sizes = (self._part(output.path(), status) for status in ("accepted", "size"))
+        sizes = sizes.select(*_RUN, "rank")
+        offsets = with_sums_before(sizes, _RUN, {"offset": "rank"}).drop("rank")
+        fields = (f"`{name}`" for name in self._fields if name != "src_order")
+        return records.join(self._to_every_task(offsets), _RUN).selectExpr(
+            "offset + rank AS src_order", *fields
+        )
+
+    def own_records(self) -> DataFrame:
+        """The second scan, which parses the lines where they lie."""
+        lines = self._lines.join(self._to_every_task(self._blocks), _BLOCK)
+        if not self._are_few:
+            lines = lines.repartition(*_BLOCK).sortWithinPartitions("counter")
+        body = lines.where("counter >= body_from").selectExpr(
+            "text",
+            "counter + shift AS line_no",
+            "if(counter < own_from, block, if(counter >= own_until, next_block, NULL)) AS closed_in",
+            "if(counter = own_from, struct(file_name, places, width), NULL) AS start",
+        )
+        return _parsed(body, self._fields, self._separator)
+
+    def _crossing_records(self, lines: DataFrame) -> DataFrame:
+        in_order = F.expr("sort_array(collect_list(struct(line_no, raw_text))) AS lines")
+        records = lines.groupBy(F.col("closed_in").alias("block")).agg(in_order)
+        whole = records.join(self._blocks.where("closes"), "block").selectExpr(
+            r"array_join(lines.raw_text, '\n') AS text",
+            "lines[0].line_no AS line_no",
+            "CAST(NULL AS bigint) AS closed_in",
+            "struct(file_name, places, width) AS start",
+        )
+        return _parsed(whole, self._fields, self._separator)
+
+    def _part(self, path: str, status: str) -> DataFrame:
+        folders = filter(FileSystem(self._spark, path).exists, [f"{path}/status={status}"])
+        schema = from_arrow_schema(_parsed_schema(self._fields))
+        return self._spark.read.schema(schema).parquet(*folders)
+
+    def _to_every_task(self, per_block: DataFrame) -> DataFrame:
+        return F.broadcast(per_block) if self._are_few else per_block
+
+
+def _outlines(lines: DataFrame, separator: str) -> DataFrame:
+    """A row per ``block``, which is named by its first line's counter."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        for batch in batches:
+            ids, stretches = (batch[name].to_numpy() for name in _BLOCK)
+            changes = np.flatnonzero((ids[1:] != ids[:-1]) | (stretches[1:] != stretches[:-1]))
+            for start, end in pairwise([0, *changes + 1, len(batch)]):
+                yield (ids[start], stretches[start]), batch[start:end]
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for _, group in groupby(pieces(batches), itemgetter(0)):
+            _, first = next(group)
+            (row,) = first[:1].to_pylist()
+            opens_file = row["split"] == 0 and not (rows and rows[-1]["split_id"] == row["split_id"])
+            body = chain([first["text"][int(opens_file) :]], (piece["text"] for _, piece in group))
+            row |= {"block": row["counter"], "header": row["text"] if opens_file else None}
+            rows.append(row | quoted_lines.outline(body, separator))
+        yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
+
+    return lines.mapInArrow(survey, from_arrow_schema(_OUTLINE))
+
+
+def _parsed_schema(fields: Sequence[str]) -> pa.Schema:
+    texts = dict.fromkeys([*fields, "problem", "raw_text"], pa.string())
+    return pa.schema({"file_name": pa.string(), "line_no": pa.int64()} | texts | _WORKING)
+
+
+def _parsed(lines: DataFrame, fields: Sequence[str], separator: str) -> DataFrame:
+    """Parse each *run* of lines from one ``start`` to the next; it is named by its first line.
+
+    By ``status``, a row is an ``accepted`` record with its ``rank`` in the run, a ``rejected`` line,
+    a run's ``size``, or a ``crossing`` line with the block that its record is ``closed_in``.
+    """
+    schema, texts = _parsed_schema(fields), [*fields, "problem", "raw_text"]
+
+    def rows(count: int, columns: dict[str, pa.Array], **constants: object) -> pa.RecordBatch:
+        columns = columns | {name: pa.repeat(value, count) for name, value in constants.items()}
+        filled = (columns.get(it.name, pa.nulls(count)).cast(it.type) for it in schema)
+        return pa.record_batch(list(filled), schema=schema)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple | None, pa.RecordBatch]]:
+        start = None
+        for batch in batches:
+            starts, crossing = (np.array(batch[name].is_valid()) for name in ("start", "closed_in"))
+            changes = np.flatnonzero(starts[1:] | (crossing[1:] != crossing[:-1]))
+            for first, end in pairwise([0, *changes + 1, len(batch)]):
+                if starts[first]:
+                    start = batch["line_no"][first].as_py(), *batch["start"][first].as_py().values()
+                yield None if crossing[first] else start, batch[first:end]
+
+    def read(
+        body: Iterator[pa.Array], run: int, file_name: str, places: list[int], width: int
+    ) -> Iterator[pa.RecordBatch]:
+        size, place = 0, {"file_name": file_name, "run": run}
+        for offsets, *values in quoted_lines.screen(body, separator, places, width):
+            columns = dict(zip(texts, values), line_no=pc.add(offsets, run))
+            if n_sound := columns["problem"].null_count:
+                columns["rank"], size = pa.array(size + 1 + np.arange(n_sound)), size + n_sound
+            yield rows(len(offsets), columns, status="accepted" if n_sound else "rejected", **place)
+        yield rows(1, {}, status="size", rank=size, **place)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start, group in groupby(pieces(batches), itemgetter(0)):
+            if start:
+                yield from read((piece["text"] for _, piece in group), *start)
+                continue
+            for _, piece in group:
+                passed = {name: piece[name] for name in ("line_no", "closed_in")}
+                yield rows(len(piece), passed | {"raw_text": piece["text"]}, status="crossing")
+
+    return lines.mapInArrow(parse, from_arrow_schema(schema))

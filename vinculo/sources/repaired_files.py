@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vinculo import schemas
 from vinculo.operators.aggregates import stack
-from vinculo.operators.joins import salted_join
-from vinculo.runtime.scratch import materialize
-from vinculo.sources.delimited_files import first_lines
-from vinculo.sources.file_order import percent_decoded, read_lines
-from vinculo.sources.quoted_records import screen_quoted_lines
+from vinculo.sources.file_order import percent_decoded
+from vinculo.sources.outputs import Output
+from vinculo.sources.quoted_records import QuotedFiles
 from vinculo.sources.wrapped_dump import HEADER_NO, REPAIRED_DIALECT
 
 RECORDS_PER_PIECE = 250_000
 
 # Spark spells an empty name as its default partition.
-_PIECE_PATH = r"\Afile_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]+))/piece=(\d+)/[^/]+\z"
+_PIECE_PATH = r"\Afile_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]+))/piece=\d+/[^/]+\z"
 
 
 def write_repaired_files(
@@ -48,31 +46,16 @@ def write_repaired_files(
     )
 
 
-def screen_repaired_files(spark: SparkSession, path: str) -> DataFrame:
+def parse_repaired_files(spark: SparkSession, path: str, output: Output | None = None) -> Output:
     """Parse a folder of semicolon files, whole or in pieces, into the fields that linkage needs.
 
     A record's place is ``file_name`` and ``line_no``, the header being line 1. Pieces read as the
-    one file that they were cut from.
+    one file that they were cut from. Records and rejects go straight to ``output``, if given.
     """
-    stored = read_lines(spark, path)
-    name, number = (F.regexp_extract("file_name", _PIECE_PATH, group) for group in (1, 2))
-    piece = F.zeroifnull(number.try_cast("bigint"))
-    whole = F.when(number == "", F.col("file_name")).otherwise(percent_decoded(name))
-    before = F.min("header_order").over(Window.partitionBy("whole")) - 1 + F.col("piece")
-    pieces = materialize(
-        first_lines(stored)
-        .withColumns({"whole": whole, "piece": piece})
-        .withColumn("before", before)
-    )
-    lines = (
-        salted_join(stored, pieces.drop("header"), ["file_name"], "inner", spread_by="src_order")
-        .where(F.col("src_order") > F.col("header_order"))
-        .select("whole", F.col("src_order") - F.col("before"), "line_text")
-    )
-    headers = pieces.where(F.col("piece") == 0).select("whole", F.lit(1), "header")
-    return screen_quoted_lines(
-        lines.toDF("file_name", "line_no", "line_text"),
-        headers.toDF("file_name", "header_order", "header"),
-        REPAIRED_DIALECT,
-        schemas.ESTABLISHMENT_FIELDS,
-    )
+    separator, fields = REPAIRED_DIALECT.separator, schemas.ESTABLISHMENT_FIELDS
+    return QuotedFiles(spark, path, separator, fields, whole_name=_whole_name).parse(output)
+
+
+def _whole_name(path: Column) -> Column:
+    name = percent_decoded(F.regexp_extract(path, _PIECE_PATH, 1))
+    return F.when(path.rlike(_PIECE_PATH), name).otherwise(path)

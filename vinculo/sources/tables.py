@@ -11,21 +11,19 @@ from __future__ import annotations
 
 import logging
 import re
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructField
 
 from vinculo import schemas
-from vinculo.functions.delimited import Dialect, strip_carriage_return
 from vinculo.functions.text import number_to_code
 from vinculo.operators.columns import require_columns
-from vinculo.operators.numbering import number_rows
 from vinculo.runtime.filesystem import FileSystem
-from vinculo.runtime.scratch import materialize
-from vinculo.sources.delimited_files import accepted, first_lines, rejected
+from vinculo.sources.delimited_files import read_accepted, read_rejected
 from vinculo.sources.file_order import read_lines
-from vinculo.sources.quoted_records import screen_quoted_lines
+from vinculo.sources.quoted_records import QuotedFiles
 
 log = logging.getLogger(__name__)
 
@@ -60,38 +58,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, encoding: str = "U
     elif is_raw_text(path):
         stored = read_lines(spark, path, encoding)
     else:
-        screened = materialize(screen_csv_table(spark, path, name, encoding))
-        if n_rejected := rejected(screened).count():
-            log.warning("%s has %d malformed lines; rejected_records lists them", path, n_rejected)
-        stored = accepted(screened)
-        if "src_order" in schemas.TABLES[name].names and "src_order" not in stored.columns:
-            stored = materialize(number_rows(stored, "line_no", "src_order"))
+        stored = _read_csv_table(spark, path, name, encoding)
     return conform(stored, name)
 
 
-def screen_csv_table(
+def rejects_of_csv_table(
     spark: SparkSession, path: str, name: str, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """The declared columns that all CSV files of a table have, as text, with bad lines marked.
-
-    Any number of tasks read one file, although quoted fields may span lines. Empty lines are
-    skipped, and ``line_no`` counts on from one file to the next.
-    """
-    dialect = Dialect(_SEPARATORS.get(name, ","))
-    stored = read_lines(spark, path, encoding)
-    plain_names = F.lower(F.regexp_replace(F.translate("header", '"', ""), _WORD_BOUNDARY, "_"))
-    headers = materialize(first_lines(stored).withColumn("header", plain_names))
-    declared = schemas.TABLES[name].names
-    lacking = F.explode(F.array_except(F.lit(declared), dialect.header_names("header")))
-    absent = {column for (column,) in headers.select(lacking).distinct().collect()}
-
-    lines = stored.select("file_name", "src_order", strip_carriage_return("line_text"))
-    return screen_quoted_lines(
-        lines.toDF("file_name", "line_no", "line_text"),
-        headers,
-        dialect,
-        [column for column in declared if column not in absent],
-    ).where(~F.col("raw_text").eqNullSafe(""))
+    """The lines that reading a CSV table sets aside, each with its file, line number and problem."""
+    return read_rejected(_csv_files(spark, path, name, encoding).parse()).drop("src_order")
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -108,6 +83,29 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*(_cast(f, stored[f.name]) for f in declared if f.name in stored))
 
 
+def _csv_files(spark: SparkSession, path: str, name: str, encoding: str) -> QuotedFiles:
+    separator, declared = _SEPARATORS.get(name, ","), schemas.TABLES[name].names
+    return QuotedFiles(
+        spark, path, separator, declared, encoding=encoding, lenient=True, header=_plain_names
+    )
+
+
+def _read_csv_table(spark: SparkSession, path: str, name: str, encoding: str) -> DataFrame:
+    """The declared columns that all files have, as text, and a ``src_order`` if they lack it."""
+    files = _csv_files(spark, path, name, encoding)
+    parsed = files.parse()
+    if (rejects := read_rejected(parsed)).inputFiles():
+        log.warning("%s has %d malformed lines; rejected_records lists them", path, rejects.count())
+    records = files.numbered(parsed) if "src_order" in files.lacking else read_accepted(parsed)
+    return records.drop(*files.lacking - {"src_order"})
+
+
+def _plain_names(header: Column) -> Column:
+    # Unlike ``lower``, this needs no Unicode tables, which take a new JVM seconds to load.
+    marked = F.regexp_replace(F.translate(header, '"', ""), _WORD_BOUNDARY, "_")
+    return F.translate(marked, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def _cast(declared: StructField, stored: DataType) -> Column | str:
     name = declared.name
     if stored == declared.dataType:
