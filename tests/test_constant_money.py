@@ -39,14 +39,17 @@ def test_every_row_is_converted_or_says_why_not(spark, tmp_path):
         (fine(date(1990, 4, 1), None, 500.0), 50.0, 500.0, "price_index"),
         (fine(date(2020, 2, 9), "Unidade fiscal", 4.0), 8.0, 10.0, "price_index"),
         (fine(date(2026, 1, 5), "", -3.0, enquadramento_juridico="CPF"), -3.0, -3.0, "price_index"),
-        (fine(date(2026, 2, 1), "Real", 7.0), 7.0, None, "no_price_level"),
-        (fine(date(1976, 12, 31), "Real", 7.0), 7.0, None, "no_price_level"),
-        (fine(None, "Real", 7.0), 7.0, None, "no_date"),
+        (fine(date(2201, 2, 1), "Real", 7.0), 7.0, 7.0, "price_index"),
+        (fine(date(1976, 12, 31), "Cruzeiro", 700.0), 7.0, None, "no_price_level"),
+        (fine(date(1994, 6, 30), "Real", 7.0), None, None, "unknown_currency"),
+        (fine(date(1969, 12, 31), " ", 7.0), None, None, "unknown_currency"),
+        (fine(None, "Real", 7.0), None, None, "no_date"),
         (fine(date(2020, 1, 1), "Conto", 7.0), None, None, "unknown_currency"),
         (fine(date(2020, 1, 1), "Real", math.inf), None, None, "no_amount"),
     ]
     data_dir = write_tables(tmp_path, infractions=[case[0] for case in cases], **MONEY)
-    converted = analysis.harmonize_fine_amounts(spark, data_dir)
+    converted = analysis.explained_fine_amounts(spark, data_dir)
+    assert {row.base_month for row in converted.collect()} == {202512}
     assert_same_rows(
         converted["src_order", "nominal_reais", "constant_reais", "method"].collect(),
         [(number, *case[1:]) for number, case in enumerate(cases, 1)],
@@ -61,7 +64,7 @@ def test_hundredfold_rise_survives_with_and_without_an_index(spark, tmp_path):
     indexed = write_tables(tmp_path / "indexed", infractions=rows, **MONEY)
 
     def converted(data_dir: str, **options: int) -> list:
-        result = analysis.harmonize_fine_amounts(spark, data_dir, **options)
+        result = analysis.explained_fine_amounts(spark, data_dir, **options)
         return result["constant_reais", "method"].collect()
 
     assert_same_rows(converted(str(tmp_path)), [(x, "inflation_not_removed") for x in (1e3, 1e5)])

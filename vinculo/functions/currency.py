@@ -63,4 +63,12 @@ def to_nominal_reais(
 ) -> Column:
     """Convert at the statutory rates, which ignore inflation; null for any other unit."""
     rates = F.create_map(*(F.lit(x) for c in currencies for x in (c.code, c.units_per_real)))
-    return as_column(amount) / F.try_element_at(rates, as_column(code))
+    return as_column(amount) / F.try_element_at(rates.cast("map<string,double>"), as_column(code))
+
+
+def is_in_force(
+    code: Column | str, day: Column | str, currencies: Sequence[Currency] = CURRENCIES
+) -> Column:
+    """Whether a currency's rate had been set by a day; null for any other unit, or without a day."""
+    days = F.create_map(*(F.lit(x) for c in currencies for x in (c.code, c.introduced)))
+    return as_column(day) >= F.try_element_at(days.cast("map<string,date>"), as_column(code))

@@ -8,9 +8,11 @@ from vinculo.jobs.workspace import Workspace
 from vinculo.plans import (
     constant_money,
     enforcement,
+    episodes,
     establishments,
     fines,
     industries,
+    legal_basis,
     offenders,
     sketches,
     updates,
@@ -79,6 +81,28 @@ def repeat_offence_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return offenders.prior_record(Workspace(spark, data_dir).notices)
 
 
+def enforcement_episodes(
+    spark: SparkSession, data_dir: str, max_gap_days: int = episodes.MAX_GAP_DAYS
+) -> DataFrame:
+    """Merge the notices that one company got in one place in close succession into episodes.
+
+    One inspection often yields many notices, so studies should count these instead. An episode
+    goes on while the next notice is at most ``max_gap_days`` later; a missing place is one place.
+    """
+    return episodes.episodes(Workspace(spark, data_dir).notices, max_gap_days)
+
+
+def cited_legal_provisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the free-text legal basis into citations, and count them by industry section.
+
+    One row per provision and section. ``share`` is its part of the section's records that cite
+    anything, and ``lift`` compares that with the whole release. Clauses that can't be read count
+    as one provision whose norm, article and paragraph are null.
+    """
+    work = Workspace(spark, data_dir)
+    return legal_basis.provisions_by_section(work.notices, work.companies, work.hierarchy)
+
+
 def recidivism_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, per industry section, how long cited companies go without a further notice.
 
@@ -159,8 +183,19 @@ def harmonize_fine_amounts(
     """Express every fine of the snapshot, whoever and whenever it concerns, in constant reais.
 
     The folder's ``currency_rates`` and ``price_index`` are used if it has them; ``base_month``
-    (yyyymm) defaults to the index's last. Every row's ``method`` says how it was converted, or why
-    it wasn't.
+    (yyyymm) defaults to the index's last. An amount is null if the row lacks a finite value, a
+    date, a rate or a price level, and ``explained_fine_amounts`` says which.
+    """
+    explained = explained_fine_amounts(spark, data_dir, base_month)
+    return explained.select("src_order", "nominal_reais", "base_month", "constant_reais")
+
+
+def explained_fine_amounts(
+    spark: SparkSession, data_dir: str, base_month: int | None = None
+) -> DataFrame:
+    """Show how ``harmonize_fine_amounts`` converts each row, or why it can't.
+
+    Beside the stated amount stand the ``currency`` it was read in, its ``factor`` and ``method``.
     """
     work = Workspace(spark, data_dir)
     stated = ("src_order", "data_auto", "moeda", "valor_auto")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vinculo.jobs.workspace import Workspace
-from vinculo.plans import bias, fines, industries
+from vinculo.plans import bias, deterrence, fines, industries, reporting_delay
 
 
 def linkage_raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +57,25 @@ def municipality_sector_clusters(spark: SparkSession, data_dir: str, k: int = 6)
     return industries.sector_clusters(
         work.notices, work.companies, work.hierarchy, work.table("municipalities"), k
     )
+
+
+def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many notices each year will hold once the late reports are in.
+
+    One row per year, counting each notice once. A ``completeness`` well below 1 means that a fall
+    in the annual series may only be the delay of the reports.
+    """
+    work = Workspace(spark, data_dir)
+    known_until = reporting_delay.last_report_day(work.table("infractions"))
+    return reporting_delay.nowcast_by_year(work.notices, known_until)
+
+
+def repeat_offender_fine_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate, per industry section, whether a company is fined more when it offends again.
+
+    ``effect`` is what a notice in the five years before adds to the logarithm of a fine, with
+    intercepts for every company, year and currency, offence and type of notice. Its error is
+    clustered by company. Both are null where those intercepts already tell who offended before.
+    """
+    work = Workspace(spark, data_dir)
+    return deterrence.repeat_offence_premium(work.notices, work.companies, work.hierarchy)

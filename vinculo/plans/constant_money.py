@@ -16,9 +16,11 @@ from vinculo.functions.currency import (
     Currency,
     currency_code,
     currency_label,
+    is_in_force,
     to_nominal_reais,
 )
 from vinculo.functions.numbers import finite_or_null, is_finite, total
+from vinculo.operators.columns import with_column_once
 from vinculo.operators.dedup import keep_first
 from vinculo.operators.joins import salted_join
 from vinculo.plans.hierarchy import with_hierarchy
@@ -36,29 +38,31 @@ def in_constant_reais(
 ) -> DataFrame:
     """Add ``currency``, ``nominal_reais``, ``factor``, ``constant_reais`` and ``method``.
 
-    Without ``rates``, the historical ones apply. ``base_month`` is ``yyyymm``, by default the last
-    with a price level. A month within the index that lacks a positive value takes the latest
-    before.
+    Without ``rates``, the historical ones apply. A currency has the latest of its rates that was
+    set by the day, and a row that names none has the latest of all. ``base_month`` is ``yyyymm``,
+    by default the last with a price level. A month that lacks a positive value takes the latest
+    before, however old.
 
     ``method`` is ``price_index``, or ``inflation_not_removed`` if there is no index at all. Where
     no constant amount results it gives the reason: ``no_amount``, ``no_date``, ``unknown_currency``
-    or ``no_price_level``.
+    (on that day) or ``no_price_level``.
     """
-    currencies = _currencies(rates)
-    dated = fines.withColumn("currency", currency_label("moeda")).withColumns(
+    currencies, label = _currencies(rates), currency_label("moeda")
+    coded = with_column_once(fines, "currency", currency_code(label, "data_auto", currencies))
+    has_rate = is_in_force("currency", "data_auto", currencies) & ~label.eqNullSafe(FISCAL_UNIT)
+    dated = coded.withColumns(
         {
-            "currency": currency_code("currency", "data_auto", currencies),
+            "currency": F.when(has_rate, F.col("currency")).otherwise(label),
             "year_month": (F.year("data_auto") * 100 + F.month("data_auto")).cast("bigint"),
         }
     )
-    if price_index is None or price_index.isEmpty():
+    if price_index is None:
         converted_by = "inflation_not_removed"
         unknown = {"unit": F.lit(None).cast("double"), "base_month": F.lit(None).cast("bigint")}
         priced = dated.withColumns({"inflation": F.lit(1.0), **unknown})
     else:
         converted_by = "price_index"
-        prices = _monthly_prices(price_index, base_month)
-        priced = salted_join(dated, prices, ["year_month"], spread_by="src_order")
+        priced = _with_prices(dated, price_index, base_month)
 
     is_unit, amount = F.col("currency") == FISCAL_UNIT, finite_or_null("valor_auto")
     statutory = to_nominal_reais(F.lit(1.0), "currency", currencies)
@@ -111,21 +115,21 @@ def _currencies(rates: DataFrame | None) -> tuple[Currency, ...]:
     """One per reform of the currency, which is a handful; each is named with its first day."""
     if rates is None:
         return CURRENCIES
-    named = rates.withColumn("moeda", currency_label("moeda")).where(_usable("units_per_real"))
+    named = rates.withColumn("moeda", F.upper(F.trim("moeda"))).where(_usable("units_per_real"))
     reforms = keep_first(named.dropna(), ["moeda", "valid_from"], "src_order").collect()
     listed = (
         Currency(f"{row.moeda} {row.valid_from}", row.moeda, row.valid_from, row.units_per_real)
         for row in sorted(reforms, key=lambda row: (row.valid_from, -row.src_order))
     )
-    return tuple(listed) or CURRENCIES
+    return tuple(listed)
 
 
-def _monthly_prices(price_index: DataFrame, base_month: int | None) -> DataFrame:
-    """For each month from the index's first to its last: the ``unit`` and ``inflation`` since."""
-    month = F.col("year_month")
-    index = price_index.where(month.between(101, 999912) & (month % 100).between(1, 12))
-    levels = index.where(_usable("price_level"))
-    base = (levels.where(month == base_month) if base_month else levels).orderBy(-month).first()
+def _with_prices(dated: DataFrame, index: DataFrame, base_month: int | None) -> DataFrame:
+    """Add ``base_month``, and for each row's ``year_month`` the ``unit`` and ``inflation`` since."""
+    month, has_level = F.col("year_month"), _usable("price_level")
+    is_base = has_level & (month == base_month) if base_month else has_level
+    latest_base = F.max(F.when(is_base, F.struct(month, "price_level")))
+    base, last = index.agg(latest_base, F.max(month)).first()
     if base is None and base_month:
         raise ValueError(f"the price index has no level for the base month {base_month}")
 
@@ -136,13 +140,22 @@ def _monthly_prices(price_index: DataFrame, base_month: int | None) -> DataFrame
         for name in ("price_level", "fiscal_unit_reais")
     )
     spans = index.select(
-        F.sequence(month, F.coalesce(F.lead(month).over(in_time) - 1, month)).alias("year_month"),
-        F.lit(base and base.year_month).cast("bigint").alias("base_month"),
+        F.greatest(month, F.lit(0)).alias("since"),
+        F.least(F.coalesce(F.lead(month).over(in_time) - 1, month), F.lit(999912)).alias("until"),
         (F.lit(base and base.price_level) / level).alias("inflation"),
         unit.alias("unit"),
     )
-    filled = spans.withColumn("year_month", F.explode(month))
-    return materialize(filled.where((month % 100).between(1, 12)))
+    prices = materialize(
+        spans.where(F.col("since") <= F.col("until"))
+        .select(F.explode(F.sequence("since", "until")).alias("_month"), "inflation", "unit")
+        .where((F.col("_month") % 100).between(1, 12) | (F.col("_month") == last))
+    )
+    keyed = dated.withColumn("_month", F.when(month > last, last).otherwise(month))
+    return (
+        salted_join(keyed, prices, ["_month"], spread_by="src_order")
+        .withColumn("base_month", F.lit(base and base.year_month).cast("bigint"))
+        .drop("_month")
+    )
 
 
 def _usable(name: str) -> Column:

@@ -89,11 +89,14 @@ def year_panel(notices: DataFrame) -> DataFrame:
     )
 
 
-def prior_record(notices: DataFrame) -> DataFrame:
-    """For each notice, its company's notices of earlier days: the latest, all, and five years'."""
+def prior_record(notices: DataFrame, *keep: str) -> DataFrame:
+    """For each notice, its company's notices of earlier days: the latest, all, and five years'.
+
+    The notice's own columns named in ``keep`` pass through.
+    """
     keys = ["cnpj_pad", "data_auto"]
     named = of_named_companies(notices).select(
-        "src_order", F.col("link_key").alias("cnpj_pad"), "data_auto"
+        "src_order", F.col("link_key").alias("cnpj_pad"), "data_auto", *keep
     )
     in_time = Window.partitionBy("cnpj_pad").orderBy("day")
     # Two growing frames take one pass, where a sliding one would be summed anew for every day.
