@@ -13,7 +13,7 @@ from tests.builders import frame
 # Names that the operators use for their results and working columns, and one that needs quoting.
 CLASHING = """row digest score shard slot leaks leak original size taken times target bucket copies
     line cut position key group payload content kept block document pattern replacements fingerprint
-    start header segment epoch a.b""".split()
+    start header segment epoch salt suspect found runs page link node tokens draw a.b""".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

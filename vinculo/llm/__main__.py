@@ -11,13 +11,16 @@ from vinculo.sources.outputs import Output
 
 JOBS = {
     "toxicity": jobs.toxicity_scores,
+    "exact_duplicates": jobs.exact_duplicate_groups,
     "near_duplicates": jobs.near_duplicate_groups,
     "line_dedup": jobs.documents_without_repeated_lines,
+    "loops": jobs.documents_without_loops,
     "leaks": jobs.benchmark_leaks,
     "pii": jobs.pseudonymized_documents,
     "lm_scores": jobs.language_model_scores,
     "fingerprints": jobs.document_fingerprints,
     "chat": jobs.formatted_conversations,
+    "prefixes": jobs.conversation_prefixes,
     "mix": jobs.source_mix,
     "shards": jobs.shard_manifest,
 }

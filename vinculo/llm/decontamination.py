@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from vinculo.llm import arrays, words
-from vinculo.llm.documents import KEY, beside, digest, readable_text, unpacked
+from vinculo.llm.documents import KEY, digest, readable_text, unpacked, with_findings
 from vinculo.llm.edit_search import Match, PatternSet
 from vinculo.llm.phrase_search import PhraseSet, trimmed, word_count
 from vinculo.operators.aggregates import stack
@@ -94,7 +94,7 @@ def mark_leaks(
         for block in range(blocks)
     )
     found = stack(*passes).groupBy(*KEY).agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
-    return unpacked(beside(docs, found, "text"), {"leaks": F.coalesce("leaks", F.array())})
+    return unpacked(with_findings(docs, found, "text"), {"leaks": F.coalesce("leaks", F.array())})
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:

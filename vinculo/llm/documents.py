@@ -7,7 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vinculo.llm.spreading import KeyFilter
+from vinculo.operators.aggregates import stack
 from vinculo.operators.joins import join_on
+from vinculo.runtime.scratch import materialize
 
 # With the digest, documents stay apart even where their ids are null or repeated.
 KEY = ("doc_id", "digest")
@@ -23,14 +26,18 @@ def digest(*columns: Column | str) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns)).alias("digest")
 
 
-def beside(docs: DataFrame, findings: DataFrame, *content: str) -> DataFrame:
-    """Each document as the struct ``row``, next to the findings for its id and ``content`` digest.
+def with_findings(docs: DataFrame, findings: DataFrame, *content: str) -> DataFrame:
+    """Each document as the struct ``row``, next to any findings for its id and ``content`` digest.
 
-    Inside the struct, no column of the caller's can clash with one of the operator's. Keys repeat
-    only where whole rows do, and adaptive execution splits such a partition of this join.
+    Inside the struct, no column of the caller's can clash with one of the operator's. Documents
+    that surely have no finding go around the join. Its keys repeat only where whole rows do, and
+    adaptive execution splits such a partition.
     """
+    findings = materialize(findings)
     rows = docs.select("doc_id", digest(*content), F.struct("*").alias("row"))
-    return join_on(rows, findings, KEY, match_nulls=True)
+    marked = KeyFilter(findings, "doc_id").mark(rows)
+    joined = join_on(marked.where("suspect"), findings, KEY, match_nulls=True)
+    return stack(joined, marked.where(~F.col("suspect"))).drop("suspect")
 
 
 def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:

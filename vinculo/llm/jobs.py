@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from vinculo.llm import (
     chat,
     decontamination,
+    exact_dedup,
     fingerprints,
     line_dedup,
     lm_scoring,
     mixing,
     near_duplicates,
+    periodic_runs,
     pii,
+    prefix_trie,
     sharding,
     toxicity,
 )
@@ -33,6 +36,14 @@ SECRET_SETTING = "spark.vinculo.surrogateSecret"
 
 _TRIAL_SECRET = "for trial runs only"
 
+# What ``exact_duplicate_groups`` returns where ids are unique, as DuckDB SQL.
+EXACT_DUPLICATE_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -144,3 +155,19 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every text without later copies of runs of 50 characters or more, and of common lines."""
     docs = read_table(spark, data_dir, "documents")
     return line_dedup.remove_repeated_lines(docs.select("doc_id", "text"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of identical texts, of which the largest id is kept."""
+    return exact_dedup.exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of a conversation, with its members and the bytes that sharing saves."""
+    return prefix_trie.prefix_trie(read_table(spark, data_dir, "conversations"))
+
+
+def documents_without_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with its periodic runs cut down to one period, and where those runs were."""
+    marked = periodic_runs.mark_periodic_runs(read_table(spark, data_dir, "documents"))
+    return marked.select("doc_id", F.col("collapsed").alias("text"), "runs", "n_dropped_words")

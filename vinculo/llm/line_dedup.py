@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinculo.llm.documents import KEY, beside, digest, unpacked
+from vinculo.llm.documents import KEY, digest, unpacked, with_findings
 from vinculo.llm.expressions import let
 from vinculo.llm.lcp_intervals import longest_earlier_matches
 from vinculo.llm.suffix_array import suffix_array
@@ -46,7 +46,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_count: int =
     )
     copies = join_on(stretches, originals, [*KEY, "line"], "left_anti", match_nulls=True)
     runs = _copied_runs(copies).union(_later_runs(originals))
-    return _without(beside(docs, _covered_lines(runs), "text"))
+    return _without(with_findings(docs, _covered_lines(runs), "text"))
 
 
 def _corpus_order() -> Column:

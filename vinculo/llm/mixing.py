@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo.functions.numbers import is_finite, total
-from vinculo.llm.documents import KEY, beside, digest
+from vinculo.llm.documents import KEY, digest, with_findings
 from vinculo.operators.joins import join_on, salted_join
 from vinculo.operators.numbering import sum_before, with_sums_before
 from vinculo.runtime.scratch import materialize
@@ -121,7 +121,7 @@ def row_by_row(plan: DataFrame) -> DataFrame:
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row of ``docs``, unchanged, as many times as ``plan_mix`` decided; maybe not at all."""
-    decided = beside(docs, plan.select(*KEY, "times"), "source", "text")
+    decided = with_findings(docs, plan.select(*KEY, "times"), "source", "text")
     repeated = decided.withColumn("epoch", F.explode(F.array_repeat(F.lit(0), F.col("times"))))
     return repeated.select("row.*")
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from vinculo.llm.arrays import GOLDEN, mix
+from vinculo.llm.arrays import GOLDEN, bounds_of, mix
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 40
@@ -18,7 +19,8 @@ _LONG_WORD_BYTES = 40
 _SYMBOL_BLOCKS = ((0xC2, 2), (0xE2, 3))
 
 
-class Words(NamedTuple):
+@dataclass(frozen=True)
+class Words:
     """Byte ranges of ``data``. Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``."""
 
     data: np.ndarray
@@ -41,6 +43,12 @@ class Words(NamedTuple):
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + self.lengths[word]])
         return hashes
 
+    def ids(self) -> np.ndarray:
+        """A number for every word, the same for two exactly if their bytes are."""
+        buffers = map(pa.py_buffer, (bounds_of(self.lengths), self.data[self.inside]))
+        spelled = pa.LargeStringArray.from_buffers(len(self.lengths), *buffers)
+        return spelled.dictionary_encode().indices.to_numpy()
+
     def joined(self) -> str:
         """All words of the batch, each followed by one blank."""
         kept = self.inside | np.roll(self.inside, 1)
@@ -48,18 +56,23 @@ class Words(NamedTuple):
 
     def span(self, text: int, first: int, last: int) -> tuple[int, int]:
         """Where the word ``first`` starts and ``last`` ends, in code points of their text."""
-        edges = (self.starts[first], self.starts[last] + self.lengths[last])
-        return tuple(len(self.data[self.offsets[text] : edge].tobytes().decode()) for edge in edges)
+        edges = [self.offsets[text], self.starts[first], self.starts[last] + self.lengths[last]]
+        origin, start, end = (edges - np.searchsorted(self._continuation_bytes, edges)).tolist()
+        return start - origin, end - origin
 
     def load(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each start, as one number."""
         eights = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=(1,))
         return eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
+    @cached_property
+    def _continuation_bytes(self) -> np.ndarray:
+        return np.flatnonzero(self.data >> 6 == 0b10)
+
 
-def blank_separated(texts: pa.Array) -> Words:
-    """Whatever stands between ASCII white space, with A-Z in lower case."""
-    data, offsets = _padded(pc.ascii_lower(texts))
+def blank_separated(texts: pa.Array, fold_case: bool = True) -> Words:
+    """Whatever stands between ASCII white space, by default with A-Z in lower case."""
+    data, offsets = _padded(pc.ascii_lower(texts) if fold_case else texts)
     return _cut(data, offsets, (data != ord(" ")) & ~_between(data, "\t", "\r"))
 
 
