@@ -42,7 +42,8 @@ def with_findings(docs: DataFrame, findings: DataFrame, *content: str) -> DataFr
 
 def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The fields of ``row`` followed by ``results``; one of the same name takes a field's place."""
-    added = {name.lower(): value.alias(name) for name, value in results.items()}
+    found = F.struct(*(value.alias(name) for name, value in results.items())).alias("found")
+    added = {name.lower(): F.col("found")[name].alias(name) for name in results}
     fields = rows.schema["row"].dataType.names
     kept = [added.pop(name.lower(), F.col("row")[name].alias(name)) for name in fields]
-    return rows.select(*kept, *added.values())
+    return rows.select("row", found).select(*kept, *added.values())

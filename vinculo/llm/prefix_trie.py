@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vinculo.llm import arrays
-from vinculo.llm.spreading import salted
+from vinculo.llm.spreading import salted, with_totals
 from vinculo.llm.ternary_tree import NODES, Path, TernaryTree
 from vinculo.operators.aggregates import stack
 from vinculo.operators.joins import salted_join
@@ -79,10 +79,7 @@ def _encoded_turns(messages: DataFrame, tokens: Column | None) -> DataFrame:
             F.monotonically_increasing_id().alias("number"),
         )
     )
-    turns = salted(stored, "number")
-    first = F.min(F.min("number")).over(Window.partitionBy("content"))
-    dictionary = turns.groupBy("content", "salt").agg(first.alias("turn_id"))
-    return turns.join(dictionary, ["content", "salt"])
+    return with_totals(salted(stored, "number"), ["content"], turn_id=(F.min, "number"))
 
 
 def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:

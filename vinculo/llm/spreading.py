@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo.runtime.scratch import materialize
@@ -16,15 +18,24 @@ def shuffle_tasks(rows: DataFrame) -> int:
 
 
 def salted(rows: DataFrame, *identity: Column | str) -> DataFrame:
-    """Add a ``salt`` that deals the rows of any key over all tasks, by what tells them apart.
-
-    Totals are then taken per key and salt, combined in a window by key, and joined back on both.
-    That serves any number of hot keys without looking for them, and a rare key stays one row.
-    """
+    """Add a ``salt`` that deals the rows of any key over all tasks, by what tells them apart."""
     n_salts = max(_MIN_SALTS, shuffle_tasks(rows))
     return rows.withColumn("salt", F.pmod(F.hash(*identity), F.lit(n_salts)))
 
 
+def with_totals(
+    rows: DataFrame, keys: Sequence[str], **totals: tuple[Callable[..., Column], Column | str]
+) -> DataFrame:
+    """Add to ``salted`` rows some totals of their key, each as ``sum``, ``min`` or ``max`` of a value.
+
+    Totals are taken per key and salt, combined in a window by key, and joined back on both. That
+    serves any number of hot keys without looking for them, and a rare key stays one row.
+    """
+    by_key = Window.partitionBy(*keys)
+    combined = (of(of(value)).over(by_key).alias(name) for name, (of, value) in totals.items())
+    return rows.join(rows.groupBy(*keys, "salt").agg(*combined), [*keys, "salt"])
+
+
 class KeyFilter:
     """Tells, without a shuffle, which rows may have one of the keys of a table.
 
