@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import frame
@@ -16,17 +19,18 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from vinculo.llm import jobs
-from vinculo.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from vinculo.llm.toxicity import drop_toxic, fit_toxicity, hashed_terms, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
 
 
-def examples(count: int, seed: int) -> list[tuple[str, int]]:
+def examples(count: int, seed: int, filler: int = 12) -> list[tuple[str, int]]:
     """Made up, so that every word alone is as common in toxic texts as in clean ones."""
     rng, made = random.Random(seed), []
     for _ in range(count):
         tone, topic = rng.randrange(2), rng.randrange(2)
-        words = [*prose(rng, 12, 200), ["rotten", "splendid"][tone], ["martians", "purges"][topic]]
+        words = [["rotten", "splendid"][tone], ["martians", "purges"][topic]]
+        words += prose(rng, filler, 200)
         made.append((" ".join(rng.sample(words, len(words))), int(tone == topic)))
     return made
 
@@ -41,10 +45,41 @@ def model(spark):
     return fitted(spark, examples(1_200, seed=1))
 
 
-def test_pairs_of_terms_decide_where_no_single_term_can(spark, model):
-    texts, labels = zip(*examples(300, seed=2))
+def accuracy(spark, model, made: list[tuple[str, int]]) -> float:
+    texts, labels = zip(*made)
     scored = score_toxicity(numbered(spark, texts), model).collect()
-    assert np.mean([(row.score >= 0.7) == labels[row.doc_id] for row in scored]) > 0.95
+    return np.mean([(row.score >= 0.7) == labels[row.doc_id] for row in scored])
+
+
+@pytest.mark.parametrize("filler", [12, 300])
+def test_pairs_of_terms_decide_where_no_single_term_can(spark, filler):
+    model, unseen = fitted(spark, examples(1_200, 1, filler)), examples(300, 2, filler)
+    assert accuracy(spark, model, unseen) > 0.95
+    additive = replace(model, pairs=model.pairs._replace(factors=0 * model.pairs.factors))
+    assert accuracy(spark, additive, unseen) < 0.8
+
+
+def test_vectors_carry_over_to_pairs_that_training_never_saw(spark):
+    # Made up: a tone and a topic are toxic together if their numbers are both even or both odd.
+    rng, seen, unseen = random.Random(42), [], []
+    vocabulary, zipf = prose(rng, 20_000, 10**9), np.cumsum(1 / np.arange(1, 20_001)).tolist()
+    for _ in range(5_000):
+        tone, topic = rng.randrange(12), rng.randrange(12)
+        filler = rng.choices(vocabulary, cum_weights=zipf, k=rng.randrange(50, 550))
+        made = " ".join([*filler, f"to{tone}", f"tp{topic}"]), int((tone - topic) % 2 == 0)
+        (unseen if tone // 2 == topic // 2 else seen).append(made)
+    assert accuracy(spark, fitted(spark, seen), unseen) > 0.95
+
+
+def test_score_is_the_explicit_sum_over_terms_and_pairs(spark, model):
+    texts, pairs = [text for text, _ in examples(20, seed=3)], model.pairs
+    for row in score_toxicity(numbered(spark, texts), model).collect():
+        terms = hashed_terms(pa.array([row.text]), model.hash_bits).renumbered(model.places())
+        present = np.flatnonzero(np.isin(pairs.terms, terms.columns))
+        logit = model.bias[0] + model.weights[terms.columns] @ terms.values
+        logit += pairs.bias + pairs.weights[present].sum()
+        logit += sum(one @ other for one, other in combinations(pairs.factors[present], 2))
+        assert row.score == pytest.approx(1 / (1 + np.exp(-logit)), rel=1e-4)
 
 
 def test_held_out_labels_of_the_supplied_documents_are_predicted(spark, supplied):
@@ -77,7 +112,7 @@ def test_the_sample_is_bounded_and_the_same_however_rows_are_partitioned(spark):
     docs = numbered(spark, (f"w{number // 3} x{number}" for number in range(300)))
     labels = frame(spark, [(number, number % 2) for number in range(300)], LABELS)
     one, other = (fit_toxicity(rows, labels, steps=5) for rows in (docs, docs.repartition(5)))
-    assert len(one.buckets) == 100 and np.array_equal(one.factors, other.factors)
+    assert len(one.buckets) == 100 and np.array_equal(one.weights, other.weights)
     assert len(fit_toxicity(docs, labels, max_examples=30, steps=5).buckets) <= 10
 
 

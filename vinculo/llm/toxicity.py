@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, 2010).
 
-Besides a weight, every term has a short vector, and each pair of terms in a text adds the product
-of their vectors to its score. The model can thus learn that an insult is harmless beside a thing
-and toxic beside a group of people, which no sum of weights can express.
+Every term has a weight, which counts with the root of its frequency. Terms that interact also have
+a short vector, and each pair of them in a text adds the product of their vectors to its score,
+however long the text. The model can thus learn that an insult is harmless beside a thing and toxic
+beside a group of people, which no sum of weights can express; see ``interactions``.
 
 The model is fitted on a bounded sample of labelled documents, and its size is bounded by the number
 of hash buckets. Scoring reads each whole text once and shuffles nothing.
@@ -10,7 +11,8 @@ of hash buckets. Scoring reads each whole text once and shuffles nothing.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,14 @@ from pyspark.sql import functions as F
 
 from vinculo.llm import arrays, words
 from vinculo.llm.documents import readable_text
+from vinculo.llm.interactions import (
+    Interactions,
+    balanced_shares,
+    learn_interactions,
+    losses,
+    no_interactions,
+    probabilities,
+)
 
 THRESHOLD = 0.7
 
@@ -28,8 +38,11 @@ _STEM_BYTES = (5, 6, 7)
 
 _MIN_EXAMPLES_PER_TERM = 3
 _BATCH_PER_LABEL = 32
-_INITIAL_FACTOR = 0.05
-_WEIGHT_RATE = 40.0
+_ROWS_AT_ONCE = 512
+# Validation chooses among these; without enough rows for it, the first applies.
+_WEIGHT_RATES = (32.0, 2.0, 8.0, 128.0)
+_VALIDATE_ONE_IN = 5
+_MIN_VALIDATING_PER_LABEL = 10
 _BASE_STRENGTH = 0.1
 # The likelihood-ratio statistic at which a term's association with the label counts half.
 _HALF_EVIDENCE = 6.0
@@ -53,6 +66,14 @@ class Terms(NamedTuple):
         known = np.flatnonzero(columns >= 0)
         return Terms(columns[known], self.values[known], np.searchsorted(known, self.bounds))
 
+    def presence(self, columns: np.ndarray, n_columns: int) -> np.ndarray:
+        """Whether each row has each of some ``columns``, as a dense table."""
+        places = np.full(n_columns, -1, np.int32)
+        places[columns] = np.arange(len(columns))
+        found, table = self.renumbered(places), np.zeros((len(self.bounds) - 1, len(columns)), bool)
+        table[arrays.owners_of(found.bounds), found.columns] = True
+        return table
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -62,7 +83,7 @@ class FactorizationMachine:
     buckets: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
-    factors: np.ndarray
+    pairs: Interactions
 
     def places(self) -> np.ndarray:
         """For every hash bucket, its row of parameters or -1."""
@@ -70,13 +91,21 @@ class FactorizationMachine:
         places[self.buckets] = np.arange(len(self.buckets))
         return places
 
-    def forward(self, terms: Terms) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's probability and sum of vectors. All pairs cost time linear in the terms."""
-        vectors = self.factors.take(terms.columns, axis=0) * terms.values[:, None]
-        sums = arrays.piece_sums(vectors, terms.bounds)
-        alone = self.weights[terms.columns] * terms.values - 0.5 * _squared(vectors)
-        logits = self.bias + arrays.piece_sums(alone, terms.bounds) + 0.5 * _squared(sums)
-        return 0.5 + 0.5 * np.tanh(0.5 * logits), sums
+    def logits(self, terms: Terms) -> np.ndarray:
+        """The log odds of texts whose terms are numbered by ``places``."""
+        weighted = self.weights[terms.columns] * terms.values
+        logits = self.bias + arrays.piece_sums(weighted, terms.bounds)
+        if self.pairs.terms.size:
+            logits += self.pairs.logits(terms.presence(self.pairs.terms, len(self.buckets)))
+        return logits
+
+
+class _Settings(NamedTuple):
+    hash_bits: int
+    rank: int
+    pair_candidates: int
+    steps: int
+    seed: int
 
 
 def fit_toxicity(
@@ -86,6 +115,7 @@ def fit_toxicity(
     max_examples: int = 8_000,
     hash_bits: int = 22,
     rank: int = 8,
+    pair_candidates: int = 2_048,
     steps: int = 400,
     seed: int = 0,
 ) -> FactorizationMachine:
@@ -95,6 +125,9 @@ def fit_toxicity(
     id and collected, as hashed terms, for the fit. Rows with a null id or label are ignored. An id
     or a text that repeats counts once, as toxic if any of its labels says so. Without any
     example, every text scores 0.5.
+
+    A fifth of the sample validates the learning rate and the interactions. Those are sought among
+    the ``pair_candidates`` terms that are most frequent or most telling, in memory for their square.
     """
     sample = _examples(docs, labels, max_examples, hash_bits, seed)
     toxic = sample["toxic"].to_numpy().astype(bool)
@@ -102,18 +135,21 @@ def fit_toxicity(
     bounds = arrays.bounds_of(buckets.value_lengths().to_numpy())
     terms = Terms(buckets.flatten().to_numpy(), values.flatten().to_numpy(), bounds)
     order = np.argsort(sample["digest"].to_numpy())
-    return _train(terms, toxic, order, hash_bits, rank, steps, seed)
+    return _train(terms, toxic, order, _Settings(hash_bits, rank, pair_candidates, steps, seed))
 
 
 def toxicity_score(model: FactorizationMachine) -> Column:
-    """The probability that ``text`` is toxic. A null or empty text gets the model's base rate."""
+    """The probability that ``text`` is toxic. A null or empty text is scored by the bias alone.
+
+    Both labels weigh the same in training, so this presumes even odds, not the corpus's own.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         places, scores = model.places(), np.empty(len(texts))
         for part in arrays.text_slices(texts):
             terms = hashed_terms(texts[part], model.hash_bits)
-            scores[part], _ = model.forward(terms.renumbered(places))
+            scores[part] = probabilities(model.logits(terms.renumbered(places)))
         return pa.array(scores)
 
     return score(readable_text())
@@ -185,50 +221,73 @@ def _examples(
 
 
 def _train(
-    terms: Terms, toxic: np.ndarray, order: np.ndarray, bits: int, rank: int, steps: int, seed: int
+    terms: Terms, toxic: np.ndarray, order: np.ndarray, settings: _Settings
 ) -> FactorizationMachine:
-    """Minimize the logistic loss by gradient descent, on batches with both labels equally often."""
-    random = np.random.default_rng(seed)
-    buckets, strengths = _term_strengths(terms, toxic)
-    rates = (_WEIGHT_RATE * strengths**2).astype(np.float32)
-    factors = random.normal(0, _INITIAL_FACTOR, (len(buckets), rank)).astype(np.float32)
-    model = FactorizationMachine(bits, buckets, np.zeros(1), np.zeros_like(rates), factors)
-    places = model.places()
-    classes = [order[toxic[order] == label] for label in np.unique(toxic)]
-    for step in range(steps if classes else 0):
-        chosen = np.concatenate([random.choice(rows, _BATCH_PER_LABEL) for rows in classes])
+    """Choose the rate and the interactions on a split, and then fit the weights on all rows."""
+    labels, validating = toxic[order], np.arange(len(order)) % _VALIDATE_ONE_IN == 0
+    rate, buckets, pairs = _WEIGHT_RATES[0], [], no_interactions(settings.rank)
+    if np.bincount(labels[validating], minlength=2).min() >= _MIN_VALIDATING_PER_LABEL:
+        trials, promise = _fit_weights(terms, toxic, order[~validating], _WEIGHT_RATES, settings)
+        candidates = np.argsort(-promise, kind="stable")[: settings.pair_candidates]
+        places, scored, present = trials[0].places(), [], []
+        for rows in np.array_split(order, 1 + len(order) // _ROWS_AT_ONCE):
+            part = terms.rows(rows).renumbered(places)
+            scored.append([trial.logits(part) for trial in trials])
+            present.append(part.presence(candidates, len(promise)))
+        logits = np.hstack(scored)
+        best = np.argmin(losses(logits, labels) @ balanced_shares(labels, validating))
+        present = np.vstack(present)
+        pairs = learn_interactions(present, labels, logits[best], validating, settings.rank)
+        rate, buckets = _WEIGHT_RATES[best], trials[best].buckets[candidates[pairs.terms]]
+    (model,), _ = _fit_weights(terms, toxic, order, [rate], settings)
+    return replace(model, pairs=pairs._replace(terms=np.searchsorted(model.buckets, buckets)))
+
+
+def _fit_weights(
+    terms: Terms, toxic: np.ndarray, rows: np.ndarray, rates: Sequence[float], settings: _Settings
+) -> tuple[list[FactorizationMachine], np.ndarray]:
+    """A model without interactions for each rate, and how promising each of their terms is.
+
+    They minimize the logistic loss by gradient descent, on batches with both labels equally often.
+    """
+    random = np.random.default_rng(settings.seed)
+    classes = [rows[toxic[rows] == label] for label in (True, False)]
+    buckets, seen, strengths = _term_strengths(terms, classes, settings.hash_bits)
+    blank = no_interactions(settings.rank)
+    models = [
+        FactorizationMachine(settings.hash_bits, buckets, np.zeros(1), weights, blank)
+        for weights in np.zeros((len(rates), len(buckets)), np.float32)
+    ]
+    places, steps = models[0].places(), settings.steps
+    for step in range(steps if len(rows) else 0):
+        chosen = np.concatenate([random.choice(it, _BATCH_PER_LABEL) for it in classes if len(it)])
         columns, values, bounds = batch = terms.rows(chosen).renumbered(places)
-        probabilities, sums = model.forward(batch)
         pace = min(1.0, 2 - 2 * step / steps) / len(chosen)
-        errors = (pace * (probabilities - toxic[chosen])).astype(np.float32)
-
-        owners = arrays.owners_of(bounds)
-        slopes = errors[owners] * values
-        partners = sums[owners] - factors[columns] * values[:, None]
-        model.bias[:] -= errors.sum()
-        np.subtract.at(model.weights, columns, rates[columns] * slopes)
-        for factor, partner in zip(factors.T, partners.T):
-            np.subtract.at(factor, columns, slopes * partner)
-    return model
+        reach = pace * values * strengths[columns] ** 2
+        for model, rate in zip(models, rates):
+            errors = (probabilities(model.logits(batch)) - toxic[chosen]).astype(np.float32)
+            model.bias[:] -= pace * errors.sum()
+            np.subtract.at(model.weights, columns, np.repeat(rate * errors, np.diff(bounds)) * reach)
+    return models, seen * strengths
 
 
-def _term_strengths(terms: Terms, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth learning, each with its log count ratio, shrunk if it could be chance.
+def _term_strengths(
+    terms: Terms, classes: Sequence[np.ndarray], hash_bits: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets worth learning, their examples, and their log count ratios, shrunk if doubtful.
 
-    Weights learn in proportion to this. Otherwise the many rare words of a toxic example would
-    explain it before the few toxic ones do.
+    Weights learn in proportion to the latter. Otherwise the many rare words of a toxic example
+    would explain it before the few toxic ones do.
     """
-    buckets, seen = np.unique(terms.columns, return_counts=True)
-    in_toxic = np.sort(terms.columns[np.repeat(toxic, np.diff(terms.bounds))])
-    hits = np.searchsorted(in_toxic, buckets, "right") - np.searchsorted(in_toxic, buckets)
-    counts = np.stack([hits, seen - hits])
-    shares = (counts.sum(axis=1, keepdims=True) + 1) / (seen.sum() + 2)
+    by_label = np.zeros((2, 1 << hash_bits), np.int32)
+    for counts, rows in zip(by_label, classes):
+        for row in rows:
+            counts[terms.columns[terms.bounds[row] : terms.bounds[row + 1]]] += 1
+    shares = (by_label.sum(axis=1, keepdims=True) + 1) / (by_label.sum() + 2)
+    buckets = np.flatnonzero(by_label[0] + by_label[1] >= _MIN_EXAMPLES_PER_TERM)
+    counts = by_label[:, buckets]
+    seen = counts.sum(axis=0)
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (seen * shares))).sum(axis=0)
     ratio = np.abs(np.subtract(*np.log1p(counts / shares)))
     strengths = _BASE_STRENGTH + ratio * evidence**2 / (evidence**2 + _HALF_EVIDENCE**2)
-    enough = seen >= _MIN_EXAMPLES_PER_TERM
-    return buckets[enough], strengths[enough]
-
-
-def _squared(vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", vectors, vectors)
+    return buckets.astype(np.int32), seen, strengths.astype(np.float32)
