@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hmac
 import ipaddress
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_passed_through, documents, numbered, with_clashing_columns
-from vinculo.llm.entities import GIVEN_NAMES
+from vinculo.llm.__main__ import main
+from vinculo.llm.name_words import GIVEN_NAMES
 from vinculo.llm.pii import pseudonymize
 from vinculo.llm.surrogates import keyed_digest
 
@@ -20,6 +22,7 @@ MENTIONS = {
     "+1 (202) 555-0143": "phone",
     "1-202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
+    "(11) 90000-0199": "phone",
     "架空@例え.テスト": "email",
     "192.0.2.44": "ipv4",
     "2001:db8:0:1:aa:bb:cc:dd": "ipv6",
@@ -45,6 +48,21 @@ LONG_NAMES = {
     "Present: Mary O'Quill Mrs. Inkwell-Smudge": "Present: # #'# Mrs. #-#",
     "Señora Zorbelina, Señor Zorbelino y Madame Plumette": "Señora #a, Señor #o y Madame #ette",
     "Госпожа Небылия и Господин Небылий": "Госпожа #я и Господин #ий",
+    "Mr Pedro Alvorim Fabrano Antonio Xavel Rafalo Bragantim left.": "Mr # # # # # # # left.",
+    "Baruk Odanga met Angelin Merkow and Kelvan Johnsby.": "# # met # # and # #.",
+    "My name is Tindra, and Orvel Young said so.": "My name is #, and # # said so.",
+    "我们请王虚构先生来": "我们请#先生来",
+}
+# Each text, and a pattern for what it becomes.
+SPELLINGS = {
+    "JOHN SMITTLE wrote. John Smittle wrote. SMITTLE left john smittle.": (
+        r"([A-Z]+) ([A-Z]+) wrote\. (?=[A-Z][a-z]+ [A-Z][a-z])(?i:\1 \2) wrote\. "
+        r"\2 left (?=[a-z ]+\.)(?i:\1 \2)\."
+    ),
+    "+1 415-555-0134 or 415-555-0134": r"\+1 ([\d-]{12}) or \1",
+    "+44 20 7946 0958 or 020 7946 0958": r"\+44 ([\d ]{12}) or 0\1",
+    "Dr Long said so. Long ago, Long took long.": r"Dr (\w+) said so\. Long ago, \1 took long\.",
+    "Mrs Ingrith and Mr Andrula": r"Mrs ([AEIOU](?:[^aeiou][aeiou])+[^aeiou]a) and Mr ([A-Z][a-z]+o)",
 }
 # Sentences without blanks, each with the mention that stands at its braces.
 UNSPACED = {
@@ -58,12 +76,13 @@ CLEAN = [
     "",
     "Version 2.0.1.3.4 of 2024-01-15, 3.141592653589793 and The Quillfeather Inn.",
     "Call add::face on items[20::2] at 23:59:59 in Vila da Pedravelha.",
+    "Under the Plumbago Public License, Spam Spam Spam and HTTP GET are free.",
 ]
 
 
 @pytest.fixture(scope="module")
 def rewritten(as_if_large) -> dict:
-    texts = [*MENTIONS, *STORIES, *LONG_NAMES, *CLEAN]
+    texts = [*MENTIONS, *STORIES, *LONG_NAMES, *SPELLINGS, *CLEAN]
     texts += [sentence.format(mention) for sentence, mention in UNSPACED.items()]
     rows = pseudonymize(numbered(as_if_large, texts), "made-up secret").collect()
     assert len(rows) == len(texts)
@@ -131,6 +150,36 @@ def test_assigned_secrets_are_replaced_and_clean_texts_left_alone(rewritten):
     assert [rewritten[text][1:] for text in CLEAN] == [(text, []) for text in CLEAN]
 
 
+@pytest.mark.parametrize(("text", "pattern"), SPELLINGS.items())
+def test_all_forms_of_an_entity_change_alike_and_ordinary_words_stay(rewritten, text, pattern):
+    assert not any(made in text for made in re.fullmatch(pattern, rewritten[text].text).groups())
+
+
+def test_unlisted_names_are_told_from_headings_by_the_corpus(spark):
+    rng = random.Random(45)
+    words = sorted({"".join(rng.choices("aeioubdgklmnprst", k=7)) for _ in range(900)})
+    rng.shuffle(words)
+    ordinary, names, texts = words[:100], set(words[100:]), []
+    for _ in range(300):
+        given, family = (word.title() for word in rng.sample(words[100:], 2))
+        heading, one, other = (" ".join(rng.choices(ordinary, k=k)) for k in (3, 9, 9))
+        texts.append(f"{heading.title()}\n{one} {given} {family} {other}. {family.upper()} {one}.")
+    # One long text too, with some 20,000 mentions.
+    texts.append("\n".join(texts * 20))
+
+    becomes = set()
+    for row in pseudonymize(numbered(spark, texts), "made up").collect():
+        old, new = (re.split(r"(\W+)", text.lower()) for text in (texts[row.doc_id], row.text))
+        becomes |= set(zip(old, new, strict=True))
+    assert all((old != new) == (old in names) for old, new in becomes)
+    assert len(becomes) == len(dict(becomes)) == len({new for _, new in becomes})
+
+
+def test_command_line_refuses_to_publish_without_a_secret(spark, tmp_path):
+    with pytest.raises(SystemExit):
+        main(["pii", str(tmp_path), str(tmp_path)])
+
+
 def test_crowded_format_gives_distinct_stand_ins_that_are_nobodys(spark):
     addresses = [".".join(f"{number:04d}") for number in range(0, 10_000, 3)]
     # This made-up key has nothing to replace, so its format is full from the start.

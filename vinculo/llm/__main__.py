@@ -35,6 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = parser.parse_args(arguments)
 
     spark = get_session(command.master)
+    if command.job == "pii" and not spark.conf.get(jobs.SECRET_SETTING, None):
+        parser.error(f"set {jobs.SECRET_SETTING}, or anyone can trace the stand-ins back")
     with Output(spark, f"{command.out_dir}/{command.job}").new_version() as path:
         options = {"out_dir": path} if command.job == "shards" else {}
         JOBS[command.job](spark, command.data_dir, **options).write.parquet(f"{path}/result")

@@ -1,38 +1,18 @@
-"""Detect personal data and credentials with regular expressions."""
+"""Find personal data, credentials and possible names, in one pass of one regular expression."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names that are not also ordinary words, by script and gender.
-GIVEN_NAMES = {
-    ("Latin", "female"): """Alice Ana Anna Barbara Beatriz Camille Carmen Charlotte Claudia Elena
-        Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura
-        Linda Lisa Lucia Margaret Maria Marie Mary Monika Nancy Olivia Patricia Priya Sarah Sofia
-        Sophie Susan""".split(),
-    ("Latin", "male"): """Ahmed Andrew Antonio Carlos Charles Daniel David Diego Edward François
-        George Hans Henry Jacques James João John Jorge José Joseph Juan Jürgen Klaus Lucas Luis
-        Matthew Michael Miguel Mohammed Paul Pedro Peter Pierre Rahul Richard Robert Stefan Thomas
-        William""".split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
-    ("Greek", "female"): "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία".split(),
-    ("Greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος".split(),
-}
-
-# Forms of address that announce a name; the short ones may end in a full stop.
-_SHORT_TITLES = "Dr Mlle Mme Mr Mrs Ms Prof Sr Sra Srta".split()
-_LONG_TITLES = """Frau Herr Madame Monsieur Senhor Senhora Señor Señora Κυρία Κύριος Господин
-    Госпожа""".split()
-
-# Small words that stand between the words of a name, and identify nobody.
-_PARTICLES = ["da", "de", "de la", "del", "di", "dos", "du", "van", "van der", "von"]
+from vinculo.llm import name_words
 
 # Thai, Lao, Chinese, Japanese and Korean, whose letters may touch a number or an address.
 _UNSPACED = r"\u0E00-\u0EFF\u2E80-\uD7AF"
 _UNSPACED_LETTER = rf"[[{_UNSPACED}]&&\p{{L}}]"
-_LETTER = rf"[\p{{L}}&&[^{_UNSPACED}]]"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
 _IN_WORD = rf"[{_LETTER}\p{{N}}]"
 
 _MAILBOX = rf"{_IN_WORD}[{_IN_WORD}._%+-]{{0,63}}+|(?<!\p{{L}}){_UNSPACED_LETTER}{{1,64}}+"
@@ -46,7 +26,8 @@ _NUMBERS = {
     "card": r"(?<!\d[.,])(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "national_id": r"\d{3}-\d{2}-\d{4}|\d{3}\.\d{3}\.\d{3}-\d{2}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}",
+    r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
+    r"|\(0?\d{2}\) ?\d{4,5}[ -]\d{4}|0[1-9]\d{1,3} \d{3,4} \d{4}|0[1-9](?: \d{2}){4}",
 }
 
 # The other formats, by kind.
@@ -67,43 +48,103 @@ GROUPED_KINDS = ("card", "iban", "national_id", "phone")
 _BEFORE, _AFTER = f"(?<!{_IN_WORD})", f"(?!{_IN_WORD})"
 _FORMATS = "|".join([*_CODES.values(), rf"(?=[\d+(])(?:{'|'.join(_NUMBERS.values())})"])
 
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,40}+(?:-?\p{Lu}\p{Ll}{1,40}+)?"
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_TITLE = rf"(?:(?:{'|'.join(_SHORT_TITLES)})\.?|{'|'.join(_LONG_TITLES)}) "
-_BETWEEN = rf"(?:(?:{'|'.join(_PARTICLES)}|\p{{Lu}}\.) ){{0,2}}"
-_NEXT_NAME = rf" {_BETWEEN}(?!{_TITLE}){_NAME}"
-_TWO_CAPITALS = rf"(?=\p{{Lu}}\p{{Ll}}++\.? {_BETWEEN}\p{{Lu}})"
-_PERSON = rf"{_TWO_CAPITALS}(?:(?:{_TITLE}){{1,3}}|(?=(?:{_GIVEN}){_NEXT_NAME}))"
-_PERSON_NAMES = rf"{_PERSON}({_NAME}(?:{_NEXT_NAME}){{0,4}})"
+# Calling codes are a prefix code: these have one or two digits, and all others three.
+_COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}"
+_DIALLING_PREFIX = rf"\A(?:\+(?:{_COUNTRY})|1(?=(?:\D*\d){{10}}\z))?(?:[ .(-]*0)?"
+_CONTEXT_CHARS = 24
+
+
+def _any_of(*lists: Sequence[str]) -> str:
+    return f"(?:{'|'.join(word for words in lists for word in words)})".replace(".", r"\.?")
 
 
-def has_entities(text: Column) -> Column:
-    """Whether anything in a text would be replaced; false for null."""
-    found = text.rlike(f"{_BEFORE}(?:{_FORMATS}|{_PERSON_NAMES}){_AFTER}")
-    return F.coalesce(found, F.lit(False))
+TITLE = f"{_any_of(*name_words.TITLES.values())} "
+INTRODUCTION = f"(?iu:{_any_of(name_words.INTRODUCTIONS)}) "
+CAPITALIZED = rf"\p{{Lu}}{_LETTER}++"
 
+_NO_NAME = f"(?!{TITLE}|(?i:{_any_of(name_words.FUNCTION_WORDS)}){_AFTER}|{_CODES['email']})"
+_NAME = rf"(?=\p{{Lu}}){_NO_NAME}(?:\p{{Lu}}['’])?{CAPITALIZED}(?:-{CAPITALIZED})*+{_AFTER}"
+_BETWEEN = rf"(?:(?:{_any_of(name_words.PARTICLES)}|\p{{Lu}}\.) ){{0,4}}"
+_NEXT_NAME = f" {_BETWEEN}{_NAME}"
+_TWO_CAPITALS = rf"(?=[\p{{L}}\p{{M}}'’-]{{2,64}}+\.? {_BETWEEN}\p{{Lu}})"
+_TITLED = rf"(?:{TITLE})++(?:\p{{Lu}}\. )*+"
+_RUN_START = f"{_TWO_CAPITALS}(?:{_TITLED}|(?={_NAME}{_NEXT_NAME}))|(?<={INTRODUCTION})"
+_RUN = rf"(?=\p{{Lu}})(?:{_RUN_START}){_NAME}(?:{_NEXT_NAME})*+"
 
-def mention_pattern(text: Column) -> Column:
-    """A pattern for all mentions in this text.
+_HONORIFIC = _any_of(*name_words.HONORIFICS.values())
+_UNSPACED_NAME = (
+    rf"(?=[{_UNSPACED}])(?:[{name_words.HAN_SURNAMES}]\p{{IsHan}}{{0,2}}"
+    rf"|(?<!\p{{IsHan}})\p{{IsHan}}{{2,5}}(?=さん)"
+    rf"|(?<!\p{{L}})[{name_words.HANGUL_SURNAMES}]\p{{IsHangul}}{{2}})(?= ?{_HONORIFIC})"
+)
+_CANDIDATE = f"{_BEFORE}(?:{_FORMATS}|{_RUN}){_AFTER}|{_UNSPACED_NAME}"
 
-    A name begins after a form of address or with a known given name, and runs on for up to five
-    capitalized words, past particles and initials. Each of those words is then a mention wherever
-    it stands in the text, so a later bare surname is found as well.
+
+def cut_at_candidates(text: Column, mark: str) -> Column:
+    """A text in pieces, of which every second is a mention or a run of capitalized words.
+
+    A run has several words, or follows a form of address or an introduction, and may be of any
+    length. ``mark`` is any word that no text holds.
     """
-    people = F.regexp_extract_all(text, F.lit(f"{_BEFORE}{_PERSON_NAMES}{_AFTER}"), 1)
-    names = F.array_distinct(F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME), 0))
-    choices = F.concat_ws("|", F.lit(_FORMATS), F.sort_array(names, asc=False))
-    return F.concat(F.lit(f"{_BEFORE}(?:"), choices, F.lit(f"){_AFTER}"))
+    return F.split(F.regexp_replace(text, _CANDIDATE, f"{mark}$0{mark}"), mark)
+
+
+def capitalized_runs(pieces: Column) -> Column:
+    """Each ``run`` among the pieces, with the text just ``before`` and ``after`` it."""
+
+    def described(piece: Column, place: Column) -> Column:
+        before = F.right(F.get(pieces, place - 1), F.lit(_CONTEXT_CHARS)).alias("before")
+        after = F.left(F.get(pieces, place + 1), F.lit(_CONTEXT_CHARS)).alias("after")
+        return F.when((place % 2 == 1) & _is_run(piece), F.struct(before, piece.alias("run"), after))
+
+    return F.array_compact(F.transform(pieces, described))
+
+
+def tokens_of(pieces: Column, by_word: Column, mark: str) -> Column:
+    """The pieces with ``mark`` before each sure mention, and if ``by_word`` the rest cut up."""
+
+    def cut(piece: Column, place: Column) -> Column:
+        words = F.regexp_extract_all(piece, F.lit(f"{_IN_WORD}++|[^{_IN_WORD}]++"), 0)
+        return (
+            F.when((place % 2 == 1) & ~_is_run(piece), F.array(F.concat(F.lit(mark), piece)))
+            .when(by_word, words)
+            .otherwise(F.array(piece))
+        )
+
+    return F.flatten(F.transform(pieces, cut))
+
+
+def opens_sentence(before: Column) -> Column:
+    """Whether a sentence begins after this text; not after a form of address or an initial."""
+    near = F.right(before, F.lit(_CONTEXT_CHARS))
+    ended = near.rlike(r"(?:\A|[.!?\n])[^\p{L}\p{N},;]*\z")
+    return ended & ~near.rlike(rf"(?<!\p{{L}})(?:{TITLE}|\p{{Lu}}\. )\z")
+
+
+def gender_vote(text: Column, forms: Mapping[str | None, Sequence[str]], end: str = "") -> Column:
+    """1 if the text begins with a female form of address, -1 with a male one, and else null."""
+    female, male = (rf"\A ?{_any_of(forms[it])}{end}" for it in (name_words.FEMALE, name_words.MALE))
+    return F.when(text.rlike(female), 1).when(text.rlike(male), -1)
 
 
 def kind_of(mention: Column) -> Column:
-    """The kind of a mention. What has no format of its own was assigned to a secret's name."""
-    formats = {**_CODES, **_NUMBERS, "name": _NAME}
+    """The kind of a sure mention. What has no format of its own was assigned to a secret's name."""
+    formats = {**_CODES, **_NUMBERS, "name": f"{_UNSPACED_LETTER}+"}
     fitting = (F.when(mention.rlike(rf"\A(?:{form})\z"), kind) for kind, form in formats.items())
     return F.coalesce(*fitting, F.lit("secret"))
 
 
+def impersonal_prefix(mention: Column, kind: Column) -> Column:
+    """The country code and trunk zero of a phone number, which depend on where one calls from."""
+    return F.when(kind == "phone", F.regexp_extract(mention, _DIALLING_PREFIX, 0)).otherwise("")
+
+
 def entity_of(mention: Column, kind: Column) -> Column:
     """What all mentions of one entity share, whatever their case and grouping."""
     plain = F.when(kind.isin(*GROUPED_KINDS), F.regexp_replace(mention, r"\P{Alnum}", ""))
     return F.lower(plain.otherwise(mention))
+
+
+def _is_run(candidate: Column) -> Column:
+    # A lone word of sixteen letters is a secret that was assigned, not a name that was introduced.
+    return candidate.rlike(r"\A(?![\w-]{16,}\z)\p{Lu}[\p{L}\p{M} .'’-]++\z")

@@ -2,19 +2,23 @@
 
 All mentions of an entity, in any document and any case or grouping, get the same stand-in, and
 different entities get different ones. Text stays natural for training, and who is who is preserved.
-Only documents that mention something are stored and shuffled; the others pass straight through.
+Each text is searched once, in time linear in its length, and stored with what was found. Only
+documents that may mention something are shuffled.
 """
 
 from __future__ import annotations
 
+import uuid
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vinculo.llm import entities, surrogates
+from vinculo.llm import entities, name_words, people, surrogates
 from vinculo.llm.documents import unpacked
+from vinculo.llm.spreading import KeyFilter
 from vinculo.operators.aggregates import stack
+from vinculo.operators.columns import with_column_once
 from vinculo.operators.joins import salted_join
 from vinculo.runtime.scratch import materialize
 
@@ -25,59 +29,54 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """Rewrite ``text``, and add or replace ``replacements``: each ``kind`` and ``surrogate``.
 
     The kinds are names, mail and IP addresses, phone, card, bank account and national id numbers,
-    and credentials. A stand-in keeps the mention's length, separators, case and script, and whether
-    a card number passes its check. A known given name becomes another of its gender, and any other
-    name keeps an ending that marks one. Without ``secret`` a stand-in can't be traced back; query
-    plans reveal the secret, so guard event logs like the secret itself.
+    and credentials. A stand-in keeps the mention's length, separators, case and script, a phone's
+    country code, and whether a card number passes its check. ``people`` says what counts as a name.
+    Its words are then replaced throughout the document, in any case, except that an ordinary word
+    stays in lower case or alone at the start of a sentence. A known given name becomes another of
+    its gender, and any other name a pronounceable one, gendered by its title or else its ending.
+
+    Without ``secret`` a stand-in can't be traced back; query plans reveal the secret, so guard event
+    logs like the secret itself.
 
     A null or empty text stays as it is. No other column is read, so ids may be null or repeated,
     and repeated rows all stay and are rewritten alike.
     """
     if not secret:
         raise ValueError("stand-ins need a secret")
-    row, text = F.struct("*").alias("row"), F.col("text")
-    # Once stored, the numbers of these documents stay the same for every retry.
-    affected = materialize(
-        docs.where(entities.has_entities(text)).select(
-            row,
-            entities.mention_pattern(text).alias("pattern"),
-            F.monotonically_increasing_id().alias("document"),
-        )
-    )
-    mentions = materialize(_mentions(affected))
-    table = surrogate_table(mentions.select("kind", "entity"), secret)
+    # It starts with a letter, since a digit would lengthen the group number in a replacement.
+    mark = f"m{uuid.uuid4().hex}"
+    searched = materialize(_searched(docs, mark))
+    affected = searched.where(F.col("n_candidates") > 0)
+    runs = affected.select("document", F.posexplode("runs").alias("number", "found"))
+    names = people.named_people(runs["document", "number", "found.*"], searched.select("row.text"))
+    mentions = materialize(_mentions(affected, materialize(names), mark))
+
+    votes = F.when(F.count_if("is_surname") == 0, F.nullifzero(F.sum("female")))
+    found = mentions.groupBy("kind", "entity").agg((votes > 0).alias("female"))
+    table = surrogate_table(found, secret)
     styled = surrogates.styled_like(F.col("mention"), F.col("kind"), F.col("surrogate"))
-    replacement = F.struct("index", F.struct("kind", styled.alias("surrogate")).alias("made"))
-    replacements = (
+    made = F.struct("kind", F.concat("prefix", styled).alias("surrogate")).alias("made")
+    changes = (
         salted_join(mentions, table, ["kind", "entity"], "inner", spread_by="document")
         .groupBy("document")
-        .agg(F.sort_array(F.collect_list(replacement))["made"].alias("replacements"))
-    )
-
-    pieces = F.zip_with(
-        F.split("row.text", F.col("pattern")),
-        "replacements.surrogate",
-        lambda between, surrogate: F.concat_ws("", between, surrogate),
-    )
-    rewritten = unpacked(
-        affected.join(replacements, "document"),
-        {"text": F.array_join(pieces, ""), "replacements": F.col("replacements")},
-    )
-    clean = unpacked(
-        docs.where(~entities.has_entities(text)).select(row),
-        {"replacements": F.array().cast(_REPLACEMENTS)},
+        .agg(F.sort_array(F.collect_list(F.struct("index", made))).alias("changes"))
     )
-    return rewritten.union(clean)
+    clean = searched.where(F.col("n_candidates") == 0).select("row")
+    results = {
+        "text": F.when(F.isnull("changes"), F.col("row.text")).otherwise(_rewritten()),
+        "replacements": F.coalesce("changes.made", F.array().cast(_REPLACEMENTS)),
+    }
+    return unpacked(stack(affected.join(changes, "document", "left"), clean), results)
 
 
 def surrogate_table(found: DataFrame, secret: str) -> DataFrame:
-    """One ``surrogate`` for each distinct ``kind`` and ``entity``, and no two the same.
+    """One ``surrogate`` for each ``kind`` and ``entity``, maybe ``female``, and no two the same.
 
     Known given names trade places, which can't collide. Any other draw is refused if it is a real
     entity, a given name or already in use; of equal draws, the smallest entity's stands. Those
     refused draw again, until none is left.
     """
-    found = materialize(found.distinct())
+    found = materialize(found)
     swaps = surrogates.given_name_swaps(secret)
     is_given = (F.col("kind") == "name") & F.col("entity").isin(*swaps)
     swapped = F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))[F.col("entity")]
@@ -87,24 +86,80 @@ def surrogate_table(found: DataFrame, secret: str) -> DataFrame:
     waiting = found.where(~is_given)
     first_to_draw = F.row_number().over(Window.partitionBy("surrogate").orderBy("entity", "kind"))
     for attempt in count():
-        drawn = surrogates.draw(F.col("kind"), F.col("entity"), secret, attempt)
+        drawn = surrogates.draw(F.col("kind"), F.col("entity"), F.col("female"), secret, attempt)
         in_use = stack(real, *settled).groupBy("surrogate").agg(F.count("*").alias("uses"))
         free = F.isnull("uses") & ~F.col("surrogate").isin(*swaps)
         offers = materialize(
             waiting.withColumn("surrogate", drawn)
             .join(in_use, "surrogate", "left")
-            .select("kind", "entity", "surrogate", (free & (first_to_draw == 1)).alias("stands"))
+            .select(*found.columns, "surrogate", (free & (first_to_draw == 1)).alias("stands"))
         )
         settled.append(offers.where("stands").drop("stands"))
-        waiting = offers.where(~F.col("stands")).select("kind", "entity")
+        waiting = offers.where(~F.col("stands")).select(found.columns)
         if waiting.isEmpty():
-            return stack(*settled)
+            return stack(*settled).drop("female")
 
 
-def _mentions(affected: DataFrame) -> DataFrame:
-    found = F.posexplode(F.regexp_extract_all("row.text", F.col("pattern"), 0))
+def _searched(docs: DataFrame, mark: str) -> DataFrame:
+    """Each ``row`` with its candidates. Once stored, its ``document`` number survives any retry."""
+    rows, pieces = docs.select(F.struct("*").alias("row")), F.col("pieces")
+    n_candidates = F.shiftright(F.size(pieces), 1)
+    cut = entities.cut_at_candidates(F.coalesce("row.text", F.lit("")), mark)
+    tokens = entities.tokens_of(pieces, F.size("runs") > 0, mark)
     return (
-        affected.select("document", found.alias("index", "mention"))
-        .withColumn("kind", entities.kind_of(F.col("mention")))
-        .withColumn("entity", entities.entity_of(F.col("mention"), F.col("kind")))
+        with_column_once(rows, "pieces", cut)
+        .withColumn("runs", entities.capitalized_runs(pieces))
+        .select(
+            "row",
+            "runs",
+            F.when(n_candidates > 0, tokens).alias("tokens"),
+            n_candidates.alias("n_candidates"),
+            F.monotonically_increasing_id().alias("document"),
+        )
     )
+
+
+def _mentions(affected: DataFrame, names: DataFrame, mark: str) -> DataFrame:
+    """The tokens to replace: the marked ones, and the words of each document's ``names``."""
+    padded = F.concat(F.lit(["", ""]), "tokens")
+    shifted = (F.slice(padded, start, F.size("tokens")).alias(f"t{start}") for start in range(1, 6))
+    mention, kind, before, after = map(F.col, ("mention", "kind", "before", "after"))
+    tokens = affected.select("document", F.posexplode(F.arrays_zip(*shifted))).select(
+        "document",
+        F.col("pos").alias("index"),
+        F.concat("col.t1", "col.t2").alias("before"),
+        F.col("col.t3").alias("mention"),
+        F.concat_ws("", "col.t4", "col.t5").alias("after"),
+    )
+    marked = (
+        tokens.where(mention.startswith(mark))
+        .withColumn("mention", F.substr(mention, F.lit(len(mark) + 1)))
+        .withColumn("kind", entities.kind_of(mention))
+        .withColumn("prefix", entities.impersonal_prefix(mention, kind))
+        .withColumn("mention", F.substr(mention, F.length("prefix") + 1))
+        .withColumn("entity", entities.entity_of(mention, kind))
+        .withColumn("female", entities.gender_vote(after, name_words.HONORIFICS))
+    )
+    words = (
+        KeyFilter(names, "document", "entity")
+        .mark(tokens.withColumn("entity", F.lower(mention)))
+        .where("suspect")
+        .join(names, ["document", "entity"])
+        .where(~F.col("ordinary") | people.is_used_as_name(mention, before, after))
+        .withColumns({"kind": F.lit("name"), "prefix": F.lit("")})
+    )
+    return stack(marked, words).drop("before", "after", "suspect", "ordinary")
+
+
+def _rewritten() -> Column:
+    """The ``tokens`` as one text, with the ``changes`` made."""
+
+    def up_to(change: Column, place: Column) -> Column:
+        start = F.zeroifnull(F.get("changes", place - 1)["index"] + 1)
+        # Not by ``slice``, which inside a lambda copies all the tokens for each change.
+        places = F.array_remove(F.sequence(start, change["index"]), change["index"])
+        between = F.transform(places, lambda index: F.get("tokens", index))
+        return F.concat_ws("", between, change["made"]["surrogate"])
+
+    rest = F.slice("tokens", F.element_at("changes", -1)["index"] + 2, F.size("tokens"))
+    return F.concat_ws("", F.transform("changes", up_to), rest)

@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vinculo.llm.entities import GIVEN_NAMES, GROUPED_KINDS
+from vinculo.llm.entities import GROUPED_KINDS
 from vinculo.llm.expressions import let
+from vinculo.llm.name_words import GIVEN_NAMES, HAN_SURNAMES, HANGUL_SURNAMES
 
 # After this many collisions a format is taken to be full, and each further draw is a symbol longer.
 _DRAWS_IN_FORMAT = 8
@@ -46,14 +47,25 @@ _KEPT_HEADS = {
     "secret": "akia|gh[opsu]_|sk-|xox[abp]-",
 }
 
-# Endings that mark the gender of a surname, and of a given name.
+# The top-level domain stays too.
+_KEPT_TAILS = {"email": r"\.\p{L}+"}
+
+# Endings that mark a surname and its gender, a woman's given name, and a man's.
 _SURNAME_ENDINGS = "dóttir|son|ov[aá]?|sk[aiáý]|[ое]ва?|ина?|ск(?:ая|ий)|ο[υύ]|[οόηήαά]ς"
-_GIVEN_ENDINGS = "a|elle|ette|ie|ine|o|us|[ая]|[еи]й|[αάηή]"
+_FEMALE_ENDINGS = "a|elle|ette|ie|ine|[ая]|[αάηή]"
+_MALE_ENDINGS = "o|us|[еи]й"
+
+# By script, what names are made of: consonants, vowels, and a female and a male ending.
+_SYLLABLES = {
+    r"\p{IsCyrillic}": ("бвдзклмнрст", "аеиоу", "а", "ан"),
+    r"\p{IsGreek}": ("βδθκλμνπρτ", "αειο", "α", "ος"),
+    "": ("bdfgklmnrstv", "aaeeiiou", "a", "o"),
+}
 
-# Endings that stay too: top-level domains, and those that mark a gender.
-_KEPT_TAILS = {
-    "email": r"\.\p{L}+",
-    "name": f"(?<=..)(?:{_SURNAME_ENDINGS}|{_GIVEN_ENDINGS})",
+# By script, whole characters: family names, and those common in women's and in men's given names.
+_NAME_CHARACTERS = {
+    r"\p{IsHan}": (HAN_SURNAMES, "芳娜敏静丽娟霞燕玲婷雪梅", "伟强磊军勇杰涛明超刚辉鹏"),
+    r"\p{IsHangul}": (HANGUL_SURNAMES, "서연지은수아윤희미영", "민준현우호성진훈석철"),
 }
 
 
@@ -75,8 +87,11 @@ def keyed_digest(secret: str, message: Column) -> Column:
     return F.sha2(F.concat(outer, once), 256)
 
 
-def draw(kind: Column, entity: Column, secret: str, attempt: int) -> Column:
-    """A stand-in for an entity in its plain form; every ``attempt`` gives an independent one."""
+def draw(kind: Column, entity: Column, female: Column, secret: str, attempt: int) -> Column:
+    """A stand-in for an entity in its plain form; every ``attempt`` gives an independent one.
+
+    ``female`` is a name's gender, or null to go by its ending.
+    """
     head = _by_kind(kind, entity, {name: rf"\A(?:{form})" for name, form in _KEPT_HEADS.items()})
     tail = _by_kind(kind, entity, {name: rf"(?:{form})\z" for name, form in _KEPT_TAILS.items()})
     body = entity.substr(F.length(head) + 1, F.length(entity) - F.length(head) - F.length(tail))
@@ -88,7 +103,8 @@ def draw(kind: Column, entity: Column, secret: str, attempt: int) -> Column:
         growth = _scrambled(extra, F.reverse(seed), is_hex)
         scrambled = F.concat(head, _scrambled(body, seed, is_hex), growth, tail)
         return (
-            F.when(kind == "ipv4", F.concat(_address(entity, seed), growth))
+            F.when(kind == "name", _name(entity, female, seed, F.length(extra)))
+            .when(kind == "ipv4", F.concat(_address(entity, seed), growth))
             .when(kind == "card", let(scrambled, lambda new: _with_luhn_sum_of(entity, new)))
             .otherwise(scrambled)
         )
@@ -110,7 +126,51 @@ def styled_like(mention: Column, kind: Column, surrogate: Column) -> Column:
     growth = F.substr(surrogate, F.regexp_count(mention, F.lit(r"\p{Alnum}")) + 1)
     regrouped = F.concat_ws("", F.transform(F.split(mention, ""), regroup), growth)
     laid_out = F.when(kind.isin(*GROUPED_KINDS), regrouped).otherwise(surrogate)
-    return F.array_join(F.zip_with(F.split(mention, ""), F.split(laid_out, ""), recase), "")
+    recased = F.array_join(F.zip_with(F.split(mention, ""), F.split(laid_out, ""), recase), "")
+    return (
+        F.when(kind != "name", recased)
+        .when(~mention.rlike(r"\p{Lu}"), surrogate)
+        .when(~mention.rlike(r"\p{Ll}"), F.upper(surrogate))
+        .otherwise(F.initcap(surrogate))
+    )
+
+
+def _name(entity: Column, female: Column, seed: Column, growth: Column) -> Column:
+    """A name that can be pronounced, of the entity's script, length and gender."""
+
+    def pick(pool: Column, index: Column) -> Column:
+        return pool.substr(_choice(seed, index, F.length(pool)) + 1, F.lit(1))
+
+    def by_script(table: dict[str, tuple[str, ...]]) -> Column:
+        rows = (F.when(entity.rlike(script), F.lit(list(row))) for script, row in table.items())
+        return F.coalesce(*rows)
+
+    def own(*endings: str) -> Column:
+        allowed = "|".join([_SURNAME_ENDINGS, *endings])
+        return F.regexp_substr(entity, F.lit(rf"(?<=..)(?:{allowed})\z"))
+
+    def of_syllables(parts: Column) -> Column:
+        ending = (
+            F.when(female, F.coalesce(own(_FEMALE_ENDINGS), parts[2]))
+            .when(~female, F.coalesce(own(_MALE_ENDINGS), parts[3]))
+            .otherwise(F.coalesce(own(_FEMALE_ENDINGS, _MALE_ENDINGS), F.lit("")))
+        )
+        length = F.greatest(F.length(entity) - F.length(ending), F.lit(2)) + growth
+        stem = F.transform(F.sequence(length - 1, F.lit(0)), lambda at: pick(parts[at % 2], at))
+        return F.concat_ws("", stem, ending)
+
+    def of_characters(pools: Column) -> Column:
+        given = F.when(female, pools[1]).when(~female, pools[2])
+        given = F.coalesce(given, F.concat(pools[1], pools[2]))
+        places = F.sequence(F.lit(1), F.length(entity) + growth)
+        return F.concat_ws(
+            "", F.transform(places, lambda at: pick(F.when(at == 1, pools[0]).otherwise(given), at))
+        )
+
+    characters = by_script(_NAME_CHARACTERS)
+    return F.when(characters.isNull(), let(by_script(_SYLLABLES), of_syllables)).otherwise(
+        let(characters, of_characters)
+    )
 
 
 def _by_kind(kind: Column, entity: Column, patterns: dict[str, str]) -> Column:
