@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from tests.builders import frame
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_passed_through, documents, numbered, with_clashing_columns
+from vinculo.llm import fingerprints
 from vinculo.llm.fingerprints import K, WINDOW, fingerprint_documents, gram_hashes, likeness, winnow
+from vinculo.llm.neighbours import with_next_text
 
 
 def by_definition(text: str, k: int, window: int) -> tuple[list[int], list[int]]:
@@ -60,3 +65,55 @@ def test_odd_rows_are_fingerprinted_to_their_end(spark):
     assert long.positions[-1] > 1_000_000 - K - WINDOW
     assert_passed_through(result, "fingerprint")
     assert fingerprint_documents(numbered(spark, [])).isEmpty()
+
+
+def test_pieces_of_a_text_give_the_fingerprint_of_the_whole(monkeypatch):
+    monkeypatch.setattr(fingerprints, "_WINDOWS_AT_ONCE", 3)
+    texts = [noise(random.Random(length), length, "ab") for length in range(90)]
+    found = fingerprints.winnow_batch(pa.array(texts), 2, 6).to_pylist()
+    assert [tuple(it.values()) for it in found] == [by_definition(text, 2, 6) for text in texts]
+
+
+def test_ten_million_equal_characters_need_little_more_than_their_result():
+    texts = pa.array([" " * 10_000_000])
+    tracemalloc.start()
+    (found,) = fingerprints.winnow_batch(texts, K, WINDOW)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found["positions"]) == 10_000_000 - K - WINDOW + 2 and peak < 300 << 20
+
+
+def read_spelled(spelling: str) -> tuple[list[int], list[int]]:
+    hashes, positions = [], []
+    for position, _, digits in (word.partition(":") for word in spelling.split()):
+        given = int.from_bytes(bytes.fromhex(digits), "big", signed=True)
+        hashes.append(given if digits else hashes[-1])
+        positions.append(int(position, 16))
+    return hashes, positions
+
+
+def jaccard(one: str, other: str) -> float:
+    first, second = (set(read_spelled(spelling)[0]) for spelling in (one, other))
+    return len(first & second) / len(first | second) if first | second else 1.0
+
+
+def test_likeness_to_the_next_document_follows_from_the_spelled_fingerprints(as_if_large):
+    rng = random.Random(14)
+    shared = noise(rng, 80)
+    texts = [None, "", "a" * 90, *(shared + noise(rng, rng.randrange(60)) for _ in range(300))]
+    ids = [None, *sorted(rng.sample(range(-900, 900), len(texts) - 1))]
+    paired = with_next_text(with_clashing_columns(documents(as_if_large, zip(ids, texts))))
+    compared = fingerprints.compare_texts(paired, ["next_text"])
+    rows = {row.doc_id: row for row in compared.collect()}
+    for place, (row, text) in enumerate(zip(map(rows.get, ids), texts)):
+        own, following = row.text_fingerprint, rows[ids[place - 1]].text_fingerprint
+        assert read_spelled(own) == by_definition(text or "", K, WINDOW)
+        assert row.near_next_text == jaccard(own, following)
+    assert_passed_through(compared)
+
+
+def test_rows_of_one_id_follow_each_other_by_their_text(spark):
+    rows = [(None, "e"), (2, "c"), (2, "c"), (7, "a"), (7, "b")]
+    expected = [(*row, rows[place - 1][1]) for place, row in enumerate(rows)]
+    assert_same_rows(with_next_text(documents(spark, rows)).collect(), expected)
+    assert fingerprints.compare_texts(with_next_text(numbered(spark, [])), ["next_text"]).isEmpty()

@@ -7,20 +7,27 @@ points are thus certain to share a hash, and the positions say where. Nothing is
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vinculo.llm import arrays
-from vinculo.llm.documents import readable_text
+from vinculo.llm.documents import readable_text, unpacked
 
 K = 20
 WINDOW = 31
 
+# A long text is worked through in pieces, so memory goes only to what is chosen.
+_WINDOWS_AT_ONCE = 1 << 16
+
+Chosen = tuple[np.ndarray, np.ndarray]
+
 
 def winnow(text: Column | str, k: int = K, window: int = WINDOW) -> Column:
     """A text's chosen ``hashes``, and the ``positions`` of their k-grams, ascending from 0.
@@ -33,10 +40,7 @@ def winnow(text: Column | str, k: int = K, window: int = WINDOW) -> Column:
 
     @F.arrow_udf("hashes array<bigint>, positions array<int>")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        hashes, positions = zip(*(_winnow(value.as_py(), k, window) for value in texts))
-        bounds = arrays.bounds_of([len(chosen) for chosen in hashes])
-        lists = [pa.ListArray.from_arrays(bounds, np.concatenate(c)) for c in (hashes, positions)]
-        return pa.StructArray.from_arrays(lists, ["hashes", "positions"])
+        return winnow_batch(texts, k, window)
 
     return fingerprint(readable_text(text))
 
@@ -53,6 +57,69 @@ def likeness(one: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
+def compare_texts(
+    rows: DataFrame,
+    others: Sequence[str],
+    spell: Sequence[str] = ("text",),
+    k: int = K,
+    window: int = WINDOW,
+) -> DataFrame:
+    """Replace ``text`` and the ``others`` by their fingerprints and the ``likeness`` between them.
+
+    Each of ``others`` gives ``near_<name>``, and each column in ``spell`` gives the text that
+    ``spelled`` makes as ``<name>_fingerprint``. Null is empty, and other columns pass through unless
+    they have one of those names. A text that the row before had too is not winnowed again.
+    """
+    names = ["text", *others]
+    added = {f"{name}_fingerprint": "string" for name in spell}
+    added |= {f"near_{name}": "double" for name in others}
+    kept = (f"`{name.replace('`', '``')}`" for name in rows.drop(*names).columns)
+    packed = rows.select(
+        *(readable_text(name).alias(name) for name in names), F.struct(*kept).alias("row")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(2 * len(names))
+        def printed(text: str) -> tuple[list[Chosen], np.ndarray]:
+            pieces = list(_winnow(text, k, window))
+            return pieces, _distinct(np.concatenate([_distinct(hashes) for hashes, _ in pieces]))
+
+        def results(*texts: str) -> list:
+            pieces, (own, *theirs) = zip(*map(printed, texts))
+            spellings = [spelled(pieces[names.index(name)]) for name in spell]
+            return [*spellings, *(_jaccard(own, other) for other in theirs)]
+
+        for batch in batches:
+            for part in map(batch.__getitem__, arrays.text_slices(batch["text"])):
+                found = zip(*map(results, *(part[name].to_pylist() for name in names)))
+                yield pa.record_batch([part["row"], *map(pa.array, found)], ["row", *added])
+
+    schema = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in added.items()))
+    compared = packed.mapInArrow(compare, StructType([packed.schema["row"], *schema]))
+    return unpacked(compared, {name: F.col(name) for name in added})
+
+
+def spelled(pieces: Sequence[Chosen]) -> str:
+    """A fingerprint as words ``position:hash`` in hexadecimal; a hash is left out if it repeats."""
+    words = []
+    for hashes, positions in pieces:
+        digits = len(f"{positions.max(initial=0):x}")
+        signs = np.broadcast_to(np.frombuffer(b": ", np.uint8), (len(hashes), 2))
+        table = np.hstack([_hex(positions)[:, -digits:], signs[:, :1], _hex(hashes), signs[:, 1:]])
+        table[1:][hashes[1:] == hashes[:-1], digits:-1] = 0
+        words.append(table.tobytes().replace(b"\0", b"")[:-1].decode())
+    return " ".join(filter(None, words))
+
+
+def winnow_batch(texts: pa.Array, k: int, window: int) -> pa.Array:
+    """The work of ``winnow`` for texts that aren't null."""
+    chosen = [list(_winnow(text.as_py(), k, window)) for text in texts]
+    bounds = arrays.bounds_of([sum(len(hashes) for hashes, _ in pieces) for pieces in chosen])
+    columns = zip(*(piece for pieces in chosen for piece in pieces))
+    lists = [pa.ListArray.from_arrays(bounds, np.concatenate(column)) for column in columns]
+    return pa.StructArray.from_arrays(lists, ["hashes", "positions"])
+
+
 def gram_hashes(text: str, k: int) -> np.ndarray:
     """The Karp-Rabin hash of each k-gram modulo 2**64, scrambled so that minima fall evenly."""
 
@@ -63,11 +130,39 @@ def gram_hashes(text: str, k: int) -> np.ndarray:
     return arrays.mix(_rolled(codes, k, append)).view(np.int64)
 
 
-def _winnow(text: str, k: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _winnow(text: str, k: int, window: int) -> Iterator[Chosen]:
+    """The chosen hashes and their positions, in at least one piece."""
     if not text:
-        return np.empty(0, np.int64), np.empty(0, np.int32)
-    hashes = gram_hashes(text, min(k, len(text)))
-    window = min(window, len(hashes))
+        yield np.empty(0, np.int64), np.empty(0, np.int32)
+        return
+    k, last = min(k, len(text)), -1
+    window = min(window, len(text) - k + 1)
+    overlap = k + window - 2
+    for start in range(0, len(text) - overlap, _WINDOWS_AT_ONCE):
+        grams = gram_hashes(text[start : start + _WINDOWS_AT_ONCE + overlap], k)
+        hashes, positions = _minima(grams, window)
+        positions += start
+        is_repeat = int(positions[0] == last)
+        yield hashes[is_repeat:], positions[is_repeat:]
+        last = positions[-1]
+
+
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def _jaccard(one: np.ndarray, other: np.ndarray) -> float:
+    either = len(_distinct(np.concatenate([one, other])))
+    return (len(one) + len(other) - either) / either if either else 1.0
+
+
+def _hex(numbers: np.ndarray) -> np.ndarray:
+    digits = numbers.astype(">i8").tobytes().hex().encode()
+    return np.frombuffer(digits, np.uint8).reshape(-1, 16)
+
+
+def _minima(hashes: np.ndarray, window: int) -> Chosen:
     minima = _rolled(hashes, window, lambda left, right, _: np.minimum(left, right))
     # The choice moves only where the newest hash is a minimum, or the old minimum has left.
     moves = hashes[window - 1 :] == minima
