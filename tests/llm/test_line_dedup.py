@@ -11,8 +11,9 @@ import pytest
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_passed_through, documents, numbered, with_clashing_columns
+from tests.shuffles import traffic
 from vinculo.llm.lcp_intervals import longest_earlier_matches
-from vinculo.llm.line_dedup import remove_repeated_lines
+from vinculo.llm.line_dedup import line_ids, remove_repeated_lines
 from vinculo.llm.suffix_array import suffix_array
 
 
@@ -60,25 +61,26 @@ def test_intervals_give_longest_earlier_matches_across_blocks(spark, block_bits)
     )
 
 
-def brute_force(texts: list[str], min_chars: int, min_count: int) -> list[str]:
-    counts = Counter(line for text in texts for line in text.split("\n"))
-    common = {(line,) for line, count in counts.items() if count >= min_count and line.strip()}
-    seen, rewritten = set(), []
-    for lines in (tuple(text.split("\n")) for text in texts):
-        cut = set()
+def brute_force(texts: list[str], spare_below: int) -> list[tuple]:
+    """Each text's number, what stays of it, its maximal repeated runs and its spared lines."""
+    seen, results = set(), []
+    for number, lines in enumerate(tuple(text.split("\n") if text else ()) for text in texts):
+        repeats, cut = [], set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = lines[start:end]
-                if run in seen and (len("".join(run)) + len(run) >= min_chars or run in common):
-                    cut.update(range(start, end))
+                if run in seen:
+                    repeats.append(set(range(start, end)))
+                    cut |= repeats[-1] if len("".join(run)) + len(run) >= spare_below else set()
                 seen.add(run)
-        rewritten.append("\n".join(line for n, line in enumerate(lines) if n not in cut))
-    return rewritten
+        maximal = [(min(it), len(it)) for it in repeats if not any(it < other for other in repeats)]
+        kept = "\n".join(line for n, line in enumerate(lines) if n not in cut)
+        results.append((number, kept, maximal, len(set().union(*repeats) - cut)))
+    return results
 
 
-# All, some and none of the repeated short lines are common.
-@pytest.mark.parametrize("min_count", [10, 140, 10_000])
-def test_exactly_the_later_copies_of_long_enough_runs_and_common_lines_go(as_if_large, min_count):
+@pytest.mark.parametrize("spare_below", [0, 11])
+def test_every_maximal_run_is_reported_and_its_later_copies_go(as_if_large, spare_below):
     rng = random.Random(15)
 
     def line() -> str:
@@ -86,25 +88,26 @@ def test_exactly_the_later_copies_of_long_enough_runs_and_common_lines_go(as_if_
 
     texts = ["\n".join(line() for _ in range(rng.randrange(1, 16))) for _ in range(120)]
     texts += [texts[3], texts[4] + "\n", "x\n" * 12]
-    result = remove_repeated_lines(numbered(as_if_large, texts), min_chars=11, min_count=min_count)
-    expected = brute_force(texts, 11, min_count)
-    assert_same_rows(result["doc_id", "text"].collect(), enumerate(expected))
-
-
-def test_short_line_of_hundreds_of_documents_stays_only_in_the_first(spark):
-    # Made up: a footer of 30 characters between lines that occur once.
-    texts = [f"head {n}\nSubscribe to our mailing list!\ntail {n}" for n in range(300)]
-    expected = texts[:1] + [f"head {n}\ntail {n}" for n in range(1, 300)]
-    result = remove_repeated_lines(numbered(spark, texts))
-    assert_same_rows(result["doc_id", "text"].collect(), enumerate(expected))
-
-
-def test_blank_and_rare_lines_stay_beside_a_common_one_and_equal_rows_count_once(spark):
-    rows = [(n, f"own {n}\n\ntenfold\n \u00a0\r" + "\nninefold" * (n > 0)) for n in range(10)]
-    rows += rows[-1:] * 3
-    expected = rows[:1] + [(n, text.replace("tenfold\n", "")) for n, text in rows[1:]]
-    result = remove_repeated_lines(documents(spark, rows))
-    assert_same_rows(result["doc_id", "text"].collect(), expected)
+    result = remove_repeated_lines(numbered(as_if_large, texts), spare_below).collect()
+    found = [(*row[:2], list(map(tuple, row.repeated_runs)), row.n_spared_lines) for row in result]
+    assert_same_rows(found, brute_force(texts, spare_below))
+
+
+def test_short_lines_go_however_often_they_occur_and_other_texts_are_not_shuffled(spark):
+    # Made up: two footers between lines that occur once.
+    footers = ["Subscribe to our mailing list!"] * 300 + ["All rights reserved by the author."] * 2
+    texts = [f"head {n}\n{footer}\ntail {n}" for n, footer in enumerate(footers)]
+    expected = [text if n % 300 == 0 else f"head {n}\ntail {n}" for n, text in enumerate(texts)]
+    untouched = [random.Random(n).randbytes(100_000).hex() for n in range(20)]
+    with traffic(spark) as moved:
+        result = remove_repeated_lines(numbered(spark, texts + untouched))
+        assert_same_rows(result["doc_id", "text"].collect(), enumerate(expected + untouched))
+    assert moved["shuffled_bytes"] < 400_000
+
+
+def test_lines_of_exact_copies_are_spread_over_all_salts(spark):
+    salts = Counter(row.salt for row in line_ids(numbered(spark, ["same"] * 6_400)).collect())
+    assert len(salts) == 64 and max(salts.values()) < 150
 
 
 def test_odd_rows_have_a_fixed_result(spark):

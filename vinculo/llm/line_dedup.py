@@ -4,7 +4,7 @@ Each line becomes a 64-bit id. A line that occurs once can't be part of a repeat
 apart into *stretches* of repeating lines, and equal stretches are settled at once. The distinct
 ones go into a suffix array, where all places at which a run starts form an interval of common
 prefixes. The deepest interval in which a place is not the earliest gives the maximal run that it
-repeats.
+repeats. Only the texts that hold such a run are shuffled.
 """
 
 from __future__ import annotations
@@ -15,149 +15,124 @@ from pyspark.sql import functions as F
 from vinculo.llm.documents import KEY, digest, unpacked, with_findings
 from vinculo.llm.expressions import let
 from vinculo.llm.lcp_intervals import longest_earlier_matches
+from vinculo.llm.spreading import salted, with_totals
 from vinculo.llm.suffix_array import suffix_array
-from vinculo.operators.joins import join_on, salted_join
-from vinculo.operators.numbering import sum_before
+from vinculo.operators.joins import join_on
 from vinculo.runtime.scratch import materialize
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_count: int = 10) -> DataFrame:
-    """Rewrite ``text``, and add or replace ``n_removed_lines`` and ``removed_runs``.
+def remove_repeated_lines(docs: DataFrame, spare_below: int = 0) -> DataFrame:
+    """Rewrite ``text`` without the runs of whole lines that also start at an earlier place.
 
-    A line goes if it lies in a run of whole lines that also starts at an earlier place and has at
-    least ``min_chars`` code points, counting one for each line end. However short, the later copies
-    of a *common* line go too: one that is not blank and occurs ``min_count`` times or more. Only
-    blank lines and rare short ones thus need company to go.
+    Adds or replaces ``repeated_runs``, every maximal such run, and ``removed_runs``, the unbroken
+    stretches that went; each has its ``first_line``, from 0, and its number of ``lines``. To protect
+    source code or layout, ``spare_below`` leaves the runs of fewer code points, counting one for
+    each line end. ``n_spared_lines`` counts what that saved, and ``n_removed_lines`` the rest.
 
     Lines end at line feeds and compare exactly. Earlier means a smaller id, then an earlier line.
-    A removed run has its ``first_line``, from 0, and its number of ``lines``.
-
     A null or empty text stays as it is, and a text that loses all lines becomes empty. Null ids
     come last, and texts that share an id go by their hash. Rows equal in id and text are one
     document and get the same result. Other columns pass through.
     """
-    if min_chars < 2:
-        raise ValueError(f"a run needs more than a line end: {min_chars}")
-    stretches = materialize(_stretches(docs, min_chars, min_count))
+    stretches = materialize(_stretches(materialize(line_ids(docs))))
+    corpus_order = F.struct(F.isnull("doc_id").alias("nameless"), *KEY, "line")
     originals = materialize(
         stretches.groupBy("sequence")
-        .agg(F.min_by(F.struct(*stretches.columns), _corpus_order()).alias("earliest"))
+        .agg(F.min_by(F.struct(*stretches.columns), corpus_order).alias("earliest"))
         .select("earliest.*")
     )
     copies = join_on(stretches, originals, [*KEY, "line"], "left_anti", match_nulls=True)
-    runs = _copied_runs(copies).union(_later_runs(originals))
-    return _without(with_findings(docs, _covered_lines(runs), "text"))
-
-
-def _corpus_order() -> Column:
-    return F.struct(F.isnull("doc_id").alias("nameless"), *KEY, "line")
+    runs = _later_runs(originals).union(copies.select(*KEY, "line", F.size("symbols")))
+    return _without(with_findings(docs, _maximal(runs), "text"), spare_below)
 
 
-def _stretches(docs: DataFrame, min_chars: int, min_count: int) -> DataFrame:
-    """The stretches that are long enough or hold a common line.
-
-    Each has its first ``line``, the line ids as ``symbols``, and their ``traits``: whether a line
-    is ``common``, and its ``need``, which is how many lines from it on make a long enough run, or
-    null if too few are left.
-    """
-    lines = materialize(
-        docs.select("doc_id", digest("text"), "text")
+def line_ids(docs: DataFrame) -> DataFrame:
+    """Each ``line`` with its ``id``, and a ``salt`` that spreads even the lines of exact copies."""
+    lines = (
+        docs.where(F.col("text") != "")
+        .select("doc_id", digest("text"), "text")
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .select(
-            *KEY,
-            "line",
-            F.xxhash64("text").alias("id"),
-            (F.length("text") + 1).alias("chars"),
-            F.col("text").rlike(r"(?U)\S").alias("visible"),
-        )
-        .distinct()
+        .select(*KEY, "line", F.xxhash64("text").alias("id"))
     )
-    repeating = lines.groupBy("id").count().where(F.col("count") > 1)
+    return salted(lines, *KEY, "line")
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Each stretch's first ``line``, and its line ids as ``symbols`` and hashed as ``sequence``."""
     in_document = Window.partitionBy(*KEY).orderBy("line")
-    ahead = Window.partitionBy(*KEY, "stretch").orderBy("offset").rangeBetween(0, min_chars - 1)
-    need = F.when(F.sum("chars").over(ahead) >= min_chars, F.count("*").over(ahead).cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct("line", "id")))
     return (
-        salted_join(lines, repeating, ["id"], "inner", spread_by="digest")
-        .withColumns(
-            {
-                "stretch": F.col("line") - F.row_number().over(in_document),
-                "offset": sum_before("chars", in_document),
-                "common": F.col("visible") & (F.col("count") >= min_count),
-            }
-        )
-        .withColumn("traits", F.struct(need.alias("need"), "common"))
+        with_totals(lines, ["id"], occurrences=(F.sum, F.lit(1)))
+        .where(F.col("occurrences") > 1)
+        .distinct()
+        .withColumn("stretch", F.col("line") - F.row_number().over(in_document))
         .groupBy(*KEY, "stretch")
-        .agg(F.sort_array(F.collect_list(F.struct("line", "id", "traits"))).alias("lines"))
-        .where(F.exists("lines.traits", lambda line: line["need"].isNotNull() | line["common"]))
-        .select(
-            *KEY,
-            F.col("lines")[0]["line"].alias("line"),
-            F.xxhash64("lines.id").alias("sequence"),
-            F.col("lines.id").alias("symbols"),
-            F.col("lines.traits").alias("traits"),
-        )
-    )
-
-
-def _copied_runs(copies: DataFrame) -> DataFrame:
-    """What goes of stretches that came before: all of a long one, or else its common lines."""
-    long_enough = F.col("traits")[0]["need"].isNotNull()
-    whole = copies.where(long_enough).select(*KEY, "line", F.size("symbols").alias("matched"))
-    single = (
-        copies.where(~long_enough)
-        .select(*KEY, "line", F.posexplode("traits.common").alias("position", "common"))
-        .where("common")
-        .select(*KEY, F.col("line") + F.col("position"), F.lit(1))
+        .agg(F.min("line").alias("line"), in_order["id"].alias("symbols"))
+        .select(*KEY, "line", F.xxhash64("symbols").alias("sequence"), "symbols")
     )
-    return whole.union(single)
 
 
 def _later_runs(stretches: DataFrame) -> DataFrame:
-    """Each ``line`` at which a long enough run or common line repeats; the lines ``matched``."""
-    starts = stretches.select(
-        *KEY, "sequence", "line", F.posexplode("traits").alias("position", "traits")
-    )
+    """Each ``line`` from which a run repeats an earlier one, with the most lines ``matched``."""
+    positions = F.explode(F.sequence(F.lit(0), F.size("symbols") - 1)).alias("position")
     suffixes = (
         suffix_array(stretches)
-        .join(starts, ["sequence", "position"])
-        .withColumn("line", F.col("line") + F.col("position"))
-        .select("place", "lcp", *KEY, "line", "traits.*")
-    )
-    repeats = longest_earlier_matches(suffixes, order=[*KEY, "line"])
-    long_enough = F.col("matched") >= F.col("need")
-    return repeats.where(long_enough | F.col("common")).select(
-        *KEY, "line", F.when(long_enough, F.col("matched")).otherwise(1).alias("matched")
+        .join(stretches.select(*KEY, "sequence", "line", positions), ["sequence", "position"])
+        .select("place", "lcp", *KEY, (F.col("line") + F.col("position")).alias("line"))
     )
+    return longest_earlier_matches(suffixes, order=[*KEY, "line"]).select(*KEY, "line", "matched")
 
 
-def _covered_lines(runs: DataFrame) -> DataFrame:
-    """Per document, the numbers of the lines to ``cut``. Overlapping runs name each line once."""
+def _maximal(runs: DataFrame) -> DataFrame:
+    """Per document, the ``runs`` that lie within no other; both their starts and ends ascend."""
     end = F.col("line") + F.col("matched")
     earlier = Window.partitionBy(*KEY).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        runs.withColumn("first_new", F.greatest("line", F.max(end).over(earlier)))
-        .where(F.col("first_new") < end)
+        runs.withColumn("reached", F.zeroifnull(F.max(end).over(earlier)))
+        .where(end > F.col("reached"))
         .groupBy(*KEY)
-        .agg(F.flatten(F.collect_list(F.sequence("first_new", end - 1))).alias("cut"))
+        .agg(F.sort_array(F.collect_list(_run(F.col("line"), end - 1))).alias("runs"))
     )
 
 
-def _without(marked: DataFrame) -> DataFrame:
-    """The documents without the lines whose numbers are in ``cut``."""
-    text, cut = F.col("row")["text"], F.sort_array(F.coalesce("cut", F.array()))
+def _without(marked: DataFrame, spare_below: int) -> DataFrame:
+    text, runs, cut = F.col("row")["text"], F.coalesce("runs", F.array()), F.col("cut")
+
+    def long_enough(lines: Column) -> Column:
+        def reaches(run: Column) -> Column:
+            some = F.slice(lines, run["first_line"] + 1, F.least(run["lines"], F.lit(spare_below)))
+            return F.length(F.array_join(some, "\n")) + 1 >= spare_below
+
+        return F.filter(runs, reaches)
 
     def rejoin(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    def run(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("first_line"), (last - first + 1).alias("lines"))
-
     firsts = F.array_except(cut, F.transform(cut, lambda line: line + 1))
     lasts = F.array_except(cut, F.transform(cut, lambda line: line - 1))
     results = {
-        "text": F.when(F.isnull("cut"), text).otherwise(let(F.split(text, "\n"), rejoin)),
+        "text": F.when(F.size(cut) == 0, text).otherwise(let(F.split(text, "\n"), rejoin)),
         "n_removed_lines": F.size(cut),
-        "removed_runs": F.zip_with(firsts, lasts, run),
+        "removed_runs": F.zip_with(firsts, lasts, _run),
+        "repeated_runs": runs,
+        "n_spared_lines": F.size(_lines_of(runs)) - F.size(cut),
     }
-    return unpacked(marked, results)
+    going = let(F.split(text, "\n"), long_enough) if spare_below > 0 else runs
+    return unpacked(marked.withColumn("cut", let(going, _lines_of)), results)
+
+
+def _run(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first_line"), (last - first + 1).alias("lines"))
+
+
+def _lines_of(runs: Column) -> Column:
+    """The ascending numbers of the lines in some maximal runs, each once though runs overlap."""
+
+    def end(run: Column) -> Column:
+        return run["first_line"] + run["lines"]
+
+    def new_lines(run: Column, place: Column) -> Column:
+        return F.sequence(F.greatest(run["first_line"], end(F.get(runs, place - 1))), end(run) - 1)
+
+    return F.flatten(F.transform(runs, new_lines))
