@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -20,10 +21,12 @@ from tests.llm.corpus import (
     reworded,
     with_clashing_columns,
 )
+from tests.shuffles import traffic
 from tests.test_query_plans import plan_of
 from vinculo.llm import jobs
 from vinculo.llm.components import smallest_reachable
 from vinculo.llm.near_duplicates import MinHash, drop_near_duplicates, near_duplicate_groups
+from vinculo.llm.prefix_filter import smaller_groups
 from vinculo.llm.shingles import agreement, shingle_sets
 
 
@@ -62,6 +65,31 @@ def test_groups_are_exact_whether_or_not_buckets_are_split(as_if_large, size, pe
     assert_same_rows(groups.collect(), brute_force(texts, size, percent))
 
 
+def test_every_pair_at_the_threshold_shares_a_group_after_prefix_filtering(spark):
+    rng = random.Random(43)
+    sets = [rng.sample(range(14), rng.randrange(1, 14)) for _ in range(300)]
+    rows = [(0, doc_id, True, " ".join(map(str, own))) for doc_id, own in enumerate(sets)]
+    members = frame(spark, rows, "group bigint, doc_id bigint, loose boolean, payload string")
+    groups = defaultdict(set)
+    for group, doc_id in smaller_groups(members, shingle_words=1, threshold=0.8).collect():
+        groups[doc_id].add(group)
+    for (one, first), (other, second) in combinations(enumerate(map(set, sets)), 2):
+        assert groups[one] & groups[other] or 5 * len(first & second) < 4 * len(first | second)
+
+
+def test_pages_of_one_template_cost_linear_work_and_lose_no_link(spark):
+    rng, moved = random.Random(44), []
+    template = prose(rng, 104)
+    for count in (400, 1_600):
+        pages = [template + prose(rng, 15, 10**9) for _ in range(count)]
+        docs = numbered(spark, map(" ".join, [*pages, [*pages[7], "more"]]))
+        with traffic(spark) as totals:
+            groups = near_duplicate_groups(docs, MinHash(tile_documents=50))
+            assert groups.where("NOT kept")["doc_id", "component_id"].collect() == [(count, 7)]
+        moved.append(totals["shuffled_bytes"])
+    assert moved[1] < 5 * moved[0]
+
+
 def test_groups_of_the_supplied_documents_are_exact(spark, supplied):
     data_dir = str(supplied / "sf0.001")
     texts = dict(jobs.read_table(spark, data_dir, "documents")["doc_id", "text"].collect())

@@ -3,11 +3,12 @@
 1. Every text gets a signature of hash minima, and equal sets get one representative.
 2. Representatives that agree in a band of the signature share a bucket.
 3. In each bucket, whole signatures are compared; what they connect is a candidate cluster.
-4. In each cluster, the exact Jaccard similarity decides. Only here do texts move, once each.
+4. In each cluster, the exact Jaccard similarity decides. Only here do texts move.
 5. Large-star and small-star turn the confirmed links into components.
 
-No bucket or cluster is capped, and no pairs are listed; ``tiles`` splits the large ones. A pair at
-the threshold is missed at most about once in 50,000 times, and a closer one far more rarely.
+No bucket or cluster is capped, and no pairs are listed. ``tiles`` splits the large ones, and where
+many members are alike but below the threshold, ``prefix_filter`` tells who can link at all. A pair
+at the threshold is missed at most about once in 50,000 times, and a closer one far more rarely.
 """
 
 from __future__ import annotations
@@ -25,15 +26,16 @@ from pyspark.sql import functions as F
 from vinculo.llm import arrays
 from vinculo.llm.components import smallest_reachable
 from vinculo.llm.documents import readable_text
+from vinculo.llm.prefix_filter import smaller_groups
 from vinculo.llm.shingles import agreement, shingle_sets
-from vinculo.llm.tiles import link_within_groups
+from vinculo.llm.spreading import KeyFilter, salted, with_totals
+from vinculo.llm.tiles import Similarity, link_within_groups
 from vinculo.operators.aggregates import top_per_group
 from vinculo.operators.joins import salted_join
 from vinculo.runtime.scratch import materialize
 
 # The chance that banding, and again that comparing signatures, loses a pair at the threshold.
 _MISS_RATE = 1e-5
-_FILTER_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -162,7 +164,13 @@ def _plausible_links(sets: DataFrame, method: MinHash) -> DataFrame:
     members = salted_join(entries, buckets, ["group"], "inner", spread_by="doc_id").join(
         sets.select("doc_id", F.col("signature").alias("payload")), "doc_id"
     )
-    return link_within_groups(members, agreement, method.least_agreement)
+    return link_within_groups(members, agreement, method.least_agreement, _all_as_candidates)
+
+
+def _all_as_candidates(members: DataFrame) -> DataFrame:
+    """Leave a crowded bucket to the exact comparison, which can take it apart."""
+    linked = with_totals(salted(members, "doc_id"), ["group"], other=(F.min, "doc_id"))
+    return linked.select("doc_id", "other")
 
 
 def _confirmed_links(
@@ -175,28 +183,21 @@ def _confirmed_links(
         .agg(F.min("group").alias("group"))
         .join(sets.select("doc_id", "bytes"), "doc_id")
     )
-    load = F.greatest(F.count("*") / method.tile_documents, F.sum("bytes") / method.tile_bytes)
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
-    with_texts = (
-        salted_join(members, sizes, ["group"], spread_by="doc_id")
-        .join(_possibly_among(texts, members).withColumnRenamed("text", "payload"), "doc_id")
-        .distinct()
-    )
-    return link_within_groups(
-        with_texts,
-        lambda payloads: shingle_sets(payloads, method.shingle_words).jaccard(),
-        method.threshold,
-    )
+    wanted = KeyFilter(members, "doc_id").mark(texts).where("suspect")
 
+    def with_texts(grouped: DataFrame, payloads: DataFrame) -> DataFrame:
+        load = F.greatest(F.count("*") / method.tile_documents, F.sum("bytes") / method.tile_bytes)
+        sizes = grouped.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
+        return salted_join(grouped, sizes, ["group"], spread_by="doc_id").join(payloads, "doc_id")
 
-def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All ``rows`` with a wanted id and few others, so that most texts stay out of a shuffle.
+    def jaccard(payloads: pa.Array) -> Similarity:
+        return shingle_sets(payloads, method.shingle_words).jaccard()
 
-    The ids set bits in a table of at most ``_FILTER_WORDS`` rows, which bounds the broadcast. Past
-    some hundred million ids it fills up and lets more rows through, but it never loses one.
-    """
-    word = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_WORDS))
-    bit = F.expr("shiftleft(1L, hash(doc_id) & 63)")
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (F.col("word") == word) & (F.col("bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    def link_crowded(crowded: DataFrame) -> DataFrame:
+        groups = smaller_groups(crowded, method.shingle_words, method.threshold)
+        regrouped = materialize(groups.join(members.drop("group"), "doc_id"))
+        loaded = with_texts(regrouped, crowded.select("doc_id", "payload"))
+        return link_within_groups(loaded, jaccard, method.threshold)
+
+    loaded = with_texts(members, wanted.select("doc_id", F.col("text").alias("payload"))).distinct()
+    return link_within_groups(loaded, jaccard, method.threshold, link_crowded)

@@ -3,8 +3,9 @@
 A task compares the members of one *tile* and returns a link per member, to the smallest id that it
 reaches there. A group that fits in memory is one tile. A larger one is dealt into blocks, and a few
 of its members, the anchors, visit every block. All who reach the most central anchor are connected
-through it. Only the others, the loose ones, must still meet every block, in a second pass. A huge
-group of near copies thus costs work in proportion to its size.
+through it. Only the others, the loose ones, must still meet every block, in a second pass. While
+they fit in one block, that too costs work in proportion to the group's size. Beyond that it would
+be quadratic, so callers say how such *crowded* groups are to be taken apart instead.
 """
 
 from __future__ import annotations
@@ -28,11 +29,17 @@ Similarity = Callable[[int, np.ndarray], np.ndarray]
 Measure = Callable[[pa.Array], Similarity]
 
 
-def link_within_groups(members: DataFrame, measure: Measure, threshold: float) -> DataFrame:
+def link_within_groups(
+    members: DataFrame,
+    measure: Measure,
+    threshold: float,
+    link_crowded: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Links ``(doc_id, other)`` that connect what all pairs of at least ``threshold`` would.
 
     ``members`` has an integer ``group``, ``doc_id``, the ``payload`` to compare, and for its group
     the ``size`` in members and the number of ``blocks`` needed to fit them in memory.
+    ``link_crowded`` gets the members of crowded groups, flagged as ``loose`` or not.
     """
     members = materialize(members)
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -46,24 +53,30 @@ def link_within_groups(members: DataFrame, measure: Measure, threshold: float) -
         anchor=anchor,
         watched=(F.col("blocks") > 1) & (F.col("tile") == home),
     )
-    loose = first.where("loose").select("group", "doc_id")
-    if loose.isEmpty():
-        return first.select("doc_id", "other")
+    links, loose = first.select("doc_id", "other"), first.where("loose").drop("other").distinct()
+    if first.where("loose").isEmpty():
+        return links
 
     counts = loose.groupBy("group").agg(F.count("*").alias("n_loose"))
     unsettled = materialize(
-        salted_join(members, counts, ["group"], "inner", spread_by="doc_id").withColumn(
-            "loose_blocks", F.ceil(F.col("blocks") * F.col("n_loose") / F.col("size"))
-        )
+        salted_join(members, counts, ["group"], "inner", spread_by="doc_id")
+        .withColumn("loose_blocks", F.ceil(F.col("blocks") * F.col("n_loose") / F.col("size")))
+        .join(loose, ["group", "doc_id"], "left")
+        .fillna({"loose": False})
     )
-    visitors = unsettled.join(loose, ["group", "doc_id"], "left_semi").select(
+    is_crowded = F.col("loose_blocks") > 1
+    if link_crowded and not unsettled.where(is_crowded).isEmpty():
+        links = links.union(link_crowded(unsettled.where(is_crowded)))
+        unsettled = unsettled.where(~is_crowded)
+
+    visitors = unsettled.where("loose").select(
         "*", _dealt("loose_blocks").alias("visiting"), F.explode(everywhere).alias("hosting")
     )
     each_visit = F.explode(F.sequence(F.lit(0), F.col("loose_blocks") - 1))
     hosts = unsettled.select("*", each_visit.alias("visiting"), home.alias("hosting"))
     tile = F.col("visiting") * F.col("blocks") + F.col("hosting")
     second = _compare(visitors.unionByName(hosts).withColumn("tile", tile), measure, threshold)
-    return first.union(second).select("doc_id", "other")
+    return links.union(second.select("doc_id", "other"))
 
 
 def _dealt(places: str) -> Column:
