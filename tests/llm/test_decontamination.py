@@ -82,43 +82,49 @@ def test_leaks_are_located_in_odd_documents(spark, block_chars):
     found = [((row.doc_id, row.text), list(map(tuple, row.leaks))) for row in marked.collect()]
     assert len(found) == len(rows)
     assert [dict(found)[row] for row in rows] == [
-        [(7, 0, 2, 2 + len(shouted))],
-        [(7, 3, 1_400_000, 1_400_000 + len(mistyped))],
-        [],
-        *[[(7, 0, 0, len(ITEM) - 1)]] * 2,
+        [(7, 0, 2, 2 + len(shouted), False)],
+        [(7, 3, 1_400_000, 1_400_000 + len(mistyped), False)],
         [],
+        *[[(7, 0, 0, len(ITEM) - 1, False)]] * 2,
         [],
+        [(9, 0, 0, 3, True)],
     ]
     assert_passed_through(marked, "leaks")
 
 
-@pytest.mark.parametrize("block_chars", [40, 10_000])
-def test_short_items_leak_unedited_and_as_whole_words(spark, block_chars):
-    # The questions and the documents are made up for this test.
-    items = [(1, "Who wrote Emma?"), (2, "who wrote emma"), (3, "日本の首都はどこ？"), (4, ITEM)]
+def test_items_of_every_length_leak_as_dynamic_programming_says(spark):
+    rng = random.Random(41)
+    items = ["".join(rng.choices("abcš水", k=length)) for length in range(1, 36)]
+    texts = [f"c{edited(rng, item, edits)}b" for item in items for edits in range(3)]
     expected = {
-        "Quiz: WHO wrote\nEmma? Who wrote Emma?": [(1, 0, 6, 20), (2, 0, 6, 20)],
-        "Who wrote Emmanuel? Who wrote Emma": [(1, 0, 20, 34), (2, 0, 20, 34)],
-        "Anywho wrote Emma": [],
-        "Who wrote Emmy?": [],
-        "So who wrote": [],
-        "Emma did": [],
-        "問題：日本の首都はどこですか": [(3, 0, 0, 14)],
-        "日本の首相はどこ？": [],
-        ITEM: [(4, 0, 0, len(ITEM) - 1)],
+        (text, item): distance
+        for text in range(len(texts))
+        for item in range(len(items))
+        if (distance := least_distance(items[item], texts[text])) <= len(items[item]) // 10
     }
-    docs = numbered(spark, expected).coalesce(1)
-    marked = mark_leaks(docs, benchmark(spark, items), block_chars=block_chars)
-    assert {row.text: list(map(tuple, row.leaks)) for row in marked.collect()} == expected
+    marked = mark_leaks(numbered(spark, texts), benchmark(spark, enumerate(items))).collect()
+    assert {(row.doc_id, it.item_id): it.distance for row in marked for it in row.leaks} == expected
 
 
-def test_short_leaks_are_dropped_and_trivial_items_reported(spark):
+def test_short_items_have_the_same_budget_and_the_caller_judges_trivial_ones(spark):
     # The items and the documents are made up for this test.
-    items = benchmark(spark, [(1, "水的沸点是多少？"), (2, "Yes."), (3, "是的。"), (4, None)])
-    docs = numbered(spark, ["请问水的沸点是多少？", "yes", "是的。"])
-    with pytest.warns(UserWarning, match=r"too trivial.*: \[[234], [234], [234]\]"):
-        kept = drop_leaked(docs, items)
-    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+    question = "在标准大气压下纯净水的沸点是多少度"
+    items = ["Who wrote Evelina I?", f"{question}？", "photosynthesis", "Yes.", "日本の首都はどこ？"]
+    expected = {
+        "Quiz: WHO wrote\nEvelyna I?": [(0, 1, 6, 25, False)],
+        f"请问：{question.replace('净', '浄')}。": [(1, 1, 3, 20, False)],
+        "On photosynthesis, and photosynthesis": [(2, 0, 3, 17, False)],
+        "問題：日本の首都はどこですか": [(4, 0, 3, 14, False)],
+        "yes": [(3, 0, 0, 3, True)],
+        "Who wrote Evelyn A?": [],
+        "日本の首相はどこ？": [],
+    }
+    docs, items = numbered(spark, expected).coalesce(1), benchmark(spark, enumerate(items))
+    marked = mark_leaks(docs, items)
+    assert {row.text: list(map(tuple, row.leaks)) for row in marked.collect()} == expected
+    for count_trivial, kept in {False: [4, 5, 6], True: [5, 6]}.items():
+        rows = drop_leaked(docs, items, count_trivial=count_trivial).collect()
+        assert [row.doc_id for row in rows] == kept
 
 
 def test_only_leaking_rows_are_dropped(spark):

@@ -2,16 +2,14 @@
 
 Both sides are reduced to lower-case words with single blanks, so case, punctuation and layout hide
 nothing. An item has leaked where a stretch of a document is within its budget of character edits;
-``edit_search`` finds every such stretch. Short items must occur unchanged, as ``phrase_search``
-finds them. The items go to the documents, in blocks of bounded size.
+``edit_search`` finds every such stretch, for items of every length. The items go to the documents,
+in blocks of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-import warnings
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +20,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from vinculo.llm import arrays, words
 from vinculo.llm.documents import KEY, digest, readable_text, unpacked, with_findings
 from vinculo.llm.edit_search import Match, PatternSet
-from vinculo.llm.phrase_search import PhraseSet, trimmed, word_count
 from vinculo.operators.aggregates import stack
 from vinculo.runtime.scratch import materialize
 
-_LEAKS = pa.list_(
-    pa.struct(
-        {"item_id": pa.int64(), "distance": pa.int32(), "start": pa.int32(), "end": pa.int32()}
-    )
-)
-
+# An item of fewer bytes, such as "yes" or "42", turns up everywhere by chance.
+TRIVIAL_BYTES = 10
 
-class _Item(NamedTuple):
-    item_id: int | None
-    text: str
+_PLACE = dict.fromkeys(["distance", "start", "end"], pa.int32())
+_LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), **_PLACE, "trivial": pa.bool_()}))
 
 
 class _Normalized:
@@ -58,24 +50,20 @@ class _Normalized:
 
 
 def mark_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    *,
-    error_rate: float = 0.1,
-    min_chars: int = 20,
-    block_chars: int = 1 << 20,
+    docs: DataFrame, benchmark: DataFrame, *, error_rate: float = 0.1, block_chars: int = 1 << 22
 ) -> DataFrame:
     """Add or replace ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) in each text.
 
     A leak has the ``item_id``, the edit ``distance`` of its closest occurrence, the first of
     equals, and that one's ``start`` and ``end`` in code points. An item may have ``error_rate``
-    edits per character, rounded down; one under ``min_chars`` must occur unedited, as whole words.
-    Null items and short ones of at most one word, which would turn up by chance, match nothing,
-    and a warning names them. Repeated items count once. Each row of ``docs`` is judged by its
-    text alone, and a null or empty text has no leaks.
+    edits per character, rounded down, whatever its length. A leak is flagged as ``trivial`` if the
+    item's words have fewer than ``TRIVIAL_BYTES``. An item without any word, as a null one, matches
+    nothing, and repeated items count once. Each row of ``docs`` is judged by its text alone, and a
+    null or empty text has no leaks.
 
     Up to about ``block_chars`` of items this is one pass without a shuffle. A larger benchmark
-    takes a pass per block, and a join.
+    takes a pass per block, and a join. A task needs some 100 bytes per character of a block, so
+    raise it as far as memory allows.
     """
     if not 0 <= error_rate < 0.5:
         raise ValueError(f"the error rate must be at least 0 and below 0.5: {error_rate}")
@@ -85,7 +73,7 @@ def mark_leaks(
 
     def leaks_of(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        return _leaks(chosen.toArrow(), error_rate, max(min_chars, 1))
+        return _leaks(chosen.toArrow(), error_rate)
 
     if blocks == 1:
         return docs.withColumn("leaks", F.sort_array(leaks_of(0)))
@@ -97,51 +85,40 @@ def mark_leaks(
     return unpacked(with_findings(docs, found, "text"), {"leaks": F.coalesce("leaks", F.array())})
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows in which ``mark_leaks``, with the same options, finds nothing; all unchanged."""
+def is_contaminated(count_trivial: bool = False) -> Column:
+    """Whether a row of ``mark_leaks`` has a leak; by default one that can't be chance."""
+    return F.exists("leaks", lambda leak: ~leak["trivial"] | count_trivial)
+
+
+def drop_leaked(
+    docs: DataFrame, benchmark: DataFrame, *, count_trivial: bool = False, **options: float
+) -> DataFrame:
+    """The rows, unchanged, that aren't contaminated under ``mark_leaks`` with these options."""
     marked = mark_leaks(
         docs.select("doc_id", "text", F.struct("*").alias("original")), benchmark, **options
     )
-    return marked.where(F.size("leaks") == 0).select("original.*")
+    return marked.where(~is_contaminated(count_trivial)).select("original.*")
 
 
-def _long_and_short(items: pa.Table, min_chars: int) -> tuple[list[_Item], list[_Item]]:
-    """The items to search for with edits and without. A warning names all others."""
+def _leaks(items: pa.Table, error_rate: float) -> Column:
     normalized = _Normalized(items["text"].combine_chunks())
-    long, short, trivial = [], [], []
-    for number, item_id in enumerate(items["item_id"].to_pylist()):
-        text = normalized[number]
-        if len(text) >= min_chars:
-            long.append(_Item(item_id, text))
-        elif word_count(text) > 1:
-            short.append(_Item(item_id, trimmed(text)))
-        else:
-            trivial.append(item_id)
-    if trivial:
-        warnings.warn(f"benchmark items too trivial to search for: {trivial}", stacklevel=2)
-    return long, short
-
-
-def _leaks(items: pa.Table, error_rate: float, min_chars: int) -> Column:
-    long, short = _long_and_short(items, min_chars)
-    if not long and not short:
+    named = zip(items["item_id"].to_pylist(), map(normalized.__getitem__, range(len(items))))
+    sought = [(item_id, text) for item_id, text in named if text]
+    if not sought:
         return F.array().cast(from_arrow_type(_LEAKS))
 
     @F.arrow_udf(from_arrow_type(_LEAKS))
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        searches = []
-        if long:
-            searches.append((long, PatternSet([item.text for item in long], error_rate)))
-        if short:
-            searches.append((short, PhraseSet([item.text for item in short])))
+        patterns = PatternSet([text for _, text in sought], error_rate)
         for texts in batches:
             leaks = [[] for _ in range(len(texts))]
             for part in arrays.text_slices(texts):
                 plain = _Normalized(texts[part])
-                for sought, wanted in searches:
-                    for text, item, match in wanted.search(plain.text, plain.bounds):
-                        leak = (sought[item].item_id, match.distance, *plain.span(text, match))
-                        leaks[part.start + text].append(leak)
+                for text, item, match in patterns.search(plain.text, plain.bounds):
+                    item_id, wording = sought[item]
+                    trivial = len(wording.encode()) < TRIVIAL_BYTES
+                    leak = (item_id, match.distance, *plain.span(text, match), trivial)
+                    leaks[part.start + text].append(leak)
             yield pa.array(leaks, _LEAKS)
 
     return find(readable_text())

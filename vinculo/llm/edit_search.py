@@ -20,6 +20,7 @@ import numpy as np
 from vinculo.llm import arrays
 
 _WORD_BITS = 64
+_SYMBOLS = 64
 _PIECES_PER_GROUP = 3
 _HITS_AT_ONCE = 1 << 13
 
@@ -93,23 +94,23 @@ class PatternSet:
                 (max(start - budget, first), min(start + len(pattern) + budget, last))
                 for *_, start in places
             )
-            best = min(closest_match(pattern, texts, *window) for window in windows)
+            best = _closest(closest_match(pattern, texts, *window) for window in windows)
             if best.distance <= budget:
                 yield text, number, best
 
     def _group_masks(self) -> np.ndarray:
-        """Match bits by group and low byte. Confusing characters can only let more hits pass."""
+        """Match bits by group and symbol. Confusing characters can only let more hits pass."""
         pattern_starts = arrays.bounds_of([len(pattern) for pattern in self.patterns])
         places = arrays.ranges(pattern_starts[self._pattern] + self._start, self._length)
-        symbols = arrays.code_points("".join(self.patterns)).astype(np.uint8)[places]
+        symbols = _symbols("".join(self.patterns))[places]
         bits = 1 << arrays.ranges(0, self._length).astype(np.uint64)
-        masks = np.zeros((len(self._length), 256), np.uint64)
+        masks = np.zeros((len(self._length), _SYMBOLS), np.uint64)
         np.bitwise_or.at(masks, (arrays.owners_of(arrays.bounds_of(self._length)), symbols), bits)
         return masks.ravel()
 
     def _candidates(self, texts: str, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Text, pattern and presumed start of each piece hit whose group is within its budget."""
-        symbols = arrays.code_points(texts).astype(np.uint8)
+        symbols = _symbols(texts)
         hits = np.fromiter(chain.from_iterable(self._automaton.iter(texts)), np.int64)
         ends, pieces = hits[::2], hits[1::2]
         counts = self._use_bounds[pieces + 1] - self._use_bounds[pieces]
@@ -128,7 +129,7 @@ class PatternSet:
         self, symbols: np.ndarray, groups: np.ndarray, starts: np.ndarray
     ) -> np.ndarray:
         lengths, budgets = self._length[groups], self._budget[groups]
-        rows, firsts = groups * 256, starts - budgets
+        rows, firsts = groups * _SYMBOLS, starts - budgets
         matches = (
             self._masks[rows + symbols.take(firsts + step, mode="clip")]
             for step in range((lengths + 2 * budgets).max())
@@ -139,6 +140,18 @@ class PatternSet:
         return least <= budgets
 
 
+def _symbols(text: str) -> np.ndarray:
+    return arrays.code_points(text).astype(np.uint8) & (_SYMBOLS - 1)
+
+
+def _closest(matches: Iterator[Match]) -> Match:
+    """The first of the closest; nothing after an exact one is looked at."""
+    best = next(matches)
+    while best.distance and (match := next(matches, None)):
+        best = min(best, match)
+    return best
+
+
 def _best_end(pattern: str, text: str) -> tuple[int, int]:
     masks = defaultdict(int)
     for place, character in enumerate(pattern):

@@ -15,8 +15,8 @@ from vinculo.llm.arrays import GOLDEN, bounds_of, mix
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 40
 
-# First byte and width, in UTF-8, of punctuation and symbols: U+0080-00BF and U+2000-2FFF.
-_SYMBOL_BLOCKS = ((0xC2, 2), (0xE2, 3))
+# Starts and ends of the three-byte ranges of punctuation and symbols: general, CJK and full-width.
+_SYMBOL_RANGES = [0x2000, 0x3005, 0x3008, 0x3021, 0xFF01, 0xFF10, 0xFF1A, 0xFF21, 0xFF5B, 0xFF66]
 
 
 @dataclass(frozen=True)
@@ -80,8 +80,11 @@ def alphanumeric(texts: pa.Array) -> Words:
     """Lower-case words of any script, without the punctuation and symbols around them."""
     data, offsets = _padded(pc.utf8_lower(texts))
     inside = _between(data, "a", "z") | _between(data, "0", "9") | (data >= 0x80)
-    for first_byte, width in _SYMBOL_BLOCKS:
-        inside[np.flatnonzero(data == first_byte)[:, None] + np.arange(width)] = False
+    # The byte C2 begins U+0080 to U+00BF, the controls and symbols of Latin-1.
+    inside[np.flatnonzero(data == 0xC2)[:, None] + np.arange(2)] = False
+    triples = np.flatnonzero(data >> 4 == 0xE)[:, None] + np.arange(3)
+    codes = (data[triples] & [0x0F, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]
+    inside[triples[np.searchsorted(_SYMBOL_RANGES, codes, "right") % 2 == 1]] = False
     return _cut(data, offsets, inside)
 
 
