@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -97,7 +99,8 @@ def test_nulls_ties_repeats_and_long_texts_have_a_fixed_result(spark):
 
 
 def test_long_conversation_is_cut_into_rows_that_add_up_to_it(spark):
-    messages = typed(spark, [(1, turn, "assistant", said(str(turn))) for turn in range(25)])
+    turns = [*range(-5, 163, 7), None]
+    messages = typed(spark, [(1, turn, "assistant", said(str(turn))) for turn in turns])
     pieces = chat.format_conversations(messages, turns_per_row=10).orderBy("segment").collect()
     assert [piece.n_turns for piece in pieces] == [10, 10, 5]
     whole = chat.format_conversations(messages).first().formatted
@@ -115,3 +118,31 @@ def test_every_part_of_a_very_long_turn_is_located(spark):
     text, encoded = row.formatted, row.formatted.encode()
     assert [text[at : at + size] for at, size, _, _ in row.loss_spans] == texts
     assert [encoded[at : at + size].decode() for _, _, at, size in row.loss_spans] == texts
+
+
+def test_huge_attachments_are_counted_in_full_and_an_overflow_is_null(spark):
+    expected = {47 * 3_600.0: 4_230_000, 1e15: 25 * 10**15, math.nan: 1, -1.0: 1, math.inf: None}
+    parts = [[{"type": "audio", "seconds": seconds}] for seconds in expected]
+    parts += [[{"type": "document", "pages": 2**31 - 1}], [{"type": "audio", "seconds": 3e17}] * 2]
+    rows = [(conv_id, 0, "user", own) for conv_id, own in enumerate(parts)]
+    counted = chat.format_conversations(typed(spark, rows)).orderBy("conv_id").collect()
+    assert [row.content_tokens for row in counted] == [*expected.values(), 2**41 - 1_024, None]
+
+
+def test_parts_may_lack_fields(spark):
+    parts = [{"type": "text", "text": "See "}, {"type": "image"}]
+    columns = "conv_id int, turn int, role string, parts array<struct<type: string, text: string>>"
+    messages = frame(spark, [(1, 0, "user", parts)], columns)
+    (row,) = chat.format_conversations(messages).collect()
+    assert "See <|image|>" in row.formatted and row.content_tokens == 1 + 256
+
+
+def test_digests_are_read_back_from_the_formatted_text(spark):
+    answer = f"é{chat.TURN_END}"
+    messages = typed(spark, [(1, 0, "user", said("<|")), (1, 1, "assistant", said(answer))])
+    digests = [
+        hashlib.sha256(text.encode()).hexdigest()
+        for text in (f"user\n<|\nassistant\n{answer}\n", answer)
+    ]
+    (row,) = chat.read_back(chat.format_conversations(messages)).collect()
+    assert row[:5] == (1, 2, digests[0], len(answer), digests[1])

@@ -38,7 +38,8 @@ class PartVisitor:
     """What each type of part becomes: its ``content``, and the ``tokens`` that it expands to.
 
     Change the rates, or override a method, to suit a model. An attachment without its measures
-    counts as the smallest of its type, and a part of a null or unknown type as text.
+    counts as the smallest of its type, and a part of a null or unknown type as text. Tokens are
+    null if they don't fit in 64 bits, and so is then the conversation's total.
     """
 
     bytes_per_text_token: float = 4.0
@@ -62,13 +63,15 @@ class PartVisitor:
 
     def visit_image(self, part: Column) -> Column:
         across, down = (_whole(part[side] / self.image_tile_pixels) for side in ("width", "height"))
-        return placeholder("image", part, across * down * self.tokens_per_image_tile)
+        tiles = F.try_multiply(across, down)
+        return placeholder("image", part, F.try_multiply(tiles, F.lit(self.tokens_per_image_tile)))
 
     def visit_audio(self, part: Column) -> Column:
         return placeholder("audio", part, _whole(part["seconds"] * self.tokens_per_audio_second))
 
     def visit_document(self, part: Column) -> Column:
-        return placeholder("document", part, _whole(part["pages"]) * self.tokens_per_page)
+        tokens = F.try_multiply(_whole(part["pages"]), F.lit(self.tokens_per_page))
+        return placeholder("document", part, tokens)
 
 
 def placeholder(kind: str, part: Column, tokens: Column) -> Column:
@@ -106,28 +109,28 @@ def format_conversations(
     cover the text parts of ``trained_roles``. Places count from 0, in code points and in bytes.
 
     A conversation is one value and must fit in a task. Where it may not, ``turns_per_row`` cuts it
-    by turn number into rows that are told apart by ``segment`` and formatted in different tasks.
+    into rows of that many turns, which are told apart by ``segment``.
 
-    A null role or text is empty, null parts are none, and a null id is an id like any other. Null
-    turns come last, equal turns go by role and then content, and repeated rows are all kept. Other
-    columns are ignored.
+    A null role or text is empty, null parts are none, and a field that parts lack is null. A null
+    id is an id like any other. Null turns come last, equal turns go by role and then content, and
+    repeated rows are all kept. Other columns are ignored.
     """
-    segment = F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("bigint")
     role = F.coalesce("role", F.lit(""))
     named = F.replace(escape(role), F.lit("\n"), F.lit(_LINE_FEED_IN_ROLE))
     flattened = messages.select(
         "conv_id",
-        segment.alias("segment"),
         "turn",
         role.alias("role"),
         F.concat(F.lit(TURN_START), named, F.lit("\n")).alias("header"),
-        F.transform(F.coalesce("parts", F.array()), visitor.visit).alias("parts"),
+        F.transform(_complete_parts(messages), visitor.visit).alias("parts"),
     )
     body = F.array_join("parts.content", "")
-    order = Window.partitionBy("conv_id", "segment").orderBy(
-        F.asc_nulls_last("turn"), "role", "parts"
-    )
-    placed = flattened.withColumn("text", F.concat("header", body, F.lit(TURN_END))).withColumns(
+    in_turn = (F.asc_nulls_last("turn"), "role", "parts")
+    earlier = F.row_number().over(Window.partitionBy("conv_id").orderBy(*in_turn)) - 1
+    segment = F.floor(earlier / turns_per_row) if turns_per_row else F.lit(0).cast("bigint")
+    order = Window.partitionBy("conv_id", "segment").orderBy(*in_turn)
+    text = F.concat("header", body, F.lit(TURN_END))
+    placed = flattened.withColumns({"segment": segment, "text": text}).withColumns(
         {
             "start": sum_before(F.length("text"), order),
             "byte_start": sum_before(F.octet_length("text"), order),
@@ -175,6 +178,43 @@ def text_under(formatted: Column, spans: Column) -> Column:
     return let(formatted.cast("binary"), pieces)
 
 
+def read_back(conversations: DataFrame) -> DataFrame:
+    """Digests of what formatted conversations really hold, to audit them against their source.
+
+    ``turns_sha256`` covers each turn's role and text, with a line feed after both. ``loss_chars``
+    and ``loss_sha256`` cover the text under the loss spans, with nothing between them.
+    """
+    recovered = conversations.select(
+        "conv_id",
+        read_turns(F.col("formatted")).alias("turns"),
+        text_under(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "content_tokens",
+    )
+    lines = F.transform("turns", lambda it: F.concat_ws("\n", it["role"], it["text"], F.lit("")))
+    return recovered.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "content_tokens",
+    )
+
+
+def _complete_parts(messages: DataFrame) -> Column:
+    """The parts with all ``PART_FIELDS``, beside any others that a visitor may read."""
+    given = {name.lower() for name in messages.schema["parts"].dataType.elementType.names}
+
+    def complete(part: Column) -> Column:
+        for name, kind in PART_FIELDS.items():
+            part = part if name in given else part.withField(name, F.lit(None).cast(kind))
+        return part
+
+    return F.transform(F.coalesce("parts", F.array()), complete)
+
+
 def _flat_part(kind: str, content: Column, uri: Column, tokens: Column) -> Column:
     return F.struct(
         content.alias("content"),
@@ -214,9 +254,10 @@ def _located_parts(trained_roles: Sequence[str]) -> Column:
 
 
 def _whole(amount: Column) -> Column:
-    """Rounded up, and 1 for an amount that is missing or absurd."""
-    return F.when(amount.between(1, 2**22), F.ceil(amount)).otherwise(1)
+    """Rounded up to at least 1, which a missing amount gets too; null beyond 64 bits."""
+    known = F.greatest(F.nanvl(amount, F.lit(1.0)), F.lit(1.0))
+    return F.when(known < 2.0**63, F.ceil(known))
 
 
 def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, it: F.try_add(total, it))

@@ -95,11 +95,14 @@ def shard_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it holds benchmark items, and which and where."""
+    """For every document, whether it holds benchmark items, and which and where.
+
+    Items as short as "yes" are listed too, as ``trivial``, but alone they contaminate nothing.
+    """
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.mark_leaks(docs, benchmark).select(
         "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
+        decontamination.is_contaminated().alias("contaminated"),
         F.size("leaks").alias("n_leaks"),
         "leaks",
     )
@@ -127,7 +130,7 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "conversations")
     if "parts" not in messages.columns:
         messages = messages.withColumn("parts", chat.text_parts(F.col("text")))
-    return chat.format_conversations(messages, turns_per_row=4_096)
+    return chat.format_conversations(messages)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +155,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without later copies of runs of 50 characters or more, and of common lines."""
+    """Every text without the later copies of repeated runs of lines, and where those were."""
     docs = read_table(spark, data_dir, "documents")
     return line_dedup.remove_repeated_lines(docs.select("doc_id", "text"))
 
