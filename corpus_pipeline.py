@@ -37,7 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the folder's benchmark, with up to a tenth of it edited.
 
-    Null and empty texts stay, and repeated rows stay or go together.
+    Null and empty texts stay, as do those that hold only a trivial item such as "yes". Repeated
+    rows stay or go together.
     """
     return decontamination.drop_leaked(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
@@ -47,8 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source like any other, a null text has no words, and repeated rows are used alike.
     """
-    plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, jobs.SOURCE_WEIGHTS))
-    return mixing.apply_mix(docs, plan)
+    return mixing.mix_documents(docs, mixing.repeating_weights(docs, jobs.SOURCE_WEIGHTS))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_passed_through, with_clashing_columns
-from vinculo.llm.mixing import apply_mix, plan_mix, repeating_weights, row_by_row
+from vinculo.llm.mixing import mix_documents, plan_mix, repeating_weights, row_by_row
+from vinculo.operators.joins import HOT_KEY_ROWS_SETTING
 
 
 def sourced(spark, rows):
@@ -53,8 +54,25 @@ def test_sources_reach_their_capped_targets_the_same_way_on_every_run(as_if_larg
         assert abs(sum(row.taken for row in own) - target) <= 10
         epochs = target // sizes[source]
         assert {row.times for row in own} <= {epochs, min(epochs + 1, 3)}
+        left = own[0].target - epochs * sizes[source]
+        for row in sorted(own, key=lambda row: row.draw):
+            assert row.times == epochs + (row.size / 2 < left)
+            left -= row.size
     again = plan_mix(docs.repartition(3), repeating_weights(docs, (5, 2, 1)))
     assert_same_rows(again.collect(), plan)
+    mixed = mix_documents(docs, repeating_weights(docs, (5, 2, 1))).collect()
+    assert Counter(row.doc_id for row in mixed) == Counter({row.doc_id: row.times for row in plan})
+
+
+def test_copies_in_a_hot_source_are_spread_over_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set(HOT_KEY_ROWS_SETTING, 20)
+    docs = sourced(session, [(number, "hot", "one text") for number in range(4_000)])
+    mixed = mix_documents(docs, weighted(session, [("hot", 1.0)]))
+    tasks = Counter(mixed.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 4_000 and max(tasks.values()) < 800
 
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
@@ -71,14 +89,14 @@ def test_odd_rows_are_repeated_as_planned(spark):
     rows += [(3, "unweighted", long + "a b c d"), (4, "wordless", ""), (5, "unwanted", "")]
     docs = with_clashing_columns(sourced(spark, rows))
     weights = weighted(spark, [(None, 1.0), (None, 1.0), ("wordless", 9.0), ("unwanted", 0.0)])
-    mixed = apply_mix(docs, plan_mix(docs, weights, quality=F.lit(float("nan"))))
+    mixed = mix_documents(docs, weights, quality=F.lit(float("nan")))
     assert_same_rows(mixed.select("doc_id", "source", "text").collect(), rows[:4] * 2)
     assert_passed_through(mixed)
 
 
 def test_empty_table_stays_empty(spark):
     docs = sourced(spark, [])
-    assert apply_mix(docs, plan_mix(docs, repeating_weights(docs, (1,)))).isEmpty()
+    assert mix_documents(docs, repeating_weights(docs, (1,))).isEmpty()
 
 
 def test_each_of_very_many_sources_gets_its_target(as_if_large):

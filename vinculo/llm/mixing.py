@@ -7,6 +7,7 @@ divided by its quality, and documents are taken in key order until their sizes s
 That running sum never sorts a source in one task. Keys fall into ordered bins of about the square
 root of the source's documents, and a document's sum is its bin's offset plus its place in the bin.
 The table of sources is spread over tasks too, so a source may be as narrow as one web host.
+To apply the mix, rows draw their keys again and compare them with their source's last one taken.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo.functions.numbers import is_finite, total
-from vinculo.llm.documents import KEY, digest, with_findings
+from vinculo.llm.documents import KEY, digest
 from vinculo.operators.joins import join_on, salted_join
 from vinculo.operators.numbering import sum_before, with_sums_before
 from vinculo.runtime.scratch import materialize
@@ -68,34 +69,23 @@ def plan_mix(
 
     Null is a source and an id like any other. A source without a positive weight gets nothing, and
     repeated weights add up. A null size is 0, and a null, NaN or negative quality is drawn last.
-    Rows equal in id, source and text are drawn together, as one result with their number of
-    ``rows``. Equal keys are ordered by id. Other columns are ignored.
+    Rows equal in id, source, text and quality are drawn together, as one result with their number
+    of ``rows`` and their key, ``draw``. Equal keys are ordered by id. Other columns are ignored.
     """
     size = word_count() if size is None else size
-    quality = prose_quality() if quality is None else quality
-    lowest, highest = map(F.lit, _QUALITY_RANGE)
-    measured = docs.select(
-        "doc_id",
-        digest("source", "text"),
-        "source",
-        F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-        F.greatest(F.nanvl(quality.cast("double"), lowest), lowest).alias("quality"),
-    )
+    measured = _drawn(docs, quality, seed, F.greatest(size.cast("bigint"), F.lit(0)).alias("size"))
     units = materialize(
-        measured.groupBy(*KEY, "source").agg(
-            F.count("*").alias("rows"),
-            F.max("size").alias("size"),
-            F.sum("size").alias("tokens"),
-            F.least(F.max("quality"), highest).alias("quality"),
+        measured.groupBy(*KEY, "source", "draw").agg(
+            F.count("*").alias("rows"), F.max("size").alias("size"), F.sum("size").alias("tokens")
         )
     )
     targets = materialize(_targets(units, weights, share, max_epochs))
-    placed = salted_join(units, targets, ["source"], spread_by="digest", match_nulls=True)
+    placed = _with_source(units, targets)
 
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     rest = F.col("target") - epochs * F.col("source_size")
     times = epochs + (F.col("before") + F.col("tokens") / 2 < rest).cast("int")
-    return _with_tokens_before(placed, seed).select(
+    return _with_tokens_before(placed).select(
         *KEY,
         "source",
         "rows",
@@ -104,6 +94,7 @@ def plan_mix(
         "target",
         times.cast("int").alias("times"),
         (times * F.col("tokens")).alias("taken"),
+        "draw",
     )
 
 
@@ -119,11 +110,42 @@ def row_by_row(plan: DataFrame) -> DataFrame:
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Every row of ``docs``, unchanged, as many times as ``plan_mix`` decided; maybe not at all."""
-    decided = with_findings(docs, plan.select(*KEY, "times"), "source", "text")
-    repeated = decided.withColumn("epoch", F.explode(F.array_repeat(F.lit(0), F.col("times"))))
-    return repeated.select("row.*")
+def mix_documents(
+    docs: DataFrame,
+    weights: DataFrame,
+    *,
+    quality: Column | None = None,
+    seed: int = 0,
+    **options: Column | float,
+) -> DataFrame:
+    """Every row, unchanged, as many times as ``plan_mix`` decides; maybe not at all.
+
+    The texts are shuffled only if even one row per source is too much to broadcast.
+    """
+    plan = plan_mix(docs, weights, quality=quality, seed=seed, **options)
+    key = F.struct("draw", *KEY)
+    cutoffs = plan.groupBy("source").agg(F.max(F.struct("times", key.alias("key"))).alias("last"))
+    times = F.col("last.times") - (key > F.col("last.key")).cast("int")
+    return (
+        _with_source(_drawn(docs, quality, seed, F.struct("*").alias("row")), materialize(cutoffs))
+        .withColumn("epoch", F.explode(F.array_repeat(F.lit(0), times)))
+        .select("row.*")
+    )
+
+
+def _with_source(drawn: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join rows to their source, spreading a hot one by the ``draw``, which differs among copies."""
+    return salted_join(drawn, sources, ["source"], spread_by="draw", match_nulls=True)
+
+
+def _drawn(docs: DataFrame, quality: Column | None, seed: int, carried: Column) -> DataFrame:
+    """Each row's exponential key, ``draw``, which depends on nothing but the row and the seed."""
+    lowest, highest = map(F.lit, _QUALITY_RANGE)
+    quality = (prose_quality() if quality is None else quality).cast("double")
+    weight = F.least(F.greatest(F.nanvl(quality, lowest), lowest), highest).alias("weight")
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 12) + 0.5) / 2.0**52
+    keyed = docs.select("doc_id", digest("source", "text"), "source", weight, carried)
+    return keyed.withColumn("draw", -F.log(uniform) / F.col("weight")).drop("weight")
 
 
 def _targets(units: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
@@ -158,13 +180,10 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_epochs: flo
     return ranked.select("source", "source_size", "source_units", "source_number", target)
 
 
-def _with_tokens_before(units: DataFrame, seed: int) -> DataFrame:
+def _with_tokens_before(units: DataFrame) -> DataFrame:
     """Add ``before``: the tokens of the source's documents that draw a smaller key."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *KEY), 12) + 0.5) / 2.0**52
     # Bins of equal width in the key's logarithm are balanced whatever the scale of the qualities.
-    drawn = units.withColumn("draw", -F.log(uniform) / F.col("quality")).withColumn(
-        "bin", F.floor(F.log("draw") * F.sqrt("source_units") / 4)
-    )
+    drawn = units.withColumn("bin", F.floor(F.log("draw") * F.sqrt("source_units") / 4))
     in_source = Window.partitionBy("source_number").orderBy("bin")
     in_bin = Window.partitionBy("source_number", "bin").orderBy("draw", *KEY)
     offsets = (
