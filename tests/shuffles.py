@@ -22,7 +22,9 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    # Spark soon forgets skipped stages, which moved nothing.
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(store.lastStageAttempt, known):
         totals["shuffled_rows"] += stage.shuffleWriteRecords()
         totals["shuffled_bytes"] += stage.shuffleWriteBytes()
         totals["written_rows"] += stage.outputRecords()

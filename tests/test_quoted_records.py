@@ -21,7 +21,8 @@ from vinculo.sources.delimited_files import read_accepted, read_rejected
 from vinculo.sources.quoted_records import QuotedFiles
 from vinculo.sources.tables import read_table
 
-LINES = ['"', '";"', '";"""', 'a;"b', 'c";d', 'c"', "é", "x;y", '"";NA', 'a""b', "", "p;q\r", '"x"y']
+LINES = ['"', '";"', '";"""', 'a;"b', 'c";d', 'c"', "é", "x;y", '"";NA']
+LINES += ['a""b', "", "p;q\r", '"x"y']
 FIELDS = schemas.ESTABLISHMENT_FIELDS
 
 
@@ -70,7 +71,8 @@ def test_only_crossing_lines_are_shuffled_and_records_are_stored_once(as_if_larg
     folder, header = tmp_path / "registry.csv", ",".join(schemas.REGISTRY_FIELDS)
     folder.mkdir()
     for name, numbers in {"b": range(5_001, 10_001), "a": range(1, 5_001)}.items():
-        (folder / name).write_text("\r\n".join([header, "", *(f'{n},1,"a\nb\nc"' for n in numbers)]))
+        records = (f'{number},1,"a\nb\nc"' for number in numbers)
+        (folder / name).write_text("\r\n".join([header, "", *records]))
     n_splits = as_if_large.read.text(str(folder)).rdd.getNumPartitions()
 
     with traffic(as_if_large) as moved:
@@ -91,6 +93,20 @@ def test_second_scan_keeps_its_splits_when_the_cluster_changes(spark, tmp_path):
     assert [row.uf for row in read_accepted(files.parse()).collect()] == ["a\nb"] * 5_000
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("", []),
+        ("cnpjReceita,{}\n", []),
+        ("\ufeffcnpjReceita,{}\n7,8,9", [(1, "7", "8", "9")]),
+        ("cnpjReceita,{},src_order\n7,8,9,-40\n", [(-40, "7", "8", "9")]),
+    ],
+)
+def test_table_may_be_empty_or_bring_a_byte_order_mark_or_order(spark, tmp_path, text, expected):
+    (tmp_path / "registry.csv").write_bytes(text.format(",".join(schemas.INDUSTRY_CODES)).encode())
+    assert_same_rows(read_table(spark, str(tmp_path), "registry").collect(), expected)
+
+
 def test_supplied_snapshot_reads_the_same_from_csv(as_if_large, supplied, tmp_path):
     data_dir, columns = supplied / "sf0.001", schemas.TABLES["infractions"][1:]
     with connect(data_dir) as database:
@@ -100,6 +116,6 @@ def test_supplied_snapshot_reads_the_same_from_csv(as_if_large, supplied, tmp_pa
         f"nullif(nullif({it.name}, ''), 'NA')" if it.dataType.typeName() == "string" else it.name
         for it in columns
     )
-    expected = f"SELECT row_number() OVER (ORDER BY src_order), {', '.join(values)} FROM infractions"
+    expected = f"SELECT rank() OVER (ORDER BY src_order), {', '.join(values)} FROM infractions"
     read = ingestion.scan_infractions(as_if_large, str(tmp_path))
     assert_same_rows(read.collect(), query(data_dir, expected))

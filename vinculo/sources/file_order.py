@@ -40,11 +40,8 @@ def with_fixed_tasks(scan: DataFrame) -> DataFrame:
 
     Spark otherwise sizes the splits anew each time, by the executors that it has at that moment.
     """
-    spark = scan.sparkSession
-    planned = scan._jdf.queryExecution().toRdd()
-    return DataFrame(
-        spark._jsparkSession.internalCreateDataFrame(planned, scan._jdf.schema(), False), spark
-    )
+    spark, planned = scan.sparkSession, scan._jdf.javaRDD()
+    return DataFrame(spark._jsparkSession.createDataFrame(planned, scan._jdf.schema()), spark)
 
 
 def in_file_order(tagged: DataFrame, root: str) -> DataFrame:

@@ -27,7 +27,7 @@ _QUOTE = ord('"')
 
 
 class QuotedLines:
-    """Lines in one buffer, each measured as if it began ``outside`` a quoted field and ``inside``."""
+    """Lines in one buffer, with their widths from ``outside`` a quoted field and ``inside``."""
 
     def __init__(self, lines: pa.Array, separator: str) -> None:
         nothing, line_feed = (pa.scalar(text, pa.large_string()) for text in ("", "\n"))

@@ -11,6 +11,7 @@ formed and has the header's number of fields, and where none starts, one line is
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -43,6 +44,8 @@ _OUTLINE = pa.schema(
 )
 
 _RUN = ["file_name", "run"]
+# As text, because Spark takes quadratic time to hand Arrow a batch of mostly null arrays.
+_START = "to_json(struct(file_name, places, width))"
 _WORKING = dict.fromkeys(["run", "rank", "closed_in"], pa.int64()) | {"status": pa.string()}
 
 # Which counters of each block are its own lines, and whether a crossing record closes in it. The
@@ -125,15 +128,16 @@ class QuotedFiles:
         scan = scan_lines(spark.read, path, encoding)
         if lenient:
             scan = scan.withColumn("line_text", strip_carriage_return("line_text"))
+        # As bytes, the lines are not decoded into Java strings and back on the way.
         self._lines = with_fixed_tasks(
             scan.selectExpr(
                 "_file AS path",
                 "_split AS split",
                 "xxhash64(_file, _split) AS split_id",
                 "monotonically_increasing_id() AS counter",
-                "line_text AS text",
+                "binary(line_text) AS text",
             ).withColumn("stretch", F.shiftright("counter", BLOCK_BITS))
-        )
+        ).withColumn("text", F.col("text").cast("string"))
         name = relative_name(spark, "path", path)
         names = Dialect(separator).header_names(header(strip_carriage_return("header")))
         outlines = _outlines(self._lines, separator).withColumns(
@@ -183,8 +187,8 @@ class QuotedFiles:
         body = lines.where("counter >= body_from").selectExpr(
             "text",
             "counter + shift AS line_no",
-            "if(counter < own_from, block, if(counter >= own_until, next_block, NULL)) AS closed_in",
-            "if(counter = own_from, struct(file_name, places, width), NULL) AS start",
+            "if(counter < own_from, block, if(counter < own_until, NULL, next_block)) AS closed_in",
+            f"if(counter = own_from, {_START}, NULL) AS start",
         )
         return _parsed(body, self._fields, self._separator)
 
@@ -195,7 +199,7 @@ class QuotedFiles:
             r"array_join(lines.raw_text, '\n') AS text",
             "lines[0].line_no AS line_no",
             "CAST(NULL AS bigint) AS closed_in",
-            "struct(file_name, places, width) AS start",
+            f"{_START} AS start",
         )
         return _parsed(whole, self._fields, self._separator)
 
@@ -218,18 +222,19 @@ def _outlines(lines: DataFrame, separator: str) -> DataFrame:
             for start, end in pairwise([0, *changes + 1, len(batch)]):
                 yield (ids[start], stretches[start]), batch[start:end]
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outline_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for _, group in groupby(pieces(batches), itemgetter(0)):
             _, first = next(group)
             (row,) = first[:1].to_pylist()
-            opens_file = row["split"] == 0 and not (rows and rows[-1]["split_id"] == row["split_id"])
+            opens_split = not rows or rows[-1]["split_id"] != row["split_id"]
+            opens_file = opens_split and row["split"] == 0
             body = chain([first["text"][int(opens_file) :]], (piece["text"] for _, piece in group))
             row |= {"block": row["counter"], "header": row["text"] if opens_file else None}
             rows.append(row | quoted_lines.outline(body, separator))
         yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
 
-    return lines.mapInArrow(survey, from_arrow_schema(_OUTLINE))
+    return lines.mapInArrow(outline_all, from_arrow_schema(_OUTLINE))
 
 
 def _parsed_schema(fields: Sequence[str]) -> pa.Schema:
@@ -240,8 +245,8 @@ def _parsed_schema(fields: Sequence[str]) -> pa.Schema:
 def _parsed(lines: DataFrame, fields: Sequence[str], separator: str) -> DataFrame:
     """Parse each *run* of lines from one ``start`` to the next; it is named by its first line.
 
-    By ``status``, a row is an ``accepted`` record with its ``rank`` in the run, a ``rejected`` line,
-    a run's ``size``, or a ``crossing`` line with the block that its record is ``closed_in``.
+    By ``status``, a row is an ``accepted`` record with its ``rank`` in the run, a ``rejected``
+    line, a run's ``size``, or a ``crossing`` line with the block that its record is ``closed_in``.
     """
     schema, texts = _parsed_schema(fields), [*fields, "problem", "raw_text"]
 
@@ -250,14 +255,15 @@ def _parsed(lines: DataFrame, fields: Sequence[str], separator: str) -> DataFram
         filled = (columns.get(it.name, pa.nulls(count)).cast(it.type) for it in schema)
         return pa.record_batch(list(filled), schema=schema)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple | None, pa.RecordBatch]]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict | None, pa.RecordBatch]]:
         start = None
         for batch in batches:
             starts, crossing = (np.array(batch[name].is_valid()) for name in ("start", "closed_in"))
             changes = np.flatnonzero(starts[1:] | (crossing[1:] != crossing[:-1]))
             for first, end in pairwise([0, *changes + 1, len(batch)]):
                 if starts[first]:
-                    start = batch["line_no"][first].as_py(), *batch["start"][first].as_py().values()
+                    start = json.loads(batch["start"][first].as_py())
+                    start["run"] = batch["line_no"][first].as_py()
                 yield None if crossing[first] else start, batch[first:end]
 
     def read(
@@ -274,7 +280,7 @@ def _parsed(lines: DataFrame, fields: Sequence[str], separator: str) -> DataFram
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start, group in groupby(pieces(batches), itemgetter(0)):
             if start:
-                yield from read((piece["text"] for _, piece in group), *start)
+                yield from read((piece["text"] for _, piece in group), **start)
                 continue
             for _, piece in group:
                 passed = {name: piece[name] for name in ("line_no", "closed_in")}

@@ -65,7 +65,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, encoding: str = "U
 def rejects_of_csv_table(
     spark: SparkSession, path: str, name: str, encoding: str = "UTF-8"
 ) -> DataFrame:
-    """The lines that reading a CSV table sets aside, each with its file, line number and problem."""
+    """The lines that reading a CSV table sets aside, each with its file, number and problem."""
     return read_rejected(_csv_files(spark, path, name, encoding).parse()).drop("src_order")
 
 
