@@ -38,7 +38,7 @@ COMPACT_DAYS = ["19860101", "20000229", "20010229", "18991231", "2000-1-1", "199
 COMPACT_DAYS += [None, "", "0"]
 PLACES = [None, "", " ", "01500001", "1500001.0", "150000", "150001", "9999999"]
 PLACES += ["1500001", "1500002", "1500009"] * 3
-CLAUSES = ["", " \n", "Art. 7, § 0º, da Norma 1-k", "\tART.  007,\r\n§ 00º, DA norma 1-K\v"]
+CLAUSES = ["", " \n", "Art. 7, § 0º, da Norma 1-k", " \tART.  007,\r\n§ 00º, DA norma 1-K\v"]
 CLAUSES += [f"Art. 7, § 2º, da Norma 01{end}" for end in ("", ",", ', "a"\nb', " ,", ".", "\u212a")]
 CLAUSES += [f"Art. {number}, § 1º, da Norma A" for number in ("9" * 9, "0" * 10, "٧", "")]
 

@@ -110,6 +110,7 @@ def test_rankings_are_cut_before_the_shuffle(as_if_large, odd_dir, job):
 @pytest.mark.parametrize(
     "job",
     [
+        "enforcement_episodes",
         "establishment_link_audit",
         "frequent_link_keys",
         "id_typo_candidates",
@@ -123,3 +124,11 @@ def test_rankings_are_cut_before_the_shuffle(as_if_large, odd_dir, job):
 def test_no_pairwise_join_and_no_python(as_if_large, odd_dir, job):
     plan = plan_of(JOBS[job](as_if_large, odd_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
+
+
+def test_nowcast_scans_the_notices_once_and_sorts_only_days(as_if_large, odd_dir):
+    nowcast = JOBS["late_report_nowcast"](as_if_large, odd_dir)
+    assert scans_of("infractions", nowcast) == 1
+    _, below_one_task = plan_of(nowcast).split("Exchange SinglePartition")
+    assert len(shuffle_keys(below_one_task)) == 2
+    assert re.search(r"Aggregate\(.*", below_one_task)[0].endswith("functions=[count(1)])")

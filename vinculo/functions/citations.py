@@ -7,34 +7,24 @@ from pyspark.sql import functions as F
 
 from vinculo.functions.text import empty_to_null
 
-UNREADABLE = ""
-
-_CITATION = r"(?i)Art\. (\d{1,9}), § (\d{1,9})º, da Norma ([A-Z\d-]++)"
-_CITING_CLAUSE = rf"(?:\A|;) ?({_CITATION})(?=,| ?;| ?\z)"
-_ANY_CLAUSE = "[^; ][^;]*+"
-_LEADING_ZEROS = r"(?<=[.§] )0+(?=\d)"
+_NUMBER = r"(?=\d{1,9}+\D)0*(\d++)"
+_CITATION = rf"(?i)Art\. {_NUMBER}, § {_NUMBER}º, da Norma ([A-Z\d-]++)(?=,| ?;| ?\z)"
+_CLAUSE = rf" *+(?:{_CITATION}|[^; ])[^;]*+"
 
 
 def citations(text: Column | str) -> Column:
-    """The distinct provisions that the clauses between semicolons cite, each in one spelling.
+    """The distinct provisions that the clauses between semicolons cite, such as ``12/3/828-K``.
 
     ASCII case, runs of white space and leading zeros don't matter, nor does a remark after a
-    further comma. Other clauses cite ``UNREADABLE``, empty ones nothing, and null gives null.
+    further comma. Any other clause cites ``//``, an empty one nothing, and null gives null.
     """
     spaced = F.regexp_replace(text, r"\s{2,}+|[\t-\r]", " ")
-    found = F.regexp_extract_all(spaced, F.lit(_CITING_CLAUSE), 1)
-    clauses = F.array_repeat(F.lit(UNREADABLE), F.regexp_count(spaced, F.lit(_ANY_CLAUSE)))
-
-    def spelled(citation: Column, otherwise: Column) -> Column:
-        return F.coalesce(F.upper(F.regexp_replace(citation, _LEADING_ZEROS, "")), otherwise)
-
-    return F.array_distinct(F.zip_with(found, clauses, spelled))
+    short = F.upper(F.regexp_replace(spaced, _CLAUSE, "$1/$2/$3"))
+    return F.array_except(F.split(short, ";"), F.lit(["", " "]))
 
 
 def citation_parts(citation: Column | str) -> list[Column]:
     """The ``norm``, ``article`` and ``paragraph`` of one of ``citations``; null if unreadable."""
-    article, paragraph, norm = (
-        empty_to_null(F.regexp_extract(citation, _CITATION, group)) for group in (1, 2, 3)
-    )
+    article, paragraph, norm = (empty_to_null(F.split(citation, "/")[part]) for part in range(3))
     numbers = article.cast("int").alias("article"), paragraph.cast("int").alias("paragraph")
     return [norm.alias("norm"), *numbers]

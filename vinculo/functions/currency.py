@@ -69,6 +69,6 @@ def to_nominal_reais(
 def is_in_force(
     code: Column | str, day: Column | str, currencies: Sequence[Currency] = CURRENCIES
 ) -> Column:
-    """Whether a currency's rate had been set by a day; null for any other unit, or without a day."""
+    """Whether a currency's rate had been set by a day; null for other units or without a day."""
     days = F.create_map(*(F.lit(x) for c in currencies for x in (c.code, c.introduced)))
     return as_column(day) >= F.try_element_at(days.cast("map<string,date>"), as_column(code))

@@ -36,7 +36,7 @@ _TOLERANCE = 1e-22
 def within_slope(
     rows: DataFrame, by: str, unit: str, factors: Sequence[str], *, widest_product: int = 512
 ) -> DataFrame:
-    """Per group ``by``: ``n_rows``, ``n_units``, the ``effect`` of ``x`` on ``y``, its ``std_error``.
+    """Per group: ``n_rows``, ``n_units``, the ``effect`` of ``x`` on ``y``, and its ``std_error``.
 
     The error is clustered by unit, without a correction for small samples. Both are null if the
     intercepts leave no variation in ``x``. Null is a group, unit and level like any other.
@@ -51,7 +51,7 @@ def within_slope(
         .select(by, unit, *(F.xxhash64(level_of(name)) for name in factors), "x", "y", "n")
         .toDF("group", "unit", *levels, "x", "y", "n")
     )
-    schema = StructType([cells.schema["group"], *StructType.fromDDL("term long, x double, y double")])
+    schema = StructType.fromDDL("term long, x double, y double").add(cells.schema["group"])
     shifts = materialize(
         _normal_equations(cells, levels, widest_product)
         .groupBy("group")
@@ -121,13 +121,16 @@ def _solve(equations: pa.Table) -> pa.Table:
     is_level = ~np.isin(terms, (_X, _Y))
     x, y = (_minimize(times, (terms == it).astype(float), is_level, scale) for it in (_X, _Y))
     group = pa.repeat(equations["group"][0], len(terms))
-    return pa.table({"group": group, "term": terms, "x": x, "y": y}).filter(is_level)
+    return pa.table({"term": terms, "x": x, "y": y, "group": group}).filter(is_level)
 
 
 def _minimize(
-    times: Callable[[np.ndarray], np.ndarray], point: np.ndarray, free: np.ndarray, scale: np.ndarray
+    times: Callable[[np.ndarray], np.ndarray],
+    point: np.ndarray,
+    free: np.ndarray,
+    scale: np.ndarray,
 ) -> np.ndarray:
-    """Move the ``free`` coordinates to the least ``point @ times(point)``, by conjugate gradients."""
+    """Minimize ``point @ times(point)`` in the ``free`` coordinates, by conjugate gradients."""
     weights = free / np.where(free, scale, 1)
     good_enough = _TOLERANCE * (scale @ point)
     slope = times(point)

@@ -125,7 +125,7 @@ def _currencies(rates: DataFrame | None) -> tuple[Currency, ...]:
 
 
 def _with_prices(dated: DataFrame, index: DataFrame, base_month: int | None) -> DataFrame:
-    """Add ``base_month``, and for each row's ``year_month`` the ``unit`` and ``inflation`` since."""
+    """Add ``base_month``, and for each ``year_month`` the ``unit`` and ``inflation`` since."""
     month, has_level = F.col("year_month"), _usable("price_level")
     is_base = has_level & (month == base_month) if base_month else has_level
     latest_base = F.max(F.when(is_base, F.struct(month, "price_level")))

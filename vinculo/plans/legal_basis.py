@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo.functions.citations import citation_parts, citations
+from vinculo.operators.columns import with_column_once
 from vinculo.operators.joins import salted_join
 from vinculo.plans.hierarchy import with_hierarchy
 from vinculo.plans.registry import KEY, link_notices
@@ -22,7 +23,7 @@ def provisions_by_section(
     The texts are read once. Each record's first citation also counts the record itself, so all
     denominators are sums over the same table of counts.
     """
-    citing = notices.select("src_order", *KEY, citations("enquadramento_legal").alias("citations"))
+    citing = with_column_once(notices, "citations", citations("enquadramento_legal"))
     linked = link_notices(citing, companies, census=notices.select(*KEY))
     counts = materialize(
         with_hierarchy(linked, hierarchy)
