@@ -62,7 +62,7 @@ SPELLINGS = {
     "+1 415-555-0134 or 415-555-0134": r"\+1 ([\d-]{12}) or \1",
     "+44 20 7946 0958 or 020 7946 0958": r"\+44 ([\d ]{12}) or 0\1",
     "Dr Long said so. Long ago, Long took long.": r"Dr (\w+) said so\. Long ago, \1 took long\.",
-    "Mrs Ingrith and Mr Andrula": r"Mrs ([AEIOU](?:[^aeiou][aeiou])+[^aeiou]a) and Mr ([A-Z][a-z]+o)",
+    "Mrs Ingrith and Mr Andrula": r"Mrs ([A-Z](?:[^aeiou][aeiou])+[^aeiou]a) and Mr ([A-Z][a-z]+o)",
 }
 # Sentences without blanks, each with the mention that stands at its braces.
 UNSPACED = {

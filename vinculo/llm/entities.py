@@ -67,7 +67,8 @@ _NAME = rf"(?=\p{{Lu}}){_NO_NAME}(?:\p{{Lu}}['’])?{CAPITALIZED}(?:-{CAPITALIZE
 _BETWEEN = rf"(?:(?:{_any_of(name_words.PARTICLES)}|\p{{Lu}}\.) ){{0,4}}"
 _NEXT_NAME = f" {_BETWEEN}{_NAME}"
 _TWO_CAPITALS = rf"(?=[\p{{L}}\p{{M}}'’-]{{2,64}}+\.? {_BETWEEN}\p{{Lu}})"
-_TITLED = rf"(?:{TITLE})++(?:\p{{Lu}}\. )*+"
+# Further titles stay before the run, so that an endless row of them is passed in linear time.
+_TITLED = rf"(?:{TITLE}){{1,4}}+(?:\p{{Lu}}\. )*+"
 _RUN_START = f"{_TWO_CAPITALS}(?:{_TITLED}|(?={_NAME}{_NEXT_NAME}))|(?<={INTRODUCTION})"
 _RUN = rf"(?=\p{{Lu}})(?:{_RUN_START}){_NAME}(?:{_NEXT_NAME})*+"
 
@@ -95,7 +96,8 @@ def capitalized_runs(pieces: Column) -> Column:
     def described(piece: Column, place: Column) -> Column:
         before = F.right(F.get(pieces, place - 1), F.lit(_CONTEXT_CHARS)).alias("before")
         after = F.left(F.get(pieces, place + 1), F.lit(_CONTEXT_CHARS)).alias("after")
-        return F.when((place % 2 == 1) & _is_run(piece), F.struct(before, piece.alias("run"), after))
+        in_context = F.struct(before, piece.alias("run"), after)
+        return F.when((place % 2 == 1) & _is_run(piece), in_context)
 
     return F.array_compact(F.transform(pieces, described))
 
@@ -123,7 +125,8 @@ def opens_sentence(before: Column) -> Column:
 
 def gender_vote(text: Column, forms: Mapping[str | None, Sequence[str]], end: str = "") -> Column:
     """1 if the text begins with a female form of address, -1 with a male one, and else null."""
-    female, male = (rf"\A ?{_any_of(forms[it])}{end}" for it in (name_words.FEMALE, name_words.MALE))
+    genders = (name_words.FEMALE, name_words.MALE)
+    female, male = (rf"\A ?{_any_of(forms[gender])}{end}" for gender in genders)
     return F.when(text.rlike(female), 1).when(text.rlike(male), -1)
 
 

@@ -44,24 +44,25 @@ INTRODUCTIONS = ["my name is", "ich heiße", "je m'appelle", "me chamo", "me lla
 PERSONAL_VERBS = """asked died replied said says told writes wrote sagte schrieb déclare écrit dijo
     escribió disse escreveu сказал сказала""".split()
 
-# Words that often open a sentence, and are never part of a name.
+# Words that often open a sentence, and days of the week; none is ever part of a name.
 FUNCTION_WORDS = """about after all also an and as ask at before but by call contact dear for from
     hello her hi his however if in is it later meet my now of on or our see so thanks that the their
     then this to today was we when where while with yesterday you your
-    das der die ein eine und avec et le les une el las los una com os um uma""".split()
+    das der die ein eine und avec et le les une el las los una com os um uma
+    monday tuesday wednesday thursday friday saturday sunday""".split()
 
 # Common names that are ordinary words as well.
-WORDLIKE_NAMES = """baker bill black brown bush cook day fox grace grant green hill hope hunt king long
-    mark may price rose stone white will wood young""".split()
+WORDLIKE_NAMES = """baker bill black brown bush cook day fox grace grant green hill hope hunt king
+    long mark may price rose stone white will wood young""".split()
 
 # Articles and prepositions that come before things and places rather than people.
 BEFORE_THINGS = "a an at in the das der die im la le les el em en".split()
 
 # Words that make a name that of a place, an organization or a work.
 THING_WORDS = """act agency association avenue bank city college commons company corporation council
-    county court department east foundation group hotel inc inn institute island lake licence license
-    ltd ltda ministry new north office party press republic river road san santa são school south
-    street united university vila west""".split()
+    county court department east foundation group hotel inc inn institute island lake licence
+    license ltd ltda ministry new north office party press republic river road san santa são school
+    south street united university vila west""".split()
 
 # Small words that stand between the words of a name, and identify nobody.
 PARTICLES = ["da", "de", "de la", "del", "di", "dos", "du", "van", "van der", "von"]

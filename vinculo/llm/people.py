@@ -22,9 +22,9 @@ _GIVEN = [name.lower() for names in name_words.GIVEN_NAMES.values() for name in
 def named_people(runs: DataFrame, texts: DataFrame) -> DataFrame:
     """The words of people's names in each ``document``, in lower case as ``entity``.
 
-    ``runs`` has ``document``, ``number``, and the fields of ``entities.capitalized_runs``. ``texts``
-    is the whole corpus. Each word says whether it is ``ordinary`` too, whether it ``is_surname``,
-    and how often forms of address made it ``female`` rather than male.
+    ``runs`` has ``document``, ``number``, and the fields of ``entities.capitalized_runs``.
+    ``texts`` is the whole corpus. Each word says whether it is ``ordinary`` too, whether it
+    ``is_surname``, and how often forms of address made it ``female`` rather than male.
     """
     words = materialize(_words_of(runs))
     judged = salted_join(words, _vocabulary(words, texts), ["entity"], spread_by="document")
@@ -94,4 +94,5 @@ def _vocabulary(words: DataFrame, texts: DataFrame) -> DataFrame:
     entity = F.col("entity")
     ordinary = entity.isin(name_words.WORDLIKE_NAMES) | (F.zeroifnull("count") > F.col("in_runs"))
     counted = capitalized.join(lower_case.groupBy("entity").count(), "entity", "left")
-    return materialize(counted.select("entity", (ordinary & ~entity.isin(_GIVEN)).alias("ordinary")))
+    ordinary &= ~entity.isin(_GIVEN)
+    return materialize(counted.select("entity", ordinary.alias("ordinary")))

@@ -35,8 +35,8 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     stays in lower case or alone at the start of a sentence. A known given name becomes another of
     its gender, and any other name a pronounceable one, gendered by its title or else its ending.
 
-    Without ``secret`` a stand-in can't be traced back; query plans reveal the secret, so guard event
-    logs like the secret itself.
+    Without ``secret`` a stand-in can't be traced back; query plans reveal the secret, so guard
+    event logs like the secret itself.
 
     A null or empty text stays as it is. No other column is read, so ids may be null or repeated,
     and repeated rows all stay and are rewritten alike.
@@ -156,9 +156,7 @@ def _rewritten() -> Column:
 
     def up_to(change: Column, place: Column) -> Column:
         start = F.zeroifnull(F.get("changes", place - 1)["index"] + 1)
-        # Not by ``slice``, which inside a lambda copies all the tokens for each change.
-        places = F.array_remove(F.sequence(start, change["index"]), change["index"])
-        between = F.transform(places, lambda index: F.get("tokens", index))
+        between = F.slice("tokens", start + 1, change["index"] - start)
         return F.concat_ws("", between, change["made"]["surrogate"])
 
     rest = F.slice("tokens", F.element_at("changes", -1)["index"] + 2, F.size("tokens"))
