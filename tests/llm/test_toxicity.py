@@ -114,6 +114,7 @@ def test_the_sample_is_bounded_and_the_same_however_rows_are_partitioned(spark):
     one, other = (fit_toxicity(rows, labels, steps=5) for rows in (docs, docs.repartition(5)))
     assert len(one.buckets) == 100 and np.array_equal(one.weights, other.weights)
     assert len(fit_toxicity(docs, labels, max_examples=30, steps=5).buckets) <= 10
+    assert 0 < len(fit_toxicity(docs, labels, max_terms=300, steps=5).buckets) <= 50
 
 
 def test_without_usable_labels_every_score_is_a_half(spark):

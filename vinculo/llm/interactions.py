@@ -14,7 +14,7 @@ import numpy as np
 
 _MAX_VECTORS = 256
 _ROWS_AT_ONCE = 512
-# Pairs count from three standard errors on. By chance, each then adds this much, with this variance.
+# Pairs count from three standard errors on. By chance, each adds this much, with this variance.
 _NOTABLE, _CHANCE_MEAN, _CHANCE_VARIANCE = 3.0, 0.005, 0.02
 _STEPS, _PATIENCE, _RATE = 400, 40, 0.1
 

@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo.llm import arrays, words
@@ -30,6 +30,7 @@ from vinculo.llm.interactions import (
     no_interactions,
     probabilities,
 )
+from vinculo.runtime.scratch import materialize
 
 THRESHOLD = 0.7
 
@@ -113,6 +114,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 8_000,
+    max_terms: int = 1 << 25,
     hash_bits: int = 22,
     rank: int = 8,
     pair_candidates: int = 2_048,
@@ -122,14 +124,15 @@ def fit_toxicity(
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1) and the texts that they name.
 
     At most ``max_examples`` documents, half of them for each label, are drawn by a hash of their
-    id and collected, as hashed terms, for the fit. Rows with a null id or label are ignored. An id
-    or a text that repeats counts once, as toxic if any of its labels says so. Without any
-    example, every text scores 0.5.
+    id and collected, as hashed terms, for the fit. Should they have more than ``max_terms`` terms
+    together, of eight bytes each, fewer whole documents are drawn. Rows with a null id or label are
+    ignored. An id or a text that repeats counts once, as toxic if any of its labels says so.
+    Without any example, every text scores 0.5.
 
     A fifth of the sample validates the learning rate and the interactions. Those are sought among
-    the ``pair_candidates`` terms that are most frequent or most telling, in memory for their square.
+    the ``pair_candidates`` terms that are most frequent or telling, in memory for their square.
     """
-    sample = _examples(docs, labels, max_examples, hash_bits, seed)
+    sample = _collected(_examples(docs, labels, max_examples, hash_bits, seed), max_terms)
     toxic = sample["toxic"].to_numpy().astype(bool)
     buckets, values = (sample[name].combine_chunks() for name in ("buckets", "values"))
     bounds = arrays.bounds_of(buckets.value_lengths().to_numpy())
@@ -186,7 +189,7 @@ def hashed_terms(texts: pa.Array, hash_bits: int) -> Terms:
 
 def _examples(
     docs: DataFrame, labels: DataFrame, max_examples: int, hash_bits: int, seed: int
-) -> pa.Table:
+) -> DataFrame:
     @F.arrow_udf("buckets array<int>, values array<float>")
     def terms_of(texts: pa.Array) -> pa.Array:
         pieces = []
@@ -216,10 +219,17 @@ def _examples(
         .agg(F.max("toxic").alias("toxic"))
         .select("toxic", F.xxhash64("text").alias("digest"), terms_of("text").alias("terms"))
         .select("toxic", "digest", "terms.*")
-        .toArrow()
     )
 
 
+def _collected(examples: DataFrame, max_terms: int) -> pa.Table:
+    """The examples, in the random order of their digests, as far as their terms stay in bounds."""
+    stored = materialize(examples)
+    so_far = F.sum(F.size("buckets")).over(Window.orderBy("digest"))
+    reached = stored.select("digest", so_far.alias("terms")).where(F.col("terms") <= max_terms)
+    return stored.where(F.col("digest") <= reached.agg(F.max("digest")).first()[0]).toArrow()
+
+
 def _train(
     terms: Terms, toxic: np.ndarray, order: np.ndarray, settings: _Settings
 ) -> FactorizationMachine:
@@ -267,7 +277,8 @@ def _fit_weights(
         for model, rate in zip(models, rates):
             errors = (probabilities(model.logits(batch)) - toxic[chosen]).astype(np.float32)
             model.bias[:] -= pace * errors.sum()
-            np.subtract.at(model.weights, columns, np.repeat(rate * errors, np.diff(bounds)) * reach)
+            moves = np.repeat(rate * errors, np.diff(bounds)) * reach
+            np.subtract.at(model.weights, columns, moves)
     return models, seen * strengths
 
 
