@@ -62,13 +62,14 @@ def test_directory_doubles_and_splits_only_the_overfull_buckets(spark):
     depth, slots = grow_directory(frame(spark, [*crowded, heavy], "key bigint, load bigint"), 100)
     assert depth == 5 and sorted(row.slot for row in slots.collect()) == list(range(32))
     buckets = {row.bucket: (row.depth, row.pages) for row in slots.collect()}
-    assert buckets == dict.fromkeys(range(4), (5, 1)) | {4: (3, 1), 8: (2, 1), 16: (2, 1), 24: (2, 10)}
+    shallow = {4: (3, 1), 8: (2, 1), 16: (2, 1), 24: (2, 10)}
+    assert buckets == dict.fromkeys(range(4), (5, 1)) | shallow
 
 
 def test_one_unchanged_row_of_each_normalized_text_stays(spark):
     rows = [(1, " a"), (2, "a "), (2, "a "), (None, "b"), (4, None), (3, " "), (2, "c")]
     kept = drop_exact_duplicates(with_clashing_columns(documents(spark, rows)), text=F.trim("text"))
-    assert_same_rows(kept["doc_id", "text"].collect(), [(2, "a "), (None, "b"), (4, None), (2, "c")])
+    assert_same_rows(kept["doc_id", "text"].collect(), [*rows[2:5], (2, "c")])
     assert_passed_through(kept)
 
 

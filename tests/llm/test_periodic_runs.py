@@ -60,7 +60,8 @@ def test_report_agrees_with_brute_force_and_no_run_spans_two_texts(spark):
     made = [["a"] * 23, ["a"] * 23, ["a"] * 24, [], fibonacci[-1], ["a"] * 30 + ["b"] * 30]
     for _ in range(80):
         loops = (rng.choices(["a", "é", "a "], k=rng.randrange(20)) for _ in range(4))
-        made.append([word for loop in loops for word in loop * rng.randrange(6)] * rng.randint(1, 3))
+        once = [word for loop in loops for word in loop * rng.randrange(6)]
+        made.append(once * rng.randint(1, 3))
     texts = ["".join(rng.choice([" ", "\n", "\t\r "]) + word for word in words) for words in made]
     report = run_report(mark_periodic_runs(numbered(spark, texts).coalesce(2)))
     assert_same_rows(report.collect(), [(n, *expected_report(it)) for n, it in enumerate(made)])

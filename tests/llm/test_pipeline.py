@@ -84,7 +84,10 @@ def test_command_line_repeats_only_the_stages_that_a_new_benchmark_affects(spark
     assert versions == [1, 1, 2, 2, 2]
 
 
-@pytest.mark.parametrize(("job", "n_rows"), [("chat", 1), ("fingerprints", 2), ("shards", 2)])
+@pytest.mark.parametrize(
+    ("job", "n_rows"),
+    [("chat", 1), ("fingerprints", 2), ("loops", 2), ("prefixes", 2), ("shards", 2)],
+)
 def test_command_line_publishes_one_job(spark, tmp_path, job, n_rows):
     tables = {"documents": [(1, "a", "x"), (2, None, "x")], "conversations": [(1, 0, "user", "a")]}
     main([job, write_corpus(spark, tmp_path, **tables), f"{tmp_path}/out"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_passed_through, documents, numbered, with_clashing_columns
+from vinculo.llm.documents import digest
 from vinculo.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
 
 
@@ -40,6 +41,21 @@ def test_order_is_random_and_depends_on_the_seed_alone(as_if_large):
     assert order(docs.repartition(5), 0) == first != order(docs, 1)
 
 
+def test_order_is_that_of_a_plain_scatter_and_shuffle(spark):
+    docs = numbered(spark, (f"text {number}" for number in range(2_000)))
+    hashed = docs.select("doc_id", digest(F.col("doc_id").cast("string"), "text")).orderBy("digest")
+    scattered = hashed.select("doc_id", F.xxhash64(F.lit(3), "digest", F.lit(0).cast("bigint")))
+    buckets = defaultdict(list)
+    for doc_id, drawn in scattered.collect():
+        buckets[drawn % 512].append(doc_id)
+    expected = [
+        members[place]
+        for bucket, members in sorted(buckets.items())
+        for place in fisher_yates(len(members), 3, bucket)
+    ]
+    assert [row.doc_id for row in in_order(shuffle_into_shards(docs, 7, seed=3), 7)] == expected
+
+
 def test_odd_and_repeated_rows_all_stay_and_are_spread_out(spark):
     rows = [(None, None), (1, ""), (1, "x" * 3_000_000), (None, "1"), (1, None)]
     rows += [(7, "frequent")] * 10_000 + [(number, "single") for number in range(10, 3_000)]

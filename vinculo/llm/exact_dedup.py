@@ -84,7 +84,7 @@ def write_index(
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of ``exact_duplicate_groups`` from an index, with the ``digest`` of each raw text."""
+    """The rows of ``exact_duplicate_groups`` from an index, with each raw text's ``digest``."""
     pages, overflow = (spark.read.parquet(f"{path}/{name}") for name in ("pages", "overflow"))
     merged = pages.where("overflows").drop("keep_id", "group_size").join(overflow, _LINK)
     return stack(pages.where(~F.col("overflows")), merged).select(

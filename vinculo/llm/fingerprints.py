@@ -67,8 +67,8 @@ def compare_texts(
     """Replace ``text`` and the ``others`` by their fingerprints and the ``likeness`` between them.
 
     Each of ``others`` gives ``near_<name>``, and each column in ``spell`` gives the text that
-    ``spelled`` makes as ``<name>_fingerprint``. Null is empty, and other columns pass through unless
-    they have one of those names. A text that the row before had too is not winnowed again.
+    ``spelled`` makes as ``<name>_fingerprint``. Null is empty, and other columns pass through
+    unless they have one of those names. A text that the row before had too is not winnowed again.
     """
     names = ["text", *others]
     added = {f"{name}_fingerprint": "string" for name in spell}

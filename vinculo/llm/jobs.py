@@ -166,7 +166,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct opening of a conversation, with its members and the bytes that sharing saves."""
+    """Every distinct opening of a conversation, with its members and what sharing it saves."""
     return prefix_trie.prefix_trie(read_table(spark, data_dir, "conversations"))
 
 

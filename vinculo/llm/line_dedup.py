@@ -25,9 +25,9 @@ def remove_repeated_lines(docs: DataFrame, spare_below: int = 0) -> DataFrame:
     """Rewrite ``text`` without the runs of whole lines that also start at an earlier place.
 
     Adds or replaces ``repeated_runs``, every maximal such run, and ``removed_runs``, the unbroken
-    stretches that went; each has its ``first_line``, from 0, and its number of ``lines``. To protect
-    source code or layout, ``spare_below`` leaves the runs of fewer code points, counting one for
-    each line end. ``n_spared_lines`` counts what that saved, and ``n_removed_lines`` the rest.
+    stretches that went; each has its ``first_line``, from 0, and its number of ``lines``. To
+    protect source code or layout, ``spare_below`` leaves the runs of fewer code points, counting
+    one per line end. ``n_spared_lines`` counts what that saved, and ``n_removed_lines`` the rest.
 
     Lines end at line feeds and compare exactly. Earlier means a smaller id, then an earlier line.
     A null or empty text stays as it is, and a text that loses all lines becomes empty. Null ids

@@ -134,7 +134,7 @@ def mix_documents(
 
 
 def _with_source(drawn: DataFrame, sources: DataFrame) -> DataFrame:
-    """Join rows to their source, spreading a hot one by the ``draw``, which differs among copies."""
+    """Join rows to their source, spreading a hot one by ``draw``, which differs among copies."""
     return salted_join(drawn, sources, ["source"], spread_by="draw", match_nulls=True)
 
 

@@ -187,7 +187,9 @@ def _confirmed_links(
 
     def with_texts(grouped: DataFrame, payloads: DataFrame) -> DataFrame:
         load = F.greatest(F.count("*") / method.tile_documents, F.sum("bytes") / method.tile_bytes)
-        sizes = grouped.groupBy("group").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
+        sizes = grouped.groupBy("group").agg(
+            F.count("*").alias("size"), F.ceil(load).alias("blocks")
+        )
         return salted_join(grouped, sizes, ["group"], spread_by="doc_id").join(payloads, "doc_id")
 
     def jaccard(payloads: pa.Array) -> Similarity:

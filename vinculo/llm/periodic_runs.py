@@ -3,8 +3,8 @@
 A *basic factor* is a stretch of 1, 2, 4, ... words. Two of one length get the same name exactly if
 they are equal, and the names of a length come from pairs of those of half the length (Karp, Miller
 and Rosenberg, 1972). Occurrences of a factor within twice its length are evenly spaced, so the step
-to its successor proposes a period. A loop of period q is proposed at the length just above q, by all
-its positions that have room for that; chaining them extends it to both ends and reports it once.
+to its successor proposes a period. A loop of period q is proposed at the first length from q on, by
+all its positions that have room for that. Chaining those extends it to its ends and lists it once.
 
 Factors that don't repeat leave the dictionary, so ordinary prose is done after a few lengths. Each
 text is one task's work, in O(n log² n) time and about 150 bytes per word, and nothing is shuffled.
@@ -41,8 +41,8 @@ def mark_periodic_runs(
     or overlap, and come by start and then period. ``collapsed`` is the text without the words that
     any run has after its first period, each with the white space before it.
 
-    A text without runs, as a null or empty one, is its own collapsed form. Each row is judged by its
-    text alone, so ids may be null or repeated, and other columns pass through.
+    A text without runs, as a null or empty one, is its own collapsed form. Each row is judged by
+    its text alone, so ids may be null or repeated, and other columns pass through.
     """
     if min_repeats < 3:
         raise ValueError(f"a run must hold its period at least three times: {min_repeats}")

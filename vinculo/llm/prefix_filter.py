@@ -64,10 +64,11 @@ def _shingles(members: DataFrame, shingle_words: int) -> DataFrame:
         for batch in batches:
             for part in map(batch.__getitem__, arrays.text_slices(batch["payload"])):
                 hashes, bounds = shingle_sets(part["payload"], shingle_words)
-                sized = part.drop_columns("payload").append_column("size", pa.array(np.diff(bounds)))
-                repeated = sized.take(arrays.owners_of(bounds))
-                yield repeated.append_column("shingle", pa.array(hashes.view(np.int64)))
+                owners = arrays.owners_of(bounds)
+                repeated = part.drop_columns("payload").take(owners)
+                sized = repeated.append_column("size", pa.array(np.diff(bounds)[owners]))
+                yield sized.append_column("shingle", pa.array(hashes.view(np.int64)))
 
     member = F.xxhash64("doc_id", "payload").alias("member")
-    schema = "group bigint, doc_id bigint, member bigint, loose boolean, size bigint, shingle bigint"
+    schema = "group long, doc_id long, member long, loose boolean, size long, shingle long"
     return members.select("group", "doc_id", member, "loose", "payload").mapInArrow(unfold, schema)

@@ -26,7 +26,7 @@ def salted(rows: DataFrame, *identity: Column | str) -> DataFrame:
 def with_totals(
     rows: DataFrame, keys: Sequence[str], **totals: tuple[Callable[..., Column], Column | str]
 ) -> DataFrame:
-    """Add to ``salted`` rows some totals of their key, each as ``sum``, ``min`` or ``max`` of a value.
+    """Add to ``salted`` rows totals of their key, each a ``sum``, ``min`` or ``max`` of a value.
 
     Totals are taken per key and salt, combined in a window by key, and joined back on both. That
     serves any number of hot keys without looking for them, and a rare key stays one row.

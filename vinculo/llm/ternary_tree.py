@@ -67,7 +67,8 @@ class TernaryTree:
                 saved[parent] += saved[place]
 
         names = list(map(self._boundary.get, order))
-        parent_ids, parent_names = ([None, *(it[p] for p in parents[1:])] for it in (smallest, names))
+        parent_ids = [None, *(smallest[parent] for parent in parents[1:])]
+        parent_names = [None, *(names[parent] for parent in parents[1:])]
         totals = [smallest, depths, parent_ids, members, children, leaves, saved, tokens]
         return pa.record_batch([*totals, ends, names, parent_names], schema=NODES)
 
