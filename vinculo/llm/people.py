@@ -26,7 +26,7 @@ def named_people(runs: DataFrame, texts: DataFrame) -> DataFrame:
     ``texts`` is the whole corpus. Each word says whether it is ``ordinary`` too, whether it
     ``is_surname``, and how often forms of address made it ``female`` rather than male.
     """
-    words = materialize(_words_of(runs))
+    words = materialize(_words_of(runs).hint("rebalance"))
     judged = salted_join(words, _vocabulary(words, texts), ["entity"], spread_by="document")
 
     place, rare, last = F.col("place"), ~F.col("ordinary"), F.col("last")

@@ -49,7 +49,8 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     affected = searched.where(F.col("n_candidates") > 0)
     runs = affected.select("document", F.posexplode("runs").alias("number", "found"))
     names = people.named_people(runs["document", "number", "found.*"], searched.select("row.text"))
-    mentions = materialize(_mentions(affected, materialize(names), mark))
+    # Mentions are few beside their texts, so a file of them per split would be tiny.
+    mentions = materialize(_mentions(affected, materialize(names), mark).hint("rebalance"))
 
     votes = F.when(F.count_if("is_surname") == 0, F.nullifzero(F.sum("female")))
     found = mentions.groupBy("kind", "entity").agg((votes > 0).alias("female"))
