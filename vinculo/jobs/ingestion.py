@@ -11,8 +11,8 @@ from vinculo.jobs.workspace import Workspace
 from vinculo.operators.aggregates import stack
 from vinculo.plans.geography import boundaries
 from vinculo.plans.notices import with_disposition
+from vinculo.sources.csv_tables import CsvTable
 from vinculo.sources.delimited_files import rejected, screen_hierarchy, screen_registry
-from vinculo.sources.tables import rejects_of_csv_table
 from vinculo.sources.wrapped_dump import REPAIRED_DIALECT
 from vinculo.sources.yearly_table import YearlyTable
 
@@ -110,7 +110,7 @@ def rejected_records(spark: SparkSession, data_dir: str, encoding: str = "UTF-8"
     rejects = {name: rejected(raw[name](work.table(name))) for name in filter(work.has, raw)}
     for name in filter(work.has, schemas.TABLES):
         if work.path(name).endswith(".csv"):
-            rejects[name] = rejects_of_csv_table(spark, work.path(name), name, encoding)
+            rejects[name] = CsvTable(spark, work.path(name), name, encoding).rejects()
     if not rejects:
         raise FileNotFoundError(f"there are no raw files or CSV tables in {data_dir}")
     return stack(*(rows.select(F.lit(name).alias("source"), "*") for name, rows in rejects.items()))

@@ -6,8 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from vinculo.runtime.filesystem import FileSystem
@@ -16,6 +18,7 @@ from vinculo.runtime.sizing import is_small
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_application_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +41,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The scratch folder that all sessions of the application share, and that no scope removes."""
+    if spark.sparkContext not in _application_folders:
+        _application_folders[spark.sparkContext] = Context().run(scratch_folder, spark, "shared")
+    return _application_folders[spark.sparkContext]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made in this block at its end, so that a stream piles none up."""

@@ -150,7 +150,7 @@ class QuotedFiles:
         layouts = self._blocks.groupBy("places").agg(F.count("*"), F.bool_or("closes")).collect()
         self._are_few = sum(n_blocks for _, n_blocks, _ in layouts) <= MAX_BROADCAST_BLOCKS
         self._are_crossed = any(crossed for *_, crossed in layouts)
-        self.lacking = {name for it in layouts for name, at in zip(fields, it.places) if at < 0}
+        self._lacking = {name for it in layouts for name, at in zip(fields, it.places) if at < 0}
 
     def parse(self, output: Output | None = None) -> Output:
         """Store records and rejects as ``write_screened`` does, by default in scratch space.
@@ -162,26 +162,17 @@ class QuotedFiles:
         if self._lenient:
             own = own.where("status <> 'rejected' OR raw_text <> ''")
         published = StructType([field for field in own.schema if field.name not in _WORKING])
-        with output.new_table(published, split_by="status") as path:
+        note = {"fields": self._fields, "lacking": sorted(self._lacking), "few": self._are_few}
+        with output.new_table(published, note, split_by="status") as path:
             own.write.parquet(path, partitionBy="status")
             if self._are_crossed:
-                crossing = self._crossing_records(self._part(path, "crossing"))
-                crossing.write.parquet(path, partitionBy="status", mode="append")
+                lines = _part(self._spark, path, "crossing", self._fields)
+                self._crossing_records(lines).write.parquet(path, "append", partitionBy="status")
         return output
 
-    def numbered(self, output: Output) -> DataFrame:
-        """The records that ``parse`` stored, with a ``src_order`` from 1 by file name and line."""
-        records, sizes = (self._part(output.path(), status) for status in ("accepted", "size"))
-        sizes = sizes.select(*_RUN, "rank")
-        offsets = with_sums_before(sizes, _RUN, {"offset": "rank"}).drop("rank")
-        fields = (f"`{name}`" for name in self._fields if name != "src_order")
-        return records.join(self._to_every_task(offsets), _RUN).selectExpr(
-            "offset + rank AS src_order", *fields
-        )
-
     def own_records(self) -> DataFrame:
         """The second scan, which parses the lines where they lie."""
-        lines = self._lines.join(self._to_every_task(self._blocks), _BLOCK)
+        lines = self._lines.join(_to_every_task(self._blocks, self._are_few), _BLOCK)
         if not self._are_few:
             lines = lines.repartition(*_BLOCK).sortWithinPartitions("counter")
         body = lines.where("counter >= body_from").selectExpr(
@@ -203,13 +194,30 @@ class QuotedFiles:
         )
         return _parsed(whole, self._fields, self._separator)
 
-    def _part(self, path: str, status: str) -> DataFrame:
-        folders = filter(FileSystem(self._spark, path).exists, [f"{path}/status={status}"])
-        schema = from_arrow_schema(_parsed_schema(self._fields))
-        return self._spark.read.schema(schema).parquet(*folders)
 
-    def _to_every_task(self, per_block: DataFrame) -> DataFrame:
-        return F.broadcast(per_block) if self._are_few else per_block
+def lacking_fields(parsed: Output) -> set[str]:
+    """The fields of a ``QuotedFiles.parse`` that the header of some file doesn't have."""
+    return set(parsed.note()["lacking"])
+
+
+def numbered(parsed: Output) -> DataFrame:
+    """The records of a ``QuotedFiles.parse``, with a ``src_order`` from 1 by file name and line."""
+    note, path = parsed.note(), parsed.path()
+    records, sizes = (_part(parsed.spark, path, it, note["fields"]) for it in ("accepted", "size"))
+    offsets = with_sums_before(sizes.select(*_RUN, "rank"), _RUN, {"offset": "rank"}).drop("rank")
+    fields = (f"`{name}`" for name in note["fields"] if name != "src_order")
+    return records.join(_to_every_task(offsets, note["few"]), _RUN).selectExpr(
+        "offset + rank AS src_order", *fields
+    )
+
+
+def _part(spark: SparkSession, path: str, status: str, fields: Sequence[str]) -> DataFrame:
+    folders = filter(FileSystem(spark, path).exists, [f"{path}/status={status}"])
+    return spark.read.schema(from_arrow_schema(_parsed_schema(fields))).parquet(*folders)
+
+
+def _to_every_task(per_block: DataFrame, are_few: bool) -> DataFrame:
+    return F.broadcast(per_block) if are_few else per_block
 
 
 def _outlines(lines: DataFrame, separator: str) -> DataFrame:

@@ -9,10 +9,6 @@ A table called ``name`` is looked for in these forms, in this order:
 
 from __future__ import annotations
 
-import logging
-import re
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructField
@@ -21,16 +17,8 @@ from vinculo import schemas
 from vinculo.functions.text import number_to_code
 from vinculo.operators.columns import require_columns
 from vinculo.runtime.filesystem import FileSystem
-from vinculo.sources.delimited_files import read_accepted, read_rejected
+from vinculo.sources.csv_tables import CsvTable, snake_case
 from vinculo.sources.file_order import read_lines
-from vinculo.sources.quoted_records import QuotedFiles
-
-log = logging.getLogger(__name__)
-
-_WORD_BOUNDARY = "(?<=[a-z])(?=[A-Z])"
-
-# The establishment register is published, and repaired, with semicolons.
-_SEPARATORS = {"establishments": ";"}
 
 
 def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -58,17 +46,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, encoding: str = "U
     elif is_raw_text(path):
         stored = read_lines(spark, path, encoding)
     else:
-        stored = _read_csv_table(spark, path, name, encoding)
+        stored = CsvTable(spark, path, name, encoding).records()
     return conform(stored, name)
 
 
-def rejects_of_csv_table(
-    spark: SparkSession, path: str, name: str, encoding: str = "UTF-8"
-) -> DataFrame:
-    """The lines that reading a CSV table sets aside, each with its file, number and problem."""
-    return read_rejected(_csv_files(spark, path, name, encoding).parse()).drop("src_order")
-
-
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Give rows from any source the declared columns and types of the table ``name``.
 
@@ -76,36 +57,13 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     text, and text that isn't a value of the declared type becomes null. A missing column is an
     error, where Spark's own reader would fill it with nulls.
     """
-    rows = rows.toDF(*map(_snake_case, rows.columns))
+    rows = rows.toDF(*map(snake_case, rows.columns))
     declared = schemas.TABLES[name]
     require_columns(rows, (c for c in declared.names if c not in schemas.OPTIONAL_COLUMNS), name)
     stored = {field.name: field.dataType for field in rows.schema}
     return rows.select(*(_cast(f, stored[f.name]) for f in declared if f.name in stored))
 
 
-def _csv_files(spark: SparkSession, path: str, name: str, encoding: str) -> QuotedFiles:
-    separator, declared = _SEPARATORS.get(name, ","), schemas.TABLES[name].names
-    return QuotedFiles(
-        spark, path, separator, declared, encoding=encoding, lenient=True, header=_plain_names
-    )
-
-
-def _read_csv_table(spark: SparkSession, path: str, name: str, encoding: str) -> DataFrame:
-    """The declared columns that all files have, as text, and a ``src_order`` if they lack it."""
-    files = _csv_files(spark, path, name, encoding)
-    parsed = files.parse()
-    if (rejects := read_rejected(parsed)).inputFiles():
-        log.warning("%s has %d malformed lines; rejected_records lists them", path, rejects.count())
-    records = files.numbered(parsed) if "src_order" in files.lacking else read_accepted(parsed)
-    return records.drop(*files.lacking - {"src_order"})
-
-
-def _plain_names(header: Column) -> Column:
-    # Unlike ``lower``, this needs no Unicode tables, which take a new JVM seconds to load.
-    marked = F.regexp_replace(F.translate(header, '"', ""), _WORD_BOUNDARY, "_")
-    return F.translate(marked, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _cast(declared: StructField, stored: DataType) -> Column | str:
     name = declared.name
     if stored == declared.dataType:
@@ -113,7 +71,3 @@ def _cast(declared: StructField, stored: DataType) -> Column | str:
     if isinstance(stored, NumericType) and isinstance(declared.dataType, StringType):
         return number_to_code(name).alias(name)
     return F.col(name).try_cast(declared.dataType).alias(name)
-
-
-def _snake_case(name: str) -> str:
-    return re.sub(_WORD_BOUNDARY, "_", name).lower()
