@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import frame
@@ -17,10 +18,11 @@ from vinculo.llm import jobs
 from vinculo.llm.exact_dedup import (
     drop_exact_duplicates,
     exact_duplicate_groups,
+    extend_index,
     read_index,
     write_index,
 )
-from vinculo.llm.hash_directory import grow_directory
+from vinculo.llm.hash_directory import Directory, grow_directory
 
 
 def brute_force(rows: list[tuple]) -> list[tuple]:
@@ -66,6 +68,54 @@ def test_directory_doubles_and_splits_only_the_overfull_buckets(spark):
     assert buckets == dict.fromkeys(range(4), (5, 1)) | shallow
 
 
+def test_shallow_bucket_splits_later_without_doubling(spark):
+    def grown(keys: list[int], start: Directory | None = None) -> Directory:
+        loads = frame(spark, [(key << 56, 10) for key in keys], "key bigint, load bigint")
+        return grow_directory(loads, 100, start)
+
+    earlier = grown([*range(32)])
+    later = grown([*range(32), *range(64, 128, 4)], earlier)
+    before, after = (dict(it.slots["bucket", "depth"].collect()) for it in (earlier, later))
+    assert earlier.depth == later.depth == 5
+    assert before[8] == 2 and after == before | {8: 3, 12: 3}
+
+
+@pytest.mark.parametrize("hash_bits", [7, 64])
+def test_extended_index_is_that_of_all_deliveries(as_if_large, tmp_path, hash_bits):
+    rng = random.Random(34)
+    first = [(n, rng.choice(["hot", "early", f"text {rng.randrange(150)}"])) for n in range(400)]
+    first += [(None, "nameless"), (7, None), *[(500, "early")] * 2]
+    second = [(n, rng.choice(["hot", f"text {n}"])) for n in range(-60, 20)]
+    deliveries = [first, [*second, (None, "nameless"), (600, ""), first[0]], [], [(-99, "early")]]
+    rows = []
+    write_index(documents(as_if_large, rows), f"{tmp_path}/0", hash_bits=hash_bits)
+    for n, delivery in enumerate(deliveries):
+        both = (with_clashing_columns(documents(as_if_large, it)) for it in (rows, delivery))
+        extend_index(f"{tmp_path}/{n}", *both, f"{tmp_path}/{n + 1}", page_bytes=2_000)
+        rows = rows + delivery
+        groups = read_index(as_if_large, f"{tmp_path}/{n + 1}").drop("digest")
+        assert_same_rows(groups.collect(), brute_force(rows))
+
+
+def test_extending_moves_only_the_texts_that_are_hit_and_checks_them(spark, tmp_path):
+    rng = random.Random(35)
+    rows = list(enumerate([rng.randbytes(2_000).hex() for _ in range(400)] * 2))
+    write_index(documents(spark, rows), f"{tmp_path}/earlier")
+
+    def extended(name: str, earlier: DataFrame, text: str) -> None:
+        path = f"{tmp_path}/{name}"
+        extend_index(f"{tmp_path}/earlier", earlier, documents(spark, [(900, text)]), path)
+        groups = read_index(spark, path).drop("digest")
+        assert_same_rows(groups.collect(), brute_force([*rows, (900, text)]))
+
+    with traffic(spark) as moved:
+        extended("copy", documents(spark, rows), rows[0][1])
+    assert moved["shuffled_bytes"] < 200_000
+    extended("news", documents(spark, rows).withColumn("text", F.raise_error("was read")), "new")
+    with pytest.raises(ValueError, match="not those indexed"):
+        extended("refused", documents(spark, [(-1, rows[0][1]), *rows[1:]]), rows[0][1])
+
+
 def test_one_unchanged_row_of_each_normalized_text_stays(spark):
     rows = [(1, " a"), (2, "a "), (2, "a "), (None, "b"), (4, None), (3, " "), (2, "c")]
     kept = drop_exact_duplicates(with_clashing_columns(documents(spark, rows)), text=F.trim("text"))

@@ -7,23 +7,26 @@
    pages, and bytes are compared again.
 
 A hash never decides that two texts are equal. It does tell that a text is unique, and such a text
-is normally not shuffled at all.
+is normally not shuffled at all. A later delivery extends the index: the directory grows on, and
+only the chains that the delivery hits are compared again.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinculo.llm.documents import KEY, digest, with_findings
-from vinculo.llm.hash_directory import grow_directory
+from vinculo.llm.hash_directory import Directory, grow_directory
 from vinculo.llm.spreading import KeyFilter, shuffle_tasks
 from vinculo.operators.aggregates import stack, top_per_group
 from vinculo.operators.joins import salted_join
 from vinculo.runtime.scratch import materialize, scratch_folder
 
+PAGE_BYTES = 64 << 20
+
 _ENTRY_BYTES = 100
 _BUCKETS_PER_TASK = 4
 _LINK = ["key", "page", "link"]
@@ -56,38 +59,66 @@ def write_index(
     path: str,
     *,
     text: Column | str = "text",
-    page_bytes: int = 64 << 20,
+    page_bytes: int = PAGE_BYTES,
     hash_bits: int = 64,
 ) -> None:
-    """Index ``docs`` in a new folder, as the tables ``directory``, ``pages`` and ``overflow``.
+    """Index ``docs`` in a new folder, as ``census``, ``directory``, ``pages`` and ``overflow``.
 
     ``text`` is what gets compared, such as a normalized form. Pages hold about ``page_bytes``, or
     less if that would leave tasks idle. Fewer ``hash_bits`` only make the chains longer.
     """
     if not 0 < hash_bits <= 64:
         raise ValueError(f"a hash has 1 to 64 bits: {hash_bits}")
-    content = F.coalesce(text, F.lit("")).cast("binary")
-    keyed = docs.select("doc_id", digest("text"), content.alias("content")).withColumn(
-        "key", F.shiftleft(F.xxhash64("content"), 64 - hash_bits)
-    )
-    load = F.sum(F.length("content") + F.lit(_ENTRY_BYTES).cast("bigint"))
-    census = materialize(keyed.groupBy("key").agg(F.count("*").alias("rows"), load.alias("load")))
-    even = (census.agg(F.sum("load")).first()[0] or 1) / (_BUCKETS_PER_TASK * shuffle_tasks(docs))
-    directory = grow_directory(census, max(_ENTRY_BYTES, min(page_bytes, math.ceil(even))))
-    directory.slots.write.parquet(f"{path}/directory")
+    keyed = _keyed(docs, text, hash_bits)
+    census = _written(_census(keyed), f"{path}/census")
+    directory = _write_directory(census, path, page_bytes, hash_bits)
+    _write_pages(_chained(keyed, census, directory), path)
 
-    repeated = KeyFilter(census.where(F.col("rows") > 1), "key")
-    pages = _chained(repeated.mark(directory.locate(keyed)))
-    pages.write.parquet(f"{path}/pages")
-    stored = docs.sparkSession.read.schema(pages.schema).parquet(f"{path}/pages")
-    _across_pages(stored.where(F.isnotnull("content"))).write.parquet(f"{path}/overflow")
+
+def extend_index(
+    earlier_path: str,
+    earlier_docs: DataFrame,
+    delivery: DataFrame,
+    path: str,
+    *,
+    text: Column | str = "text",
+    page_bytes: int = PAGE_BYTES,
+) -> None:
+    """Add a ``delivery`` to the index of ``earlier_docs``, giving that of both in a new folder.
+
+    The index holds next to no texts, so ``earlier_docs`` is scanned once for those that may share a
+    hash with a delivered one, and not at all if there are none. It is an error if these aren't the
+    ones that were indexed under this ``text``. All other entries are carried over without theirs.
+
+    Rows count as in ``exact_duplicate_groups``: one that is delivered again is a further copy, and
+    an empty delivery changes no group. The earlier index stays as it is.
+    """
+    spark = delivery.sparkSession
+    slots = spark.read.parquet(f"{earlier_path}/directory")
+    depth, hash_bits = slots.agg(F.max("depth"), F.max("hash_bits")).first()
+    keyed = _keyed(delivery, text, hash_bits)
+    delivered = materialize(_census(keyed))
+    hit = KeyFilter(delivered, "key")
+    entries = hit.mark(_entries(spark, earlier_path))
+    if (indexed := _checksum(entries.where("suspect"))).rows:
+        fetched = materialize(hit.mark(_keyed(earlier_docs, text, hash_bits)).where("suspect"))
+        if _checksum(fetched) != indexed:
+            raise ValueError(f"the earlier documents are not those indexed in {earlier_path}")
+        keyed = stack(keyed, fetched.drop("suspect"))
+
+    both = stack(spark.read.parquet(f"{earlier_path}/census"), delivered).groupBy("key")
+    sums = (F.sum(name).alias(name) for name in ("rows", "load"))
+    census = _written(both.agg(*sums), f"{path}/census")
+    directory = _write_directory(census, path, page_bytes, hash_bits, Directory(depth, slots))
+    carried = directory.locate(entries.where(~F.col("suspect"))).withColumns(
+        {"page": _page(), "overflows": F.lit(False)}
+    )
+    _write_pages(stack(_chained(keyed, census, directory), carried.drop("suspect", "pages")), path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The rows of ``exact_duplicate_groups`` from an index, with each raw text's ``digest``."""
-    pages, overflow = (spark.read.parquet(f"{path}/{name}") for name in ("pages", "overflow"))
-    merged = pages.where("overflows").drop("keep_id", "group_size").join(overflow, _LINK)
-    return stack(pages.where(~F.col("overflows")), merged).select(
+    return _entries(spark, path).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -103,11 +134,61 @@ def _indexed(docs: DataFrame, **options: Column | int) -> DataFrame:
     return read_index(docs.sparkSession, path)
 
 
-def _chained(located: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame, text: Column | str, hash_bits: int) -> DataFrame:
+    content = F.coalesce(text, F.lit("")).cast("binary")
+    return docs.select("doc_id", digest("text"), content.alias("content")).withColumn(
+        "key", F.shiftleft(F.xxhash64("content"), 64 - hash_bits)
+    )
+
+
+def _census(keyed: DataFrame) -> DataFrame:
+    load = F.sum(F.length("content") + F.lit(_ENTRY_BYTES).cast("bigint"))
+    return keyed.groupBy("key").agg(F.count("*").alias("rows"), load.alias("load"))
+
+
+def _checksum(rows: DataFrame) -> Row:
+    hashes = F.xxhash64("key", F.col("doc_id").cast("bigint"), "digest").cast("decimal(38)")
+    return rows.agg(F.count("*").alias("rows"), F.sum(hashes)).first()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _write_directory(
+    census: DataFrame, path: str, page_bytes: int, hash_bits: int, start: Directory | None = None
+) -> Directory:
+    even = (census.agg(F.sum("load")).first()[0] or 1) / (_BUCKETS_PER_TASK * shuffle_tasks(census))
+    directory = grow_directory(census, max(_ENTRY_BYTES, min(page_bytes, math.ceil(even))), start)
+    directory.slots.withColumn("hash_bits", F.lit(hash_bits)).write.parquet(f"{path}/directory")
+    return directory
+
+
+def _write_pages(pages: DataFrame, path: str) -> None:
+    stored = _written(pages, f"{path}/pages")
+    _across_pages(stored.where(F.isnotnull("content"))).write.parquet(f"{path}/overflow")
+
+
+def _entries(spark: SparkSession, path: str) -> DataFrame:
+    """An entry for every indexed row, with the totals of its text over all pages."""
+    pages, overflow = (spark.read.parquet(f"{path}/{name}") for name in ("pages", "overflow"))
+    merged = pages.where("overflows").drop("keep_id", "group_size").join(overflow, _LINK)
+    return stack(pages.where(~F.col("overflows")), merged).select(
+        "key", *KEY, "text_sha256", "leads", "keep_id", "group_size"
+    )
+
+
+def _page() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), "pages")
+
+
+def _chained(keyed: DataFrame, census: DataFrame, directory: Directory) -> DataFrame:
     """The entries of all pages. Only the row that ``leads`` an overflowing link keeps its text."""
-    entries = located.select(
+    repeated = KeyFilter(census.where(F.col("rows") > 1), "key")
+    entries = repeated.mark(directory.locate(keyed)).select(
         "bucket",
-        F.pmod(F.xxhash64("doc_id"), "pages").alias("page"),
+        _page().alias("page"),
         "key",
         *KEY,
         F.sha2("content", 256).alias("text_sha256"),

@@ -1,8 +1,8 @@
 """The directory of an extendible hash index (Fagin et al., 1979), in built-in functions only.
 
 The directory has a slot for every value of a key's first ``depth`` bits. A bucket with a smaller
-depth of its own owns several neighbouring slots, and so one range of keys. When a bucket of full
-depth is overfull, the directory doubles, and that bucket alone takes its two slots apart.
+depth of its own owns several neighbouring slots, and so one range of keys. An overfull bucket
+splits its slots in two halves. If it has only one, the directory doubles first.
 
 No split can part the copies of one key, so a bucket that they overfill gets more ``pages``.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vinculo.runtime.scratch import materialize
@@ -36,38 +36,47 @@ class Directory(NamedTuple):
         return rows.join(F.broadcast(self.slots), in_slot).drop("slot", "depth")
 
 
-def grow_directory(loads: DataFrame, capacity: int, max_depth: int = MAX_DEPTH) -> Directory:
+def grow_directory(loads: DataFrame, capacity: int, start: Directory | None = None) -> Directory:
     """A directory whose pages hold about ``capacity``, given the stored ``load`` of each ``key``.
 
-    A bucket is named by its first slot. Growth starts at the depth that even loads would need.
+    A bucket is named by its first slot. Growth goes on from ``start``, whose buckets stay unless
+    they are overfull now, or else begins at the depth that even loads would need.
     """
     parted = F.sum(F.least("load", F.lit(math.ceil(capacity / _KEYS_TO_SPLIT)))).alias("parted")
-    needed = math.log2(max(loads.agg(parted).first()[0] or 0, 2 * capacity) / capacity)
-    depth = min(math.ceil(needed), max_depth)
-    slots = loads.sparkSession.range(1 << depth).selectExpr("id AS slot", f"{depth} AS depth")
-    slots = slots.withColumn("pages", F.lit(None).cast("bigint"))
+    if start is None:
+        start = _even(loads.sparkSession, (loads.agg(parted).first()[0] or 0) / capacity)
+    depth, slots = start
+    in_bucket = Window.partitionBy("bucket")
+    overfull = F.zeroifnull(F.sum("parted").over(in_bucket)) > capacity
+    splits = overfull & (F.col("depth") < MAX_DEPTH)
+    pages = F.greatest(F.ceil(F.sum("load").over(in_bucket) / capacity), F.lit(1))
     while True:
         filled = loads.groupBy(_slot(depth).alias("slot")).agg(F.sum("load").alias("load"), parted)
-        overfull = (F.zeroifnull("parted") > capacity) & F.lit(depth < max_depth)
-        pages = F.when(~overfull, F.greatest(F.ceil(F.col("load") / capacity), F.lit(1)))
         slots = materialize(
             slots.join(filled, "slot", "left").select(
-                "slot", "depth", F.coalesce("pages", pages).alias("pages")
+                "slot", "depth", "bucket", F.when(~splits, pages).alias("pages")
             )
         )
-        if slots.where(F.isnull("pages")).isEmpty():
-            first_slot = F.expr(f"shiftleft(shiftright(slot, {depth} - depth), {depth} - depth)")
-            return Directory(depth, slots.withColumn("bucket", first_slot))
-        slots, depth = _doubled(slots), depth + 1
-
-
-def _doubled(slots: DataFrame) -> DataFrame:
-    """Twice the slots, with each bucket that has no ``pages`` yet split in two."""
-    return slots.select(
-        F.explode(F.array(2 * F.col("slot"), 2 * F.col("slot") + 1)).alias("slot"),
-        (F.col("depth") + F.isnull("pages").cast("int")).alias("depth"),
-        "pages",
-    )
+        deepest = slots.where(F.isnull("pages")).agg(F.max("depth")).first()[0]
+        if deepest is None:
+            return Directory(depth, slots)
+        if deepest == depth:
+            halves = F.array(2 * F.col("slot"), 2 * F.col("slot") + 1)
+            depth, slots = depth + 1, slots.withColumn("slot", F.explode(halves))
+        slots = _split(slots, depth)
+
+
+def _even(spark: SparkSession, n_buckets: float) -> Directory:
+    depth = min(math.ceil(math.log2(max(n_buckets, 2))), MAX_DEPTH)
+    slots = spark.range(1 << depth).selectExpr("id AS slot", f"{depth} AS depth", "id AS bucket")
+    return Directory(depth, slots)
+
+
+def _split(slots: DataFrame, depth: int) -> DataFrame:
+    """Make two of each bucket that has no ``pages`` yet."""
+    first_slot = F.expr(f"shiftleft(shiftright(slot, {depth} - depth), {depth} - depth)")
+    deeper = F.col("depth") + F.isnull("pages").cast("int")
+    return slots.withColumn("depth", deeper).withColumn("bucket", first_slot)
 
 
 def _slot(depth: int) -> Column:
