@@ -52,6 +52,7 @@ LONG_NAMES = {
     "Baruk Odanga met Angelin Merkow and Kelvan Johnsby.": "# # met # # and # #.",
     "My name is Tindra, and Orvel Young said so.": "My name is #, and # # said so.",
     "我们请王虚构先生来": "我们请#先生来",
+    "王先生不是国王": "#先生不是国王",
 }
 # Each text, and a pattern for what it becomes.
 SPELLINGS = {
@@ -71,6 +72,14 @@ UNSPACED = {
     "주소는{}입니다": "192.0.2.44",
     "บัตร{}ของฉัน": "4111111111111112",
 }
+# Sentences in which names have a form of address only once, and the names at their braces.
+RECURRING = {
+    "{0}说{0}先生马上来，{0}{0}是国王，问{0}": ["王虚构"],
+    "{0}先生，{1}女士，{0}和{1}{0}来了": ["李虚", "李虚拟"],
+    "昨日{0}は来た。あの{0}さんです": ["架空野太郎"],
+    "{0} 씨가 왔다. {0}은 갔다": ["김가상"],
+}
+OVERLAPPING = "赵虚林先生，林拟孙女士，孙构先生：赵虚林拟孙构。"
 CLEAN = [
     None,
     "",
@@ -84,6 +93,7 @@ CLEAN = [
 def rewritten(as_if_large) -> dict:
     texts = [*MENTIONS, *STORIES, *LONG_NAMES, *SPELLINGS, *CLEAN]
     texts += [sentence.format(mention) for sentence, mention in UNSPACED.items()]
+    texts += [OVERLAPPING, *(sentence.format(*names) for sentence, names in RECURRING.items())]
     rows = pseudonymize(numbered(as_if_large, texts), "made-up secret").collect()
     assert len(rows) == len(texts)
     return {texts[row.doc_id]: row for row in rows}
@@ -144,6 +154,20 @@ def test_mention_is_found_in_a_script_without_blanks(rewritten, sentence, mentio
     assert rewritten[sentence.format(mention)].text == sentence.format(rewritten[mention].text)
 
 
+@pytest.mark.parametrize(("sentence", "names"), RECURRING.items())
+def test_name_without_blanks_changes_alike_wherever_it_recurs(rewritten, sentence, names):
+    row = rewritten[sentence.format(*names)]
+    slots = sentence.format(*(f"(.{{{len(name)}}})" for name in names))
+    made = re.fullmatch(slots, row.text).groups()
+    assert [it.surrogate for it in row.replacements] == list(made)
+    becomes = set(zip(re.findall(r"\d", sentence), made, strict=True))
+    assert len(becomes) == len(set(made)) == len(names) and set(made).isdisjoint(names)
+
+
+def test_no_letter_of_overlapping_names_is_left(rewritten):
+    assert re.fullmatch(r"(...)先生，(...)女士，(..)先生：\1\2\3。", rewritten[OVERLAPPING].text)
+
+
 def test_assigned_secrets_are_replaced_and_clean_texts_left_alone(rewritten):
     assert [made.kind for made in rewritten[STORIES[2]].replacements] == ["secret"]
     assert rewritten[STORIES[2]].text.startswith('token = "')

@@ -72,10 +72,12 @@ _TITLED = rf"(?:{TITLE}){{1,4}}+(?:\p{{Lu}}\. )*+"
 _RUN_START = f"{_TWO_CAPITALS}(?:{_TITLED}|(?={_NAME}{_NEXT_NAME}))|(?<={INTRODUCTION})"
 _RUN = rf"(?=\p{{Lu}})(?:{_RUN_START}){_NAME}(?:{_NEXT_NAME})*+"
 
+UNSPACED_NAME_LETTERS = 5
+
 _HONORIFIC = _any_of(*name_words.HONORIFICS.values())
 _UNSPACED_NAME = (
     rf"(?=[{_UNSPACED}])(?:[{name_words.HAN_SURNAMES}]\p{{IsHan}}{{0,2}}"
-    rf"|(?<!\p{{IsHan}})\p{{IsHan}}{{2,5}}(?=さん)"
+    rf"|(?<!\p{{IsHan}})\p{{IsHan}}{{2,{UNSPACED_NAME_LETTERS}}}(?=さん)"
     rf"|(?<!\p{{L}})[{name_words.HANGUL_SURNAMES}]\p{{IsHangul}}{{2}})(?= ?{_HONORIFIC})"
 )
 _CANDIDATE = f"{_BEFORE}(?:{_FORMATS}|{_RUN}){_AFTER}|{_UNSPACED_NAME}"
@@ -102,14 +104,25 @@ def capitalized_runs(pieces: Column) -> Column:
     return F.array_compact(F.transform(pieces, described))
 
 
-def tokens_of(pieces: Column, by_word: Column, mark: str) -> Column:
-    """The pieces with ``mark`` before each sure mention, and if ``by_word`` the rest cut up."""
+def unspaced_names(pieces: Column) -> Column:
+    """The Chinese, Japanese and Korean names among the pieces, but not those of one letter."""
+    name = rf"\A{_UNSPACED_LETTER}{{2,}}+\z"
+    return F.filter(pieces, lambda piece, place: (place % 2 == 1) & piece.rlike(name))
+
+
+def tokens_of(pieces: Column, by_word: Column, by_letter: Column, mark: str) -> Column:
+    """The pieces with ``mark`` before each sure mention, and the rest cut up if need be.
+
+    ``by_letter`` cuts like ``by_word``, and also between the letters of scripts without blanks.
+    """
+    words = f"{_IN_WORD}++|[^{_IN_WORD}]++"
+    letters = f"{_IN_WORD}++|{_UNSPACED_LETTER}|[^{_IN_WORD}{_UNSPACED_LETTER}]++"
 
     def cut(piece: Column, place: Column) -> Column:
-        words = F.regexp_extract_all(piece, F.lit(f"{_IN_WORD}++|[^{_IN_WORD}]++"), 0)
         return (
             F.when((place % 2 == 1) & ~_is_run(piece), F.array(F.concat(F.lit(mark), piece)))
-            .when(by_word, words)
+            .when(by_letter, F.regexp_extract_all(piece, F.lit(letters), 0))
+            .when(by_word, F.regexp_extract_all(piece, F.lit(words), 0))
             .otherwise(F.array(piece))
         )
 

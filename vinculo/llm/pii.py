@@ -34,6 +34,8 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     Its words are then replaced throughout the document, in any case, except that an ordinary word
     stays in lower case or alone at the start of a sentence. A known given name becomes another of
     its gender, and any other name a pronounceable one, gendered by its title or else its ending.
+    A Chinese, Japanese or Korean name needs a form of address once, and is then replaced throughout
+    the document too, unless it is a single letter.
 
     Without ``secret`` a stand-in can't be traced back; query plans reveal the secret, so guard
     event logs like the secret itself.
@@ -60,7 +62,7 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     changes = (
         salted_join(mentions, table, ["kind", "entity"], "inner", spread_by="document")
         .groupBy("document")
-        .agg(F.sort_array(F.collect_list(F.struct("index", made))).alias("changes"))
+        .agg(F.sort_array(F.collect_list(F.struct("index", "end", made))).alias("changes"))
     )
     clean = searched.where(F.col("n_candidates") == 0).select("row")
     results = {
@@ -106,13 +108,15 @@ def _searched(docs: DataFrame, mark: str) -> DataFrame:
     rows, pieces = docs.select(F.struct("*").alias("row")), F.col("pieces")
     n_candidates = F.shiftright(F.size(pieces), 1)
     cut = entities.cut_at_candidates(F.coalesce("row.text", F.lit("")), mark)
-    tokens = entities.tokens_of(pieces, F.size("runs") > 0, mark)
+    tokens = entities.tokens_of(pieces, F.size("runs") > 0, F.size("unspaced") > 0, mark)
     return (
         with_column_once(rows, "pieces", cut)
         .withColumn("runs", entities.capitalized_runs(pieces))
+        .withColumn("unspaced", entities.unspaced_names(pieces))
         .select(
             "row",
             "runs",
+            "unspaced",
             F.when(n_candidates > 0, tokens).alias("tokens"),
             n_candidates.alias("n_candidates"),
             F.monotonically_increasing_id().alias("document"),
@@ -121,7 +125,7 @@ def _searched(docs: DataFrame, mark: str) -> DataFrame:
 
 
 def _mentions(affected: DataFrame, names: DataFrame, mark: str) -> DataFrame:
-    """The tokens to replace: the marked ones, and the words of each document's ``names``."""
+    """The tokens to replace, from ``index`` to ``end``: the marked ones and each text's names."""
     padded = F.concat(F.lit(["", ""]), "tokens")
     shifted = (F.slice(padded, start, F.size("tokens")).alias(f"t{start}") for start in range(1, 6))
     mention, kind, before, after = map(F.col, ("mention", "kind", "before", "after"))
@@ -149,16 +153,45 @@ def _mentions(affected: DataFrame, names: DataFrame, mark: str) -> DataFrame:
         .where(~F.col("ordinary") | people.is_used_as_name(mention, before, after))
         .withColumns({"kind": F.lit("name"), "prefix": F.lit("")})
     )
-    return stack(marked, words).drop("before", "after", "suspect", "ordinary")
+    single = stack(marked, words).drop("before", "after", "suspect", "ordinary")
+    return stack(single.withColumn("end", F.col("index") + 1), _bare_mentions(affected))
+
+
+def _bare_mentions(affected: DataFrame) -> DataFrame:
+    """Where a document's ``unspaced`` names recur as plain letters, except within a longer one."""
+    named = affected.where(F.size("unspaced") > 0)
+    names = named.select("document", F.explode(F.array_distinct("unspaced")).alias("entity"))
+
+    def ahead(_: Column, place: Column) -> Column:
+        return F.array_join(F.slice("tokens", place + 1, entities.UNSPACED_NAME_LETTERS), "")
+
+    lengths = range(2, entities.UNSPACED_NAME_LETTERS + 1)
+    beginnings = F.array_distinct(F.array(*(F.left("ahead", F.lit(it)) for it in lengths)))
+    stretches = named.select(
+        "document", F.posexplode(F.transform("tokens", ahead)).alias("index", "ahead")
+    ).select("document", "index", F.explode(beginnings).alias("entity"))
+    in_order = Window.partitionBy("document").orderBy("index", F.desc("end"))
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        KeyFilter(names, "document", "entity")
+        .mark(stretches)
+        .where("suspect")
+        .join(names, ["document", "entity"])
+        .withColumn("end", F.col("index") + F.length("entity"))
+        .withColumn("covered", F.zeroifnull(covered))
+        .where(F.col("end") > F.col("covered"))
+        .withColumns({"mention": F.col("entity"), "kind": F.lit("name"), "prefix": F.lit("")})
+        .drop("suspect", "covered")
+    )
 
 
 def _rewritten() -> Column:
-    """The ``tokens`` as one text, with the ``changes`` made."""
+    """The ``tokens`` as one text, with the ``changes`` made, each in full where they overlap."""
 
     def up_to(change: Column, place: Column) -> Column:
-        start = F.zeroifnull(F.get("changes", place - 1)["index"] + 1)
-        between = F.slice("tokens", start + 1, change["index"] - start)
+        start = F.zeroifnull(F.get("changes", place - 1)["end"])
+        between = F.slice("tokens", start + 1, F.greatest(change["index"] - start, F.lit(0)))
         return F.concat_ws("", between, change["made"]["surrogate"])
 
-    rest = F.slice("tokens", F.element_at("changes", -1)["index"] + 2, F.size("tokens"))
+    rest = F.slice("tokens", F.element_at("changes", -1)["end"] + 1, F.size("tokens"))
     return F.concat_ws("", F.transform("changes", up_to), rest)
