@@ -99,7 +99,8 @@ def rejected_records(spark: SparkSession, data_dir: str, encoding: str = "UTF-8"
     """List what the raw deliveries and any CSV tables lose in parsing, with place and reason.
 
     One row per rejected record or line, with its text, so that it can be sent back for correction.
-    The ``problem`` is ``stray_quote``, ``field_count`` or ``unterminated``.
+    The ``problem`` is ``stray_quote``, ``field_count`` or ``unterminated``. A CSV table's date or
+    number that can't be read is ``unreadable_<column>``; its record stays, with a null there.
     """
     work = Workspace(spark, data_dir, encoding=encoding)
     raw = {
@@ -117,7 +118,10 @@ def rejected_records(spark: SparkSession, data_dir: str, encoding: str = "UTF-8"
 
 
 def scan_infractions(spark: SparkSession, data_dir: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read the notice snapshot, from Parquet or CSV, under its declared schema."""
+    """Read the notice snapshot, from Parquet or CSV, under its declared schema.
+
+    CSV may have semicolons, slashed dates and decimal commas, as Brazilian exports do.
+    """
     return Workspace(spark, data_dir, encoding=encoding).table("infractions")
 
 

@@ -6,6 +6,8 @@ last as long as the application, or stay for later ones in ``spark.vinculo.parse
 
 Every parse has a folder of its own that counts only once it is committed. Applications can thus
 share the copies without locks, and one that stops midway misleads nobody.
+
+A table's separator is taken from a header, and its dates and numbers are read as in ``notations``.
 """
 
 from __future__ import annotations
@@ -18,11 +20,15 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField
 
 from vinculo import schemas
+from vinculo.operators.aggregates import stack
 from vinculo.runtime.filesystem import FileSystem
 from vinculo.runtime.scratch import application_folder
 from vinculo.sources.delimited_files import read_accepted, read_rejected
+from vinculo.sources.file_order import scan_lines
+from vinculo.sources.notations import Notations, notations_in_use
 from vinculo.sources.outputs import Output
 from vinculo.sources.quoted_records import QuotedFiles, lacking_fields, numbered
 
@@ -31,12 +37,11 @@ log = logging.getLogger(__name__)
 COPIES_SETTING = "spark.vinculo.parsedTables"
 
 # Raise this with any change to what a parse stores, so that kept copies are made anew.
-_COPY_FORMAT = 1
+_COPY_FORMAT = 2
 
 _WORD_BOUNDARY = "(?<=[a-z])(?=[A-Z])"
 
-# The establishment register is published, and repaired, with semicolons.
-_SEPARATORS = {"establishments": ";"}
+_SEPARATORS = ",;\t|#"
 
 
 class CsvTable:
@@ -44,19 +49,25 @@ class CsvTable:
 
     def __init__(self, spark: SparkSession, path: str, name: str, encoding: str = "UTF-8") -> None:
         self._path, self._copy = path, _parsed_copy(spark, path, name, encoding)
+        self._notations = Notations(_typed_fields(name), self._copy.note()["notations"])
 
     def records(self) -> DataFrame:
-        """The declared columns that all files have, as text, and ``src_order`` in any case."""
-        if (rejects := self.rejects()).inputFiles():
-            message = "%s has %d malformed lines; rejected_records lists them"
-            log.warning(message, self._path, rejects.count())
+        """The declared columns that all files have, typed, and ``src_order`` in any case."""
+        message = "%s has %d %s; rejected_records lists them"
+        if (lines := read_rejected(self._copy)).inputFiles():
+            log.warning(message, self._path, lines.count(), "malformed lines")
+        if self._notations.n_unreadable:
+            log.warning(message, self._path, self._notations.n_unreadable, "unreadable values")
         lacking = lacking_fields(self._copy)
         records = numbered(self._copy) if "src_order" in lacking else read_accepted(self._copy)
-        return records.drop(*lacking - {"src_order"})
+        return self._notations.typed(records).drop(*lacking - {"src_order"})
 
     def rejects(self) -> DataFrame:
-        """The lines that were set aside, each with its file, number and problem."""
-        return read_rejected(self._copy).drop("src_order")
+        """The lines that were set aside and the values that became null, with place and problem."""
+        lines = read_rejected(self._copy).drop("src_order")
+        if not self._notations.n_unreadable:
+            return lines
+        return stack(lines, self._notations.unreadable(read_accepted(self._copy)))
 
 
 def snake_case(name: str) -> str:
@@ -65,19 +76,34 @@ def snake_case(name: str) -> str:
 
 
 def _parsed_copy(spark: SparkSession, path: str, name: str, encoding: str) -> Output:
-    separator, declared = _SEPARATORS.get(name, ","), schemas.TABLES[name].names
+    declared = schemas.TABLES[name].names
     # Taken before the parse, so that files which change meanwhile are not vouched for.
-    state = (_COPY_FORMAT, FileSystem(spark, path).stamp(path), separator, declared, encoding)
+    state = (_COPY_FORMAT, FileSystem(spark, path).stamp(path), declared, encoding)
     root = (spark.conf.get(COPIES_SETTING, None) or application_folder(spark)).rstrip("/")
     folder = f"{root}/{name}-{hashlib.sha256(repr(state).encode()).hexdigest()}"
     for attempt in sorted(FileSystem(spark, folder).names_in(folder)):
         if (copy := Output(spark, f"{folder}/{attempt}")).exists():
             log.info("%s is unchanged; reading its copy in %s", path, folder)
             return copy
+    separator = _separator(spark, path, declared, encoding)
     files = QuotedFiles(
         spark, path, separator, declared, encoding=encoding, lenient=True, header=_plain_names
     )
-    return files.parse(Output(spark, f"{folder}/{uuid.uuid4().hex}"))
+    return files.parse(
+        Output(spark, f"{folder}/{uuid.uuid4().hex}"),
+        lambda records: {"notations": notations_in_use(records, _typed_fields(name))},
+    )
+
+
+def _separator(spark: SparkSession, path: str, declared: list[str], encoding: str) -> str:
+    """The one that cuts the most declared names out of a header. One line is read for that."""
+    first = scan_lines(spark.read, path, encoding).where("_split = 0").first()
+    header = snake_case(first.line_text).replace('"', "").removesuffix("\r") if first else ""
+    return max(_SEPARATORS, key=lambda it: len(set(header.split(it)).intersection(declared)))
+
+
+def _typed_fields(name: str) -> list[StructField]:
+    return [it for it in schemas.TABLES[name] if it.dataType not in (StringType(), BinaryType())]
 
 
 def _plain_names(header: Column) -> Column:

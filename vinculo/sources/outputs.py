@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import ChainMap
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from typing import Any, NamedTuple
@@ -97,7 +98,8 @@ class Output:
     ) -> Iterator[str]:
         """Give an unused path to write to, and publish it if the block ends without an error.
 
-        An appended version that ``merges`` the last few takes their place.
+        An appended version that ``merges`` the last few takes their place. The ``note`` is read
+        only then, so the block may add to it.
         """
         kept = self._commit().live if append else []
         number = 1 + max((version.number for version in self._recent()), default=0)
@@ -117,7 +119,7 @@ class Output:
     ) -> AbstractContextManager[str]:
         """A ``new_version`` for Parquet files of this schema, which may take several writes."""
         layout = {"schema": schema.jsonValue(), "split_by": split_by}
-        return self.new_version({**(note or {}), **layout}, append=append)
+        return self.new_version(ChainMap(layout, {} if note is None else note), append=append)
 
     def write(
         self,

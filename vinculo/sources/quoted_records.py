@@ -30,7 +30,7 @@ from vinculo.runtime.filesystem import FileSystem
 from vinculo.runtime.scratch import materialize, scratch_folder
 from vinculo.sources import quoted_lines
 from vinculo.sources.file_order import relative_name, scan_lines, with_fixed_tasks
-from vinculo.sources.outputs import Output
+from vinculo.sources.outputs import Note, Output
 
 # A split of more than 2**20 lines, such as a whole compressed file, is several blocks.
 BLOCK_BITS = 20
@@ -152,10 +152,13 @@ class QuotedFiles:
         self._are_crossed = any(crossed for *_, crossed in layouts)
         self._lacking = {name for it in layouts for name, at in zip(fields, it.places) if at < 0}
 
-    def parse(self, output: Output | None = None) -> Output:
+    def parse(
+        self, output: Output | None = None, summary: Callable[[DataFrame], Note] | None = None
+    ) -> Output:
         """Store records and rejects as ``write_screened`` does, by default in scratch space.
 
         A row has its ``file_name`` and the ``line_no`` at which it starts, the header being line 1.
+        What ``summary`` finds in the stored records is committed with them, in the note.
         """
         output = output or Output(self._spark, scratch_folder(self._spark, "records"))
         own = self.own_records()
@@ -168,6 +171,8 @@ class QuotedFiles:
             if self._are_crossed:
                 lines = _part(self._spark, path, "crossing", self._fields)
                 self._crossing_records(lines).write.parquet(path, "append", partitionBy="status")
+            if summary:
+                note |= summary(_part(self._spark, path, "accepted", self._fields))
         return output
 
     def own_records(self) -> DataFrame:
@@ -207,7 +212,7 @@ def numbered(parsed: Output) -> DataFrame:
     offsets = with_sums_before(sizes.select(*_RUN, "rank"), _RUN, {"offset": "rank"}).drop("rank")
     fields = (f"`{name}`" for name in note["fields"] if name != "src_order")
     return records.join(_to_every_task(offsets, note["few"]), _RUN).selectExpr(
-        "offset + rank AS src_order", *fields
+        "offset + rank AS src_order", "file_name", "line_no", *fields
     )
 
 
