@@ -5,13 +5,17 @@ from __future__ import annotations
 import random
 import re
 
-from tests.builders import quote
+import pytest
+
+from tests.builders import lines_of, quote, wrap, write_tables
 from tests.comparison import assert_same_rows, query
+from tests.shuffles import traffic
 from vinculo import schemas
 from vinculo.jobs import ingestion, publishing
 from vinculo.jobs.sql import load_sql
 from vinculo.jobs.workspace import Workspace
 from vinculo.runtime.scratch import materialize
+from vinculo.sources import repaired_files
 from vinculo.sources.delimited_files import read_accepted, read_rejected
 from vinculo.sources.outputs import Output
 from vinculo.sources.repaired_files import parse_repaired_files, write_repaired_files
@@ -87,3 +91,44 @@ def test_supplied_files_give_back_every_sound_record_of_the_dump(spark, supplied
     scanned = ingestion.scan_repaired_files(spark, data_dir).drop("line_no")
     sound = f"SELECT * EXCLUDE (record_no) FROM ({load_sql('scan_establishments')})"
     assert_same_rows(scanned.collect(), query(data_dir, sound))
+
+
+# With these gaps a piece has 262 lines and a block 16, and only the first case accepts such pieces.
+@pytest.mark.parametrize(("min_mean", "n_pieces"), [(1, range(8, 20)), (25_000, [3])])
+def test_dump_is_repaired_into_pieces_at_any_gaps(
+    as_if_large, tmp_path, monkeypatch, min_mean, n_pieces
+):
+    monkeypatch.setattr(repaired_files, "MIN_MEAN_RECORDS", min_mean)
+    rng, long = random.Random(9), 'a;"' + "x;y\n" * 700 + '"'
+    kinds = ["x;y", '"a\nb";c', '"\n\n";"\n"', '";"""', 'a;"b', 'c";d', 'c"', ""]
+    records = [*rng.choices(kinds, k=600), long, *rng.choices(kinds, k=600)]
+    dump = "\n".join(["cep,uf", *(f"{quote(record)},NA" for record in records), '"cut'])
+    lines = lines_of(large=dump, header="uf,cep", quoted='"cep",uf,"NA"\n1;2;3,NA,NA')
+    spaced = [line | {"src_order": 1_000 * n} for n, line in enumerate(lines, -900)]
+    data_dir = write_tables(tmp_path / "data", establishment_dump=spaced)
+    found = ingestion.scan_repaired_files(as_if_large, data_dir, f"{tmp_path}/out")
+
+    files = {"large": "\n".join(["cep;uf", *records, ""]), "header": "uf;cep\n"}
+    files["quoted"] = '"cep";uf;"NA"\n1;2;3\n'
+    for name, text in files.items():
+        pieces = sorted(tmp_path.glob(f"out/*/*/file_name={name}/piece=*/part-*"))
+        headers, _, bodies = zip(*(piece.read_text().partition("\n") for piece in pieces))
+        assert {f"{header}\n{''.join(bodies)}" for header in headers} == {text}
+    assert len(list(tmp_path.glob("out/*/*/file_name=*/piece=*"))) in n_pieces
+    expected, _ = read_from_the_top(files)
+    assert_same_rows(found.collect(), expected)
+    assert_same_rows(query(data_dir, load_sql("scan_repaired_files")), expected)
+
+
+# Where not even the list of files is broadcast, the dump's summary takes a shuffle of its own.
+@pytest.mark.parametrize(("planned", "n_shuffles"), [("spark", 1), ("as_if_large", 2)])
+def test_files_are_laid_out_by_the_repair_and_no_table_is_stored(
+    request, tmp_path, planned, n_shuffles
+):
+    session = request.getfixturevalue(planned)
+    dump = "\n".join(["cep,uf", *(wrap([str(number), "PA"]) for number in range(5_000))])
+    data_dir = write_tables(tmp_path, establishment_dump=lines_of(large=dump))
+    with traffic(session) as moved:
+        found = ingestion.scan_repaired_files(session, data_dir)["line_no", "cep"].collect()
+    assert_same_rows(found, [(number + 2, str(number)) for number in range(5_000)])
+    assert moved["shuffled_rows"] < 5_500 * n_shuffles and moved["written_rows"] < 10_500

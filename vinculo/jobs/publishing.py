@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,11 @@ from vinculo.plans import establishments, profile, reports
 from vinculo.plans.release import build_release
 from vinculo.runtime.threads import alongside
 from vinculo.sources import delimited_files
-from vinculo.sources.repaired_files import parse_repaired_files, write_repaired_files
+from vinculo.sources.repaired_files import (
+    parse_repaired_files,
+    repair_into_files,
+    write_repaired_files,
+)
 
 log = logging.getLogger(__name__)
 
@@ -39,21 +45,16 @@ DATA_DICTIONARY = "data_dictionary"
 def repaired_dump(work: Workspace) -> DataFrame:
     """The repaired records as a table and as semicolon files, with the report on each file."""
     repaired = work.publish_table(REPAIRED_RECORDS, work.dump.repaired())
-
-    def write_report() -> None:
-        work.output(REPAIR_REPORT).write_csv(work.dump.report())
-
-    with alongside(work.spark, work.dump.warn_of_tails, write_report):
-        with work.output(REPAIRED_FILES).new_version() as path:
-            write_repaired_files(repaired, path)
+    with _reporting_on_dump(work), work.output(REPAIRED_FILES).new_version() as path:
+        write_repaired_files(repaired, path)
     return repaired
 
 
 def repaired_file_records(work: Workspace, folder: str | None) -> DataFrame:
     """The parsed semicolon files of a folder, or of the dump, with their rejects beside them."""
     if folder is None:
-        repaired_dump(work)
-        folder = work.output(REPAIRED_FILES).path()
+        with _reporting_on_dump(work), work.output(REPAIRED_FILES).new_version() as folder:
+            repair_into_files(work.dump, folder)
     output = parse_repaired_files(work.spark, folder, work.output(REPAIRED_FILE_RECORDS))
     return delimited_files.read_accepted(output)
 
@@ -137,6 +138,12 @@ def data_dictionary(work: Workspace, *parts: DataFrame) -> DataFrame:
     return work.publish_report(DATA_DICTIONARY, profile.data_dictionary(*parts))
 
 
+def _reporting_on_dump(work: Workspace) -> AbstractContextManager[None]:
+    """Warn of the dump's tails and write its report while a block runs."""
+    write_report = partial(work.output(REPAIR_REPORT).write_csv, work.dump.report())
+    return alongside(work.spark, work.dump.warn_of_tails, write_report)
+
+
 def _sound_records(work: Workspace, name: str, screened: DataFrame) -> DataFrame:
     output = delimited_files.write_screened(screened, work.output(name))
     return delimited_files.read_accepted(output)

@@ -7,17 +7,30 @@ from pyspark.sql import functions as F
 
 from vinculo import schemas
 from vinculo.operators.aggregates import stack
+from vinculo.runtime.scratch import materialize
 from vinculo.sources.file_order import percent_decoded
 from vinculo.sources.outputs import Output
 from vinculo.sources.quoted_records import QuotedFiles
-from vinculo.sources.wrapped_dump import HEADER_NO, REPAIRED_DIALECT
+from vinculo.sources.wrapped_dump import HEADER_NO, REPAIRED_DIALECT, WrappedDump
 
 RECORDS_PER_PIECE = 250_000
+MIN_MEAN_RECORDS = 25_000
 
 # Spark spells an empty name as its default partition.
 _PIECE_PATH = r"\Afile_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]+))/piece=\d+/[^/]+\z"
 
 
+def repair_into_files(dump: WrappedDump, path: str) -> None:
+    """Write a dump as ``write_repaired_files`` does, from the shuffle that repairs it.
+
+    Only where that would give tiny pieces are the records stored and shuffled again.
+    """
+    if dump.fills_pieces(MIN_MEAN_RECORDS):
+        _write_pieces(dump.pieces().withColumnRenamed("offset", "piece"), path)
+    else:
+        write_repaired_files(materialize(dump.repaired()), path)
+
+
 def write_repaired_files(
     repaired: DataFrame, path: str, records_per_piece: int = RECORDS_PER_PIECE
 ) -> None:
@@ -35,15 +48,8 @@ def write_repaired_files(
         .withColumn("piece", F.explode(F.sequence(F.lit(0), "last_piece")))
         .drop("last_piece")
     )
-    (
-        stack(headers, repaired.where(~is_header).withColumn("piece", piece))
-        .withColumn("piece", F.lpad(F.col("piece").cast("string"), 9, "0"))
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "record_no")
-        .select("file_name", "piece", "record")
-        .write.partitionBy("file_name", "piece")
-        .text(path)
-    )
+    rows = stack(headers, repaired.where(~is_header).withColumn("piece", piece))
+    _write_pieces(rows.repartition("file_name", "piece"), path)
 
 
 def parse_repaired_files(spark: SparkSession, path: str, output: Output | None = None) -> Output:
@@ -56,6 +62,17 @@ def parse_repaired_files(spark: SparkSession, path: str, output: Output | None =
     return QuotedFiles(spark, path, separator, fields, whole_name=_whole_name).parse(output)
 
 
+def _write_pieces(rows: DataFrame, path: str) -> None:
+    """Write rows of which each ``piece`` lies in one partition."""
+    (
+        rows.withColumn("piece", F.lpad(F.col("piece").cast("string"), 15, "0"))
+        .sortWithinPartitions("file_name", "piece", "record_no")
+        .select("file_name", "piece", "record")
+        .write.partitionBy("file_name", "piece")
+        .text(path)
+    )
+
+
 def _whole_name(path: Column) -> Column:
     name = percent_decoded(F.regexp_extract(path, _PIECE_PATH, 1))
     return F.when(path.rlike(_PIECE_PATH), name).otherwise(path)

@@ -38,6 +38,9 @@ log = logging.getLogger(__name__)
 REPAIRED_DIALECT = Dialect(";")
 HEADER_NO = 0
 
+# A piece of a repaired file holds the records that end in 2**4 neighbouring blocks.
+PIECE_BITS = 4
+
 _BLOCK = ["file_name", "block"]
 
 
@@ -54,25 +57,31 @@ class WrappedDump:
 
     def records(self) -> DataFrame:
         """Each unwrapped ``record``, with its ``file_name`` and its ``record_no`` there, from 1."""
-        own = self._lines.select(*_BLOCK, "src_order", "text")
-        carried = self._blocks.where(F.col("closed_in").isNotNull()).select(
-            "file_name", F.col("closed_in").alias("block"), F.inline("open_lines")
+        lines = self._routed_lines(0).join(self._blocks.drop("open_lines"), _BLOCK)
+        return _assembled(lines).drop("offset")
+
+    def pieces(self) -> DataFrame:
+        """The ``repaired`` rows in pieces, each with the header and wholly in one partition.
+
+        A piece is named by its ``offset``, the number of the file's records before it. The one
+        shuffle that assembles the records also lays them out so.
+        """
+        headers = self._pieces.join(self._files.select("file_name", "header"), "file_name").select(
+            *_BLOCK, F.col("header").alias("text")
         )
-        in_block = Window.partitionBy(*_BLOCK).orderBy("src_order")
-        ends = F.count_if("ends").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-        suffix_length = F.when(_ends_record(), F.octet_length("suffix")).otherwise(0)
-        bare = without_ends("text", 0, suffix_length).alias("text")
-        pieces = F.sort_array(F.collect_list(F.struct("src_order", "text")))
-        return (
-            stack(own, carried)
-            .join(self._blocks.drop("open_lines"), _BLOCK)
-            .where("src_order > header_order AND src_order <= last_end")
-            .select(*_BLOCK, "src_order", "offset", _ends_record().alias("ends"), bare)
-            .withColumn("record_no", F.col("offset") + ends + 1)
-            .groupBy(*_BLOCK, "record_no")
-            .agg(F.array_join(pieces["text"], "\n").alias("wrapped"))
-            .select("file_name", "record_no", unwrap_record("wrapped").alias("record"))
+        lines = stack(self._routed_lines(PIECE_BITS), headers).join(self._pieces, _BLOCK)
+        without_records = self._files.join(self._pieces, "file_name", "left_anti").selectExpr(
+            "file_name", "0 AS offset", f"{HEADER_NO} AS record_no", "header AS record"
         )
+        return stack(_assembled(lines), without_records)
+
+    def fills_pieces(self, records: int) -> bool:
+        """Whether ``pieces`` average this many records, but for two of each file.
+
+        They don't where ``src_order`` has wide gaps.
+        """
+        spare = F.col("size") / records - 1 + F.when(F.col("offset") == 0, 2).otherwise(0)
+        return self._pieces.agg(total(spare)).first()[0] >= 0
 
     def repaired(self) -> DataFrame:
         """The content of the repaired files: the records, and each new header as record 0."""
@@ -136,6 +145,25 @@ class WrappedDump:
         lines = salted_join(self._lines, files, ["file_name"], "inner", spread_by="src_order")
         return lines.where(F.col("src_order") > F.col("header_order"))
 
+    def _routed_lines(self, bits: int) -> DataFrame:
+        """The lines in blocks 2**``bits`` times as wide; open ones also where their record ends."""
+        own_block, closing_block = (F.shiftright(name, bits) for name in ("block", "closed_in"))
+        own = self._lines.select("file_name", own_block.alias("block"), "src_order", "text")
+        carried = self._blocks.where(closing_block > own_block).select(
+            "file_name", closing_block.alias("block"), F.inline("open_lines")
+        )
+        return stack(own, carried)
+
+    @cached_property
+    def _pieces(self) -> DataFrame:
+        """The summary of ``_blocks`` for the wider blocks that become pieces."""
+        firsts = (F.min(name).alias(name) for name in ("header_order", "suffix", "offset"))
+        return (
+            self._blocks.where("size > 0")
+            .groupBy("file_name", F.shiftright("block", PIECE_BITS).alias("block"))
+            .agg(*firsts, F.max("last_end").alias("last_end"), F.sum("size").alias("size"))
+        )
+
     @cached_property
     def _blocks(self) -> DataFrame:
         """Per file and block, the records that end in it (``size``) and before it (``offset``).
@@ -161,6 +189,26 @@ class WrappedDump:
         return materialize(_linked_by_offsets(materialize(summary)))
 
 
+def _assembled(lines: DataFrame) -> DataFrame:
+    """Records from lines that carry their block's summary. One without an order is a header."""
+    is_header = F.isnull("src_order")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("src_order")
+    earlier = F.count_if("ends").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    number = F.when(is_header, HEADER_NO).otherwise(F.col("offset") + earlier + 1)
+    ends = ~is_header & _ends_record()
+    bare = without_ends("text", 0, F.when(ends, F.octet_length("suffix")).otherwise(0))
+    in_order = F.sort_array(F.collect_list(F.struct("src_order", "text")))
+    record = F.when(F.col("record_no") == HEADER_NO, F.col("text")).otherwise(unwrap_record("text"))
+    return (
+        lines.where(is_header | F.expr("src_order > header_order AND src_order <= last_end"))
+        .select(*_BLOCK, "src_order", "offset", ends.alias("ends"), bare.alias("text"))
+        .withColumn("record_no", number)
+        .groupBy(*_BLOCK, "offset", "record_no")
+        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+        .select("file_name", "offset", "record_no", record.alias("record"))
+    )
+
+
 def _linked_file_by_file(blocks: DataFrame) -> DataFrame:
     """Add ``offset`` and ``closed_in`` in one step, for a dump that fits in a task."""
     in_file = Window.partitionBy("file_name")
