@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 from fractions import Fraction
+from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 from hypothesis import given, settings
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import assert_passed_through, documents, numbered, with_clashing_columns
+from vinculo.llm import arrays
 from vinculo.llm.periodic_runs import find_runs, mark_periodic_runs, run_report
 
 TIMES = st.integers(1, 4)
@@ -52,6 +55,18 @@ def test_every_run_is_found_once(symbols, min_words, min_repeats):
     assert list(zip(*found.tolist())) == brute_force(symbols, min_words, min_repeats)
 
 
+def test_every_short_root_is_found_around_its_own_loops():
+    for root in (root for length in range(1, 10) for root in product([0, 1], repeat=length)):
+        symbols = [*root * 3, 0]
+        assert list(zip(*find_runs(np.array(symbols), 1, 3).tolist())) == brute_force(symbols, 1)
+
+
+def test_lone_loop_is_done_at_the_length_of_its_period():
+    with patch.object(arrays, "stable_order", wraps=arrays.stable_order) as sort:
+        found = find_runs(np.append([7, 8], np.arange(500_000) % 7), 24, 3)
+    assert found.T.tolist() == [[2, 500_000, 7]] and sort.call_count == 4
+
+
 def test_report_agrees_with_brute_force_and_no_run_spans_two_texts(spark):
     rng = random.Random(34)
     fibonacci = [["a"], ["a", "A"]]

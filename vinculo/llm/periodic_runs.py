@@ -6,8 +6,10 @@ and Rosenberg, 1972). Occurrences of a factor within twice its length are evenly
 to its successor proposes a period. A loop of period q is proposed at the first length from q on, by
 all its positions that have room for that. Chaining those extends it to its ends and lists it once.
 
-Factors that don't repeat leave the dictionary, so ordinary prose is done after a few lengths. Each
-text is one task's work, in O(n log² n) time and about 150 bytes per word, and nothing is shuffled.
+Factors that don't repeat leave the dictionary, so ordinary prose is done after a few lengths. So do
+those whose occurrences are one gapless progression: by the theorem of Fine and Wilf, no run with a
+longer period holds them. A lone loop is thus done at the length of its period, however long it is.
+Each text is one task's work, in O(n log² n) time and about 150 bytes per word, without a shuffle.
 """
 
 from __future__ import annotations
@@ -112,15 +114,26 @@ def _successors(symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarr
         # Scrambling is one to one, and gives the sort the even spread that it is fastest on.
         order = arrays.stable_order(arrays.mix(keys.view(np.uint64)).view(np.int64))
         sorted_places, recurs = places[order], np.diff(keys[order]) == 0
-        yield size, sorted_places[:-1][recurs], np.diff(sorted_places)[recurs]
+        steps = np.diff(sorted_places)
+        yield size, sorted_places[:-1][recurs], steps[recurs]
 
-        follows, precedes = np.append(False, recurs), np.append(recurs, False)
         names = np.zeros(len(symbols) + 1, np.int64)
-        names[sorted_places] = np.cumsum(~follows) * (follows | precedes)
+        names[sorted_places] = _names(recurs, steps, size)
         places = places[(names[places] > 0) & (names[places + size] > 0)]
         keys, size = names[places] * len(names) + names[places + size], 2 * size
 
 
+def _names(recurs: np.ndarray, steps: np.ndarray, size: int) -> np.ndarray:
+    """Number sorted factors from 1, with 0 for those that leave the dictionary."""
+    breaks = steps > size
+    breaks[1:] |= recurs[:-1] & (steps[1:] != steps[:-1])
+    numbers = np.cumsum(np.append(True, ~recurs))
+    stays = np.zeros(numbers[-1] + 1, bool)
+    stays[numbers[1:][recurs & breaks]] = True
+    numbers *= stays[numbers]
+    return numbers
+
+
 def _found(texts: pa.Array, min_words: int, min_repeats: float) -> pa.Array:
     found = words.blank_separated(texts, fold_case=False)
     # No two texts share a symbol, so no run reaches from one into the next.
