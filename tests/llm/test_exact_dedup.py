@@ -59,6 +59,14 @@ def test_copies_fill_many_pages_and_unique_texts_stay_where_they_are(spark, tmp_
     assert_same_rows(read_index(spark, str(tmp_path)).drop("digest").collect(), brute_force(rows))
 
 
+def test_rows_equal_even_in_id_fill_many_pages_and_one_stays(spark, tmp_path):
+    rows = [[(None, None), (7, "hot"), (n, str(n))][n % 3] for n in range(3_000)]
+    write_index(documents(spark, rows).repartition(20), str(tmp_path), page_bytes=2_000)
+    pages = spark.read.parquet(f"{tmp_path}/pages").select("bucket", "page").collect()
+    assert max(Counter(pages).values()) < 300
+    assert_same_rows(read_index(spark, str(tmp_path)).drop("digest").collect(), brute_force(rows))
+
+
 def test_directory_doubles_and_splits_only_the_overfull_buckets(spark):
     crowded, heavy = [(n << 56, 10) for n in range(32)], (-1, 1_000)
     depth, slots = grow_directory(frame(spark, [*crowded, heavy], "key bigint, load bigint"), 100)

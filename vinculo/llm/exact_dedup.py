@@ -174,13 +174,15 @@ def _entries(spark: SparkSession, path: str) -> DataFrame:
     """An entry for every indexed row, with the totals of its text over all pages."""
     pages, overflow = (spark.read.parquet(f"{path}/{name}") for name in ("pages", "overflow"))
     merged = pages.where("overflows").drop("keep_id", "group_size").join(overflow, _LINK)
+    merged = merged.withColumn("leads", F.col("leads") & (F.col("page") == F.col("keep_page")))
     return stack(pages.where(~F.col("overflows")), merged).select(
         "key", *KEY, "text_sha256", "leads", "keep_id", "group_size"
     )
 
 
 def _page() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), "pages")
+    """Rows equal even in id are parted by their input partition, which a retried task keeps."""
+    return F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "pages")
 
 
 def _chained(keyed: DataFrame, census: DataFrame, directory: Directory) -> DataFrame:
@@ -208,8 +210,11 @@ def _chained(keyed: DataFrame, census: DataFrame, directory: Directory) -> DataF
 
 def _across_pages(leaders: DataFrame) -> DataFrame:
     """For each link of an overflowing bucket, the totals of its text over all pages."""
+    keeper = F.max(F.struct("keep_id", "page"))
     totals = leaders.groupBy("key", "content").agg(
-        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
+        keeper["keep_id"].alias("keep_id"),
+        keeper["page"].alias("keep_page"),
+        F.sum("group_size").alias("group_size"),
     )
     links = leaders.select(*_LINK, "content")
     return salted_join(links, totals, ["key", "content"], spread_by="page").drop("content")
