@@ -99,6 +99,14 @@ def test_each_file_keeps_its_notation_and_every_lost_value_is_listed(as_if_large
     )
 
 
+def test_file_without_evidence_follows_the_others(spark, tmp_path):
+    data_dir = deliver(tmp_path, a=[("03/04/2020", "1.234")], b=[("03/13/2020", "0,5")])
+    assert_same_rows(
+        read_table(spark, data_dir, "currency_rates").collect(),
+        [(1, "a", date(2020, 3, 4), 1_234.0), (2, "b", date(2020, 3, 13), 0.5)],
+    )
+
+
 @pytest.mark.parametrize("separator", ["\t", "|"])
 def test_separator_is_taken_from_the_header(spark, tmp_path, separator):
     data_dir = deliver(tmp_path, separator, real=[("1/7/1994", "2.750,0")])

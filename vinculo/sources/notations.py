@@ -2,8 +2,9 @@
 
 ``1.234`` is a fraction in one file and over a thousand in the next, and ``03/04/2020`` lies in
 April or in March. The values that only one notation can read settle that for their whole file, by
-majority. Without such evidence, numbers have a decimal point and slashed dates begin with the day.
-ISO dates are read in any file. What its file's notation can't read becomes null, and is listed.
+majority. A file without such evidence follows most of the table's others, and failing that has
+decimal points and dates that begin with the day. ISO dates are read in any file. What its file's
+notation can't read becomes null, and is listed.
 """
 
 from __future__ import annotations
@@ -46,11 +47,11 @@ def readings(field: StructField) -> tuple[Column, Column]:
 
 
 def notations_in_use(records: DataFrame, fields: Sequence[StructField]) -> list[dict]:
-    """The at most four choices of flags that files make, each with its ``n_unreadable`` values."""
+    """The at most nine ways in which files vote, each with ``n_files`` and ``n_unreadable``."""
     if not fields:
         return []
-    by_choice = _file_notations(records, fields).groupBy(*_FLAGS)
-    totals = by_choice.agg(F.sum("n_unreadable").alias("n_unreadable"))
+    alike = _file_votes(records, fields).groupBy(*_FLAGS)
+    totals = alike.agg(F.count("*").alias("n_files"), F.sum("n_unreadable").alias("n_unreadable"))
     return [row.asDict() for row in totals.collect()]
 
 
@@ -63,7 +64,7 @@ class Notations:
 
     def __init__(self, fields: Sequence[StructField], in_use: Sequence[dict]) -> None:
         self._fields, self._in_use = fields, in_use
-        self.n_unreadable = sum(choice["n_unreadable"] for choice in in_use)
+        self.n_unreadable = sum(files["n_unreadable"] for files in in_use)
 
     def typed(self, records: DataFrame) -> DataFrame:
         """The records with values in place of the fields' text."""
@@ -83,15 +84,19 @@ class Notations:
         return each.where(F.isnotnull("raw_text"))
 
     def _with_flags(self, records: DataFrame) -> DataFrame:
-        if len(self._in_use) > 1:
-            files = materialize(_file_notations(records, self._fields).drop("n_unreadable"))
-            return salted_join(records, files, ["file_name"], spread_by="line_no")
-        flags = {flag: any(choice[flag] for choice in self._in_use) for flag in _FLAGS}
-        return records.withColumns({flag: F.lit(is_set) for flag, is_set in flags.items()})
-
-
-def _file_notations(records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """Each file's flags and ``n_unreadable``, from one count per field and notation."""
+        usual = {
+            flag: F.lit(sum(files[flag] * files["n_files"] for files in self._in_use) > 0)
+            for flag in _FLAGS
+        }
+        if not any({-1, 1} <= {files[flag] for files in self._in_use} for flag in _FLAGS):
+            return records.withColumns(usual)
+        votes = materialize(_file_votes(records, self._fields).drop("n_unreadable"))
+        own = {flag: F.coalesce(F.nullifzero(flag) > 0, usual[flag]) for flag in _FLAGS}
+        return salted_join(records, votes, ["file_name"], spread_by="line_no").withColumns(own)
+
+
+def _file_votes(records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """Each file's ``n_unreadable``, and whether it is for a flag (1), against (-1) or neither."""
     lead = dict.fromkeys(_FLAGS, F.lit(0))
     lost = F.lit(0)
     for field in fields:
@@ -100,7 +105,7 @@ def _file_notations(records: DataFrame, fields: Sequence[StructField]) -> DataFr
         if flag := _FLAG_OF.get(field.dataType):
             lead[flag] += second - first
     regained = reduce(add, (F.greatest(votes, F.lit(0)) for votes in lead.values()))
-    flags = ((votes > 0).alias(flag) for flag, votes in lead.items())
+    flags = (F.sign(votes).cast("int").alias(flag) for flag, votes in lead.items())
     return records.groupBy("file_name").agg(*flags, (lost - regained).alias("n_unreadable"))
 
 
