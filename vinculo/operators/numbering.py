@@ -8,6 +8,7 @@ of the plan, and every retried task, gives the same numbers.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -21,6 +22,8 @@ from vinculo.runtime.sizing import is_small
 BLOCK_BITS = 14
 _SPAN_BITS = 17
 
+ROWS_PER_RANGE = 500_000
+
 
 def block_of(order: Column | str) -> Column:
     """The block of an order value; blocks sort as their values do."""
@@ -57,14 +60,7 @@ def number_rows(
 
     ``census`` is a cheaper frame with the same order values, such as ``rows`` before a lookup.
     """
-    sizes = (
-        (rows if census is None else census)
-        .groupBy(block_of(order).alias("block"))
-        .agg(F.count("*").alias("size"))
-    )
-    offsets = with_block_offsets(sizes).select(
-        F.col("block").alias("_block"), F.col("offset").alias("_offset")
-    )
+    offsets = _offsets_of_blocks(rows if census is None else census, order).drop("total")
     place = F.row_number().over(Window.partitionBy("_block").orderBy(order))
     return (
         rows.withColumn("_block", block_of(order))
@@ -73,6 +69,37 @@ def number_rows(
     )
 
 
+def number_and_attach(
+    rows: DataFrame, extras: DataFrame, census: DataFrame, order: str, name: str, *, start: int = 1
+) -> DataFrame:
+    """``number_rows``, adding the columns of ``extras`` in the same shuffle.
+
+    All three frames have the same ``order`` values. A lookup can so be made on the narrow
+    ``census``, while the wide ``rows`` move only once. Each partition of the result is one run of
+    consecutive numbers, longer than ``ROWS_PER_RANGE`` by a block at most.
+    """
+    offsets = materialize(_offsets_of_blocks(census, order))
+    n_blocks, total = offsets.agg(F.count("*"), F.coalesce(F.max("total"), F.lit(1))).first()
+    cores = max(2, rows.sparkSession.sparkContext.defaultParallelism)
+    n_ranges = max(1, min(n_blocks, cores * math.ceil(total / (cores * ROWS_PER_RANGE))))
+    own_range = F.expr(f"_offset div {math.ceil(total / n_ranges)}").cast("int")
+    ranges = offsets.select("_block", "_offset", own_range.alias("_range"))
+    place = F.row_number().over(Window.partitionBy("_block", "_range").orderBy(order))
+
+    def numbered(side: DataFrame) -> DataFrame:
+        return (
+            side.withColumn("_block", block_of(order))
+            .join(ranges, "_block")
+            .repartitionById(n_ranges, "_range")
+            .select(*side.columns, "_range", (F.col("_offset") + place + (start - 1)).alias(name))
+        )
+
+    # A range bounds the hash table, and a hash join leaves the rows in their order.
+    attached = numbered(extras).drop(order).hint("shuffle_hash")
+    joined = numbered(rows).join(attached, ["_range", name])
+    return joined.select(*rows.columns, *extras.drop(order).columns, name)
+
+
 def sum_before(value: Column | str, order: WindowSpec) -> Column:
     """The sum over the earlier rows of an ordered window; 0 for the first."""
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
@@ -113,6 +140,13 @@ def with_sums_before(
     )
 
 
+def _offsets_of_blocks(rows: DataFrame, order: str) -> DataFrame:
+    sizes = rows.groupBy(block_of(order).alias("block")).agg(F.count("*").alias("size"))
+    return with_block_offsets(sizes).select(
+        F.col("block").alias("_block"), F.col("offset").alias("_offset"), "total"
+    )
+
+
 def _size_before(group: Sequence[str]) -> Column:
     so_far = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(so_far) - F.col("size")

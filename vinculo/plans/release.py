@@ -9,7 +9,7 @@ from vinculo import schemas
 from vinculo.functions.text import format_record_id
 from vinculo.operators.columns import rename_columns
 from vinculo.operators.joins import salted_join
-from vinculo.operators.numbering import number_rows
+from vinculo.operators.numbering import number_and_attach, number_rows
 from vinculo.plans.geography import with_municipality, without_geometry
 from vinculo.plans.hierarchy import with_hierarchy
 from vinculo.plans.registry import KEY, link_counts, link_notices
@@ -25,16 +25,18 @@ def build_release(
 ) -> DataFrame:
     """Link the notices and lay them out as ``schemas.RELEASE``. No lookup adds or drops a row.
 
-    Rows are numbered after the register link, so that they leave in runs of source order, and
-    before the hierarchy's long names are added, so that those are never shuffled.
+    Only the ids travel to the register. The notices' text is shuffled once, into runs of source
+    order, where it gets its codes and numbers. The hierarchy's long names are added after that.
     """
     if municipalities is not None:
         linked = with_municipality(notices, without_geometry(municipalities))
     else:
         linked = notices
-    # One narrow pass serves both the search for hot ids and the sizes of the numbering's blocks.
+    # One narrow pass serves both the register link and the sizes of the numbering's blocks.
     census = reusable(notices.select("src_order", *KEY))
-    numbered = with_record_id(link_notices(linked, companies, census), first_number, census)
+    codes = link_notices(census, companies).drop(*KEY)
+    rows = number_and_attach(linked, codes, census, "src_order", "record_no", start=first_number)
+    numbered = rows.withColumn("record_id", format_record_id("record_no"))
     return to_release_layout(with_hierarchy(numbered, hierarchy))
 
 
