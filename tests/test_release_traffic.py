@@ -5,14 +5,20 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import company, frame, notice, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.shuffles import traffic
+from vinculo import schemas
 from vinculo.jobs import publishing, steps
 from vinculo.jobs.sql import load_sql
+from vinculo.jobs.workspace import Workspace
 from vinculo.operators import numbering
-from vinculo.sources.outputs import Output
+from vinculo.plans.establishments import EstablishmentLink
+from vinculo.runtime.scratch import materialize
+from vinculo.sources.csv_files import read_by_manifest
+from vinculo.sources.outputs import MANIFEST, Output
 
 N_NOTICES, TEXT_LENGTH = 2_000, 4_000
 TEXT_BYTES = N_NOTICES * TEXT_LENGTH
@@ -58,3 +64,44 @@ def test_attaching_keeps_copies_and_leaves_runs_of_bounded_length(spark, monkeyp
     assert result.collect() == [(place, str(place), n) for n, place in enumerate(places, 7)]
     lengths = result.selectExpr("spark_partition_id() AS run").groupBy("run").count()
     assert max(length for _, length in lengths.collect()) <= 11
+
+
+@pytest.mark.parametrize("scattered", [False, True])
+def test_release_is_sorted_only_if_out_of_order(few_broadcasts, wordy_dir, tmp_path, scattered):
+    spark = few_broadcasts
+    work = Workspace(spark, wordy_dir, f"{tmp_path}/100% new+old")
+    stored = publishing.release(work, work.companies, work.hierarchy)
+    if scattered:
+        stored = work.publish_table(publishing.RELEASE, stored.repartition(3, "taxpayer_id"))
+    with traffic(spark) as moved:
+        publishing.ordered_release_csv(work, stored)
+    assert (moved["shuffled_rows"] >= N_NOTICES) == scattered
+
+    manifest = f"{work.output(publishing.RELEASE_CSV).folder}/{MANIFEST}"
+    read = read_by_manifest(spark, manifest, schemas.RELEASE)["position", "record_id"]
+    assert_same_rows(read.collect(), [(n, f"BRINF_{n:06d}") for n in range(1, N_NOTICES + 1)])
+
+
+@pytest.mark.parametrize("n_rare", [0, 400, N_NOTICES])
+def test_link_to_a_large_lookup_shuffles_only_the_text_of_rare_ids(spark, tmp_path, n_rare):
+    session, rng = spark.newSession(), random.Random(6)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    repeated = rng.choices([None, "", "7", "8", "99999999"], k=N_NOTICES - n_rare)
+    ids = [*repeated, *map(str, range(49_900, 49_900 + n_rare))]
+    rows = [notice(key, enquadramento_legal=rng.randbytes(TEXT_LENGTH // 2).hex()) for key in ids]
+    infractions = Workspace(session, write_tables(tmp_path, infractions=rows)).table("infractions")
+    lookup = materialize(session.range(50_000).selectExpr("string(id) AS cnpj", "id AS site"))
+
+    with traffic(session) as moved:
+        link = EstablishmentLink(infractions, lookup)
+        stored = materialize(link.rows)
+    assert moved["shuffled_bytes"] < (n_rare + 300) * TEXT_LENGTH
+
+    sites = [int(key) if key and int(key) < 50_000 else None for key in ids]
+    assert stored.columns == [*infractions.columns, "cnpj", "site"]
+    assert_same_rows(
+        stored.select("src_order", "cnpj", "site", F.length("enquadramento_legal")).collect(),
+        [(n, *pair, TEXT_LENGTH) for n, pair in enumerate(zip(ids, sites, strict=True), 1)],
+    )
+    counts = {"rows_before": N_NOTICES, "rows_after": N_NOTICES}
+    assert link.totals() == counts | {"matched_rows": N_NOTICES - sites.count(None)}

@@ -53,3 +53,8 @@ def number_to_code(number: Column | str) -> Column:
 def format_record_id(number: Column | str, prefix: str = RECORD_ID_PREFIX) -> Column:
     """The published id of the record with this number; it widens instead of wrapping."""
     return F.concat(F.lit(prefix), zero_pad(as_column(number).cast("string"), RECORD_ID_DIGITS))
+
+
+def record_number(record_id: Column | str) -> Column:
+    """The number that ``format_record_id`` spelled."""
+    return F.substr(record_id, F.lit(len(RECORD_ID_PREFIX) + 1)).try_cast("bigint")

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vinculo.functions.text import record_number
 from vinculo.jobs.workspace import Workspace
 from vinculo.plans import establishments, profile, reports
 from vinculo.plans.release import build_release
+from vinculo.runtime.sizing import is_small
 from vinculo.runtime.threads import alongside
 from vinculo.sources import delimited_files
+from vinculo.sources.file_order import split_by_split, starts_of_runs
 from vinculo.sources.repaired_files import (
     parse_repaired_files,
     repair_into_files,
@@ -106,14 +110,24 @@ def release(
     return work.publish_table(RELEASE, rows)
 
 
-def release_csv(work: Workspace, rows: DataFrame) -> DataFrame:
+def release_csv(
+    work: Workspace, rows: DataFrame, ranks: Mapping[int, int] | None = None
+) -> DataFrame:
     """The release as gzip CSV; returns what a reader of the files gets."""
-    return work.output(RELEASE_CSV).write_csv(rows, compression="gzip").read()
+    return work.output(RELEASE_CSV).write_csv(rows, compression="gzip", ranks=ranks).read()
+
 
+def ordered_release_csv(work: Workspace, stored: DataFrame) -> DataFrame:
+    """``release_csv`` of a whole stored release, with a manifest in the order of record numbers.
 
-def ordered_release_csv(work: Workspace, rows: DataFrame) -> DataFrame:
-    """``release_csv`` in ranges of record numbers, so that the manifest's order is theirs."""
-    return release_csv(work, rows.orderBy(F.length("record_id"), "record_id"))
+    A release is built in runs of numbers, so its files are converted one by one and only the
+    manifest is sorted. The rows are sorted if they lie otherwise, or are few enough for few files.
+    """
+    if not is_small(stored):
+        rows = split_by_split(stored)
+        if starts := starts_of_runs(rows, record_number("record_id")):
+            return release_csv(work, rows, starts)
+    return release_csv(work, stored.orderBy(F.length("record_id"), "record_id"))
 
 
 def id_validity(work: Workspace, tally: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from vinculo.plans import release
 from vinculo.plans.hierarchy import prepare_hierarchy
 from vinculo.plans.notices import FIRST_YEAR, LAST_YEAR
 from vinculo.plans.registry import prepare_companies
+from vinculo.runtime.scratch import materialize
 from vinculo.sources.csv_files import read_by_manifest
 from vinculo.sources.outputs import MANIFEST
 
@@ -50,8 +51,8 @@ def release_from_files(
 def export_release_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the release as gzip CSV, and return what a reader of those files gets.
 
-    Every value survives, except that the text ``NA`` comes back as null. The files are in no
-    particular order, which spares a shuffle; ``export_release_in_order`` sorts them.
+    Every value survives, except that the text ``NA`` comes back as null. No order of the files
+    is promised, which spares storing the rows first; ``export_release_in_order`` ensures one.
     """
     work = Workspace(spark, data_dir, out_dir)
     rows = release.build_release(work.notices, work.companies, work.hierarchy)
@@ -68,7 +69,7 @@ def export_release_in_order(
     """
     work = Workspace(spark, data_dir, out_dir)
     rows = release.build_release(work.notices, work.companies, work.hierarchy)
-    publishing.ordered_release_csv(work, rows)
+    publishing.ordered_release_csv(work, materialize(rows))
     manifest = f"{work.output(publishing.RELEASE_CSV).folder}/{MANIFEST}"
     return read_by_manifest(spark, manifest, schemas.RELEASE)
 

@@ -7,11 +7,11 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vinculo.runtime.scratch import materialize
-from vinculo.runtime.sizing import is_small
+from vinculo.runtime.sizing import broadcast_limit, is_small
 
 HOT_KEY_ROWS_SETTING = "spark.vinculo.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -21,6 +21,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 1_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
 _MIN_SALTS = 64
+# A guess at the stored size of a table's row. The true size is checked before any broadcast.
+_BYTES_PER_COMMON_KEY = 40
 
 
 def join_on(
@@ -85,6 +87,26 @@ def salted_join(
     return join(spread, repeated, [*keys, "_salt"]).drop("_salt")
 
 
+def split_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, census: DataFrame
+) -> DataFrame:
+    """A left ``salted_join`` for wide ``rows``, which cost less to read twice than to shuffle.
+
+    Of a table that is too large to broadcast, the part for the commonest keys still is. Their rows
+    are joined where they lie, and only the others are shuffled. None of those keys has more rows
+    than any of the common ones, so they need no salt.
+    """
+    room = broadcast_limit(rows.sparkSession) // _BYTES_PER_COMMON_KEY
+    if room >= _MAX_HOT_KEYS and not is_small(table) and not is_small(census):
+        common = materialize(_commonest_keys(census, keys, room))
+        answers = materialize(join_on(common, needed_part(table, common, keys), keys))
+        if is_small(answers) and not answers.isEmpty():
+            in_place = join_on(rows, answers, keys, "inner", match_nulls=True)
+            others = join_on(rows, common, keys, "left_anti", match_nulls=True)
+            return in_place.unionByName(join_on(others, table, keys))
+    return salted_join(rows, table, keys, spread_by=spread_by, census=census)
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys that may repeat on both sides.
 
@@ -150,6 +172,17 @@ def hot_key_loads(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return dict(loads.where(F.col("load") >= 1).orderBy(F.desc("load")).take(_MAX_HOT_KEYS))
 
 
+def _commonest_keys(rows: DataFrame, keys: Sequence[str], most: int) -> DataFrame:
+    """At ``most`` so many repeated keys; those with equal counts are all in or all out.
+
+    The window runs over the distinct counts, of which n rows have fewer than sqrt(2n).
+    """
+    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1"))
+    as_common = F.sum("count").over(Window.orderBy(F.desc("_rows")))
+    fitting = counts.groupBy("_rows").count().withColumn("_keys", as_common)
+    return counts.join(fitting.where(F.col("_keys") <= most), "_rows", "left_semi").select(*keys)
+
+
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 

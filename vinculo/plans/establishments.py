@@ -23,7 +23,7 @@ from vinculo.functions.text import (
 from vinculo.operators.aggregates import count_by, side_by_side
 from vinculo.operators.columns import add_suffix
 from vinculo.operators.dedup import keep_first
-from vinculo.operators.joins import join_on, salted_join
+from vinculo.operators.joins import join_on, salted_join, split_join
 from vinculo.plans.notices import is_corporate
 from vinculo.plans.registry import KEY
 
@@ -58,7 +58,7 @@ class EstablishmentLink:
         self._before, self._after = Observation(), Observation()
         counted = self._corporate.observe(self._before, F.count("*").alias("rows_before"))
         table = lookup_table.withColumnRenamed("cnpj", "link_key").withColumn("hit", F.lit(True))
-        linked = salted_join(counted, table, KEY, spread_by="src_order", census=self._corporate)
+        linked = split_join(counted, table, KEY, spread_by="src_order", census=self._corporate)
         counts = (F.count("hit").alias("matched_rows"), F.count("*").alias("rows_after"))
         self.rows = linked.observe(self._after, *counts).drop(*KEY, "hit")
 

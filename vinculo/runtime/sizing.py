@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def is_small(rows: DataFrame, share: float = 1.0) -> bool:
@@ -11,5 +16,5 @@ def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     No job is run. The estimate starts from file sizes and takes no credit for filters or
     grouping, and a table of unknown size counts as large.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit * share

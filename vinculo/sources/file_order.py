@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -44,6 +46,32 @@ def with_fixed_tasks(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(planned, scan._jdf.schema()), spark)
 
 
+def split_by_split(stored: DataFrame) -> DataFrame:
+    """Open a stored Parquet table again, so that every action gives each split the same own task.
+
+    Spark otherwise packs files into tasks by their sizes. The caller's settings stay as they are.
+    """
+    session = stored.sparkSession.newSession()
+    for key, value in stored.sparkSession.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    full_task = session.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", full_task)
+    return session.read.schema(stored.schema).parquet(*_folders_of(stored))
+
+
+def starts_of_runs(rows: DataFrame, number: Column) -> dict[int, int] | None:
+    """By partition, its first ``number``; ``None`` unless each of them counts upwards by one."""
+    placed = rows.select(
+        F.spark_partition_id().alias("partition"),
+        number.alias("number"),
+        (number - F.monotonically_increasing_id()).alias("shift"),
+    )
+    is_run = (F.count("number") == F.count("*")) & (F.min("shift") == F.max("shift"))
+    runs = placed.groupBy("partition").agg(F.when(is_run, F.min("number")))
+    starts = dict(runs.collect())
+    return None if None in starts.values() else starts
+
+
 def in_file_order(tagged: DataFrame, root: str) -> DataFrame:
     """Add ``file_name``, relative to ``root``, and a ``src_order`` by file name and then place.
 
@@ -80,3 +108,7 @@ def relative_name(spark: SparkSession, uri: str, root: str) -> Column:
     folders = files.depth(root) - files.is_file(root)
     path = F.parse_url(uri, F.lit("PATH"))
     return percent_decoded(F.regexp_replace(path, f"^(/[^/]+){{{folders}}}/", ""))
+
+
+def _folders_of(stored: DataFrame) -> list[str]:
+    return sorted({unquote(uri.rpartition("/")[0]) for uri in stored.inputFiles()})

@@ -138,13 +138,26 @@ class Output:
             rows.write.parquet(path, partitionBy=split_by)
         return self
 
-    def write_csv(self, rows: DataFrame, separator: str = ",", compression: str = "none") -> Output:
-        """Replace the content by CSV files, and then point the manifest at them."""
+    def write_csv(
+        self,
+        rows: DataFrame,
+        separator: str = ",",
+        compression: str = "none",
+        ranks: Mapping[int, int] | None = None,
+    ) -> Output:
+        """Replace the content by CSV files, and then point the manifest at them.
+
+        It lists them by partition, or by the ``ranks`` of the partitions that have rows.
+        """
+
+        def place(part: re.Match[str]) -> tuple[int, int, int]:
+            return (ranks or {}).get(int(part[1]), 0), int(part[1]), int(part[2])
+
         layout = {"schema": rows.schema.jsonValue(), "separator": separator}
         with self.new_version(layout) as path:
             write_csv(rows, path, separator=separator, compression=compression)
         parts = filter(None, map(_PART_NAME.fullmatch, self.files.names_in(path)))
-        in_order = sorted(parts, key=lambda part: (int(part[1]), int(part[2])))
+        in_order = sorted(parts, key=place)
         listing = "".join(f"{self._last_written.name}/{part[0]}\n" for part in in_order)
         self.files.write_text(f"{self.folder}/{MANIFEST}", listing)
         return self
