@@ -132,3 +132,11 @@ def test_nowcast_scans_the_notices_once_and_sorts_only_days(as_if_large, odd_dir
     _, below_one_task = plan_of(nowcast).split("Exchange SinglePartition")
     assert len(shuffle_keys(below_one_task)) == 2
     assert re.search(r"Aggregate\(.*", below_one_task)[0].endswith("functions=[count(1)])")
+
+
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_searches_for_controls_are_never_sorted_with_their_peers(request, session, odd_dir, capsys):
+    controls = JOBS["matched_control_establishments"](request.getfixturevalue(session), odd_dir)
+    controls.explain("formatted")
+    held = re.findall(r"\) (?:Sort|Exchange)\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert held and not [row for row in held if "peers#" in row and "first_notice#" in row]

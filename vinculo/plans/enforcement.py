@@ -66,10 +66,12 @@ def matched_controls(notices: DataFrame, establishments: DataFrame) -> DataFrame
         .withColumn("season", nearby)
         .drop("calendar")
     )
+    # Spark sorts the rows of this grouping, so each search gives up its list of peers before it.
     nearest = (
         salted_join(searches, seasons, [*_PEERS, "season"], "inner", spread_by="link_key")
+        .select(*KEY, F.array_min(F.transform("peers", offer)).alias("nearest"))
         .groupBy(*KEY)
-        .agg(F.min(F.array_min(F.transform("peers", offer))).alias("nearest"))
+        .agg(F.min("nearest").alias("nearest"))
     )
     return join_on(cited, nearest, KEY).select(
         F.col("link_key").alias("cnpj"), "first_notice", "nearest.control_cnpj", "nearest.gap_days"
