@@ -1,4 +1,4 @@
-"""Measuring what a block of code makes Spark shuffle and write."""
+"""Measuring what a block of code makes Spark read, shuffle and write."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: its ``shuffled_rows``, ``shuffled_bytes`` and ``written_rows``."""
+    """After the block: ``read_rows``, ``shuffled_rows``, ``shuffled_bytes``, ``written_rows``."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -25,6 +25,7 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
     # Spark soon forgets skipped stages, which moved nothing.
     known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
     for stage in map(store.lastStageAttempt, known):
+        totals["read_rows"] += stage.inputRecords()
         totals["shuffled_rows"] += stage.shuffleWriteRecords()
         totals["shuffled_bytes"] += stage.shuffleWriteBytes()
         totals["written_rows"] += stage.outputRecords()

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, company, write_table, write_tables
-from tests.comparison import assert_matches_sql
+from tests.builders import arrow_table, company, frame, notice, write_table, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.odd_tables import odd_tables
+from tests.shuffles import traffic
 from vinculo import cli
 from vinculo.jobs import publishing, workflow
 from vinculo.jobs.catalog import JOBS
 from vinculo.jobs.sql import load_sql
 from vinculo.operators.columns import MissingColumnsError
+from vinculo.plans import reports
 from vinculo.sources.outputs import Output
 
 STAGE_NAMES = [stage.name for stage in workflow.STAGES]
@@ -57,6 +61,36 @@ def test_run_resumes_and_redoes_only_what_changed(spark, tmp_path, monkeypatch,
         assert_matches_sql(written, data_dir, load_sql(job))
 
 
+def test_quality_reports_and_figures_share_one_pass_over_the_release(spark, tmp_path):
+    notices = [notice(str(number)) for number in range(2_000)]
+    data_dir = write_tables(tmp_path / "data", infractions=notices)
+    work = workflow.Publication(spark, data_dir, f"{tmp_path}/out")
+    stages = {stage.name: stage for stage in workflow.STAGES}
+    stages["build_release"].run(work)
+    with traffic(spark) as moved:
+        stages["report_quality"].run(work)
+        stages["tabulate_figures"].run(work)
+    assert len(notices) <= moved["read_rows"] < 1.1 * len(notices)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_condensed_tally_gives_the_same_reports_on_null_empty_and_repeated_rows(spark, copies):
+    # The ids are made up: valid, short of one zero, with a wrong check digit, and unusable.
+    ids = ["00.000.000/0001-91", "0000000000191", "00000000000192", "191", "x", "", None]
+    rows = [*product(ids, [2000, 2001, None], ["PA", "", None], ["0111301", "0111302", "", None])]
+    columns = "taxpayer_id string, ano int, state_abbr string, primary_cnae_code string"
+    tally = reports.tally_release(frame(spark, rows * copies, columns))
+    states = frame(spark, [("PA", None), ("AM", None)], "abbrev_state string, geom binary")
+    for report in (
+        reports.id_validity,
+        reports.coverage_overall,
+        reports.coverage_by_year_state,
+        reports.records_per_year,
+        lambda counts: reports.state_counts(counts, states),
+    ):
+        assert_same_rows(report(reports.condensed(tally)).collect(), report(tally).collect())
+
+
 def test_inputs_are_checked_before_anything_is_written(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data")
     pq.write_table(arrow_table("states", []).drop_columns("geom"), f"{data_dir}/states.parquet")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from vinculo.operators.aggregates import stack
 from vinculo.plans import reports
 from vinculo.plans.notices import FIRST_YEAR, LAST_YEAR
 from vinculo.runtime.filesystem import FileSystem
+from vinculo.runtime.scratch import materialize
 from vinculo.sources.wrapped_dump import HEADER_NO
 
 log = logging.getLogger(__name__)
@@ -30,10 +32,23 @@ RECORDS_PER_YEAR = "records_per_year"
 STATE_COUNTS = "state_counts"
 
 
+class Publication(Workspace):
+    """The workspace of one run, with what its stages share."""
+
+    @cached_property
+    def tally(self) -> DataFrame:
+        """The written release, counted in one pass for all quality reports and figure tables.
+
+        Only stages that need the release ask for it, so it is never taken from an earlier one.
+        """
+        release = self.output(publishing.RELEASE).read()
+        return materialize(reports.condensed(reports.tally_release(release)))
+
+
 class Stage(NamedTuple):
     """A step that reads input ``tables`` and earlier outputs (``needs``), and ``writes`` others."""
 
-    run: Callable[[Workspace], None]
+    run: Callable[[Publication], None]
     writes: tuple[str, ...]
     tables: tuple[str, ...] = ()
     needs: tuple[str, ...] = ()
@@ -60,11 +75,10 @@ def _export(work: Workspace) -> None:
     publishing.ordered_release_csv(work, work.output(publishing.RELEASE).read())
 
 
-def _report_quality(work: Workspace) -> None:
-    tally = reports.tally_release(work.output(publishing.RELEASE).read())
-    publishing.id_validity(work, tally)
-    publishing.coverage(work, tally)
-    publishing.coverage_by_year_state(work, tally)
+def _report_quality(work: Publication) -> None:
+    publishing.id_validity(work, work.tally)
+    publishing.coverage(work, work.tally)
+    publishing.coverage_by_year_state(work, work.tally)
 
 
 def _summarize(work: Workspace) -> None:
@@ -73,10 +87,9 @@ def _summarize(work: Workspace) -> None:
     publishing.data_dictionary(work, release)
 
 
-def _tabulate_figures(work: Workspace) -> None:
-    tally = reports.tally_release(work.output(publishing.RELEASE).read())
-    work.publish_report(RECORDS_PER_YEAR, reports.records_per_year(tally), ["ano"])
-    work.publish_table(STATE_COUNTS, reports.state_counts(tally, work.table("states")))
+def _tabulate_figures(work: Publication) -> None:
+    work.publish_report(RECORDS_PER_YEAR, reports.records_per_year(work.tally), ["ano"])
+    work.publish_table(STATE_COUNTS, reports.state_counts(work.tally, work.table("states")))
 
 
 STAGES = (
@@ -139,7 +152,7 @@ def run_workflow(
     Inputs are checked before anything is written. The result has one row per entry of ``RESULTS``,
     and is the same whether the run was whole, resumed or repeated.
     """
-    work = Workspace(spark, data_dir, out_dir, encoding, (first_year, last_year))
+    work = Publication(spark, data_dir, out_dir, encoding, (first_year, last_year))
     for table in dict.fromkeys(table for stage in STAGES for table in stage.tables):
         work.check(table)
     for stage in STAGES:
@@ -147,7 +160,7 @@ def run_workflow(
     return stack(*(_count_written(work, job, output) for job, output in RESULTS.items()))
 
 
-def _complete(stage: Stage, work: Workspace) -> None:
+def _complete(stage: Stage, work: Publication) -> None:
     receipt = work.output(f"_receipts/{stage.name}")
     # Taken before the run, so that an input which changes meanwhile is not vouched for.
     read = _fingerprint(stage, work)

@@ -1,9 +1,9 @@
 """The quality reports and figure tables that are published with the release.
 
 Reports read a *tally*: some of the release's columns, and ``n``, the number of release rows that a
-row stands for. A stored release is a tally with ``n`` of 1 (``tally_release``). A report that runs
-alone starts from counts of the notices (``tally_notices``, ``tally_linked``) and never builds the
-release.
+row stands for. A stored release is a tally with ``n`` of 1 (``tally_release``), and reports that run
+together share a ``condensed`` one. A report that runs alone starts from counts of the notices
+(``tally_notices``, ``tally_linked``) and never builds the release.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from vinculo.plans.identifiers import with_id_fault
 from vinculo.plans.registry import KEY, link_counts
 
 _SOURCE_NAMES = {published: source for source, published in schemas.RELEASE_NAMES.items()}
+_ID_CLASS = ("n_raw", "n_pad", "valid_pad")
 
 
 def tally_release(release: DataFrame) -> DataFrame:
@@ -32,6 +33,16 @@ def tally_release(release: DataFrame) -> DataFrame:
     )
 
 
+def condensed(tally: DataFrame) -> DataFrame:
+    """A tally by year, state, class of id and presence of a code, for the reports on just those.
+
+    Its size follows those categories and not the notices. The code is a mere placeholder.
+    """
+    code = F.when(_coded(), "present").alias("primary_cnae_code")
+    groups = _with_id_class(tally).groupBy("ano", "state_abbr", *_ID_CLASS, code)
+    return groups.agg(total("n").alias("n"))
+
+
 def tally_notices(notices: DataFrame, *columns: str) -> DataFrame:
     """Count notices by columns of the release that need no lookup."""
     return count_by(notices, *_published(columns))
@@ -58,12 +69,7 @@ def tally_ids(notices: DataFrame, companies: DataFrame) -> DataFrame:
 
 def id_validity(tally: DataFrame) -> DataFrame:
     """Notices by their id's digit count, its length with one zero restored, and its validity."""
-    checked = with_id_fault(tally, "taxpayer_id")
-    return checked.groupBy(
-        F.length(digits_only("taxpayer_id")).alias("n_raw"),
-        F.length("candidate").alias("n_pad"),
-        F.when(F.col("candidate").isNotNull(), F.col("fault").isNull()).alias("valid_pad"),
-    ).agg(total("n").alias("n"))
+    return _with_id_class(tally).groupBy(*_ID_CLASS).agg(total("n").alias("n"))
 
 
 def coverage_overall(tally: DataFrame) -> DataFrame:
@@ -179,6 +185,18 @@ def validation_summary_of_release(release: DataFrame) -> DataFrame:
     return _summarize(_tally_ids_and_numbers(tally_release(release), "primary_cnae_code"))
 
 
+def _with_id_class(tally: DataFrame) -> DataFrame:
+    """Add the columns by which ``id_validity`` counts; a ``condensed`` tally has them already."""
+    if set(_ID_CLASS) <= set(tally.columns):
+        return tally
+    return with_id_fault(tally, "taxpayer_id").select(
+        *tally.columns,
+        F.length(digits_only("taxpayer_id")).alias("n_raw"),
+        F.length("candidate").alias("n_pad"),
+        F.when(F.col("candidate").isNotNull(), F.col("fault").isNull()).alias("valid_pad"),
+    )
+
+
 def _tally_ids_and_numbers(rows: DataFrame, *of_id: str) -> DataFrame:
     """A row per id as in ``tally_ids``, and one without a key for the distinct ``numbers``."""
     spelling, number = (*KEY, *of_id, "taxpayer_id"), ("infraction_notice_number",)
