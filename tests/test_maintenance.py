@@ -7,6 +7,7 @@ import pytest
 from tests.builders import notice, write_table, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, query
 from tests.odd_tables import odd_tables
+from tests.shuffles import traffic
 from tests.stops import Stopped, stop_before_commit
 from vinculo.jobs import maintenance
 from vinculo.jobs.sql import load_sql
@@ -43,6 +44,40 @@ def test_notice_merge_is_the_same_however_deliveries_are_divided(spark, odd_dir,
     assert_matches_sql(merged, odd_dir, load_sql("merge_notice_updates"))
 
 
+def test_large_table_is_shuffled_once_and_later_only_its_deliveries(as_if_large, tmp_path):
+    rows = [notice(str(number)) for number in range(2_000)]
+    updates = [notice(str(number), update_id=number) for number in range(1_990, 2_010)]
+    data_dir = write_tables(tmp_path / "data", infractions=rows, infraction_updates=updates)
+    for most in (2_100, 100):
+        with traffic(as_if_large) as moved:
+            merged = maintenance.merge_notice_updates(as_if_large, data_dir, f"{tmp_path}/out")
+            origins = [row.origin for row in merged.collect()]
+        assert moved["shuffled_rows"] < most
+        assert (origins.count("snapshot"), origins.count("update")) == (1_990, 20)
+
+
+def test_buckets_keep_null_keys_and_copies_through_stops_and_rewrites(spark, odd_dir, tmp_path):
+    session, tables = spark.newSession(), odd_tables()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    data, out_dir = tmp_path / "data", f"{tmp_path}/it's 100% new"
+    write_tables(data, **tables)
+    output, updates = Output(session, f"{out_dir}/current_notices"), tables["infraction_updates"]
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    with stop_before_commit("current_notices/v000002"), pytest.raises(Stopped):
+        maintenance.merge_notice_updates(session, str(data), out_dir)
+    assert {row.origin for row in output.read().collect()} == {"snapshot"}
+
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    settings = session.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    for delivery in (updates, [], updates * 2, updates, updates[:120], updates[100:]):
+        write_table(data, "infraction_updates", delivery)
+        merged = maintenance.merge_notice_updates(session, str(data), out_dir)
+        assert_matches_sql(merged, odd_dir, load_sql("merge_notice_updates"))
+    assert output.live_numbers()[0] > 1
+    assert not session.catalog.listTables("default", "vinculo*")
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == settings
+
+
 @pytest.mark.parametrize(
     ("job", "output"),
     [("merge_registry_extract", "company_lookup"), ("merge_notice_updates", "current_notices")],

merge_notice_updates: store notices in buckets, shuffle them once

Symptom: merge_notice_updates shuffled 621 MB for 0.05 GB of input, and every later read shuffled the whole table again.
Evidence: Reducing the snapshot took 286 MB. Reading the stored table with its appended delivery took another 307 MB, although that table had just been grouped by the same keys.
Fix: Write a large table in Spark buckets of the notice identity, one per shuffle partition, and deal only the appended deliveries to them on reading. Nothing is broadcast. The job now creates and drops a short-lived external table in the session's catalog.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 752 -> 471 s, shuffle 6.45 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.40 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3165 -> 2584 s, shuffle 38.56 -> 20.77 GB, spill 10.32 -> 9.98 GB, read 9.12 -> 9.12 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 710 -> 682 s, shuffle 6.41 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.34 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vinculo import schemas
 from vinculo.jobs import publishing
 from vinculo.jobs.workspace import Workspace
 from vinculo.plans import establishments, registry, release, updates
@@ -47,7 +48,9 @@ def merge_notice_updates(
     ``origin_id`` say where each winner came from.
     """
     work = Workspace(spark, data_dir, out_dir)
-    table = UpsertTable(work.output("current_notices"), updates.latest_versions)
+    table = UpsertTable(
+        work.output("current_notices"), updates.latest_versions, bucket_by=schemas.NOTICE_IDENTITY
+    )
     if not table.output.exists():
         table.merge(updates.snapshot_versions(work.table("infractions")))
     return table.merge(updates.delivered_versions(work.table("infraction_updates"))).read()

@@ -28,6 +28,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its file system."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def depth(self, path: str) -> int:
         """The number of names in the absolute form of a path."""
         return self._fs.makeQualified(self._path(path)).depth()

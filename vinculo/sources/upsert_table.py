@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from vinculo.operators.aggregates import stack
+from vinculo.runtime.sizing import is_small
+from vinculo.sources.buckets import Buckets
 from vinculo.sources.outputs import Note, Output
 
 
@@ -18,14 +20,22 @@ class UpsertTable:
 
     Rewriting a large table for every small delivery would dominate the cost. Deliveries are instead
     appended, and merged on reading, until they outweigh the table or number ``max_pending``.
+
+    Given the keys by which ``combine`` groups as ``bucket_by``, a large table is stored in buckets
+    of them. Reading then shuffles only the deliveries.
     """
 
     def __init__(
-        self, output: Output, combine: Callable[[DataFrame], DataFrame], max_pending: int = 64
+        self,
+        output: Output,
+        combine: Callable[[DataFrame], DataFrame],
+        max_pending: int = 64,
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self.output = output
         self._combine = combine
         self._max_pending = max_pending
+        self._bucket_by = bucket_by
 
     def merge(self, changes: DataFrame, note: Note | None = None) -> UpsertTable:
         """Merge rows in, with one commit."""
@@ -33,14 +43,37 @@ class UpsertTable:
         append = bool(versions) and not self._is_due(versions[0], versions[1:])
         if versions and not append:
             changes = stack(changes, self.output.read())
-        self.output.write(self._combine(changes), note, append=append)
+        rows = self._combine(changes)
+        if self._bucket_by and not append and not is_small(changes):
+            buckets = Buckets.like_a_shuffle(self.output.spark, self._bucket_by)
+            with self.output.new_table(rows.schema, _noting(buckets, note)) as path:
+                buckets.write(rows, path)
+        else:
+            buckets = self._stored_buckets() if append else None
+            self.output.write(rows, _noting(buckets, note), append=append)
         return self
 
     def read(self) -> DataFrame:
         """The table after every merge so far."""
         rows = self.output.read()
-        return self._combine(rows) if len(self.output.live_paths()) > 1 else rows
+        table, *pending = self.output.live_paths()
+        if not pending:
+            return rows
+        if buckets := self._stored_buckets():
+            spark = self.output.spark
+            deliveries = spark.read.schema(rows.schema).parquet(*pending)
+            rows = stack(buckets.read(spark, table, rows.schema), buckets.align(deliveries))
+        return self._combine(rows)
+
+    def _stored_buckets(self) -> Buckets | None:
+        """The layout of the oldest live version, which each appended one notes again."""
+        layout = self._bucket_by and self.output.note().get("buckets")
+        return Buckets(*layout) if layout else None
 
     def _is_due(self, table: str, pending: list[str]) -> bool:
         size = self.output.files.size
         return len(pending) >= self._max_pending or sum(map(size, pending)) >= size(table)
+
+
+def _noting(buckets: Buckets | None, note: Note | None) -> Note | None:
+    return {**(note or {}), "buckets": buckets} if buckets else note
