@@ -66,6 +66,25 @@ def test_attaching_keeps_copies_and_leaves_runs_of_bounded_length(spark, monkeyp
     assert max(length for _, length in lengths.collect()) <= 11
 
 
+def test_attaching_counts_a_large_census_once(as_if_large):
+    places = materialize(as_if_large.range(50_000))
+    with traffic(as_if_large) as moved:
+        numbering.number_and_attach(places, places, places, "id", "number")
+    assert 50_000 <= moved["read_rows"] < 51_000
+
+
+def test_manifest_reader_counts_null_and_repeated_records_once(as_if_large, tmp_path):
+    text = "CASE id % 3 WHEN 0 THEN 'same' WHEN 1 THEN '' END AS text"
+    rows = as_if_large.range(0, 3_000, 1, 3).selectExpr("id div 6 AS key", text)
+    Output(as_if_large, str(tmp_path)).write_csv(rows, compression="gzip")
+    with traffic(as_if_large) as moved:
+        read = read_by_manifest(as_if_large, f"{tmp_path}/{MANIFEST}", rows.schema)
+    # One pass parses the files, and one finds their sizes.
+    assert moved["read_rows"] < 2.1 * 3_000
+    expected = [(n + 1, n // 1_000 + 1, n // 6, ("same", "", None)[n % 3]) for n in range(3_000)]
+    assert_same_rows(read.collect(), expected)
+
+
 @pytest.mark.parametrize("scattered", [False, True])
 def test_release_is_sorted_only_if_out_of_order(few_broadcasts, wordy_dir, tmp_path, scattered):
     spark = few_broadcasts

@@ -60,7 +60,8 @@ def number_rows(
 
     ``census`` is a cheaper frame with the same order values, such as ``rows`` before a lookup.
     """
-    offsets = _offsets_of_blocks(rows if census is None else census, order).drop("total")
+    sizes = _sizes_of_blocks(rows if census is None else census, order)
+    offsets = _offsets_of_blocks(sizes).drop("total")
     place = F.row_number().over(Window.partitionBy("_block").orderBy(order))
     return (
         rows.withColumn("_block", block_of(order))
@@ -78,7 +79,8 @@ def number_and_attach(
     ``census``, while the wide ``rows`` move only once. Each partition of the result is one run of
     consecutive numbers, longer than ``ROWS_PER_RANGE`` by a block at most.
     """
-    offsets = materialize(_offsets_of_blocks(census, order))
+    # Every level of spans would count the census anew. Stored sizes are mostly too few for spans.
+    offsets = materialize(_offsets_of_blocks(reusable(_sizes_of_blocks(census, order))))
     n_blocks, total = offsets.agg(F.count("*"), F.coalesce(F.max("total"), F.lit(1))).first()
     cores = max(2, rows.sparkSession.sparkContext.defaultParallelism)
     n_ranges = max(1, min(n_blocks, cores * math.ceil(total / (cores * ROWS_PER_RANGE))))
@@ -140,8 +142,11 @@ def with_sums_before(
     )
 
 
-def _offsets_of_blocks(rows: DataFrame, order: str) -> DataFrame:
-    sizes = rows.groupBy(block_of(order).alias("block")).agg(F.count("*").alias("size"))
+def _sizes_of_blocks(rows: DataFrame, order: str) -> DataFrame:
+    return rows.groupBy(block_of(order).alias("block")).agg(F.count("*").alias("size"))
+
+
+def _offsets_of_blocks(sizes: DataFrame) -> DataFrame:
     return with_block_offsets(sizes).select(
         F.col("block").alias("_block"), F.col("offset").alias("_offset"), "total"
     )

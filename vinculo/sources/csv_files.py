@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from vinculo.functions.delimited import NULL_TOKEN
 from vinculo.operators.numbering import with_block_offsets
 from vinculo.runtime.filesystem import FileSystem
-from vinculo.runtime.scratch import materialize
+from vinculo.runtime.scratch import materialize, reusable
 
 # A compressed or multi-line file is read by a single task, so files are kept moderate.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -78,7 +78,9 @@ def read_by_manifest(spark: SparkSession, manifest: str, schema: StructType) ->
         )
     )
     sizes = rows.groupBy("_file").agg(F.count("*").alias("size"), F.min("_counter").alias("_first"))
-    offsets = materialize(with_block_offsets(sizes.join(parts, "_file")))
+    # Stored first, or the records would be counted again for each level of the offsets.
+    files = reusable(sizes.join(parts, "_file"))
+    offsets = materialize(with_block_offsets(files))
     return rows.join(offsets, "_file").select(
         (F.col("offset") + F.col("_counter") - F.col("_first") + 1).alias("position"),
         F.col("block").cast("int").alias("part_no"),
